@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its absolute form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return system, system.makeQualified(location)
 
@@ -39,6 +39,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is reached through this machine's own file system."""
+    return _locate(spark, path)[1].toUri().getScheme() == "file"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, without hidden ones; none if the folder is missing."""
     system, location = _locate(spark, folder)
@@ -48,14 +53,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def move_file(spark: SparkSession, source: str, target: str, *, replace: bool) -> None:
-    """Rename a file. Unless ``replace`` is set, an existing target is an error."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
+def move(spark: SparkSession, source: str, target: str, *, replace: bool) -> None:
+    """Rename a file or folder. Unless ``replace`` is set, an existing target is an error."""
     system, location = _locate(spark, target)
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.valueOf("OVERWRITE" if replace else "NONE")
-    context = hadoop.FileContext.getFileContext(location.toUri(), system.getConf())
-    context.rename(_locate(spark, source)[1], location, options)
+    origin = _locate(spark, source)[1]
+    if not system.exists(location):
+        system.mkdirs(location.getParent())
+        if not system.rename(origin, location):
+            raise OSError(f"could not move {source} to {target}")
+    elif replace:
+        # Only this second interface can replace a file on every kind of file system.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(location.toUri(), system.getConf())
+        context.rename(origin, location, options)
+    else:
+        raise FileExistsError(target)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -77,7 +91,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    move_file(spark, draft, path, replace=False)
+    move(spark, draft, path, replace=False)
 
 
 @contextmanager

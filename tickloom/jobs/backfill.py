@@ -14,7 +14,6 @@ from tickloom import filesystem
 from tickloom.analytics.summaries import summarize_by_date_and_hour
 from tickloom.functions.times import DAY
 from tickloom.scratch import staged
-from tickloom.sinks.versioned import day_name
 from tickloom.sources.csv import CSV_DIALECT, read_csv
 
 _RUN = ["RunMarket", "RunDate"]
@@ -38,7 +37,8 @@ def backfill(ticks: DataFrame, folder: str, before: date | None = None) -> int:
     hours = (
         summarize_by_date_and_hour(ticks, "Market")
         .drop("TickCount")
-        .withColumns({"RunMarket": _market_folder(), "RunDate": day_name(F.col("TradeDate"))})
+        .withColumn("RunMarket", _market_folder())
+        .withColumn("RunDate", F.coalesce(F.col("TradeDate").cast("string"), F.lit("no-date")))
     )
     with staged(spark, hours.join(finished_runs(spark, folder), _RUN, "left_anti")) as pending:
         runs = pending.select(*_RUN).distinct()

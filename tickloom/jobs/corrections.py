@@ -9,7 +9,8 @@ from tickloom.functions.times import HOUR, date_of, floor_div
 from tickloom.operators.cleaning import distinct_ticks, trade_date, trade_hour
 from tickloom.operators.corrections import CORRECTABLE, deciding_versions, original_versions
 from tickloom.scratch import materialize, staged
-from tickloom.sinks.versioned import VersionedTable, days_in
+from tickloom.sinks.parquet import days_in
+from tickloom.sinks.versioned import VersionedTable
 
 
 def store_ticks(ticks: DataFrame, table_path: str) -> None:

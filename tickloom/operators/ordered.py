@@ -80,7 +80,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self._rows.drop("_slice")
+        return self._rows.drop("_slice", "_oversized")
 
     def where(self, condition: Column) -> Self:
         """Keep some rows only."""
@@ -149,18 +149,17 @@ class OrderedGroups:
             return (F.min_by if backwards else F.max_by)(figure.value, position)
 
         slices = (
-            self._rows.where(F.col("_slice").isNotNull())
-            .groupBy(*self.keys, "_slice")
+            self._rows.where("_oversized")
+            .groupBy(F.struct(*self.keys, "_slice").alias("_part"))
             .agg(*(whole_slice(figure).alias(name) for name, figure in figures.items()))
         )
-        passed = _frame(self.keys, ["_slice"], backwards, inclusive=False)
+        group = [f"_part.{key}" for key in self.keys]
+        passed = _frame(group, ["_part._slice"], backwards, inclusive=False)
         carried = [
             figure.accumulate(F.col(name)).over(passed).alias(name)
             for name, figure in figures.items()
         ]
-        return slices.select(
-            F.struct(*self.keys, "_slice").alias("_part"), F.struct(*carried).alias("_carried")
-        )
+        return slices.select("_part", F.struct(*carried).alias("_carried"))
 
 
 def _frame(
@@ -202,8 +201,9 @@ def _slice(
 
     rows = rows.withColumns({"_group": group, "_position": position})
     rows = rows.join(F.broadcast(cuts.where(count >= oversized)), "_group", "left")
-    rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-    # Binary search for the number of cuts at or before the row.
+    rows = rows.withColumns({"_oversized": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
+    # Binary search for the number of cuts at or before the row. Never filter on its result: Spark
+    # would inline every step into the next one to push the filter down.
     for bit in reversed(range(most.bit_length())):
         guess = F.col("_slice") + 2**bit
         reached = F.get("_cuts", guess - 1) <= F.col("_position")

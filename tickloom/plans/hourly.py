@@ -1,7 +1,5 @@
 """The hourly summary and the hourly job, on each kind of input."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics.summaries import summarize_by_hour
@@ -51,6 +49,6 @@ def hourly_job_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame
     """The hourly job for every market and date, in two sittings: the older half, then the rest."""
     ticks, folder = read_table(spark, data_dir, "ticks"), new_folder(spark, "backfill")
     for halfway in arrival_cuts(ticks, 2):
-        backfill(ticks, folder, before=date(1970, 1, 1) + timedelta(microseconds=halfway))
+        backfill(ticks, folder, before=halfway.date())
     backfill(ticks, folder)
     return read_backfill(spark, folder)

@@ -11,6 +11,9 @@ from tickloom.sources.parquet import read_table
 from tickloom.streaming import bars, bursts, corrected, feed, quote_alerts
 from tickloom.streaming.replay import replay
 
+# Columns that no analysis of the live feeds reads, so a replay need not copy them.
+_ARCHIVED_ONLY = ("Aggressor", "Conditions", "Remark", "DeliveryId", "BidSize", "AskSize", "Reason")
+
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuously updated CSV of the hourly summary."""
@@ -19,7 +22,9 @@ def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive to which each arriving tick was appended exactly once."""
-    archive = feed.read_archive(spark, _replayed(spark, data_dir, feed.start_archive))
+    folder = new_folder(spark, "stream")
+    replay(feed.start_archive, {"ticks": read_table(spark, data_dir, "ticks")}, folder)
+    archive = feed.read_archive(spark, folder)
     return archive.select("TickId", "Symbol", "TradeDate", "SaleDateTime", *MEASURES)
 
 
@@ -60,6 +65,9 @@ def _replayed(
 ) -> str:
     """Play the ticks and any other feeds through a job, and return the job's folder."""
     folder = new_folder(spark, "stream")
-    feeds = {name: read_table(spark, data_dir, name) for name in ("ticks", *other_feeds)}
+    feeds = {
+        name: read_table(spark, data_dir, name).drop(*_ARCHIVED_ONLY)
+        for name in ("ticks", *other_feeds)
+    }
     replay(start_job, feeds, folder)
     return folder

@@ -14,8 +14,8 @@ from tickloom.streaming.replay import in_loads
 def hourly_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary per symbol, date and hour, after merging in the ticks load by load."""
     table_path = new_folder(spark, "summary")
-    for number, load in enumerate(in_loads({"ticks": read_table(spark, data_dir, "ticks")})):
-        merge_load(load["ticks"], f"load-{number}", table_path)
+    for number, load in enumerate(in_loads(read_table(spark, data_dir, "ticks"))):
+        merge_load(load, f"load-{number}", table_path)
     return VersionedTable(spark, table_path).read()
 
 

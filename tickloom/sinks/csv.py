@@ -36,4 +36,4 @@ def write_csv_file(rows: DataFrame, path: str, *order_by: str) -> None:
         report = f"{staging}/report"
         write_csv_report(rows, report, *order_by)
         (part,) = filesystem.list_names(spark, report)
-        filesystem.move_file(spark, f"{report}/{part}", path, replace=True)
+        filesystem.move(spark, f"{report}/{part}", path, replace=True)

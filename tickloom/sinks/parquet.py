@@ -1,6 +1,7 @@
-"""Parquet output that other tools can read."""
+"""Parquet output that other tools can read, and the names of its date folders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.session import settings
 
@@ -18,3 +19,14 @@ def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame
     with settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
         writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def day_name(date: Column) -> Column:
+    """A date, or its absence, as Spark spells it in the name of a partition folder."""
+    return F.coalesce(date.cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+
+
+def days_in(rows: DataFrame, *dates: Column) -> list[str]:
+    """The :func:`day_name` of each date found in ``rows``. The calendar bounds their number."""
+    found = rows.select(F.explode(F.array(*dates)).alias("Date")).distinct()
+    return [row[0] for row in found.select(day_name(F.col("Date"))).collect()]

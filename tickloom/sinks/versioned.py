@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import filesystem
+from tickloom.sinks.parquet import days_in
 
 
 class Change(NamedTuple):
@@ -30,17 +31,6 @@ class Change(NamedTuple):
     sequence: int = 0
 
 
-def day_name(date: Column) -> Column:
-    """A date as a folder name."""
-    return F.coalesce(date.cast("string"), F.lit("undated"))
-
-
-def days_in(rows: DataFrame, *dates: Column) -> list[str]:
-    """The folder names of the dates found in ``rows``. The calendar bounds their number."""
-    names = F.explode(F.array(*(day_name(date) for date in dates)))
-    return [row[0] for row in rows.select(names).distinct().collect()]
-
-
 class VersionedTable:
     """The table at ``path`` as it was when opened, plus the changes made through this object.
 
@@ -68,7 +58,7 @@ class VersionedTable:
         return self._manifest["applied"].get(change.source, -1) >= change.sequence
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the given :func:`day_name` values."""
+        """All rows, or those of the given days, named as :func:`days_in` names them."""
         if not self.version:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         commits = self._manifest["commits"]
@@ -85,7 +75,7 @@ class VersionedTable:
             return
         commit = uuid.uuid4().hex
         folder = f"{self.path}/data/{commit}"
-        dated = rows.withColumn("Day", day_name(self._date)).hint("rebalance", "Day")
+        dated = rows.withColumn("Day", self._date).hint("rebalance", "Day")
         dated.write.parquet(folder, partitionBy="Day")
         written = [name.removeprefix("Day=") for name in filesystem.list_names(self.spark, folder)]
 

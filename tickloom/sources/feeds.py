@@ -24,10 +24,10 @@ FEED_SCHEMAS = {
 def read_feed(
     spark: SparkSession, feed: str, inbox: str, max_batch_bytes: int = 256 * 2**30
 ) -> DataFrame:
-    """Stream the Parquet files that land in ``inbox``, with the declared schema of ``feed``.
+    """Stream the Parquet files that land under ``inbox``, with the declared schema of ``feed``.
 
     A backlog larger than ``max_batch_bytes`` is worked off in several batches.
     """
     accept_nanosecond_timestamps(spark)
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed])
+    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("recursiveFileLookup", True)
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(inbox)

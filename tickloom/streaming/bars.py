@@ -14,7 +14,7 @@ from tickloom.functions.times import (
     floor_div,
 )
 from tickloom.operators.bars import bar_report, merge_bars, price_bars
-from tickloom.operators.cleaning import TRADE_COLUMNS, is_trade
+from tickloom.operators.cleaning import TRADE_COLUMNS, is_trade, trade_date
 from tickloom.sinks.parquet import write_parquet
 from tickloom.sinks.versioned import Change, VersionedTable
 from tickloom.streaming.runtime import first_arrivals, start_batches
@@ -22,10 +22,9 @@ from tickloom.streaming.runtime import first_arrivals, start_batches
 BAR_WIDTH = 5 * MINUTE
 
 
-def new_trades(ticks: DataFrame, *extra: str) -> DataFrame:
-    """The valid trades of a tick stream, each when it first arrives."""
-    trades = ticks.where(is_trade()).select("TickId", *TRADE_COLUMNS, *extra)
-    return first_arrivals(trades, "TickId")
+def trade_stream(ticks: DataFrame, *extra: str) -> DataFrame:
+    """The valid trades of a tick stream, copies included, with their ``TradeDate``."""
+    return ticks.where(is_trade()).select("TickId", *TRADE_COLUMNS, trade_date(), *extra)
 
 
 def start_bars(
@@ -43,12 +42,13 @@ def start_bars(
     def dated(bars: DataFrame) -> DataFrame:
         return bars.withColumn("TradeDate", date_of("Bar", BAR_WIDTH))
 
-    def store(trades: DataFrame, change: Change) -> None:
-        write_parquet(trades.where(is_late), f"{folder}/late/Batch={change.sequence}")
-        bars = dated(price_bars(trades.where(~is_late), BAR_WIDTH))
-        table.merge(bars, lambda parts: dated(merge_bars(parts)), change)
+    def store(batch: DataFrame, change: Change) -> None:
+        with first_arrivals(batch, change, folder) as trades:
+            write_parquet(trades.where(is_late), f"{folder}/late/Batch={change.sequence}")
+            bars = dated(price_bars(trades.where(~is_late), BAR_WIDTH))
+            table.merge(bars, lambda parts: dated(merge_bars(parts)), change)
 
-    return start_batches(new_trades(ticks, "ReceivedAt"), store, folder, every)
+    return start_batches(trade_stream(ticks, "ReceivedAt"), store, folder, every)
 
 
 def read_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,10 +69,11 @@ def start_price_board(ticks: DataFrame, folder: str, every: str | None = None) -
         age = F.row_number().over(Window.partitionBy("Symbol").orderBy(F.desc("Bar")))
         return merge_bars(parts).withColumn("Age", age).where(F.col("Age") == 1).drop("Age")
 
-    def store(trades: DataFrame, change: Change) -> None:
-        table.merge(price_bars(trades, DAY), latest_day, change)
+    def store(batch: DataFrame, change: Change) -> None:
+        with first_arrivals(batch, change, folder) as trades:
+            table.merge(price_bars(trades, DAY), latest_day, change)
 
-    return start_batches(new_trades(ticks), store, folder, every)
+    return start_batches(trade_stream(ticks), store, folder, every)
 
 
 def read_price_board(spark: SparkSession, folder: str) -> DataFrame:

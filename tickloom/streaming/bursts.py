@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.times import MICROSECOND, MINUTE, floor_div, micros_to_clock
 from tickloom.operators.cleaning import trade_date
 from tickloom.sinks.versioned import Change, VersionedTable
-from tickloom.streaming.bars import new_trades
-from tickloom.streaming.runtime import start_batches
+from tickloom.streaming.bars import trade_stream
+from tickloom.streaming.runtime import first_arrivals, start_batches
 
 QUIET_GAP = MINUTE
 
@@ -21,10 +21,14 @@ def start_bursts(ticks: DataFrame, folder: str, every: str | None = None) -> Str
     """Keep each symbol's bursts, cut at midnight so that every date can be updated by itself."""
     table = VersionedTable(ticks.sparkSession, f"{folder}/bursts", "TradeDate")
 
-    def store(trades: DataFrame, change: Change) -> None:
-        table.merge(_spans(trades), lambda spans: _join_up(spans, "Symbol", "TradeDate"), change)
+    def within_dates(spans: DataFrame) -> DataFrame:
+        return _join_up(spans, "Symbol", "TradeDate")
 
-    return start_batches(new_trades(ticks), store, folder, every)
+    def store(batch: DataFrame, change: Change) -> None:
+        with first_arrivals(batch, change, folder) as trades:
+            table.merge(_spans(trades), within_dates, change)
+
+    return start_batches(trade_stream(ticks), store, folder, every)
 
 
 def read_bursts(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.measures import MEASURES, is_finite
+from tickloom.functions.times import date_of
 from tickloom.operators.cleaning import trade_hour
 from tickloom.operators.corrections import corrected_versions, original_versions
-from tickloom.scratch import staged
 from tickloom.sinks.parquet import write_parquet
 from tickloom.sinks.versioned import Change, VersionedTable
 from tickloom.streaming.runtime import first_arrivals, start_batches
@@ -34,19 +34,21 @@ def start_corrected_summary(
     spark = ticks.sparkSession
     tallies = VersionedTable(spark, f"{folder}/tallies")
     summary = VersionedTable(spark, f"{folder}/summary")
-    log = f"{folder}/versions"
-
-    def store(arrived: DataFrame, change: Change) -> None:
-        if not tallies.has_applied(change):
-            filed = arrived.withColumn("Kind", _kind())
-            write_parquet(filed, f"{log}/Batch={change.sequence}", "Kind")
-            with staged(spark, filed.where(F.col("Kind") == "notice").select("TickId")) as corrected:
-                earlier = _earlier_versions(arrived, corrected, log, change.sequence)
-                tallies.merge(_entries(_replacements(earlier, arrived)), _add_up, change)
+
+    def store(batch: DataFrame, change: Change) -> None:
+        is_notice = F.col("Version.CorrectionId").isNotNull()
+        dated = batch.where(~is_notice).withColumn("TradeDate", date_of("Version.SaleDateTime"))
+        with first_arrivals(dated, change, folder) as unseen:
+            new_ticks, old_ticks = _log(unseen.drop("TradeDate"), f"{folder}/ticks", change)
+        new_notices, old_notices = _log(batch.where(is_notice), f"{folder}/notices", change)
+
+        # New ticks cannot be in the large log of ticks, so only notices are looked up there.
+        arrived = new_ticks.union(new_notices)
+        earlier = _about(old_ticks, new_notices).union(_about(old_notices, arrived))
+        tallies.merge(_entries(_replacements(earlier, arrived)), _add_up, change)
         summary.replace(_summarize(tallies.read()), change=change)
 
-    originals = first_arrivals(original_versions(ticks), "TickId")
-    versions = originals.unionByName(corrected_versions(corrections))
+    versions = original_versions(ticks).unionByName(corrected_versions(corrections))
     return start_batches(versions, store, folder, every)
 
 
@@ -55,23 +57,17 @@ def read_corrected_summary(spark: SparkSession, folder: str) -> DataFrame:
     return VersionedTable(spark, f"{folder}/summary").read()
 
 
-def _kind() -> Column:
-    return F.when(F.col("Version.CorrectionId").isNull(), "tick").otherwise("notice")
-
+def _log(versions: DataFrame, folder: str, change: Change) -> tuple[DataFrame, DataFrame]:
+    """Store a batch's versions. Returns them, and those of all earlier batches."""
+    stored = write_parquet(versions, f"{folder}/Batch={change.sequence}")
+    logged = versions.sparkSession.read.schema(versions.schema).parquet(folder)
+    return stored, logged.where(F.col("Batch") < change.sequence).drop("Batch")
 
-def _earlier_versions(arrived: DataFrame, corrected: DataFrame, log: str, batch: int) -> DataFrame:
-    """The logged versions of the ticks that this batch is about.
 
-    Arriving ticks are known to be new, so the large log of ticks is searched for ``corrected`` ids
-    only. Parquet skips the files outside the batch's range of ids.
-    """
-    lowest, highest = arrived.agg(F.min("TickId"), F.max("TickId")).first()
-    schema = f"{arrived.schema.toDDL()}, Batch bigint, Kind string"
-    logged = arrived.sparkSession.read.schema(schema).parquet(log)
-    logged = logged.where((F.col("Batch") < batch) & F.col("TickId").between(lowest, highest))
-    notices = logged.where(F.col("Kind") == "notice").join(arrived, "TickId", "left_semi")
-    ticks = logged.where(F.col("Kind") == "tick").join(corrected, "TickId", "left_semi")
-    return notices.union(ticks).select(*arrived.columns)
+def _about(logged: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The logged versions of the ``wanted`` ticks. Parquet skips what is outside their id range."""
+    lowest, highest = wanted.agg(F.min("TickId"), F.max("TickId")).first()
+    return logged.where(F.col("TickId").between(lowest, highest)).join(wanted, "TickId", "semi")
 
 
 def _replacements(earlier: DataFrame, arrived: DataFrame) -> DataFrame:

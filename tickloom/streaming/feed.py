@@ -8,11 +8,13 @@ from pyspark.sql.types import StructType
 from tickloom.analytics.summaries import summarize_by_hour
 from tickloom.functions.times import MICROSECOND, SECOND, UTC, clock_to_micros, floor_div
 from tickloom.operators.decode import decode_sale_time
+from tickloom.scratch import staged
 from tickloom.sinks.csv import write_csv_report
 from tickloom.sinks.versioned import Change, VersionedTable
 from tickloom.sources.csv import read_csv
 from tickloom.sources.feeds import FEED_SCHEMAS
-from tickloom.streaming.runtime import first_arrivals, start, start_batches
+from tickloom.streaming.log import BatchLog
+from tickloom.streaming.runtime import first_arrivals, start_batches
 
 _SUMMARY_SCHEMA = (
     "HourOfDay int, TotalSaleValue double, TotalQuantity double, MaxPrice double, MinPrice double"
@@ -27,11 +29,10 @@ def start_hourly_summary(
     The state is the summary itself, 25 rows at most.
     """
 
-    def publish(summary: DataFrame, _batch_id: int) -> None:
+    def publish(summary: DataFrame, _: Change) -> None:
         write_csv_report(summary, f"{folder}/summary", "HourOfDay")
 
-    writer = summarize_by_hour(ticks, zone).writeStream.outputMode("complete")
-    return start(ticks.sparkSession, writer.foreachBatch(publish), folder, every)
+    return start_batches(summarize_by_hour(ticks, zone), publish, folder, every, "complete")
 
 
 def read_hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,15 +42,19 @@ def read_hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_archive(ticks: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each tick exactly once, decoded, to Parquet in ``folder/archive``, by date."""
-    writer = _for_archive(first_arrivals(ticks, "TickId")).writeStream.format("parquet")
-    writer = writer.partitionBy("TradeDate").option("path", f"{folder}/archive")
-    return start(ticks.sparkSession, writer, folder, every)
+    archive = BatchLog(ticks.sparkSession, f"{folder}/archive")
+
+    def store(batch: DataFrame, change: Change) -> None:
+        with first_arrivals(batch, change, folder) as new:
+            archive.append(new, change.sequence)
+
+    return start_batches(_for_archive(ticks), store, folder, every)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The ticks of all batches that :func:`start_archive` has completed."""
+    """The ticks that :func:`start_archive` has stored."""
     feed = spark.read.schema(StructType.fromDDL(FEED_SCHEMAS["ticks"])).parquet()
-    return spark.read.schema(_for_archive(feed).schema).parquet(f"{folder}/archive")
+    return spark.read.schema(_for_archive(feed).schema).parquet(f"{folder}/archive").drop("Batch")
 
 
 def _for_archive(ticks: DataFrame) -> DataFrame:
@@ -76,10 +81,12 @@ def start_feed_delay(
         .withColumnRenamed("window", "WindowStart")
     )
 
-    def store(updated: DataFrame, change: Change) -> None:
-        table.upsert(updated, ["Market", "WindowStart"], change)
+    def store(batch: DataFrame, change: Change) -> None:
+        # Reading the batch is what updates the state, so it must happen exactly once.
+        with staged(ticks.sparkSession, batch) as updated:
+            table.upsert(updated, ["Market", "WindowStart"], change)
 
-    return start_batches(windows, store, folder, every)
+    return start_batches(windows, store, folder, every, "update")
 
 
 def read_feed_delay(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1,34 @@
+"""Append-only Parquet storage for streaming jobs."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickloom import filesystem
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """Rows filed as ``<path>/TradeDate=<date>/Batch=<number>/``, readable as plain Parquet."""
+
+    spark: SparkSession
+    path: str
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch. Offered again after a failure, it overwrites its own folders only."""
+        filed = rows.withColumn("Batch", F.lit(batch)).hint("rebalance", "TradeDate")
+        writer = filed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=["TradeDate", "Batch"])
+
+    def read(self, schema: StructType, days: Collection[str], before: int) -> DataFrame:
+        """What earlier batches added on ``days``. The files of other dates are not even listed."""
+        wanted = {f"TradeDate={day}" for day in days}
+        present = sorted(wanted.intersection(filesystem.list_names(self.spark, self.path)))
+        reader = self.spark.read.schema(StructType(list(schema)).add("Batch", "long"))
+        if present:
+            reader = reader.option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in present))
+        return rows.where(F.col("Batch") < before).select(*schema.names)

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom import filesystem
 from tickloom.functions.times import MINUTE, date_of, floor_div
 from tickloom.operators.cleaning import is_trade, is_usable_quote
 from tickloom.operators.ordered import highest, lowest, total
 from tickloom.operators.trailing import with_trailing
 from tickloom.scratch import staged
-from tickloom.sinks.versioned import Change, VersionedTable, day_name, days_in
+from tickloom.sinks.parquet import days_in
+from tickloom.sinks.versioned import Change, VersionedTable
+from tickloom.streaming.log import BatchLog
 from tickloom.streaming.runtime import first_arrivals, start_batches
 
 _SYMBOL_MINUTE = ["Symbol", "Minute"]
@@ -27,21 +28,21 @@ def start_quote_alerts(
     """Keep the table of alerts right for all trades and quotes that have arrived."""
     spark = ticks.sparkSession
     table = VersionedTable(spark, f"{folder}/alerts", "TradeDate")
-    log = f"{folder}/events"
-
-    def store(events: DataFrame, change: Change) -> None:
-        if table.has_applied(change):
-            return
-        _append(events, log, change.sequence)
-        with staged(spark, _minutes_to_judge(events)) as minutes:
+    log = BatchLog(spark, f"{folder}/events")
+
+    def store(batch: DataFrame, change: Change) -> None:
+        with (
+            first_arrivals(batch, change, folder, "Id", "IsTrade") as events,
+            staged(spark, _minutes_to_judge(events)) as minutes,
+        ):
+            log.append(events, change.sequence)
             days = days_in(minutes, date_of("Minute", MINUTE), date_of(F.col("Minute") - 1, MINUTE))
-            alerts = _judge(_logged(events, log, days), minutes)
+            alerts = _judge(log.read(events.schema, days, change.sequence).union(events), minutes)
             if table.version:
                 alerts = alerts.unionByName(table.read(days).join(minutes, _SYMBOL_MINUTE, "anti"))
             table.replace(alerts, days, change)
 
-    arrivals = first_arrivals(_events(ticks, quotes), "IsTrade", "Id")
-    return start_batches(arrivals, store, folder, every)
+    return start_batches(_events(ticks, quotes), store, folder, every)
 
 
 def read_quote_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,22 +60,7 @@ def _events(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
         "false AS IsTrade", "QuoteId AS Id", "Symbol", "QuoteDateTime AS Time", "BidPrice", "AskPrice"
     )
     events = trades.unionByName(offers, allowMissingColumns=True)
-    return events.withColumn("Minute", floor_div("Time", MINUTE))
-
-
-def _append(events: DataFrame, log: str, batch: int) -> None:
-    """Log a batch. If it is offered again it overwrites its own folders and no others."""
-    filed = events.withColumns({"Day": day_name(date_of("Time")), "Batch": F.lit(batch)})
-    writer = filed.hint("rebalance", "Day").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(log, mode="overwrite", partitionBy=["Day", "Batch"])
-
-
-def _logged(like: DataFrame, log: str, days: list[str]) -> DataFrame:
-    """The logged events of ``days``. The files of other dates are not even listed."""
-    spark = like.sparkSession
-    present = set(filesystem.list_names(spark, log)) & {f"Day={day}" for day in days}
-    reader = spark.read.schema(like.schema).option("recursiveFileLookup", True)
-    return reader.parquet(*(f"{log}/{name}" for name in sorted(present)))
+    return events.withColumns({"Minute": floor_div("Time", MINUTE), "TradeDate": date_of("Time")})
 
 
 def _minutes_to_judge(events: DataFrame) -> DataFrame:
@@ -98,10 +84,5 @@ def _judge(events: DataFrame, minutes: DataFrame) -> DataFrame:
     # The extra nanosecond takes in a quote made exactly one minute earlier.
     trades = with_trailing(nearby, ["Symbol"], "Time", "Id", MINUTE + 1, figures, asks=F.col("IsTrade"))
     outside = ~F.col("Price").between(F.col("LowestBid"), F.col("HighestAsk"))
-    return trades.where(outside).select(
-        F.col("Id").alias("TickId"),
-        *_SYMBOL_MINUTE,
-        date_of("Time").alias("TradeDate"),
-        "Price",
-        *figures,
-    )
+    alerts = trades.where(outside).withColumnRenamed("Id", "TickId")
+    return alerts.select("TickId", *_SYMBOL_MINUTE, "TradeDate", "Price", *figures)

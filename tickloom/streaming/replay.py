@@ -3,30 +3,36 @@
 Use it to build up a job's history before going live, or to try a change on real data.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Callable, Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import clock_to_micros, decode_nanos, micros_to_clock
+from tickloom import filesystem
+from tickloom.functions.times import MICROSECOND, MINUTE, clock_to_micros, decode_nanos, floor_div
 from tickloom.sources.feeds import read_feed
 
 
-def arrival_cuts(ticks: DataFrame, loads: int) -> list[int]:
-    """The epoch microseconds of arrival that divide ``ticks`` into ``loads`` of similar size."""
+def arrival_cuts(ticks: DataFrame, loads: int) -> list[datetime]:
+    """The whole minutes of arrival that divide ``ticks`` into ``loads`` of similar size."""
+    if loads < 2:
+        return []
+    minute = floor_div(clock_to_micros("ReceivedAt"), MINUTE // MICROSECOND)
     shares = [load / loads for load in range(1, loads)]
-    arrivals = ticks.select(clock_to_micros("ReceivedAt").alias("Arrival"))
-    cuts = arrivals.approxQuantile("Arrival", shares, 0.01) if shares else []
-    return [int(cut) for cut in cuts]
+    arrivals = ticks.groupBy(minute.alias("Minute")).count()
+    minutes = arrivals.agg(F.percentile("Minute", shares, F.col("count"))).first()[0]
+    return [datetime(1970, 1, 1) + timedelta(minutes=int(cut)) for cut in minutes or []]
 
 
-def in_loads(feeds: Mapping[str, DataFrame], loads: int = 3) -> Iterator[dict[str, DataFrame]]:
-    """Cut all feeds at the same moments, chosen from the ticks. Each row is in exactly one load."""
-    cuts = [micros_to_clock(F.lit(cut)) for cut in arrival_cuts(feeds["ticks"], loads)]
-    for start, end in pairwise([None, *cuts, None]):
-        yield {name: _between(rows, _arrival(name), start, end) for name, rows in feeds.items()}
+def in_loads(ticks: DataFrame, loads: int = 3) -> list[DataFrame]:
+    """Cut ``ticks`` into successive loads by ``ReceivedAt``, with filters that reach the scan."""
+    parts, remaining = [], ticks
+    for cut in arrival_cuts(ticks, loads):
+        parts.append(remaining.where(F.col("ReceivedAt") < _clock(cut)))
+        remaining = ticks.where(F.col("ReceivedAt") >= _clock(cut))
+    return [*parts, remaining]
 
 
 def replay(
@@ -35,17 +41,32 @@ def replay(
     folder: str,
     loads: int = 3,
 ) -> None:
-    """Deliver each load to inboxes in ``folder`` and run the job until it has caught up.
+    """Deliver the feeds to inboxes in ``folder`` in loads, and run the job after each.
 
-    ``start_job`` gets one stream per feed, in order, and then ``folder``. It stops after every
-    load and resumes from its checkpoint, as it would under a scheduler.
+    All feeds are cut at the same moments. ``start_job`` gets one stream per feed, in order, and
+    then ``folder``. It stops when it has caught up and resumes from its checkpoint, as it would
+    under a scheduler.
     """
     spark = feeds["ticks"].sparkSession
-    for load in in_loads(feeds, loads):
-        for name, rows in load.items():
-            rows.write.parquet(f"{folder}/inbox/{name}", mode="append")
-        streams = [read_feed(spark, name, f"{folder}/inbox/{name}") for name in load]
-        start_job(*streams, folder).awaitTermination()
+    cuts = arrival_cuts(feeds["ticks"], loads)
+    with filesystem.temporary_folder(spark, folder, "undelivered") as waiting:
+        for name, rows in feeds.items():
+            passed = sum(((_arrival(name) >= _clock(cut)).cast("int") for cut in cuts), F.lit(0))
+            numbered = rows.withColumn("Load", F.zeroifnull(passed))
+            numbered.write.parquet(f"{waiting}/{name}", partitionBy="Load")
+
+        for load in range(len(cuts) + 1):
+            for name, rows in feeds.items():
+                files = f"{waiting}/{name}/Load={load}"
+                if not filesystem.is_folder(spark, files):
+                    rows.limit(0).write.parquet(files)
+                filesystem.move(spark, files, f"{folder}/inbox/{name}/load-{load}", replace=False)
+            streams = [read_feed(spark, name, f"{folder}/inbox/{name}") for name in feeds]
+            start_job(*streams, folder).awaitTermination()
+
+
+def _clock(time: datetime) -> Column:
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
 def _arrival(feed: str) -> Column:
@@ -53,10 +74,3 @@ def _arrival(feed: str) -> Column:
     if feed == "quotes":
         return decode_nanos("QuoteDateTime")
     return F.col({"ticks": "ReceivedAt", "tick_corrections": "IssuedAt"}[feed])
-
-
-def _between(rows: DataFrame, arrival: Column, start: Column | None, end: Column | None) -> DataFrame:
-    """The rows that arrived in ``[start, end)``. Rows without a time go with the first load."""
-    if start is not None:
-        rows = rows.where(arrival >= start)
-    return rows if end is None else rows.where(arrival.isNull() | (arrival < end))

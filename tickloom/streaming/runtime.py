@@ -1,68 +1,91 @@
-"""What all streaming jobs share: starting a query, removing copies and handling a batch once."""
+"""What all streaming jobs share: starting a query, and removing the feed's copies."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.filesystem import is_on_local_disk
 from tickloom.scratch import staged
 from tickloom.session import runs_locally, settings
+from tickloom.sinks.parquet import day_name
 from tickloom.sinks.versioned import Change
+from tickloom.streaming.log import BatchLog
 
-COPY_MEMORY_SETTING = "spark.tickloom.copyMemory"
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
-# State lives on disk instead of the heap, and a checkpoint uploads only what changed.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
+def start_batches(
+    rows: DataFrame,
+    handle: Callable[[DataFrame, Change], None],
+    folder: str,
+    every: str | None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Start a query that calls ``handle`` with each batch of ``rows`` and the batch's identity.
 
-def first_arrivals(rows: DataFrame, *identity: str) -> DataFrame:
-    """Let each identity through once. The state holds the identities and nothing else.
-
-    They are kept for good, since a copy may come at any time. Where the sender promises a limit,
-    set ``spark.tickloom.copyMemory`` (say ``14 days``) before the first start to bound the state.
-    That clock is processing time, so a late trade is still never dropped.
+    After a failure Spark offers the same batch again, under the same identity.
     """
-    memory = rows.sparkSession.conf.get(COPY_MEMORY_SETTING, None)
-    if memory is None:
-        return rows.dropDuplicates(list(identity))
-    seen = rows.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", memory)
-    return seen.dropDuplicatesWithinWatermark(list(identity)).drop("_seen")
+    spark = rows.sparkSession
+    writer = (
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(lambda batch, number: handle(batch, Change("stream", number)))
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+    )
+    with settings(spark, _single_machine_defaults(spark, folder)):
+        return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
-) -> StreamingQuery:
-    """Start ``writer`` with its checkpoint in ``folder``. The session's own settings come first."""
-    defaults = dict(_STATE_DEFAULTS)
-    if runs_locally(spark):
-        # State partitions are never coalesced, and Spark's 200 are far too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    with settings(spark, unset):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+def _single_machine_defaults(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Settings for a query on one machine, where the session has not chosen its own."""
+    if not (runs_locally(spark) and is_on_local_disk(spark, folder)):
+        return {}
+    defaults = {
+        # State partitions are never coalesced, and Spark's 200 are far too many.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # On a local disk the standard manager starts several processes for each file it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES,
+    }
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
-def start_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, Change], None], folder: str, every: str | None
-) -> StreamingQuery:
-    """Call ``handle`` with the new or updated rows of every batch, and the batch's identity.
+@contextmanager
+def first_arrivals(
+    batch: DataFrame, change: Change, folder: str, id_column: str = "TickId", *id_scope: str
+) -> Iterator[DataFrame]:
+    """Stage the rows of ``batch`` whose id no earlier batch has brought, each once.
 
-    The rows are staged first, so state is updated once however often they are read, and
-    ``handle`` works in the caller's session, with adaptive execution. After a failure Spark offers
-    the same batch again under the same identity.
+    A copy may come at any time, so ``dropDuplicates`` would have to hold every id on the executors
+    for good, and would send a pile of copies to one task. Ids are kept in ``folder/seen`` instead,
+    64 to a word. Copies share their ``TradeDate``, so a batch looks only at its own dates and its
+    own range of ids. ``id_scope`` names columns that tell separate series of ids apart.
     """
-    spark = rows.sparkSession
+    spark, seen = batch.sparkSession, BatchLog(batch.sparkSession, f"{folder}/seen")
+    word = F.shiftright(id_column, 6)
+    bit = F.expr(f"shiftleft(1L, int({id_column} & 63))")
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with staged(spark, batch) as stored:
-            handle(stored, Change("stream", batch_id))
+    def as_words(rows: DataFrame) -> DataFrame:
+        words = rows.groupBy("TradeDate", *id_scope, word.alias("Word"))
+        return words.agg(F.bit_or(bit).alias("Bits"))
 
-    return start(spark, rows.writeStream.outputMode("update").foreachBatch(on_batch), folder, every)
+    dates = F.array_append(F.collect_set("TradeDate"), F.lit(None).cast("date"))
+    days, lowest, highest = batch.agg(F.transform(dates, day_name), F.min(word), F.max(word)).first()
+    known = (
+        seen.read(as_words(batch).schema, days, before=change.sequence)
+        .where(F.col("Word").between(lowest, highest))
+        .groupBy(*id_scope, "Word")
+        .agg(F.bit_or("Bits").alias("Bits"))
+    )
+    unknown = (
+        batch.distinct()
+        .withColumn("Word", word)
+        .join(known, [*id_scope, "Word"], "left")
+        .where(F.zeroifnull("Bits").bitwiseAND(bit) == 0)
+    )
+    with staged(spark, unknown.select(*batch.columns)) as new:
+        seen.append(as_words(new), change.sequence)
+        yield new

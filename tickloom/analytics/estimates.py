@@ -5,35 +5,35 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.measures import MEASURES, is_finite, is_positive
 from tickloom.operators.cleaning import distinct_ticks, trade_date, trade_hour
+from tickloom.operators.id_sets import count_ids
 
 QUANTILES = {"P01": 0.01, "P50": 0.5, "P90": 0.9, "P99": 0.99}
 
+# The sketches of an hour are merged in this many groups first, so no task has to take them all.
+_MERGE_GROUPS = 512
 
-def hourly_quantiles(ticks: DataFrame, accuracy: int = 2_500) -> DataFrame:
-    """The median and tails of each measure's finite values, per hour of day.
 
-    Each estimate is an actual value whose rank is off by at most ``1 / accuracy`` of the count.
-    One task merges all sketches of an hour, so the scan is packed into a few tasks per core and
-    the number of sketches follows the cluster's size, not the data's.
+def hourly_quantiles(ticks: DataFrame, sketch_size: int = 8_192) -> DataFrame:
+    """The median and tails of each measure's finite values, per hour of day, from KLL sketches.
+
+    Each estimate is an actual value. At the default ``sketch_size`` its rank is off by less than
+    0.04% of the count 99 times out of 100, and it is exact for up to that many values.
     """
-    spark = ticks.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    scan_tasks = max(4 * spark.sparkContext.defaultParallelism, shuffle_tasks)
-    summaries = []
-    for measure in MEASURES:
-        value = F.when(is_finite(measure), F.col(measure))
-        estimates = F.percentile_approx(value, list(QUANTILES.values()), accuracy)
-        summaries.append(
-            F.struct(F.count(value).alias("ValueCount"), estimates.alias("At")).alias(measure)
-        )
-    named = [F.col("Summary.At")[index].alias(name) for index, name in enumerate(QUANTILES)]
-    return (
-        ticks.coalesce(scan_tasks)
-        .groupBy(trade_hour())
-        .agg(*summaries)
-        .unpivot("HourOfDay", list(MEASURES), "Measure", "Summary")
-        .select("HourOfDay", "Measure", "Summary.ValueCount", *named)
+    finite = {name: F.when(is_finite(name), F.col(name).cast("double")) for name in MEASURES}
+    sketches = (
+        ticks.withColumn("MergeGroup", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(trade_hour(), "MergeGroup")
+        .agg(*(F.kll_sketch_agg_double(finite[name], sketch_size).alias(name) for name in MEASURES))
+        .unpivot("HourOfDay", list(MEASURES), "Measure", "Sketch")
+        .groupBy("HourOfDay", "Measure")
+        .agg(F.kll_merge_agg_double("Sketch", sketch_size).alias("Sketch"))
+        .withColumn("ValueCount", F.kll_sketch_get_n_double("Sketch"))
     )
+    estimates = {
+        name: F.kll_sketch_get_quantile_double("Sketch", F.lit(share))
+        for name, share in QUANTILES.items()
+    }
+    return sketches.where(F.col("ValueCount") > 0).withColumns(estimates).drop("Sketch")
 
 
 def hourly_sketches(ticks: DataFrame, precision: int = 12) -> DataFrame:
@@ -89,17 +89,15 @@ def sample_by_hour(ticks: DataFrame, size: int = 200, seed: int = 0) -> DataFram
     lowest hash of id and ``seed`` are drawn, so the sample does not depend on row order.
     """
     hourly = ticks.select("*", trade_hour(), F.xxhash64(F.lit(seed), "TickId").alias("Draw"))
-    populations = (
-        distinct_ticks(hourly, "HourOfDay")
-        .groupBy(F.col("HourOfDay").alias("Stratum"))
-        .agg(F.count("*").alias("Population"))
-    )
+    counts = count_ids(hourly, "TickId", "HourOfDay")
+    populations = counts.selectExpr("HourOfDay AS Stratum", "Ids AS Population")
     # Only low hashes need ranking. The chance that the margin lets too few through is under 1e-40.
     place = (F.col("Draw") / 2.0**64 + 0.5) * F.col("Population")
     columns = ["HourOfDay", "Symbol", "SaleDateTime", *MEASURES]
     # The broadcast has 25 rows at most.
     matched = hourly.join(F.broadcast(populations), F.col("HourOfDay").eqNullSafe(F.col("Stratum")))
-    candidates = distinct_ticks(matched.where(place <= 4 * size + 100), *columns, "Draw", "Population")
+    low = matched.where(place <= 4 * size + 100)
+    candidates = distinct_ticks(low, *columns, "Draw", "Population")
 
     rank = F.row_number().over(Window.partitionBy("HourOfDay").orderBy("Draw", "TickId"))
     weight = F.col("Population") / F.least("Population", F.lit(size))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR, MINUTE, date_of, decode_nanos
 from tickloom.operators.bars import bar_report, bar_start, price_bars
-from tickloom.operators.cleaning import distinct_trades, is_trade, trade_date, trade_hour
+from tickloom.operators.cleaning import distinct_trades, trade_date, trade_hour, valid_trades
 from tickloom.operators.ordered import OrderedGroups, highest, lowest, total
 from tickloom.operators.trailing import with_trailing
 
 
 def trading_days(ticks: DataFrame) -> OrderedGroups:
     """The trades of each ``Symbol`` and ``TradeDate``, in order."""
-    trades = distinct_trades(ticks).select("*", trade_date())
+    trades = valid_trades(ticks, trade_date())
     return OrderedGroups.of(trades, ["Symbol", "TradeDate"], ["SaleDateTime", "TickId"])
 
 
@@ -34,7 +34,7 @@ def extreme_trades(ticks: DataFrame) -> DataFrame:
     high = F.min(F.struct((-F.col("Price")).alias("Negated"), "SaleDateTime", "TickId"))
     low = F.min(F.struct("Price", "SaleDateTime", "TickId"))
     return (
-        ticks.where(is_trade())
+        valid_trades(ticks)
         .groupBy("Symbol", trade_hour())
         .agg(
             (-high["Negated"]).alias("MaxPrice"),
@@ -106,6 +106,6 @@ def trailing_summary(ticks: DataFrame, span: int = HOUR) -> DataFrame:
         "MaxPrice": highest(F.col("Price")),
         "MinPrice": lowest(F.col("Price")),
     }
-    trades = distinct_trades(ticks)
+    trades = valid_trades(ticks)
     summarized = with_trailing(trades, ["Symbol"], "SaleDateTime", "TickId", span, figures)
     return summarized.select("TickId", "Symbol", *figures)

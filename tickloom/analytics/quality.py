@@ -7,6 +7,7 @@ from tickloom.functions.measures import MEASURES, is_finite, is_positive
 from tickloom.functions.times import MICROSECOND, SECOND, clock_to_micros, floor_div
 from tickloom.operators.cleaning import distinct_ticks, trade_date
 from tickloom.operators.decode import require_columns
+from tickloom.operators.id_sets import count_ids
 
 # 2000-01-01 UTC. Earlier sale times are placeholders or were sent in the wrong unit.
 EARLIEST_PLAUSIBLE_TIME = 946_684_800 * SECOND
@@ -26,12 +27,8 @@ def with_verdict(ticks: DataFrame) -> DataFrame:
 
 def audit_deliveries(ticks: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Compare what each delivery brought with what the sender declared, and give a ``Status``."""
-    received = (
-        ticks.groupBy("DeliveryId", "TickId")
-        .count()
-        .groupBy("DeliveryId")
-        .agg(F.sum("count").alias("ReceivedRows"), F.count("*").alias("ReceivedTicks"))
-    )
+    counts = count_ids(ticks, "TickId", "DeliveryId")
+    received = counts.withColumnsRenamed({"Rows": "ReceivedRows", "Ids": "ReceivedTicks"})
     listed = deliveries.select("DeliveryId", "DeclaredTicks", F.lit(True).alias("Listed"))
     declared, arrived = F.col("DeclaredTicks"), F.col("ReceivedTicks")
     status = (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR, MINUTE, date_of, floor_div, hour_of
-from tickloom.operators.cleaning import distinct_quotes, distinct_trades
+from tickloom.operators.cleaning import is_usable_quote, valid_trades
 from tickloom.operators.ordered import OrderedGroups, nearest
 
 BASIS_POINTS = 10_000
@@ -27,8 +27,8 @@ def quoted_trades(ticks: DataFrame, quotes: DataFrame, *extra: str) -> OrderedGr
 
     A trade's ``TickId`` is in ``Id``, and its time in ``TradeDate`` and ``TimeOfDay``.
     """
-    timeline = _timeline(distinct_trades(ticks, *extra), _quote_events(quotes))
-    figures = {"Quote": nearest(F.col("Offer")), "PreviousPrice": nearest(F.col("Price"))}
+    timeline = _timeline(valid_trades(ticks, *extra), _quote_events(quotes))
+    figures = {"Quote": nearest(_offer()), "PreviousPrice": nearest(F.col("Price"))}
     return (
         OrderedGroups.of(timeline, _DAY, ["TimeOfDay", "IsTrade", "Id"])
         .running(figures, inclusive=False)
@@ -95,15 +95,15 @@ def execution_cost(ticks: DataFrame, quotes: DataFrame, horizon: int = 5 * MINUT
         .withColumn("TimeOfDay", time + days_back * DAY)
         .drop("DaysBack")
     )
-    timeline = _timeline(distinct_trades(ticks, "Market"), offers).withColumn(
+    timeline = _timeline(valid_trades(ticks, "Market"), offers).withColumn(
         "LaterTime", F.when(F.col("IsTrade"), time + horizon).otherwise(time)
     )
     side = _side_by_quote()
     trades = (
         OrderedGroups.of(timeline, _DAY, ["TimeOfDay", "IsTrade", "Id"])
-        .running({"Quote": nearest(F.col("Offer"))})
+        .running({"Quote": nearest(_offer())})
         .reordered(["LaterTime", "IsTrade", "Id"])
-        .running({"LaterMidpoint": nearest(midpoint("Offer"))})
+        .running({"LaterMidpoint": nearest((F.col("BidPrice") + F.col("AskPrice")) / 2)})
         .where(side.isNotNull())
         .rows
     )
@@ -125,17 +125,17 @@ def quoted_spread(quotes: DataFrame, *, by_date: bool = False) -> DataFrame:
     A quote stands until the symbol's next one on the same date, and gives every hour it spans
     that hour's part. ``by_date`` keeps the dates apart.
     """
-    start, end, hour = F.col("TimeOfDay"), F.col("End"), F.col("HourOfDay")
+    start, end, hour = F.col("Ended.TimeOfDay"), F.col("TimeOfDay"), F.col("HourOfDay")
     standing = (
         OrderedGroups.of(_quote_events(quotes), _DAY, ["TimeOfDay", "Id"])
-        .running({"End": nearest(start)}, backwards=True, inclusive=False)
+        .running({"Ended": nearest(_offer())}, inclusive=False)
         .where(end > start)
         .rows
     )
     hours = F.sequence(floor_div(start, HOUR).cast("int"), floor_div(end - 1, HOUR).cast("int"))
     nanos = F.least(end, (hour + 1) * HOUR) - F.greatest(start, hour * HOUR)
-    width = F.col("Offer.AskPrice") - F.col("Offer.BidPrice")
-    spread = BASIS_POINTS * width / midpoint("Offer")
+    width = F.col("Ended.AskPrice") - F.col("Ended.BidPrice")
+    spread = BASIS_POINTS * width / midpoint("Ended")
     return (
         standing.withColumn("HourOfDay", F.explode(hours))
         .groupBy(*(_DAY if by_date else ["Symbol"]), "HourOfDay")
@@ -152,16 +152,22 @@ def _side_by_quote() -> Column:
     return F.when(price >= F.col("Quote.AskPrice"), 1).when(price <= F.col("Quote.BidPrice"), -1)
 
 
+def _offer() -> Column:
+    """What a quote on the timeline hands on to the rows after it; null for a trade."""
+    content = F.struct(F.col("Id").alias("QuoteId"), "TimeOfDay", "BidPrice", "AskPrice")
+    return F.when(~F.col("IsTrade"), content)
+
+
 def _quote_events(quotes: DataFrame) -> DataFrame:
-    """Usable quotes placed by date and time of day, with their content in ``Offer``."""
-    time = F.pmod("QuoteDateTime", F.lit(DAY)).alias("TimeOfDay")
-    return distinct_quotes(quotes).select(
+    """Usable quotes, copies included, placed by date and time of day."""
+    return quotes.where(is_usable_quote()).select(
         "Symbol",
         date_of("QuoteDateTime").alias("TradeDate"),
-        time,
+        F.pmod("QuoteDateTime", F.lit(DAY)).alias("TimeOfDay"),
         F.lit(False).alias("IsTrade"),
         F.col("QuoteId").alias("Id"),
-        F.struct("QuoteId", time, "BidPrice", "AskPrice").alias("Offer"),
+        "BidPrice",
+        "AskPrice",
     )
 
 

@@ -5,16 +5,26 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.bars import hourly_bars
-from tickloom.operators.cleaning import distinct_ticks, distinct_trades, is_trade
+from tickloom.functions.times import HOUR, date_of, floor_div, hour_of
+from tickloom.operators.cleaning import distinct_ticks, is_trade
 from tickloom.operators.ordered import OrderedGroups, total
 from tickloom.scratch import materialize
 
 
 def hourly_volume(ticks: DataFrame) -> DataFrame:
-    """``TradeCount`` and ``TotalQuantity`` for every symbol, date and hour with trades."""
-    bars = hourly_bars(distinct_trades(ticks))
-    return bars.select("Symbol", "TradeDate", "HourOfDay", "TradeCount", "TotalQuantity")
+    """The ``TotalQuantity`` of every symbol, date and hour with trades."""
+    hour = floor_div("SaleDateTime", HOUR).alias("Hour")
+    return (
+        distinct_ticks(ticks.where(is_trade()), "Symbol", hour, "Quantity")
+        .groupBy("Symbol", "Hour")
+        .agg(F.sum("Quantity").alias("TotalQuantity"))
+        .select(
+            "Symbol",
+            date_of("Hour", HOUR).alias("TradeDate"),
+            hour_of("Hour", HOUR).alias("HourOfDay"),
+            "TotalQuantity",
+        )
+    )
 
 
 def volume_curves(ticks: DataFrame) -> DataFrame:
@@ -45,17 +55,17 @@ def volume_curves(ticks: DataFrame) -> DataFrame:
 
 
 def most_traded_symbols(ticks: DataFrame, places: int = 10) -> DataFrame:
-    """The symbols with the most volume in each hour of each date, and their share of all of it."""
-    hour = Window.partitionBy("TradeDate", "HourOfDay")
-    ranked = hourly_volume(ticks).select(
-        "TradeDate",
-        "HourOfDay",
-        F.row_number().over(hour.orderBy(F.desc("TotalQuantity"), "Symbol")).alias("Place"),
-        "Symbol",
-        "TotalQuantity",
-        (F.col("TotalQuantity") / F.sum("TotalQuantity").over(hour)).alias("VolumeShare"),
-    )
-    return ranked.where(F.col("Place") <= places)
+    """The symbols with the most volume in each hour of each date, and their share of all of it.
+
+    Totals are summed apart from the ranking, so each task passes on only its own leaders.
+    """
+    hour = ["TradeDate", "HourOfDay"]
+    volumes = hourly_volume(ticks)
+    place = F.row_number().over(Window.partitionBy(hour).orderBy(F.desc("TotalQuantity"), "Symbol"))
+    leaders = volumes.withColumn("Place", place).where(F.col("Place") <= places)
+    totals = volumes.groupBy(hour).agg(F.sum("TotalQuantity").alias("HourQuantity"))
+    share = (F.col("TotalQuantity") / F.col("HourQuantity")).alias("VolumeShare")
+    return leaders.join(totals, hour).select(*hour, "Place", "Symbol", "TotalQuantity", share)
 
 
 def relative_volume(ticks: DataFrame, base_days: int = 5) -> DataFrame:
@@ -72,7 +82,7 @@ def relative_volume(ticks: DataFrame, base_days: int = 5) -> DataFrame:
         .withColumn("BaseDays", F.least(F.col("DayNumber") - 1, F.lit(base_days)))
         .withColumn("UsualQuantity", F.try_divide(F.zeroifnull(base_volume), "BaseDays"))
         .withColumn("RelativeVolume", F.try_divide("TotalQuantity", "UsualQuantity"))
-        .drop("TradeCount", "DayNumber")
+        .drop("DayNumber")
     )
 
 
@@ -82,11 +92,8 @@ def size_thresholds(ticks: DataFrame, quantile: Fraction) -> DataFrame:
     Trades are tallied by size and the tallies are accumulated in order, so no task gathers a
     symbol's sizes the way Spark's exact ``percentile`` does.
     """
-    tallies = (
-        distinct_ticks(ticks.where(is_trade()), "Symbol", "Quantity")
-        .groupBy("Symbol", "Quantity")
-        .count()
-    )
+    sizes = distinct_ticks(ticks.where(is_trade()), "Symbol", "Quantity")
+    tallies = materialize(sizes.groupBy("Symbol", "Quantity").count())
     trades = F.col("count")
     ranked = (
         OrderedGroups.of(tallies, ["Symbol"], ["Quantity"])

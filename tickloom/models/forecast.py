@@ -21,13 +21,11 @@ def forecast_volume(ticks: DataFrame, cutoff: date) -> DataFrame:
     its last week. A prediction uses no trade of its own date or later, and is null only if there
     was nothing to train on.
     """
-    volume = hourly_volume(ticks).withColumnRenamed("TotalQuantity", "ActualQuantity")
-    cells = materialize(volume.drop("TradeCount"))
+    cells = materialize(hourly_volume(ticks).withColumnRenamed("TotalQuantity", "ActualQuantity"))
     log_volume = F.log("ActualQuantity")
     is_training = F.col("TradeDate") < F.lit(cutoff)
-    mean, lowest, highest = (
-        cells.where(is_training).agg(F.avg(log_volume), F.min(log_volume), F.max(log_volume)).first()
-    )
+    seen = cells.where(is_training).agg(F.avg(log_volume), F.min(log_volume), F.max(log_volume))
+    mean, lowest, highest = seen.first()
     if mean is None:
         return cells.withColumn("PredictedQuantity", F.lit(None).cast("double"))
 

@@ -28,7 +28,7 @@ def fit_seasonal_volume(ticks: DataFrame, tolerance: float = 0.0005) -> DataFram
 
     Expected and actual volume agree within ``tolerance`` for each symbol, date and hour of day.
     """
-    cells = materialize(hourly_volume(ticks).drop("TradeCount"))
+    cells = materialize(hourly_volume(ticks))
     day = F.unix_date("TradeDate")
     totals = cells.groupBy(day, "HourOfDay").sum("TotalQuantity").collect()
     days = np.unique([row[0] for row in totals]).astype(int)

@@ -12,7 +12,6 @@ from tickloom.functions.measures import is_positive
 from tickloom.functions.times import date_of, hour_of
 
 TRADE_COLUMNS = ("Symbol", "SaleDateTime", "Price", "Quantity")
-QUOTE_COLUMNS = ("Symbol", "QuoteDateTime", "BidPrice", "AskPrice")
 
 
 def trade_date() -> Column:
@@ -38,16 +37,16 @@ def is_usable_quote() -> Column:
     return identified & priced & (F.col("BidPrice") < F.col("AskPrice"))
 
 
-def distinct_ticks(ticks: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each ``TickId`` once, with the given columns."""
-    return ticks.select("TickId", *columns).distinct()
+def valid_trades(ticks: DataFrame, *extra: Column | str) -> DataFrame:
+    """The trades, copies included, with id, symbol, raw time, price, quantity and ``extra``."""
+    return ticks.where(is_trade()).select("TickId", *TRADE_COLUMNS, *extra)
 
 
 def distinct_trades(ticks: DataFrame, *extra: str) -> DataFrame:
-    """Each trade once, with its id, symbol, raw time, price, quantity and any ``extra`` columns."""
-    return distinct_ticks(ticks.where(is_trade()), *TRADE_COLUMNS, *extra)
+    """Each of the :func:`valid_trades` once."""
+    return valid_trades(ticks, *extra).distinct()
 
 
-def distinct_quotes(quotes: DataFrame, *extra: str) -> DataFrame:
-    """Each usable quote once, with its id, symbol, raw time, prices and any ``extra`` columns."""
-    return quotes.where(is_usable_quote()).select("QuoteId", *QUOTE_COLUMNS, *extra).distinct()
+def distinct_ticks(ticks: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each ``TickId`` once, with only the given columns, so that no others are shuffled."""
+    return ticks.select("TickId", *columns).distinct()

@@ -1,11 +1,9 @@
 """Window calculations over ordered groups that stay parallel when one group is huge.
 
-A plain window hands each group to one task. :class:`OrderedGroups` first samples the rows to find
-groups that would overload a task, and cuts only those into consecutive slices at the sampled
-positions. Windows then run per slice, and each slice is told the combined figure of the slices
-before it. The cuts follow the data rather than the clock, so it makes no difference whether the
-rows crowd into one day or one nanosecond. Results do not depend on where the cuts fall, and
-without an oversized group the plan is an ordinary window.
+A plain window hands each group to one task. :class:`OrderedGroups` first looks for groups that
+would overload a task, and cuts only those into slices. Windows then run per slice, and each slice
+is told the combined figure of the slices before it. Results do not depend on where the cuts fall,
+and without an oversized group the plan is an ordinary window behind a single shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,16 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_div
-from tickloom.scratch import materialize
+from tickloom.operators.slices import find_cuts, slice_rows, with_slice
 
-SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+# The number of tasks over which a pile of tied rows is spread.
+_SALTS = 4096
 
-# Bounds both broadcasts below, whatever the input's size. Beyond it slices simply grow longer.
-MAX_CUTS = 200_000
-
-# A group with fewer sampled rows than this is left whole.
-MIN_CUTS = 4
+_SLICE_COLUMNS = ("_slice", "_oversized")
 
 
 class Running(NamedTuple):
@@ -53,34 +47,44 @@ def lowest(value: Column) -> Running:
 
 
 def nearest(value: Column) -> Running:
-    """The value passed most recently."""
+    """The value passed most recently. It needs an order without ties."""
     return Running(value, lambda v: F.last(v, ignorenulls=True), F.coalesce, depends_on_order=True)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``. Build one with :meth:`of`."""
+    """Distinct rows, grouped by ``keys`` and sorted by ``order``. Build one with :meth:`of`."""
 
     keys: Sequence[str]
     order: Sequence[str]
+    row_id: str | None
+    is_sliced: bool
     _source: DataFrame
     _rows: DataFrame
-    is_sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Sample ``rows``, which runs a job, and slice their oversized groups.
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: str | None = None
+    ) -> Self:
+        """Sample ``rows``, which runs a job, drop their copies and slice oversized groups.
 
-        ``order`` must tell the rows of a group apart and end with an id-like column. The sample
-        is drawn by a hash of that column, a filter that Spark pushes below earlier shuffles.
+        ``keys`` and ``order`` must not be null. If different rows can tie in ``order``, name the
+        ``row_id`` that tells them apart.
         """
-        sliced = _slice(rows, rows, keys, order)
-        return cls(keys, order, rows, rows if sliced is None else sliced, sliced is not None)
+        cuts = find_cuts(rows, keys, order)
+        if cuts.num_rows:
+            # The excess may be a pile of copies, which only an aggregate shrinks before a shuffle.
+            distinct = with_slice(rows.distinct(), keys, order, cuts)
+        else:
+            in_order = Window.partitionBy(*keys).orderBy(*order, *([row_id] if row_id else []))
+            is_first = F.rank().over(in_order) == F.row_number().over(in_order)
+            distinct = rows.withColumn("_first", is_first).where("_first").drop("_first")
+        return cls(keys, order, row_id, cuts.num_rows > 0, rows, distinct)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self._rows.drop("_slice", "_oversized")
+        return self._rows.drop(*_SLICE_COLUMNS, "_salt")
 
     def where(self, condition: Column) -> Self:
         """Keep some rows only."""
@@ -88,35 +92,38 @@ class OrderedGroups:
 
     def reordered(self, order: Sequence[str]) -> Self:
         """The same groups sorted by other columns of the original rows."""
-        sliced = _slice(self.rows, self._source, self.keys, order) if self.is_sliced else None
-        rows = self.rows if sliced is None else sliced
-        return replace(self, order=order, _rows=rows, is_sliced=sliced is not None)
+        if self.is_sliced and (cuts := find_cuts(self._source, self.keys, order)).num_rows:
+            return replace(self, order=order, _rows=with_slice(self.rows, self.keys, order, cuts))
+        return replace(self, order=order, is_sliced=False, _rows=self.rows)
 
     def running(
         self, figures: dict[str, Running], *, backwards: bool = False, inclusive: bool = True
     ) -> Self:
-        """Add one column per figure, accumulated from the group's start up to each row.
+        """Add one column per figure, accumulated from the group's start through each row's ties.
 
-        ``backwards`` starts from the group's end instead. Without ``inclusive``, a row's own
-        value is left out. Successive calls share one shuffle.
+        ``backwards`` starts from the group's end instead. Without ``inclusive``, which needs an
+        order without ties, a row's own value is left out. Successive calls share one shuffle.
         """
-        partition = [*self.keys, "_slice"] if self.is_sliced else self.keys
-        frame = _frame(partition, self.order, backwards, inclusive)
-        rows = self._rows.withColumns(
-            {name: figure.accumulate(figure.value).over(frame) for name, figure in figures.items()}
+        if not self.is_sliced:
+            frame = _frame(self.keys, self.order, backwards, inclusive)
+            return replace(self, _rows=self._rows.withColumns(_accumulated(figures, frame)))
+
+        # Tied rows on a cut take their whole figure from the carry, so they need not meet.
+        part = [*self.keys, "_slice"]
+        salt = F.when(_is_on_cut(), F.hash(self.row_id) % _SALTS) if self.row_id else F.lit(0)
+        salted = self._rows if "_salt" in self._rows.columns else self._rows.withColumn("_salt", salt)
+        frame = _frame([*part, "_salt"], self.order, backwards, inclusive)
+        combined = {
+            name: figure.combine(F.when(~_is_on_cut(), F.col(name)), F.col("_carried")[name])
+            for name, figure in figures.items()
+        }
+        # The broadcast has a row per slice, so the bound on the cuts bounds it too.
+        rows = (
+            salted.withColumns(_accumulated(figures, frame))
+            .join(F.broadcast(self._carried(figures, backwards, inclusive)), part, "left")
+            .withColumns(combined)
+            .drop("_carried")
         )
-        if self.is_sliced:
-            carried = F.broadcast(self._carried_into_slices(figures, backwards))
-            combined = {
-                name: figure.combine(F.col(name), F.col("_carried")[name])
-                for name, figure in figures.items()
-            }
-            rows = (
-                rows.withColumn("_part", F.struct(*partition))
-                .join(carried, "_part", "left")
-                .withColumns(combined)
-                .drop("_part", "_carried")
-            )
         return replace(self, _rows=rows)
 
     def with_surrounding(self, name: str, value: Column, reach: int) -> DataFrame:
@@ -127,7 +134,7 @@ class OrderedGroups:
             return self.rows.withColumn(name, values.over(frame))
 
         # Regroup into blocks by row number; rows near an edge also visit the block next door.
-        size = max(_slice_rows(self._rows), reach)
+        size = max(slice_rows(self._rows), reach)
         number = F.col("_number")
         visited = F.sequence(floor_div(number - reach, size), floor_div(number + reach, size))
         frame = Window.partitionBy(*self.keys, "_block").orderBy(number).rowsBetween(-reach, reach)
@@ -139,8 +146,8 @@ class OrderedGroups:
             .drop("_number", "_block")
         )
 
-    def _carried_into_slices(self, figures: dict[str, Running], backwards: bool) -> DataFrame:
-        """One row per slice, holding the figures of all slices passed before it."""
+    def _carried(self, figures: dict[str, Running], backwards: bool, inclusive: bool) -> DataFrame:
+        """One row per slice, holding the figures that its own window cannot see."""
 
         def whole_slice(figure: Running) -> Column:
             if not figure.depends_on_order:
@@ -148,64 +155,34 @@ class OrderedGroups:
             position = F.when(figure.value.isNotNull(), F.struct(*self.order))
             return (F.min_by if backwards else F.max_by)(figure.value, position)
 
-        slices = (
+        def carry(name: str, figure: Running) -> Column:
+            passed = _frame(self.keys, ["_slice"], backwards, inclusive=False)
+            earlier = figure.accumulate(F.col(name)).over(passed)
+            tied = F.when(_is_on_cut(), F.col(name))
+            return (figure.combine(tied, earlier) if inclusive else earlier).alias(name)
+
+        carried = F.struct(*(carry(name, figure) for name, figure in figures.items()))
+        return (
             self._rows.where("_oversized")
-            .groupBy(F.struct(*self.keys, "_slice").alias("_part"))
+            .groupBy(*self.keys, "_slice")
             .agg(*(whole_slice(figure).alias(name) for name, figure in figures.items()))
+            .select(*self.keys, "_slice", carried.alias("_carried"))
         )
-        group = [f"_part.{key}" for key in self.keys]
-        passed = _frame(group, ["_part._slice"], backwards, inclusive=False)
-        carried = [
-            figure.accumulate(F.col(name)).over(passed).alias(name)
-            for name, figure in figures.items()
-        ]
-        return slices.select("_part", F.struct(*carried).alias("_carried"))
+
+
+def _is_on_cut() -> Column:
+    return F.expr("_slice % 2 = 1")
+
+
+def _accumulated(figures: dict[str, Running], frame: WindowSpec) -> dict[str, Column]:
+    return {name: figure.accumulate(figure.value).over(frame) for name, figure in figures.items()}
 
 
 def _frame(
     partition: Sequence[str], order: Sequence[str], backwards: bool, inclusive: bool
 ) -> WindowSpec:
     """A growing frame. Spark updates it row by row, but recomputes a shrinking one every time."""
-    direction = F.desc if backwards else F.asc
-    window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-
-
-def _slice_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-
-
-def _slice(
-    rows: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame | None:
-    """Number the slices of oversized groups in ``_slice``; None if ``source`` has no such group."""
-    group, position = F.struct(*keys), F.struct(*order)
-    draw = F.xxhash64(order[-1])
-    cuts = materialize(
-        source.where(draw % _slice_rows(rows) == 0)
-        .orderBy(draw)
-        .limit(MAX_CUTS)
-        .groupBy(group.alias("_group"))
-        .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
-    )
-    count = F.size("_cuts")
-    most, sampled = cuts.coalesce(1).agg(F.max(count), F.sum(count)).first()
-    if most is None:
-        return None
-
-    # A group is oversized once it exceeds half of what an evenly loaded task would get.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    oversized = max(MIN_CUTS, sampled / (2 * tasks))
-    if most < oversized:
-        return None
-
-    rows = rows.withColumns({"_group": group, "_position": position})
-    rows = rows.join(F.broadcast(cuts.where(count >= oversized)), "_group", "left")
-    rows = rows.withColumns({"_oversized": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
-    # Binary search for the number of cuts at or before the row. Never filter on its result: Spark
-    # would inline every step into the next one to push the filter down.
-    for bit in reversed(range(most.bit_length())):
-        guess = F.col("_slice") + 2**bit
-        reached = F.get("_cuts", guess - 1) <= F.col("_position")
-        rows = rows.withColumn("_slice", F.when(reached, guess).otherwise(F.col("_slice")))
-    return rows.drop("_group", "_position", "_cuts")
+    window = Window.partitionBy(*partition).orderBy(*map(F.desc if backwards else F.asc, order))
+    if inclusive:
+        return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -8,15 +8,12 @@ that moment's block plus the tail of the block before: two running figures, one
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_div
 from tickloom.operators.ordered import OrderedGroups, Running
 
-# The parts a row can play in a block, in their order within one nanosecond.
-_FROM_PREVIOUS_BLOCK, _IN_OWN_BLOCK, _ASKING = range(3)
-
 
 def with_trailing(
     rows: DataFrame,
@@ -25,41 +22,32 @@ def with_trailing(
     row_id: str,
     span: int,
     figures: dict[str, Running],
-    *,
-    asks: Column | None = None,
 ) -> DataFrame:
     """Add ``figures`` over the rows of the same group with a time in ``(time - span, time]``.
 
-    By default every row both counts and is returned. With ``asks``, only the rows that meet the
-    condition are returned, and only the others count. A span without rows gives nulls.
+    Rows with the same ``row_id`` are copies; they count once and are returned once.
     """
-    counting = F.array(F.lit(_FROM_PREVIOUS_BLOCK), F.lit(_IN_OWN_BLOCK))
-    asking = F.array(F.lit(_ASKING))
-    roles = F.concat(counting, asking) if asks is None else F.when(asks, asking).otherwise(counting)
-
-    role = F.col("_role")
-    placed = rows.withColumn("_role", F.explode(roles)).withColumns(
+    is_guest = F.col("_guest")
+    # Each row is placed in its own block and, as a guest, in the next one.
+    placed = rows.withColumn("_guest", F.explode(F.lit([False, True]))).withColumns(
         {
-            "_block": floor_div(time, span) + (role == _FROM_PREVIOUS_BLOCK).cast("long"),
-            "_offset": F.pmod(time, F.lit(span)),
+            "_block": floor_div(time, span) + is_guest.cast("long"),
+            "_remaining": span - F.pmod(time, F.lit(span)),
         }
     )
-
-    def side(prefix: str, played: int) -> dict[str, Running]:
-        return {
-            prefix + name: figure._replace(value=F.when(role == played, figure.value))
-            for name, figure in figures.items()
-        }
-
+    tails = {
+        f"_tail{name}": figure._replace(value=F.when(is_guest, figure.value))
+        for name, figure in figures.items()
+    }
+    # A guest sorts after the rows it ties with, because it is exactly one span older than they.
     answered = (
-        OrderedGroups.of(placed, [*keys, "_block"], ["_offset", "_role", row_id])
-        .running(side("_tail", _FROM_PREVIOUS_BLOCK), backwards=True)
-        .where(role != _FROM_PREVIOUS_BLOCK)
-        .running(side("_head", _IN_OWN_BLOCK))
-        .where(role == _ASKING)
+        OrderedGroups.of(placed, [*keys, "_block"], ["_remaining", "_guest"], row_id)
+        .running(tails)
+        .where(~is_guest)
+        .running(figures, backwards=True)
     )
     whole_span = [
-        figure.combine(F.col(f"_head{name}"), F.col(f"_tail{name}")).alias(name)
+        figure.combine(F.col(name), F.col(f"_tail{name}")).alias(name)
         for name, figure in figures.items()
     ]
     return answered.rows.select(*rows.columns, *whole_span)

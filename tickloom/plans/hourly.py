@@ -6,8 +6,8 @@ from tickloom.analytics.summaries import summarize_by_hour
 from tickloom.jobs.backfill import backfill, read_backfill
 from tickloom.jobs.hourly import run_hourly_job
 from tickloom.scratch import new_folder
+from tickloom.sources.loads import arrival_cuts
 from tickloom.sources.parquet import read_table, table_path
-from tickloom.streaming.replay import arrival_cuts
 
 HOME_ZONE = "Australia/Sydney"
 

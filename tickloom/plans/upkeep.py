@@ -7,8 +7,8 @@ from tickloom.jobs import corrections
 from tickloom.jobs.incremental import merge_load
 from tickloom.scratch import new_folder
 from tickloom.sinks.versioned import VersionedTable
+from tickloom.sources.loads import in_loads
 from tickloom.sources.parquet import read_table, read_tables
-from tickloom.streaming.replay import in_loads
 
 
 def hourly_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

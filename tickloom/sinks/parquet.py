@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tickloom.session import settings
 
+# How Spark spells a null date in the name of a partition folder.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Replace ``folder`` with ``rows`` and return the written table.
@@ -21,12 +24,7 @@ def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def day_name(date: Column) -> Column:
-    """A date, or its absence, as Spark spells it in the name of a partition folder."""
-    return F.coalesce(date.cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
-
-
 def days_in(rows: DataFrame, *dates: Column) -> list[str]:
-    """The :func:`day_name` of each date found in ``rows``. The calendar bounds their number."""
+    """The dates found in ``rows``, as folder names spell them. The calendar bounds their number."""
     found = rows.select(F.explode(F.array(*dates)).alias("Date")).distinct()
-    return [row[0] for row in found.select(day_name(F.col("Date"))).collect()]
+    return [day or NO_DAY for (day,) in found.select(F.col("Date").cast("string")).collect()]

@@ -75,8 +75,9 @@ class VersionedTable:
             return
         commit = uuid.uuid4().hex
         folder = f"{self.path}/data/{commit}"
-        dated = rows.withColumn("Day", self._date).hint("rebalance", "Day")
-        dated.write.parquet(folder, partitionBy="Day")
+        dated = rows.withColumn("Day", self._date)
+        balanced = dated.hint("rebalance", "Day") if self._is_split else dated
+        balanced.write.parquet(folder, partitionBy="Day")
         written = [name.removeprefix("Day=") for name in filesystem.list_names(self.spark, folder)]
 
         commits = self._manifest["commits"]
@@ -95,14 +96,18 @@ class VersionedTable:
         self._manifest = manifest
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change: Change
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        change: Change,
+        days: Collection[str] | None = None,
     ) -> None:
         """Add partial results: ``combine`` reduces them and the stored rows of their dates.
 
-        A split table reads ``rows`` twice, so they should come from a stored or staged table.
+        Unless told the ``days`` that cover ``rows``, a split table reads them twice to find out.
         """
         if not self.has_applied(change):
-            days, stored = self._touched_by(rows)
+            days, stored = self._touched_by(rows, days)
             self.replace(combine(stored.unionByName(rows)), days, change)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], change: Change) -> None:
@@ -125,9 +130,12 @@ class VersionedTable:
     def _folder(self, commit: str, day: str) -> str:
         return f"{self.path}/data/{commit}/Day={day}"
 
-    def _touched_by(self, rows: DataFrame) -> tuple[list[str] | None, DataFrame]:
+    def _touched_by(
+        self, rows: DataFrame, days: Collection[str] | None = None
+    ) -> tuple[Collection[str] | None, DataFrame]:
         """The days that ``rows`` fall on, and what the table holds for them."""
         if not self.version:
             return None, self.spark.read.schema(rows.schema).parquet()
-        days = days_in(rows, self._date) if self._is_split else None
+        if days is None and self._is_split:
+            days = days_in(rows, self._date)
         return days, self.read(days)

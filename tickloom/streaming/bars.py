@@ -14,19 +14,15 @@ from tickloom.functions.times import (
     floor_div,
 )
 from tickloom.operators.bars import bar_report, merge_bars, price_bars
-from tickloom.operators.cleaning import TRADE_COLUMNS, is_trade, trade_date
+from tickloom.operators.cleaning import trade_date, valid_trades
 from tickloom.sinks.parquet import write_parquet
 from tickloom.sinks.versioned import Change, VersionedTable
-from tickloom.streaming.runtime import first_arrivals, start_batches
+from tickloom.streaming.copies import first_arrivals
+from tickloom.streaming.runtime import start_batches
 
 BAR_WIDTH = 5 * MINUTE
 
 
-def trade_stream(ticks: DataFrame, *extra: str) -> DataFrame:
-    """The valid trades of a tick stream, copies included, with their ``TradeDate``."""
-    return ticks.where(is_trade()).select("TickId", *TRADE_COLUMNS, trade_date(), *extra)
-
-
 def start_bars(
     ticks: DataFrame, folder: str, every: str | None = None, late_after: int = 10 * MINUTE
 ) -> StreamingQuery:
@@ -43,12 +39,12 @@ def start_bars(
         return bars.withColumn("TradeDate", date_of("Bar", BAR_WIDTH))
 
     def store(batch: DataFrame, change: Change) -> None:
-        with first_arrivals(batch, change, folder) as trades:
-            write_parquet(trades.where(is_late), f"{folder}/late/Batch={change.sequence}")
-            bars = dated(price_bars(trades.where(~is_late), BAR_WIDTH))
-            table.merge(bars, lambda parts: dated(merge_bars(parts)), change)
+        trades, days = first_arrivals(batch, change.sequence, folder)
+        write_parquet(trades.where(is_late), f"{folder}/late/Batch={change.sequence}")
+        bars = dated(price_bars(trades.where(~is_late), BAR_WIDTH))
+        table.merge(bars, lambda parts: dated(merge_bars(parts)), change, days)
 
-    return start_batches(trade_stream(ticks, "ReceivedAt"), store, folder, every)
+    return start_batches(valid_trades(ticks, trade_date(), "ReceivedAt"), store, folder, every)
 
 
 def read_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,10 +66,10 @@ def start_price_board(ticks: DataFrame, folder: str, every: str | None = None) -
         return merge_bars(parts).withColumn("Age", age).where(F.col("Age") == 1).drop("Age")
 
     def store(batch: DataFrame, change: Change) -> None:
-        with first_arrivals(batch, change, folder) as trades:
-            table.merge(price_bars(trades, DAY), latest_day, change)
+        trades = first_arrivals(batch, change.sequence, folder).ticks
+        table.merge(price_bars(trades, DAY), latest_day, change)
 
-    return start_batches(trade_stream(ticks), store, folder, every)
+    return start_batches(valid_trades(ticks, trade_date()), store, folder, every)
 
 
 def read_price_board(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import MICROSECOND, MINUTE, floor_div, micros_to_clock
-from tickloom.operators.cleaning import trade_date
+from tickloom.operators.cleaning import trade_date, valid_trades
 from tickloom.sinks.versioned import Change, VersionedTable
-from tickloom.streaming.bars import trade_stream
-from tickloom.streaming.runtime import first_arrivals, start_batches
+from tickloom.streaming.copies import first_arrivals
+from tickloom.streaming.runtime import start_batches
 
 QUIET_GAP = MINUTE
 
@@ -25,16 +25,17 @@ def start_bursts(ticks: DataFrame, folder: str, every: str | None = None) -> Str
         return _join_up(spans, "Symbol", "TradeDate")
 
     def store(batch: DataFrame, change: Change) -> None:
-        with first_arrivals(batch, change, folder) as trades:
-            table.merge(_spans(trades), within_dates, change)
+        trades, days = first_arrivals(batch, change.sequence, folder)
+        table.merge(_spans(trades), within_dates, change, days)
 
-    return start_batches(trade_stream(ticks), store, folder, every)
+    return start_batches(valid_trades(ticks, trade_date()), store, folder, every)
 
 
 def read_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The bursts so far, with those that run through midnight put back together."""
     bursts = _join_up(VersionedTable(spark, f"{folder}/bursts").read(), "Symbol")
-    return bursts.withColumns({end: micros_to_clock(F.col(end)) for end in ("FirstTime", "LastTime")})
+    ends = ("FirstTime", "LastTime")
+    return bursts.withColumns({end: micros_to_clock(F.col(end)) for end in ends})
 
 
 def _figures() -> list[Column]:
@@ -63,7 +64,7 @@ def _spans(trades: DataFrame) -> DataFrame:
         "MinPrice": F.col("Price"),
     }
     slot = floor_div("SaleDateTime", QUIET_GAP).alias("Slot")
-    slots = trades.withColumns(alone).groupBy("Symbol", trade_date(), slot)
+    slots = trades.withColumns(alone).groupBy("Symbol", "TradeDate", slot)
     return slots.agg(*_figures()).drop("Slot")
 
 

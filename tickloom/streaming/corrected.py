@@ -20,7 +20,8 @@ from tickloom.operators.cleaning import trade_hour
 from tickloom.operators.corrections import corrected_versions, original_versions
 from tickloom.sinks.parquet import write_parquet
 from tickloom.sinks.versioned import Change, VersionedTable
-from tickloom.streaming.runtime import first_arrivals, start_batches
+from tickloom.streaming.copies import first_arrivals
+from tickloom.streaming.runtime import start_batches
 
 # A double has 53 significant bits; two more allow for rounding in the logarithm.
 _MULTIPLE_BITS = 55
@@ -38,8 +39,8 @@ def start_corrected_summary(
     def store(batch: DataFrame, change: Change) -> None:
         is_notice = F.col("Version.CorrectionId").isNotNull()
         dated = batch.where(~is_notice).withColumn("TradeDate", date_of("Version.SaleDateTime"))
-        with first_arrivals(dated, change, folder) as unseen:
-            new_ticks, old_ticks = _log(unseen.drop("TradeDate"), f"{folder}/ticks", change)
+        unseen = first_arrivals(dated, change.sequence, folder).ticks
+        new_ticks, old_ticks = _log(unseen.drop("TradeDate"), f"{folder}/ticks", change)
         new_notices, old_notices = _log(batch.where(is_notice), f"{folder}/notices", change)
 
         # New ticks cannot be in the large log of ticks, so only notices are looked up there.

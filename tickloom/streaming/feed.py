@@ -13,8 +13,9 @@ from tickloom.sinks.csv import write_csv_report
 from tickloom.sinks.versioned import Change, VersionedTable
 from tickloom.sources.csv import read_csv
 from tickloom.sources.feeds import FEED_SCHEMAS
+from tickloom.streaming.copies import first_arrivals
 from tickloom.streaming.log import BatchLog
-from tickloom.streaming.runtime import first_arrivals, start_batches
+from tickloom.streaming.runtime import start_batches
 
 _SUMMARY_SCHEMA = (
     "HourOfDay int, TotalSaleValue double, TotalQuantity double, MaxPrice double, MinPrice double"
@@ -45,8 +46,8 @@ def start_archive(ticks: DataFrame, folder: str, every: str | None = None) -> St
     archive = BatchLog(ticks.sparkSession, f"{folder}/archive")
 
     def store(batch: DataFrame, change: Change) -> None:
-        with first_arrivals(batch, change, folder) as new:
-            archive.append(new, change.sequence)
+        new = first_arrivals(batch, change.sequence, folder).ticks
+        archive.append(new.hint("rebalance", "TradeDate"), change.sequence)
 
     return start_batches(_for_archive(ticks), store, folder, every)
 

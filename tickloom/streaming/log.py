@@ -19,7 +19,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch. Offered again after a failure, it overwrites its own folders only."""
-        filed = rows.withColumn("Batch", F.lit(batch)).hint("rebalance", "TradeDate")
+        filed = rows.withColumn("Batch", F.lit(batch))
         writer = filed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=["TradeDate", "Batch"])
 

@@ -17,7 +17,7 @@ from tickloom.scratch import staged
 from tickloom.sinks.parquet import days_in
 from tickloom.sinks.versioned import Change, VersionedTable
 from tickloom.streaming.log import BatchLog
-from tickloom.streaming.runtime import first_arrivals, start_batches
+from tickloom.streaming.runtime import start_batches
 
 _SYMBOL_MINUTE = ["Symbol", "Minute"]
 
@@ -31,13 +31,10 @@ def start_quote_alerts(
     log = BatchLog(spark, f"{folder}/events")
 
     def store(batch: DataFrame, change: Change) -> None:
-        with (
-            first_arrivals(batch, change, folder, "Id", "IsTrade") as events,
-            staged(spark, _minutes_to_judge(events)) as minutes,
-        ):
-            log.append(events, change.sequence)
+        log.append(batch, change.sequence)
+        with staged(spark, _minutes_to_judge(batch)) as minutes:
             days = days_in(minutes, date_of("Minute", MINUTE), date_of(F.col("Minute") - 1, MINUTE))
-            alerts = _judge(log.read(events.schema, days, change.sequence).union(events), minutes)
+            alerts = _judge(log.read(batch.schema, days, before=change.sequence + 1), minutes)
             if table.version:
                 alerts = alerts.unionByName(table.read(days).join(minutes, _SYMBOL_MINUTE, "anti"))
             table.replace(alerts, days, change)
@@ -56,8 +53,9 @@ def _events(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
     trades = ticks.where(is_trade()).selectExpr(
         "true AS IsTrade", "TickId AS Id", "Symbol", "SaleDateTime AS Time", "Price"
     )
+    prices = ("BidPrice", "AskPrice")
     offers = quotes.where(is_usable_quote()).selectExpr(
-        "false AS IsTrade", "QuoteId AS Id", "Symbol", "QuoteDateTime AS Time", "BidPrice", "AskPrice"
+        "false AS IsTrade", "QuoteId AS Id", "Symbol", "QuoteDateTime AS Time", *prices
     )
     events = trades.unionByName(offers, allowMissingColumns=True)
     return events.withColumns({"Minute": floor_div("Time", MINUTE), "TradeDate": date_of("Time")})
@@ -76,13 +74,14 @@ def _judge(events: DataFrame, minutes: DataFrame) -> DataFrame:
         "Symbol", "stack(3, true, Minute, false, Minute, false, Minute - 1) AS (IsTrade, Minute)"
     )
     nearby = events.join(needed, [*_SYMBOL_MINUTE, "IsTrade"], "left_semi")
+    identified = nearby.withColumn("Event", F.struct("IsTrade", "Id"))
     figures = {
-        "QuoteCount": total(F.lit(1)),
+        "QuoteCount": total((~F.col("IsTrade")).cast("int")),
         "LowestBid": lowest(F.col("BidPrice")),
         "HighestAsk": highest(F.col("AskPrice")),
     }
     # The extra nanosecond takes in a quote made exactly one minute earlier.
-    trades = with_trailing(nearby, ["Symbol"], "Time", "Id", MINUTE + 1, figures, asks=F.col("IsTrade"))
+    judged = with_trailing(identified, ["Symbol"], "Time", "Event", MINUTE + 1, figures)
     outside = ~F.col("Price").between(F.col("LowestBid"), F.col("HighestAsk"))
-    alerts = trades.where(outside).withColumnRenamed("Id", "TickId")
+    alerts = judged.where(outside).withColumnRenamed("Id", "TickId")
     return alerts.select("TickId", *_SYMBOL_MINUTE, "TradeDate", "Price", *figures)

@@ -1,38 +1,18 @@
-"""Play recorded tables through the incremental jobs, load by load, in their order of arrival.
+"""Play recorded tables through the streaming jobs, load by load, in their order of arrival.
 
 Use it to build up a job's history before going live, or to try a change on real data.
 """
 
 from collections.abc import Callable, Mapping
-from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import filesystem
-from tickloom.functions.times import MICROSECOND, MINUTE, clock_to_micros, decode_nanos, floor_div
+from tickloom.functions.times import decode_nanos
 from tickloom.sources.feeds import read_feed
-
-
-def arrival_cuts(ticks: DataFrame, loads: int) -> list[datetime]:
-    """The whole minutes of arrival that divide ``ticks`` into ``loads`` of similar size."""
-    if loads < 2:
-        return []
-    minute = floor_div(clock_to_micros("ReceivedAt"), MINUTE // MICROSECOND)
-    shares = [load / loads for load in range(1, loads)]
-    arrivals = ticks.groupBy(minute.alias("Minute")).count()
-    minutes = arrivals.agg(F.percentile("Minute", shares, F.col("count"))).first()[0]
-    return [datetime(1970, 1, 1) + timedelta(minutes=int(cut)) for cut in minutes or []]
-
-
-def in_loads(ticks: DataFrame, loads: int = 3) -> list[DataFrame]:
-    """Cut ``ticks`` into successive loads by ``ReceivedAt``, with filters that reach the scan."""
-    parts, remaining = [], ticks
-    for cut in arrival_cuts(ticks, loads):
-        parts.append(remaining.where(F.col("ReceivedAt") < _clock(cut)))
-        remaining = ticks.where(F.col("ReceivedAt") >= _clock(cut))
-    return [*parts, remaining]
+from tickloom.sources.loads import arrival_cuts, load_number
 
 
 def replay(
@@ -51,8 +31,7 @@ def replay(
     cuts = arrival_cuts(feeds["ticks"], loads)
     with filesystem.temporary_folder(spark, folder, "undelivered") as waiting:
         for name, rows in feeds.items():
-            passed = sum(((_arrival(name) >= _clock(cut)).cast("int") for cut in cuts), F.lit(0))
-            numbered = rows.withColumn("Load", F.zeroifnull(passed))
+            numbered = rows.withColumn("Load", load_number(_arrival(name), cuts))
             numbered.write.parquet(f"{waiting}/{name}", partitionBy="Load")
 
         for load in range(len(cuts) + 1):
@@ -65,10 +44,6 @@ def replay(
             start_job(*streams, folder).awaitTermination()
 
 
-def _clock(time: datetime) -> Column:
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
-
-
 def _arrival(feed: str) -> Column:
     """When a row of the feed arrived. Quotes carry only the time at which they were made."""
     if feed == "quotes":

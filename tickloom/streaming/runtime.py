@@ -1,18 +1,13 @@
-"""What all streaming jobs share: starting a query, and removing the feed's copies."""
+"""Start a streaming query that hands each batch to a function."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.filesystem import is_on_local_disk
-from tickloom.scratch import staged
 from tickloom.session import runs_locally, settings
-from tickloom.sinks.parquet import day_name
 from tickloom.sinks.versioned import Change
-from tickloom.streaming.log import BatchLog
 
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -51,41 +46,3 @@ def _single_machine_defaults(spark: SparkSession, folder: str) -> dict[str, str]
         "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES,
     }
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-
-
-@contextmanager
-def first_arrivals(
-    batch: DataFrame, change: Change, folder: str, id_column: str = "TickId", *id_scope: str
-) -> Iterator[DataFrame]:
-    """Stage the rows of ``batch`` whose id no earlier batch has brought, each once.
-
-    A copy may come at any time, so ``dropDuplicates`` would have to hold every id on the executors
-    for good, and would send a pile of copies to one task. Ids are kept in ``folder/seen`` instead,
-    64 to a word. Copies share their ``TradeDate``, so a batch looks only at its own dates and its
-    own range of ids. ``id_scope`` names columns that tell separate series of ids apart.
-    """
-    spark, seen = batch.sparkSession, BatchLog(batch.sparkSession, f"{folder}/seen")
-    word = F.shiftright(id_column, 6)
-    bit = F.expr(f"shiftleft(1L, int({id_column} & 63))")
-
-    def as_words(rows: DataFrame) -> DataFrame:
-        words = rows.groupBy("TradeDate", *id_scope, word.alias("Word"))
-        return words.agg(F.bit_or(bit).alias("Bits"))
-
-    dates = F.array_append(F.collect_set("TradeDate"), F.lit(None).cast("date"))
-    days, lowest, highest = batch.agg(F.transform(dates, day_name), F.min(word), F.max(word)).first()
-    known = (
-        seen.read(as_words(batch).schema, days, before=change.sequence)
-        .where(F.col("Word").between(lowest, highest))
-        .groupBy(*id_scope, "Word")
-        .agg(F.bit_or("Bits").alias("Bits"))
-    )
-    unknown = (
-        batch.distinct()
-        .withColumn("Word", word)
-        .join(known, [*id_scope, "Word"], "left")
-        .where(F.zeroifnull("Bits").bitwiseAND(bit) == 0)
-    )
-    with staged(spark, unknown.select(*batch.columns)) as new:
-        seen.append(as_words(new), change.sequence)
-        yield new

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom import filesystem
 from tickloom.functions.times import UTC
 from tickloom.operators.decode import decode_sale_time
 
@@ -38,6 +39,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_paths(spark: SparkSession, data_dir: str) -> list[str]:
+    """The paths of all tables in a data folder."""
+    names = filesystem.list_names(spark, data_dir)
+    return [f"{data_dir.rstrip('/')}/{name}" for name in names if name.endswith(".parquet")]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder, exactly as stored."""
     return scan_parquet(spark, table_path(data_dir, name), merge_schema=False)

@@ -3,12 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.measures import counted_figures, summary_figures
-from tickloom.functions.times import DAY, MICROSECOND, UTC, clock_to_micros, decode_nanos, floor_div
+from tickloom.functions.measures import counted_figures, merged_figures
+from tickloom.functions.times import (
+    DAY,
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    UTC,
+    clock_to_micros,
+    decode_nanos,
+    floor_div,
+    local_micros,
+    micros_to_clock,
+)
 
 # IANA names that Spark accepts although the JVM does not list them.
 _FIXED_OFFSET_ZONES = ("EST", "HST", "MST")
 
+# 1973-01-01 UTC. Since then all offsets from UTC, and all clock changes, are in whole minutes.
+_WHOLE_MINUTES_SINCE = 94_694_400 * SECOND
+
 # No epoch-nanosecond time lies further from 1970 than this many days.
 _FURTHEST_DAY = 2**63 // DAY + 1
 
@@ -18,28 +32,37 @@ def with_local_time(ticks: DataFrame, markets: DataFrame) -> DataFrame:
 
     A tick whose market is unknown, or has no valid IANA zone, is read in UTC.
     """
-    is_valid = F.find_in_set("ZoneName", F.lit(",".join(_zone_names(ticks.sparkSession)))) > 0
-    zones = markets.where(is_valid).select("Market", "ZoneName")
     return (
-        ticks.join(zones, "Market", "left")
-        .withColumn("ZoneName", F.coalesce("ZoneName", F.lit(UTC)))
+        _with_zone(ticks, markets)
         .withColumn("LocalTime", decode_nanos("SaleDateTime", F.col("ZoneName")))
         .withColumn("HourOfDay", F.hour("LocalTime"))
     )
 
 
 def summarize_on_market_clock(ticks: DataFrame, markets: DataFrame) -> DataFrame:
-    """The summary per market, local ``Weekday`` (Monday is 1) and local hour."""
-    weekday = F.weekday(F.col("LocalTime").cast("date")) + 1
+    """The summary per market, local ``Weekday`` (Monday is 1) and local hour.
+
+    Ticks are first reduced to minutes, so the zone is looked up once a minute, not once a tick.
+    """
+    is_modern = F.col("SaleDateTime") >= _WHOLE_MINUTES_SINCE
+    minute, second = (
+        floor_div("SaleDateTime", unit) * (unit // MICROSECOND) for unit in (MINUTE, SECOND)
+    )
+    start = F.when(is_modern, minute).otherwise(second).alias("Start")
+    minutes = ticks.groupBy("Market", start).agg(*counted_figures())
+
+    local = micros_to_clock(local_micros(F.col("Start"), F.col("ZoneName")))
+    weekday = F.weekday(local.cast("date")) + 1
     return (
-        with_local_time(ticks, markets)
-        .groupBy("Market", weekday.alias("Weekday"), "HourOfDay")
-        .agg(*summary_figures())
+        _with_zone(minutes, markets)
+        .groupBy("Market", weekday.alias("Weekday"), F.hour(local).alias("HourOfDay"))
+        .agg(*merged_figures())
+        .drop("TickCount")
     )
 
 
 def with_phase(ticks: DataFrame, phases: DataFrame) -> DataFrame:
-    """Add the calendar ``Phase`` in which each raw tick was sold, or ``outside``.
+    """Add the ``Phase`` in which each raw tick was sold, or ``outside``, and its ``TradingDay``.
 
     Overlaps are resolved in the calendar beforehand, so a tick matches one stretch at most and
     needs no regrouping. Joining on market and day leaves it a handful of stretches to test.
@@ -53,7 +76,7 @@ def with_phase(ticks: DataFrame, phases: DataFrame) -> DataFrame:
         sold < F.col("StretchEnd"),
     ]
     phase = F.coalesce("Phase", F.lit("outside")).alias("Phase")
-    return ticks.join(stretches, fits, "left").select(*ticks.columns, phase)
+    return ticks.join(stretches, fits, "left").select(*ticks.columns, phase, "TradingDay")
 
 
 def summarize_by_phase(ticks: DataFrame, phases: DataFrame) -> DataFrame:
@@ -61,6 +84,12 @@ def summarize_by_phase(ticks: DataFrame, phases: DataFrame) -> DataFrame:
     return with_phase(ticks, phases).groupBy("Market", "Phase").agg(*counted_figures())
 
 
+def _with_zone(rows: DataFrame, markets: DataFrame) -> DataFrame:
+    is_valid = F.find_in_set("ZoneName", F.lit(",".join(_zone_names(rows.sparkSession)))) > 0
+    zoned = rows.join(markets.where(is_valid).select("Market", "ZoneName"), "Market", "left")
+    return zoned.withColumn("ZoneName", F.coalesce("ZoneName", F.lit(UTC)))
+
+
 def _zone_names(spark: SparkSession) -> list[str]:
     """The IANA zones that Spark can convert to."""
     java = spark._jvm.java
@@ -79,18 +108,20 @@ def _disjoint_stretches(phases: DataFrame) -> DataFrame:
         return F.greatest(F.least(number, F.lit(_FURTHEST_DAY)), F.lit(-_FURTHEST_DAY))
 
     start, end = clock_to_micros("StartsAt"), clock_to_micros("EndsAt")
+    entry = F.struct(start.alias("Start"), "PhaseId", end.alias("End"), "Phase", "TradingDay")
     daily = phases.where(start < end).select(
         F.col("Market").alias("StretchMarket"),
         F.explode(F.sequence(day(start), day(end - 1))).alias("StretchDay"),
-        F.struct(start.alias("Start"), "PhaseId", end.alias("End"), "Phase").alias("Entry"),
+        entry.alias("Entry"),
     )
     boundary = F.col("StretchStart")
     timeline = Window.partitionBy("StretchMarket", "StretchDay").orderBy(boundary)
     begun = F.collect_set("Entry").over(timeline)
-    ruling = F.array_max(F.filter(begun, lambda entry: entry["End"] > boundary))
+    ruling = F.array_max(F.filter(begun, lambda phase: phase["End"] > boundary))
     return (
         daily.withColumn("StretchStart", F.explode(F.array("Entry.Start", "Entry.End")))
-        .withColumns({"StretchEnd": F.lead(boundary).over(timeline), "Phase": ruling["Phase"]})
-        .where(F.col("Phase").isNotNull() & (boundary < F.col("StretchEnd")))
-        .drop("Entry")
+        .withColumns({"StretchEnd": F.lead(boundary).over(timeline), "Ruling": ruling})
+        .where(F.col("Ruling").isNotNull() & (boundary < F.col("StretchEnd")))
+        .select("*", "Ruling.Phase", "Ruling.TradingDay")
+        .drop("Entry", "Ruling")
     )

@@ -77,7 +77,7 @@ def parse_time_text(text: Column | str, zone: str = UTC) -> Column:
     trimmed = F.trim(text)
     clock = F.regexp_extract(trimmed, _CLOCK_TEXT, 1).try_cast("timestamp_ntz")
     epoch = decode_nanos(trimmed.try_cast("long"), zone)
-    return F.when(trimmed.rlike(_EPOCH_TEXT), epoch).otherwise(clock)
+    return F.coalesce(clock, F.when(trimmed.rlike(_EPOCH_TEXT), epoch))
 
 
 def format_clock(clock: Column) -> Column:

@@ -7,7 +7,7 @@ a stop it is either skipped or redone from scratch.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import filesystem
@@ -15,6 +15,7 @@ from tickloom.analytics.summaries import summarize_by_date_and_hour
 from tickloom.functions.times import DAY
 from tickloom.scratch import staged
 from tickloom.sources.csv import CSV_DIALECT, read_csv
+from tickloom.sources.parquet import empty_table
 
 _RUN = ["RunMarket", "RunDate"]
 _NO_MARKET = "no-market"
@@ -41,23 +42,18 @@ def backfill(ticks: DataFrame, folder: str, before: date | None = None) -> int:
         .withColumn("RunDate", F.coalesce(F.col("TradeDate").cast("string"), F.lit("no-date")))
     )
     with staged(spark, hours.join(finished_runs(spark, folder), _RUN, "left_anti")) as pending:
-        runs = pending.select(*_RUN).distinct()
-        outstanding = runs.count()
-        if outstanding:
-            tasks = min(outstanding, spark.sparkContext.defaultParallelism)
-            by_run = pending.repartition(tasks, *_RUN).sortWithinPartitions(*_RUN, "HourOfDay")
-            writer = by_run.write.options(**CSV_DIALECT, partitionOverwriteMode="dynamic")
-            writer.partitionBy(*_RUN).csv(f"{folder}/summaries", mode="overwrite")
-            finished = runs.withColumn("FinishedAt", F.current_timestamp())
-            finished.write.parquet(f"{folder}/ledger", mode="append")
-    return outstanding
+        if pending.isEmpty():
+            return 0
+        _write_runs(pending, folder)
+        return _enter_in_ledger(pending, folder)
 
 
 def finished_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger: one row for each run that succeeded."""
     ledger = f"{folder}/ledger"
-    paths = [ledger] if filesystem.is_folder(spark, ledger) else []
-    return spark.read.schema(_LEDGER_SCHEMA).parquet(*paths)
+    if not filesystem.is_folder(spark, ledger):
+        return empty_table(spark, _LEDGER_SCHEMA)
+    return spark.read.schema(_LEDGER_SCHEMA).parquet(ledger)
 
 
 def read_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,12 +62,30 @@ def read_backfill(spark: SparkSession, folder: str) -> DataFrame:
     if filesystem.is_folder(spark, summaries):
         rows = read_csv(spark, summaries, _OUTPUT_SCHEMA)
     else:
-        rows = spark.createDataFrame([], _OUTPUT_SCHEMA)
+        rows = empty_table(spark, _OUTPUT_SCHEMA)
     # CSV reads an empty market as null, but the folder name tells the two apart.
     market = F.when(F.col("RunMarket") != _NO_MARKET, F.coalesce("Market", F.lit("")))
     return rows.withColumn("Market", market).drop(*_RUN)
 
 
+def _write_runs(hours: DataFrame, folder: str) -> None:
+    """Replace the folders of the runs in ``hours``, and no others, with one file each."""
+    # The files are tiny but many, so all cores help however few bytes there are.
+    tasks = hours.sparkSession.sparkContext.defaultParallelism
+    by_run = hours.repartition(tasks, *_RUN).sortWithinPartitions(*_RUN, "HourOfDay")
+    writer = by_run.write.options(**CSV_DIALECT, partitionOverwriteMode="dynamic")
+    writer.partitionBy(*_RUN).csv(f"{folder}/summaries", mode="overwrite")
+
+
+def _enter_in_ledger(hours: DataFrame, folder: str) -> int:
+    """Record the runs in ``hours`` as finished, and return their number."""
+    entered = Observation()
+    runs = hours.select(*_RUN).distinct().observe(entered, F.count("*").alias("Runs"))
+    finished = runs.withColumn("FinishedAt", F.current_timestamp())
+    finished.write.parquet(f"{folder}/ledger", mode="append")
+    return entered.get["Runs"]
+
+
 def _market_folder() -> Column:
     """A folder name for the market: a plain code as it is, and anything else as its digest.
 

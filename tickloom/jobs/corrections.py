@@ -1,6 +1,6 @@
 """Carry amendments, cancellations and missed trades into stored ticks and published summaries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.analytics.summaries import summarize_by_date_and_hour
@@ -9,7 +9,7 @@ from tickloom.functions.times import HOUR, date_of, floor_div
 from tickloom.operators.cleaning import distinct_ticks, trade_date, trade_hour
 from tickloom.operators.corrections import CORRECTABLE, deciding_versions, original_versions
 from tickloom.scratch import materialize, staged
-from tickloom.sinks.parquet import days_in
+from tickloom.sinks.parquet import days_of
 from tickloom.sinks.versioned import VersionedTable
 
 
@@ -34,14 +34,13 @@ def merge_corrections(corrections: DataFrame, table_path: str) -> bool:
     """
     spark = corrections.sparkSession
     table = VersionedTable(spark, table_path, "TradeDate")
-    with (
-        staged(spark, deciding_versions(corrections)) as notices,
-        staged(spark, _newer_than_stored(notices, table.read())) as changes,
-    ):
-        days = days_in(changes, F.col("TradeDate"), F.col("FormerDate"))
-        if days:
-            kept = table.read(days).join(changes, "TickId", "left_anti")
-            table.replace(kept.unionByName(changes.drop("FormerDate")), days)
+    dates = Observation()
+    with staged(spark, deciding_versions(corrections)) as notices:
+        newer = _newer_than_stored(notices, table.read())
+        with staged(spark, newer.observe(dates, days_of("TradeDate", "FormerDate"))) as changes:
+            if days := dates.get["Days"]:
+                kept = table.read(days).join(changes, "TickId", "left_anti")
+                table.replace(kept.unionByName(changes.drop("FormerDate")), days)
     return bool(days)
 
 

@@ -2,39 +2,37 @@
 
 An hour is described by its volume, price range, mean trade size and quoted spread, on log scales.
 Each stock's normal is learnt robustly from its own hours: the level of each figure by hour of
-day, its scatter, and how the figures move together. An hour is then scored by its Mahalanobis
-distance, so a wide range on thin volume stands out even if neither would by itself.
-"""
+day, its scatter, and how it moves with volume. The other figures are judged given the hour's
+volume, so a wide range on thin volume stands out even if neither would by itself.
 
-import sys
+The windows here run over one stock's hours, 24 a day at most however much it trades.
+"""
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickloom.analytics.quotes import BASIS_POINTS, quoted_spread
-from tickloom.operators.bars import hourly_bars
-from tickloom.operators.cleaning import distinct_trades
+from tickloom.operators.cleaning import distinct_ticks, is_trade, trade_date, trade_hour
 
-# Tasks receive the functions below as code, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_FEATURES = {
+# The figures of an hour, and what each is called when it is the main cause of a high score.
+_FIGURES = {
     "TotalQuantity": "volume",
     "RangeBps": "range",
     "MeanTradeSize": "trade_size",
     "MeanSpreadBps": "spread",
 }
 
+# With this many hours of evidence, an hour-of-day habit or a link with volume counts half.
 _HABIT_PRIOR_HOURS = 5
-_CORRELATION_PRIOR_HOURS = 20
-_MAX_CORRELATION_WEIGHT = 0.9
+_LINK_PRIOR_HOURS = 20
+
+_MAX_LINK = 0.9
 _MIN_SCATTER = 0.05
 _WINSOR_LIMIT = 3.0
 
+# Nine in ten normally distributed values lie within this many standard deviations.
+_NINE_IN_TEN = 1.645
+
 
 def rank_unusual_hours(
     ticks: DataFrame, quotes: DataFrame, min_hours: int = 12, threshold: float = 3.0
@@ -44,22 +42,10 @@ def rank_unusual_hours(
     The score reads like a standard normal value; ``Unusual`` marks those above ``threshold``.
     A stock with fewer than ``min_hours`` has no normal yet, so its hours are left unscored.
     """
-    keys = ["Symbol", "TradeDate", "HourOfDay"]
-    traded = hourly_bars(distinct_trades(ticks)).select(
-        *keys,
-        "TotalQuantity",
-        (BASIS_POINTS * (F.log("MaxPrice") - F.log("MinPrice"))).alias("RangeBps"),
-        (F.col("TotalQuantity") / F.col("TradeCount")).alias("MeanTradeSize"),
+    hours = describe_hours(ticks, quotes)
+    scored = _given_volume(_standardized(hours, min_hours)).select(
+        *hours.columns, _score().alias("Score"), _main_cause().alias("MainCause")
     )
-    hours = traded.join(quoted_spread(quotes, by_date=True).drop("QuotedNanos"), keys, "left")
-
-    def score(history: pd.DataFrame) -> pd.DataFrame:
-        if len(history) < min_hours:
-            return history.assign(Score=np.nan, MainCause=None)
-        return _score_history(history, min_hours)
-
-    schema = StructType(list(hours.schema)).add("Score", "double").add("MainCause", "string")
-    scored = hours.groupBy("Symbol").applyInPandas(score, schema)
     queue = Window.partitionBy("TradeDate").orderBy(F.desc("Score"), "Symbol", "HourOfDay")
     return scored.withColumns(
         {
@@ -69,54 +55,79 @@ def rank_unusual_hours(
     )
 
 
-def _score_history(history: pd.DataFrame, min_hours: int) -> pd.DataFrame:
-    """Score the hours of one stock: 24 rows a day at most, however much it trades."""
-    hours = history["HourOfDay"].to_numpy()
-    deviations = np.column_stack(
-        [_standardize(np.log1p(history[name].to_numpy(float)), hours, min_hours) for name in _FEATURES]
+def describe_hours(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The four figures of every symbol, date and hour with trades. The spread needs quotes."""
+    keys = ["Symbol", "TradeDate", "HourOfDay"]
+    trades = distinct_ticks(
+        ticks.where(is_trade()), "Symbol", trade_date(), trade_hour(), "Price", "Quantity"
+    )
+    traded = trades.groupBy(*keys).agg(
+        F.sum("Quantity").alias("TotalQuantity"),
+        (BASIS_POINTS * (F.log(F.max("Price")) - F.log(F.min("Price")))).alias("RangeBps"),
+        F.avg("Quantity").alias("MeanTradeSize"),
     )
-    known = np.isfinite(deviations)
-    deviations = np.where(known, deviations, 0)
-
-    tamed = deviations.clip(-_WINSOR_LIMIT, _WINSOR_LIMIT)
-    tamed /= np.maximum(np.linalg.norm(tamed, axis=0), 1e-12)
-    weight = min(len(hours) / (len(hours) + _CORRELATION_PRIOR_HOURS), _MAX_CORRELATION_WEIGHT)
-    correlation = weight * tamed.T @ tamed
-    np.fill_diagonal(correlation, 1)
-
-    # An hour without quotes is judged on the figures it has.
-    squared_distance = np.zeros(len(hours))
-    for pattern in np.unique(known, axis=0):
-        alike = (known == pattern).all(axis=1)
-        seen = deviations[np.ix_(alike, pattern)]
-        precision = np.linalg.inv(correlation[np.ix_(pattern, pattern)])
-        squared_distance[alike] = (seen @ precision * seen).sum(axis=1)
-
-    # Wilson and Hilferty's cube root puts chi-squared values of any dimension on one scale.
-    dimension = known.sum(axis=1)
-    variance = 2 / (9 * dimension)
-    scores = (np.cbrt(squared_distance / dimension) - 1 + variance) / np.sqrt(variance)
-
-    causes = np.array([f"{way}_{name}" for way in ("high", "low") for name in _FEATURES.values()])
-    strongest = np.hstack([deviations, -deviations]).argmax(axis=1)
-    return history.assign(Score=scores, MainCause=causes[strongest])
-
-
-def _standardize(values: np.ndarray, hours: np.ndarray, min_hours: int) -> np.ndarray:
-    """How far each value is from the usual one for its hour of day, in robust deviations."""
-    known = np.isfinite(values)
-    if known.sum() < min_hours:
-        return np.full(len(values), np.nan)
-    excess = values - np.median(values[known])
-    limit = _WINSOR_LIMIT * _scatter(excess[known])
-    habit = np.bincount(hours[known], excess[known].clip(-limit, limit), minlength=24)
-    excess -= (habit / (np.bincount(hours[known], minlength=24) + _HABIT_PRIOR_HOURS))[hours]
-    return excess / _scatter(excess[known])
-
-
-def _scatter(excess: np.ndarray) -> float:
-    """A standard deviation that ignores the wildest tenth.
-
-    The more usual median deviation is zero for a thin stock, most of whose hours have no range.
+    return traded.join(quoted_spread(quotes, by_date=True).drop("QuotedNanos"), keys, "left")
+
+
+def _standardized(hours: DataFrame, min_hours: int) -> DataFrame:
+    """Add, per cause, how far the figure is from its usual value, in robust deviations.
+
+    Scatter is taken from the ninth decile. The more usual median deviation is zero for a thin
+    stock, most of whose hours have no range.
     """
-    return max(np.quantile(np.abs(excess), 0.9) / 1.645, _MIN_SCATTER)
+    stock, same_hour = Window.partitionBy("Symbol"), Window.partitionBy("Symbol", "HourOfDay")
+
+    def excess(figure: str) -> Column:
+        value = F.log1p(figure)
+        level, habit = F.median(value).over(stock), F.median(value).over(same_hour)
+        other_days = F.count(value).over(same_hour) - 1
+        usual = level + (habit - level) * other_days / (other_days + _HABIT_PRIOR_HOURS)
+        return F.when(F.count(value).over(stock) >= min_hours, value - usual)
+
+    def in_deviations(cause: str) -> Column:
+        scatter = F.percentile(F.abs(cause), 0.9).over(stock) / _NINE_IN_TEN
+        return F.col(cause) / F.greatest(scatter, F.lit(_MIN_SCATTER))
+
+    excesses = hours.withColumns({cause: excess(figure) for figure, cause in _FIGURES.items()})
+    return excesses.withColumns({cause: in_deviations(cause) for cause in _FIGURES.values()})
+
+
+def _given_volume(hours: DataFrame) -> DataFrame:
+    """Keep only the part of each other deviation that the hour's volume does not explain."""
+    stock = Window.partitionBy("Symbol")
+
+    def tamed(cause: str) -> Column:
+        return F.signum(cause) * F.least(F.abs(cause), F.lit(_WINSOR_LIMIT))
+
+    def unexplained(cause: str) -> Column:
+        own, volume = tamed(cause), tamed("volume")
+        scale = F.sqrt(F.regr_sxx(own, volume).over(stock) * F.regr_syy(own, volume).over(stock))
+        correlation = F.zeroifnull(F.try_divide(F.regr_sxy(own, volume).over(stock), scale))
+        seen = F.count(cause).over(stock)
+        link = _MAX_LINK * correlation * seen / (seen + _LINK_PRIOR_HOURS)
+        return (F.col(cause) - link * volume) / F.sqrt(1 - link * link)
+
+    others = [cause for cause in _FIGURES.values() if cause != "volume"]
+    return hours.withColumns({cause: unexplained(cause) for cause in others})
+
+
+def _score() -> Column:
+    """The summed squared deviations, on one scale however many figures the hour has.
+
+    This is the cube-root transform of a chi-squared value (Wilson and Hilferty 1931).
+    """
+    causes = _FIGURES.values()
+    known = F.nullifzero(sum(F.isnotnull(cause).cast("int") for cause in causes))
+    mean_square = sum(F.zeroifnull(cause) ** 2 for cause in causes) / known
+    variance = 2 / (9 * known)
+    return (F.cbrt(mean_square) - 1 + variance) / F.sqrt(variance)
+
+
+def _main_cause() -> Column:
+    """The largest deviation by name, such as ``high_volume`` or ``low_spread``."""
+
+    def named(cause: str) -> Column:
+        name = F.when(F.col(cause) >= 0, f"high_{cause}").when(F.col(cause) < 0, f"low_{cause}")
+        return F.struct(F.abs(cause).alias("Size"), name.alias("Name"))
+
+    return F.greatest(*map(named, _FIGURES.values()))["Name"]

@@ -19,7 +19,8 @@ def price_bars(trades: DataFrame, width: int, *extra: Column) -> DataFrame:
     time and then id. ``extra`` adds further aggregates.
     """
     trade = F.struct("SaleDateTime", "TickId", "Price")
-    return trades.groupBy("Symbol", floor_div("SaleDateTime", width).alias("Bar")).agg(
+    # Spark aggregates structs by sorting, and ticks come nearly sorted by bar, so the bar leads.
+    return trades.groupBy(floor_div("SaleDateTime", width).alias("Bar"), "Symbol").agg(
         F.min(trade).alias("Open"),
         F.max(trade).alias("Close"),
         F.max("Price").alias("MaxPrice"),
@@ -32,7 +33,7 @@ def price_bars(trades: DataFrame, width: int, *extra: Column) -> DataFrame:
 
 def merge_bars(bars: DataFrame) -> DataFrame:
     """Combine :func:`price_bars` of separate sets of trades into the bars of all of them."""
-    return bars.groupBy("Symbol", "Bar").agg(
+    return bars.groupBy("Bar", "Symbol").agg(
         F.min("Open").alias("Open"),
         F.max("Close").alias("Close"),
         F.max("MaxPrice").alias("MaxPrice"),

@@ -8,23 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def word_of(id_column: str) -> Column:
-    """The number of the 64-bit word that holds the id."""
-    return F.expr(f"shiftright({id_column}, 6)")
-
-
-def bit_of(id_column: str) -> Column:
-    """The id's own bit within its word."""
-    return F.expr(f"shiftleft(1L, int({id_column} & 63))")
-
-
 def pack_ids(rows: DataFrame, id_column: str, *keys: str) -> DataFrame:
     """Per ``keys`` and ``Word``, the ``Bits`` of the ids present and the number of ``Rows``."""
-    words = rows.groupBy(*keys, word_of(id_column).alias("Word"))
-    return words.agg(F.bit_or(bit_of(id_column)).alias("Bits"), F.count("*").alias("Rows"))
+    words = rows.groupBy(*keys, _word_of(id_column).alias("Word"))
+    return words.agg(F.bit_or(_bit_of(id_column)).alias("Bits"), F.count("*").alias("Rows"))
 
 
 def count_ids(rows: DataFrame, id_column: str, *keys: str) -> DataFrame:
     """Per ``keys``, the number of ``Rows`` and the exact number of distinct ``Ids``."""
     words = pack_ids(rows, id_column, *keys).groupBy(*keys)
     return words.agg(F.sum("Rows").alias("Rows"), F.sum(F.bit_count("Bits")).alias("Ids"))
+
+
+def is_in_packed_set(id_column: str) -> Column:
+    """The condition for a semi or anti join of rows with the result of :func:`pack_ids`."""
+    has_bit = F.col("Bits").bitwiseAND(_bit_of(id_column)) != 0
+    return (F.col("Word") == _word_of(id_column)) & has_bit
+
+
+def _word_of(id_column: str) -> Column:
+    return F.expr(f"shiftright({id_column}, 6)")
+
+
+def _bit_of(id_column: str) -> Column:
+    return F.expr(f"shiftleft(1L, int({id_column} & 63))")

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_div
-from tickloom.operators.slices import find_cuts, slice_rows, with_slice
+from tickloom.operators.slices import Oversized, find_oversized, whole_group_rows
 
 # The number of tasks over which a pile of tied rows is spread.
 _SALTS = 4096
 
-_SLICE_COLUMNS = ("_slice", "_oversized")
+_SLICE_COLUMNS = ("_slice", "_oversized", "_salt")
 
 
 class Running(NamedTuple):
@@ -58,8 +58,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     row_id: str | None
-    is_sliced: bool
-    _source: DataFrame
+    _oversized: Oversized | None
     _rows: DataFrame
 
     @classmethod
@@ -71,20 +70,25 @@ class OrderedGroups:
         ``keys`` and ``order`` must not be null. If different rows can tie in ``order``, name the
         ``row_id`` that tells them apart.
         """
-        cuts = find_cuts(rows, keys, order)
-        if cuts.num_rows:
+        oversized = find_oversized(rows, keys)
+        if oversized:
             # The excess may be a pile of copies, which only an aggregate shrinks before a shuffle.
-            distinct = with_slice(rows.distinct(), keys, order, cuts)
+            distinct = oversized.with_slice(rows.distinct(), order)
         else:
             in_order = Window.partitionBy(*keys).orderBy(*order, *([row_id] if row_id else []))
             is_first = F.rank().over(in_order) == F.row_number().over(in_order)
             distinct = rows.withColumn("_first", is_first).where("_first").drop("_first")
-        return cls(keys, order, row_id, cuts.num_rows > 0, rows, distinct)
+        return cls(keys, order, row_id, oversized, distinct)
+
+    @property
+    def is_sliced(self) -> bool:
+        """Whether any group had to be cut."""
+        return self._oversized is not None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self._rows.drop(*_SLICE_COLUMNS, "_salt")
+        return self._rows.drop(*_SLICE_COLUMNS)
 
     def where(self, condition: Column) -> Self:
         """Keep some rows only."""
@@ -92,9 +96,8 @@ class OrderedGroups:
 
     def reordered(self, order: Sequence[str]) -> Self:
         """The same groups sorted by other columns of the original rows."""
-        if self.is_sliced and (cuts := find_cuts(self._source, self.keys, order)).num_rows:
-            return replace(self, order=order, _rows=with_slice(self.rows, self.keys, order, cuts))
-        return replace(self, order=order, is_sliced=False, _rows=self.rows)
+        rows = self._oversized.with_slice(self.rows, order) if self._oversized else self.rows
+        return replace(self, order=order, _rows=rows)
 
     def running(
         self, figures: dict[str, Running], *, backwards: bool = False, inclusive: bool = True
@@ -111,7 +114,8 @@ class OrderedGroups:
         # Tied rows on a cut take their whole figure from the carry, so they need not meet.
         part = [*self.keys, "_slice"]
         salt = F.when(_is_on_cut(), F.hash(self.row_id) % _SALTS) if self.row_id else F.lit(0)
-        salted = self._rows if "_salt" in self._rows.columns else self._rows.withColumn("_salt", salt)
+        is_salted = "_salt" in self._rows.columns
+        salted = self._rows if is_salted else self._rows.withColumn("_salt", salt)
         frame = _frame([*part, "_salt"], self.order, backwards, inclusive)
         combined = {
             name: figure.combine(F.when(~_is_on_cut(), F.col(name)), F.col("_carried")[name])
@@ -134,7 +138,7 @@ class OrderedGroups:
             return self.rows.withColumn(name, values.over(frame))
 
         # Regroup into blocks by row number; rows near an edge also visit the block next door.
-        size = max(slice_rows(self._rows), reach)
+        size = max(whole_group_rows(self._rows.sparkSession) // 4, reach)
         number = F.col("_number")
         visited = F.sequence(floor_div(number - reach, size), floor_div(number + reach, size))
         frame = Window.partitionBy(*self.keys, "_block").orderBy(number).rowsBetween(-reach, reach)

@@ -1,70 +1,101 @@
-"""Cut oversized ordered groups into consecutive slices, at positions drawn from a sample.
+"""Find ordered groups that are too large for one task, and cut them into consecutive slices.
 
-The cuts follow the data rather than the clock, so it makes no difference whether a group's rows
-crowd into one day, one minute or one nanosecond.
+The cuts are drawn from a sample, so they follow the data rather than the clock: it makes no
+difference whether a group's rows crowd into one day, one minute or one nanosecond. What is
+collected here is bounded by the number of cores, not by the number of rows.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+WHOLE_GROUP_ROWS_SETTING = "spark.tickloom.wholeGroupRows"
+DEFAULT_WHOLE_GROUP_ROWS = 200_000
 
-# Bounds the sample that is collected and broadcast. Beyond it, slices simply grow longer.
-MAX_CUTS = 200_000
+# What a group that is only just oversized contributes, on average, to each of the two samples.
+_SAMPLED_FOR_SIZE = 100
+_SAMPLED_FOR_CUTS = 16
 
-# A group with fewer sampled rows than this is left whole.
-MIN_CUTS = 4
+# A cluster that is still scaling up may report very few cores.
+_MIN_CORES = 8
 
 
-def slice_rows(rows: DataFrame) -> int:
-    """The number of rows that a slice should hold, on average."""
-    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+def whole_group_rows(spark: SparkSession) -> int:
+    """The size up to which a group is left whole, however small the rest of the table is."""
+    return int(spark.conf.get(WHOLE_GROUP_ROWS_SETTING, str(DEFAULT_WHOLE_GROUP_ROWS)))
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table:
-    """Sample ``rows``, and list the ``keys`` and sorted ``_cuts`` of each oversized group.
+@dataclass(frozen=True)
+class Oversized:
+    """The ``groups`` of ``source``, fewer than two per core, that have over ``limit`` rows."""
 
-    A group is oversized once it exceeds half of what an evenly loaded task would get.
-    """
-    sample = (
-        rows.select(*keys, F.struct(*order).alias("_position"))
-        .sample(1 / slice_rows(rows), seed=0)
-        .orderBy(F.rand(1))
-        .limit(MAX_CUTS)
+    source: DataFrame
+    groups: DataFrame
+    limit: float
+
+    def with_slice(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Number the slices in ``_slice``, and mark the rows of these groups as ``_oversized``.
+
+        Rows between two cuts get an even number. Rows exactly on a cut get the odd number in
+        between, so a large pile of ties, which the sample is all but sure to hit, is one slice.
+        """
+        keys = self.groups.columns
+        # Collected so that every branch of the plan, and every retry, sees the same cuts.
+        cuts = (
+            self.source.select(*keys, F.struct(*order).alias("_position"))
+            .sample(min(1.0, _SAMPLED_FOR_CUTS / self.limit), seed=1)
+            .join(F.broadcast(self.groups), keys, "left_semi")
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
+            .toArrow()
+        )
+        most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py() or 0
+        listed = F.broadcast(rows.sparkSession.createDataFrame(cuts))
+        placed = rows.join(listed, keys, "left").withColumn("_position", F.struct(*order))
+
+        passed = F.col("_passed")
+        is_on_cut = F.get("_cuts", passed).eqNullSafe(F.col("_position"))
+        return _with_cuts_passed(placed, most_cuts).select(
+            *rows.columns,
+            (2 * passed + is_on_cut.cast("int")).alias("_slice"),
+            F.col("_cuts").isNotNull().alias("_oversized"),
+        )
+
+
+def find_oversized(rows: DataFrame, keys: Sequence[str]) -> Oversized | None:
+    """Sample ``rows`` for groups that exceed half of one core's even share of the work."""
+    spark = rows.sparkSession
+    smallest = whole_group_rows(spark)
+    shares = 2 * max(spark.sparkContext.defaultParallelism, _MIN_CORES)
+    rate = min(1.0, _SAMPLED_FOR_SIZE / smallest)
+    # The size of the whole table comes along as one more row, with null keys.
+    largest = (
+        rows.select(*keys)
+        .sample(rate, seed=0)
+        .groupingSets([list(keys), []], *keys)
+        .agg((F.count("*") / rate).alias("_size"))
+        .where(F.col("_size") > smallest)
+        .orderBy(F.desc("_size"))
+        .limit(shares + 1)
+        .toArrow()
     )
-    cuts = F.sort_array(F.collect_set("_position")).alias("_cuts")
-    groups = sample.groupBy(*keys).agg(F.count("*").alias("_sampled"), cuts).toArrow()
-    sampled = groups["_sampled"].to_numpy()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return groups.filter(sampled >= max(MIN_CUTS, sampled.sum() / (2 * tasks)))
+    limit = max(smallest, (pc.max(largest["_size"]).as_py() or 0) / shares)
+    groups = largest.drop_null().filter(pc.field("_size") > limit).drop_columns("_size")
+    return Oversized(rows, spark.createDataFrame(groups), limit) if groups.num_rows else None
 
 
-def with_slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table
-) -> DataFrame:
-    """Number the slices in ``_slice``, and mark the rows of groups with cuts as ``_oversized``.
+def _with_cuts_passed(placed: DataFrame, most_cuts: int) -> DataFrame:
+    """Add ``_passed``, the number of ``_cuts`` before ``_position``, by binary search.
 
-    Rows between two cuts get an even number. Rows exactly on a cut get the odd number in between,
-    so a large pile of tied rows, which the sample is all but sure to hit, is a slice by itself.
+    Never filter on the result: to push the filter down, Spark would inline each step into the next.
     """
-    listed = F.broadcast(rows.sparkSession.createDataFrame(cuts.drop_columns("_sampled")))
-    position, passed = F.col("_position"), F.col("_passed")
-    placed = rows.join(listed, list(keys), "left").withColumns(
-        {"_position": F.struct(*order), "_passed": F.lit(0)}
-    )
-    # Binary search for the number of cuts before the row. Never filter on its result: Spark would
-    # inline every step into the next one to push the filter down.
-    for bit in reversed(range(int(cuts["_sampled"].to_numpy().max()).bit_length())):
+    passed = F.col("_passed")
+    placed = placed.withColumn("_passed", F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
         guess = passed + 2**bit
-        is_passed = F.get("_cuts", guess - 1) < position
+        is_passed = F.get("_cuts", guess - 1) < F.col("_position")
         placed = placed.withColumn("_passed", F.when(is_passed, guess).otherwise(passed))
-    is_on_cut = F.get("_cuts", passed).eqNullSafe(position)
-    return placed.select(
-        *rows.columns,
-        (2 * passed + is_on_cut.cast("int")).alias("_slice"),
-        F.col("_cuts").isNotNull().alias("_oversized"),
-    )
+    return placed

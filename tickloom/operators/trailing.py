@@ -7,6 +7,8 @@ that moment's block plus the tail of the block before: two running figures, one
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +30,10 @@ def with_trailing(
     Rows with the same ``row_id`` are copies; they count once and are returned once.
     """
     is_guest = F.col("_guest")
-    # Each row is placed in its own block and, as a guest, in the next one.
-    placed = rows.withColumn("_guest", F.explode(F.lit([False, True]))).withColumns(
+    # Each row is placed in its own block and, if it adds to a figure, as a guest in the next one.
+    contributes = reduce(or_, (figure.value.isNotNull() for figure in figures.values()))
+    roles = F.when(contributes, F.lit([False, True])).otherwise(F.lit([False]))
+    placed = rows.withColumn("_guest", F.explode(roles)).withColumns(
         {
             "_block": floor_div(time, span) + is_guest.cast("long"),
             "_remaining": span - F.pmod(time, F.lit(span)),

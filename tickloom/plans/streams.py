@@ -1,73 +1,85 @@
-"""What each streaming job holds after the recorded feeds have been played through it."""
+"""What each streaming job holds after the recorded feeds have been played through it.
 
-from collections.abc import Callable
+Only the columns that a job reads are played back.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.measures import MEASURES
+from tickloom.operators.cleaning import TRADE_COLUMNS
+from tickloom.operators.corrections import CORRECTABLE
 from tickloom.scratch import new_folder
 from tickloom.sources.parquet import read_table
 from tickloom.streaming import bars, bursts, corrected, feed, quote_alerts
 from tickloom.streaming.replay import replay
 
-# Columns that no analysis of the live feeds reads, so a replay need not copy them.
-_ARCHIVED_ONLY = ("Aggressor", "Conditions", "Remark", "DeliveryId", "BidSize", "AskSize", "Reason")
+_TRADE = ("TickId", *TRADE_COLUMNS)
+_QUOTE = ("QuoteId", "Symbol", "QuoteDateTime", "BidPrice", "AskPrice")
+_NOTICE = ("CorrectionId", "TickId", "Kind", "IssuedAt", *CORRECTABLE)
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuously updated CSV of the hourly summary."""
-    return feed.read_hourly_summary(spark, _replayed(spark, data_dir, feed.start_hourly_summary))
+    columns = ("SaleDateTime", *MEASURES)
+    folder = _replayed(spark, data_dir, feed.start_hourly_summary, ticks=columns)
+    return feed.read_hourly_summary(spark, folder)
 
 
 def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive to which each arriving tick was appended exactly once."""
-    folder = new_folder(spark, "stream")
-    replay(feed.start_archive, {"ticks": read_table(spark, data_dir, "ticks")}, folder)
-    archive = feed.read_archive(spark, folder)
+    archive = feed.read_archive(spark, _replayed(spark, data_dir, feed.start_archive, ticks=["*"]))
     return archive.select("TickId", "Symbol", "TradeDate", "SaleDateTime", *MEASURES)
 
 
 def stream_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far behind each market's feed ran, in sliding windows of arrival time."""
-    return feed.read_feed_delay(spark, _replayed(spark, data_dir, feed.start_feed_delay))
+    columns = ("Market", "SaleDateTime", "ReceivedAt")
+    folder = _replayed(spark, data_dir, feed.start_feed_delay, ticks=columns)
+    return feed.read_feed_delay(spark, folder)
 
 
 def stream_five_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live five-minute bars, without the trades that arrived over ten minutes late."""
-    return bars.read_bars(spark, _replayed(spark, data_dir, bars.start_bars))
+    folder = _replayed(spark, data_dir, bars.start_bars, ticks=(*_TRADE, "ReceivedAt"))
+    return bars.read_bars(spark, folder)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each stock's last price and its day's range and volume."""
-    return bars.read_price_board(spark, _replayed(spark, data_dir, bars.start_price_board))
+    folder = _replayed(spark, data_dir, bars.start_price_board, ticks=_TRADE)
+    return bars.read_price_board(spark, folder)
 
 
 def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's bursts of trading between quiet gaps."""
-    return bursts.read_bursts(spark, _replayed(spark, data_dir, bursts.start_bursts))
+    return bursts.read_bursts(spark, _replayed(spark, data_dir, bursts.start_bursts, ticks=_TRADE))
 
 
 def stream_trades_outside_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales priced outside every bid and ask of the minute before."""
-    folder = _replayed(spark, data_dir, quote_alerts.start_quote_alerts, "quotes")
+    job = quote_alerts.start_quote_alerts
+    folder = _replayed(spark, data_dir, job, ticks=_TRADE, quotes=_QUOTE)
     return quote_alerts.read_quote_alerts(spark, folder)
 
 
 def stream_corrected_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live hourly summary with all amendments and cancellations taken into account."""
-    folder = _replayed(spark, data_dir, corrected.start_corrected_summary, "tick_corrections")
+    job, columns = corrected.start_corrected_summary, ("TickId", *CORRECTABLE)
+    folder = _replayed(spark, data_dir, job, ticks=columns, tick_corrections=_NOTICE)
     return corrected.read_corrected_summary(spark, folder)
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, start_job: Callable[..., StreamingQuery], *other_feeds: str
+    spark: SparkSession,
+    data_dir: str,
+    start_job: Callable[..., StreamingQuery],
+    **columns: Sequence[str],
 ) -> str:
-    """Play the ticks and any other feeds through a job, and return the job's folder."""
+    """Play the named feeds' ``columns`` through a job, and return the job's folder."""
     folder = new_folder(spark, "stream")
-    feeds = {
-        name: read_table(spark, data_dir, name).drop(*_ARCHIVED_ONLY)
-        for name in ("ticks", *other_feeds)
-    }
-    replay(start_job, feeds, folder)
+    feeds = {name: read_table(spark, data_dir, name) for name in columns}
+    replay(start_job, feeds, folder, columns=columns)
     return folder

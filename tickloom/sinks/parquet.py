@@ -24,7 +24,12 @@ def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def days_in(rows: DataFrame, *dates: Column) -> list[str]:
-    """The dates found in ``rows``, as folder names spell them. The calendar bounds their number."""
-    found = rows.select(F.explode(F.array(*dates)).alias("Date")).distinct()
-    return [day or NO_DAY for (day,) in found.select(F.col("Date").cast("string")).collect()]
+def days_of(*dates: Column | str) -> Column:
+    """An aggregate, ``Days``, of the dates present, spelt as folder names spell them.
+
+    The calendar bounds their number. Given to ``DataFrame.observe``, it tells which dates a write
+    touched without a second pass over the rows.
+    """
+    present = F.array_distinct(F.flatten(F.collect_set(F.array(*dates))))
+    names = F.transform(present, lambda day: F.coalesce(day.cast("string"), F.lit(NO_DAY)))
+    return names.alias("Days")

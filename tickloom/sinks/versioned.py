@@ -16,12 +16,15 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import filesystem
-from tickloom.sinks.parquet import days_in
+from tickloom.sources.parquet import read_folders
+
+# Some dates of a table, spelt as ``days_of`` spells them, or None for all of it.
+Days = Collection[str] | None
 
 
 class Change(NamedTuple):
@@ -35,14 +38,14 @@ class VersionedTable:
     """The table at ``path`` as it was when opened, plus the changes made through this object.
 
     Writers name the ``date_column`` that splits the table. Without one, every change rewrites
-    the whole table, which suits small ones. Of two concurrent writers the second one fails.
+    the whole table, which suits small ones. A table has one writer at a time; a writer that
+    finds it has been overtaken fails and changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, date_column: str | None = None):
         self.spark = spark
         self.path = path
-        self._is_split = date_column is not None
-        self._date = (F.col(date_column) if date_column else F.lit(None)).cast("date")
+        self._date_column = date_column
         self._manifest = {"version": 0, "schema": None, "commits": {}, "applied": {}}
         if names := filesystem.list_names(spark, f"{path}/manifests"):
             latest = filesystem.read_text(spark, f"{path}/manifests/{names[-1]}")
@@ -57,38 +60,29 @@ class VersionedTable:
         """Whether ``change`` is already part of the table."""
         return self._manifest["applied"].get(change.source, -1) >= change.sequence
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the given days, named as :func:`days_in` names them."""
+    def read(self, days: Days = None) -> DataFrame:
+        """The rows of the given days. The files of other dates are not even listed."""
         if not self.version:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         commits = self._manifest["commits"]
         present = sorted(commits if days is None else commits.keys() & set(days))
-        folders = [self._folder(commits[day], day) for day in present]
-        reader = self.spark.read.schema(StructType.fromJson(self._manifest["schema"]))
-        return reader.parquet(*folders)
+        folders = [f"{self.path}/data/{commits[day]}/Day={day}" for day in present]
+        return read_folders(self.spark, StructType.fromJson(self._manifest["schema"]), folders)
 
-    def replace(
-        self, rows: DataFrame, days: Collection[str] | None = None, change: Change | None = None
-    ) -> None:
-        """Make ``rows`` the whole table, or the whole content of the given days."""
+    def replace(self, rows: DataFrame, days: Days = None, change: Change | None = None) -> None:
+        """Make ``rows`` the whole content of the given days."""
         if change and self.has_applied(change):
             return
-        commit = uuid.uuid4().hex
-        folder = f"{self.path}/data/{commit}"
-        dated = rows.withColumn("Day", self._date)
-        balanced = dated.hint("rebalance", "Day") if self._is_split else dated
-        balanced.write.parquet(folder, partitionBy="Day")
-        written = [name.removeprefix("Day=") for name in filesystem.list_names(self.spark, folder)]
-
+        written = self._write(rows)
         commits = self._manifest["commits"]
         replaced = set(commits if days is None else days)
-        kept = {day: name for day, name in commits.items() if day not in replaced}
-        if strays := kept.keys() & set(written):
+        kept = {day: commit for day, commit in commits.items() if day not in replaced}
+        if strays := kept.keys() & written.keys():
             raise ValueError(f"rows fall on days that are not being replaced: {sorted(strays)}")
         manifest = {
             "version": self.version + 1,
             "schema": rows.schema.jsonValue(),
-            "commits": kept | dict.fromkeys(written, commit),
+            "commits": kept | written,
             "applied": self._manifest["applied"] | dict([change] if change else []),
         }
         target = f"{self.path}/manifests/{manifest['version']:012d}.json"
@@ -100,22 +94,21 @@ class VersionedTable:
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         change: Change,
-        days: Collection[str] | None = None,
+        days: Days = None,
     ) -> None:
-        """Add partial results: ``combine`` reduces them and the stored rows of their dates.
-
-        Unless told the ``days`` that cover ``rows``, a split table reads them twice to find out.
-        """
-        if not self.has_applied(change):
-            days, stored = self._touched_by(rows, days)
-            self.replace(combine(stored.unionByName(rows)), days, change)
+        """Add partial results that fall on ``days``: ``combine`` reduces old and new rows."""
+        parts = self.read(days).unionByName(rows) if self.version else rows
+        self.replace(combine(parts), days, change)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], change: Change) -> None:
-        """Insert ``rows`` in place of stored rows with the same keys, which include the date."""
-        if not self.has_applied(change):
-            days, stored = self._touched_by(rows)
-            kept = stored.join(rows, [stored[k].eqNullSafe(rows[k]) for k in keys], "left_anti")
-            self.replace(kept.unionByName(rows), days, change)
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], change: Change, days: Days = None
+    ) -> None:
+        """Insert ``rows``, which fall on ``days``, in place of stored rows with the same keys."""
+        if self.version:
+            stored = self.read(days)
+            same_keys = [stored[key].eqNullSafe(rows[key]) for key in keys]
+            rows = stored.join(rows, same_keys, "left_anti").unionByName(rows)
+        self.replace(rows, days, change)
 
     def obsolete_folders(self) -> list[str]:
         """Data folders that this version does not use. Ask while no writer is running."""
@@ -127,15 +120,14 @@ class VersionedTable:
             if commits.get(name.removeprefix("Day=")) != commit
         ]
 
-    def _folder(self, commit: str, day: str) -> str:
-        return f"{self.path}/data/{commit}/Day={day}"
-
-    def _touched_by(
-        self, rows: DataFrame, days: Collection[str] | None = None
-    ) -> tuple[Collection[str] | None, DataFrame]:
-        """The days that ``rows`` fall on, and what the table holds for them."""
-        if not self.version:
-            return None, self.spark.read.schema(rows.schema).parquet()
-        if days is None and self._is_split:
-            days = days_in(rows, self._date)
-        return days, self.read(days)
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write ``rows`` as a new, still unpublished commit, and map each of its days to it."""
+        commit = uuid.uuid4().hex
+        folder = f"{self.path}/data/{commit}"
+        if self._date_column:
+            dated = rows.withColumn("Day", F.col(self._date_column).cast("date"))
+            dated.hint("rebalance", "Day").write.parquet(folder, partitionBy="Day")
+        else:
+            rows.write.parquet(f"{folder}/Day=all")
+        names = filesystem.list_names(self.spark, folder)
+        return {name.removeprefix("Day="): commit for name in names}

@@ -1,6 +1,10 @@
 """Batch readers for Parquet tick data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom import filesystem
 from tickloom.functions.times import UTC
@@ -34,6 +38,17 @@ def read_ticks(spark: SparkSession, *paths: str, zone: str = UTC) -> DataFrame:
     return decode_sale_time(scan_parquet(spark, *paths), zone)
 
 
+def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    """Read any number of folders, none included, whose schema is known beforehand."""
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+    row = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return spark.range(0).select(row.alias("Row")).select("Row.*").limit(0)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``, as one file or as a folder of files."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

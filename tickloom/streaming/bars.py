@@ -17,7 +17,7 @@ from tickloom.operators.bars import bar_report, merge_bars, price_bars
 from tickloom.operators.cleaning import trade_date, valid_trades
 from tickloom.sinks.parquet import write_parquet
 from tickloom.sinks.versioned import Change, VersionedTable
-from tickloom.streaming.copies import first_arrivals
+from tickloom.streaming.copies import SeenTicks
 from tickloom.streaming.runtime import start_batches
 
 BAR_WIDTH = 5 * MINUTE
@@ -32,6 +32,7 @@ def start_bars(
     a restart never makes one late.
     """
     table = VersionedTable(ticks.sparkSession, f"{folder}/bars", "TradeDate")
+    seen = SeenTicks(ticks.sparkSession, folder)
     delay = clock_to_micros("ReceivedAt") - floor_div("SaleDateTime", MICROSECOND)
     is_late = delay > late_after // MICROSECOND
 
@@ -39,7 +40,7 @@ def start_bars(
         return bars.withColumn("TradeDate", date_of("Bar", BAR_WIDTH))
 
     def store(batch: DataFrame, change: Change) -> None:
-        trades, days = first_arrivals(batch, change.sequence, folder)
+        trades, days = seen.admit(batch, change.sequence)
         write_parquet(trades.where(is_late), f"{folder}/late/Batch={change.sequence}")
         bars = dated(price_bars(trades.where(~is_late), BAR_WIDTH))
         table.merge(bars, lambda parts: dated(merge_bars(parts)), change, days)
@@ -60,13 +61,14 @@ def read_late_trades(spark: SparkSession, folder: str) -> DataFrame:
 def start_price_board(ticks: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep one row per symbol: its daily bar of the latest date on which it traded."""
     table = VersionedTable(ticks.sparkSession, f"{folder}/board")
+    seen = SeenTicks(ticks.sparkSession, folder)
 
     def latest_day(parts: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy("Symbol").orderBy(F.desc("Bar")))
         return merge_bars(parts).withColumn("Age", age).where(F.col("Age") == 1).drop("Age")
 
     def store(batch: DataFrame, change: Change) -> None:
-        trades = first_arrivals(batch, change.sequence, folder).ticks
+        trades = seen.admit(batch, change.sequence).ticks
         table.merge(price_bars(trades, DAY), latest_day, change)
 
     return start_batches(valid_trades(ticks, trade_date()), store, folder, every)

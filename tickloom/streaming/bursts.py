@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.times import MICROSECOND, MINUTE, floor_div, micros_to_clock
 from tickloom.operators.cleaning import trade_date, valid_trades
 from tickloom.sinks.versioned import Change, VersionedTable
-from tickloom.streaming.copies import first_arrivals
+from tickloom.streaming.copies import SeenTicks
 from tickloom.streaming.runtime import start_batches
 
 QUIET_GAP = MINUTE
@@ -20,12 +20,13 @@ QUIET_GAP = MINUTE
 def start_bursts(ticks: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep each symbol's bursts, cut at midnight so that every date can be updated by itself."""
     table = VersionedTable(ticks.sparkSession, f"{folder}/bursts", "TradeDate")
+    seen = SeenTicks(ticks.sparkSession, folder)
 
     def within_dates(spans: DataFrame) -> DataFrame:
         return _join_up(spans, "Symbol", "TradeDate")
 
     def store(batch: DataFrame, change: Change) -> None:
-        trades, days = first_arrivals(batch, change.sequence, folder)
+        trades, days = seen.admit(batch, change.sequence)
         table.merge(_spans(trades), within_dates, change, days)
 
     return start_batches(valid_trades(ticks, trade_date()), store, folder, every)

@@ -1,18 +1,17 @@
 """Remove a feed's copies, however long after the original they arrive.
 
 ``dropDuplicates`` would have to hold every id on the executors for good, and it sends a whole pile
-of copies to one task. The ids are logged as packed sets in Parquet instead. Copies share their
-``TradeDate``, so a batch consults only its own dates and its own range of ids.
+of copies to one task. The ids are logged as packed sets in Parquet instead, at about a bit each,
+and a batch consults only the part of the log that covers its own range of ids.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tickloom.operators.id_sets import bit_of, pack_ids, word_of
-from tickloom.sinks.parquet import NO_DAY
-from tickloom.streaming.log import BatchLog
+from tickloom.operators.id_sets import is_in_packed_set, pack_ids
+from tickloom.sinks.parquet import days_of
+from tickloom.streaming.logs import IdLog
 
 
 class Arrivals(NamedTuple):
@@ -22,26 +21,16 @@ class Arrivals(NamedTuple):
     days: list[str]
 
 
-def first_arrivals(batch: DataFrame, number: int, folder: str) -> Arrivals:
-    """Log the ids of batch ``number``, and return the ticks that no earlier batch has brought."""
-    seen = BatchLog(batch.sparkSession, f"{folder}/seen")
-    word = word_of("TickId")
-    dates, undated, lowest, highest = batch.agg(
-        F.collect_set("TradeDate"), F.bool_or(F.isnull("TradeDate")), F.min(word), F.max(word)
-    ).first()
-    days = [date.isoformat() for date in dates] + ([NO_DAY] if undated else [])
-
-    words = pack_ids(batch, "TickId", "TradeDate").drop("Rows")
-    seen.append(words, number)
-    known = (
-        seen.read(words.schema, days, before=number)
-        .where(F.col("Word").between(lowest, highest))
-        .groupBy("Word")
-        .agg(F.bit_or("Bits").alias("Bits"))
-    )
-    unknown = (
-        batch.distinct()
-        .join(known, word == F.col("Word"), "left")
-        .where(F.zeroifnull("Bits").bitwiseAND(bit_of("TickId")) == 0)
-    )
-    return Arrivals(unknown.select(*batch.columns), days)
+class SeenTicks:
+    """The ``TickId`` of every tick that the job in ``folder`` has been given."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._log = IdLog(spark, f"{folder}/seen", "Word")
+
+    def admit(self, batch: DataFrame, number: int) -> Arrivals:
+        """Record a batch of ticks with their ``TradeDate``, and return each new one once."""
+        dates = Observation()
+        words = pack_ids(batch, "TickId", "TradeDate").observe(dates, days_of("TradeDate"))
+        known = self._log.append(words.select("Word", "Bits"), number).earlier
+        new = batch.distinct().join(known, is_in_packed_set("TickId"), "left_anti")
+        return Arrivals(new, dates.get["Days"])

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.measures import MEASURES, is_finite
-from tickloom.functions.times import date_of
 from tickloom.operators.cleaning import trade_hour
 from tickloom.operators.corrections import corrected_versions, original_versions
-from tickloom.sinks.parquet import write_parquet
+from tickloom.operators.id_sets import is_in_packed_set, pack_ids
+from tickloom.scratch import staged
 from tickloom.sinks.versioned import Change, VersionedTable
-from tickloom.streaming.copies import first_arrivals
+from tickloom.streaming.logs import IdLog
 from tickloom.streaming.runtime import start_batches
 
 # A double has 53 significant bits; two more allow for rounding in the logarithm.
@@ -33,20 +33,15 @@ def start_corrected_summary(
 ) -> StreamingQuery:
     """Keep the summary of the ticks in force. A correction may arrive before its tick."""
     spark = ticks.sparkSession
+    log = IdLog(spark, f"{folder}/versions", "TickId")
     tallies = VersionedTable(spark, f"{folder}/tallies")
     summary = VersionedTable(spark, f"{folder}/summary")
 
     def store(batch: DataFrame, change: Change) -> None:
-        is_notice = F.col("Version.CorrectionId").isNotNull()
-        dated = batch.where(~is_notice).withColumn("TradeDate", date_of("Version.SaleDateTime"))
-        unseen = first_arrivals(dated, change.sequence, folder).ticks
-        new_ticks, old_ticks = _log(unseen.drop("TradeDate"), f"{folder}/ticks", change)
-        new_notices, old_notices = _log(batch.where(is_notice), f"{folder}/notices", change)
-
-        # New ticks cannot be in the large log of ticks, so only notices are looked up there.
-        arrived = new_ticks.union(new_notices)
-        earlier = _about(old_ticks, new_notices).union(_about(old_notices, arrived))
-        tallies.merge(_entries(_replacements(earlier, arrived)), _add_up, change)
+        arrived, nearby = log.append(batch, change.sequence)
+        with staged(spark, pack_ids(arrived, "TickId").drop("Rows")) as ids:
+            earlier = nearby.join(ids, is_in_packed_set("TickId"), "left_semi")
+            tallies.merge(_entries(_replacements(earlier, arrived)), _add_up, change)
         summary.replace(_summarize(tallies.read()), change=change)
 
     versions = original_versions(ticks).unionByName(corrected_versions(corrections))
@@ -58,21 +53,11 @@ def read_corrected_summary(spark: SparkSession, folder: str) -> DataFrame:
     return VersionedTable(spark, f"{folder}/summary").read()
 
 
-def _log(versions: DataFrame, folder: str, change: Change) -> tuple[DataFrame, DataFrame]:
-    """Store a batch's versions. Returns them, and those of all earlier batches."""
-    stored = write_parquet(versions, f"{folder}/Batch={change.sequence}")
-    logged = versions.sparkSession.read.schema(versions.schema).parquet(folder)
-    return stored, logged.where(F.col("Batch") < change.sequence).drop("Batch")
-
-
-def _about(logged: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The logged versions of the ``wanted`` ticks. Parquet skips what is outside their id range."""
-    lowest, highest = wanted.agg(F.min("TickId"), F.max("TickId")).first()
-    return logged.where(F.col("TickId").between(lowest, highest)).join(wanted, "TickId", "semi")
-
-
 def _replacements(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The versions that come into force, with ``Sign`` 1, and those that leave it, with -1."""
+    """The versions that come into force, with ``Sign`` 1, and those that leave it, with -1.
+
+    For a copy or an outdated notice both are the same version, so they cancel out.
+    """
     versions = earlier.withColumn("Former", F.col("Version")).unionByName(
         arrived, allowMissingColumns=True
     )

@@ -1,20 +1,21 @@
 """Jobs on the raw tick feed: its hourly summary, its archive and its delay."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tickloom.analytics.summaries import summarize_by_hour
 from tickloom.functions.times import MICROSECOND, SECOND, UTC, clock_to_micros, floor_div
 from tickloom.operators.decode import decode_sale_time
 from tickloom.scratch import staged
 from tickloom.sinks.csv import write_csv_report
+from tickloom.sinks.parquet import days_of
 from tickloom.sinks.versioned import Change, VersionedTable
 from tickloom.sources.csv import read_csv
 from tickloom.sources.feeds import FEED_SCHEMAS
-from tickloom.streaming.copies import first_arrivals
-from tickloom.streaming.log import BatchLog
+from tickloom.sources.parquet import empty_table
+from tickloom.streaming.copies import SeenTicks
+from tickloom.streaming.logs import DateLog
 from tickloom.streaming.runtime import start_batches
 
 _SUMMARY_SCHEMA = (
@@ -43,10 +44,11 @@ def read_hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_archive(ticks: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each tick exactly once, decoded, to Parquet in ``folder/archive``, by date."""
-    archive = BatchLog(ticks.sparkSession, f"{folder}/archive")
+    archive = DateLog(ticks.sparkSession, f"{folder}/archive")
+    seen = SeenTicks(ticks.sparkSession, folder)
 
     def store(batch: DataFrame, change: Change) -> None:
-        new = first_arrivals(batch, change.sequence, folder).ticks
+        new = seen.admit(batch, change.sequence).ticks
         archive.append(new.hint("rebalance", "TradeDate"), change.sequence)
 
     return start_batches(_for_archive(ticks), store, folder, every)
@@ -54,8 +56,8 @@ def start_archive(ticks: DataFrame, folder: str, every: str | None = None) -> St
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The ticks that :func:`start_archive` has stored."""
-    feed = spark.read.schema(StructType.fromDDL(FEED_SCHEMAS["ticks"])).parquet()
-    return spark.read.schema(_for_archive(feed).schema).parquet(f"{folder}/archive").drop("Batch")
+    schema = _for_archive(empty_table(spark, FEED_SCHEMAS["ticks"])).schema
+    return spark.read.schema(schema).parquet(f"{folder}/archive").drop("Batch")
 
 
 def _for_archive(ticks: DataFrame) -> DataFrame:
@@ -83,9 +85,11 @@ def start_feed_delay(
     )
 
     def store(batch: DataFrame, change: Change) -> None:
+        dates = Observation()
+        watched = batch.observe(dates, days_of(F.col("WindowStart").cast("date")))
         # Reading the batch is what updates the state, so it must happen exactly once.
-        with staged(ticks.sparkSession, batch) as updated:
-            table.upsert(updated, ["Market", "WindowStart"], change)
+        with staged(ticks.sparkSession, watched) as updated:
+            table.upsert(updated, ["Market", "WindowStart"], change, dates.get["Days"])
 
     return start_batches(windows, store, folder, every, "update")
 

@@ -5,7 +5,7 @@ alert back when a late quote explains the price. Instead both feeds are logged b
 judges afresh only the symbol-minutes that its rows bear on, and replaces their alerts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,9 +14,9 @@ from tickloom.operators.cleaning import is_trade, is_usable_quote
 from tickloom.operators.ordered import highest, lowest, total
 from tickloom.operators.trailing import with_trailing
 from tickloom.scratch import staged
-from tickloom.sinks.parquet import days_in
+from tickloom.sinks.parquet import days_of
 from tickloom.sinks.versioned import Change, VersionedTable
-from tickloom.streaming.log import BatchLog
+from tickloom.streaming.logs import DateLog
 from tickloom.streaming.runtime import start_batches
 
 _SYMBOL_MINUTE = ["Symbol", "Minute"]
@@ -28,13 +28,15 @@ def start_quote_alerts(
     """Keep the table of alerts right for all trades and quotes that have arrived."""
     spark = ticks.sparkSession
     table = VersionedTable(spark, f"{folder}/alerts", "TradeDate")
-    log = BatchLog(spark, f"{folder}/events")
+    log = DateLog(spark, f"{folder}/events")
+    days_needed = days_of(date_of("Minute", MINUTE), date_of(F.col("Minute") - 1, MINUTE))
 
     def store(batch: DataFrame, change: Change) -> None:
         log.append(batch, change.sequence)
-        with staged(spark, _minutes_to_judge(batch)) as minutes:
-            days = days_in(minutes, date_of("Minute", MINUTE), date_of(F.col("Minute") - 1, MINUTE))
-            alerts = _judge(log.read(batch.schema, days, before=change.sequence + 1), minutes)
+        dates = Observation()
+        with staged(spark, _minutes_to_judge(batch).observe(dates, days_needed)) as minutes:
+            days = dates.get["Days"]
+            alerts = _judge(log.read(batch.schema, days), minutes)
             if table.version:
                 alerts = alerts.unionByName(table.read(days).join(minutes, _SYMBOL_MINUTE, "anti"))
             table.replace(alerts, days, change)
@@ -76,7 +78,7 @@ def _judge(events: DataFrame, minutes: DataFrame) -> DataFrame:
     nearby = events.join(needed, [*_SYMBOL_MINUTE, "IsTrade"], "left_semi")
     identified = nearby.withColumn("Event", F.struct("IsTrade", "Id"))
     figures = {
-        "QuoteCount": total((~F.col("IsTrade")).cast("int")),
+        "QuoteCount": total(F.when(~F.col("IsTrade"), 1)),
         "LowestBid": lowest(F.col("BidPrice")),
         "HighestAsk": highest(F.col("AskPrice")),
     }

@@ -3,7 +3,7 @@
 Use it to build up a job's history before going live, or to try a change on real data.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,18 +20,20 @@ def replay(
     feeds: Mapping[str, DataFrame],
     folder: str,
     loads: int = 3,
+    columns: Mapping[str, Sequence[str]] | None = None,
 ) -> None:
     """Deliver the feeds to inboxes in ``folder`` in loads, and run the job after each.
 
     All feeds are cut at the same moments. ``start_job`` gets one stream per feed, in order, and
     then ``folder``. It stops when it has caught up and resumes from its checkpoint, as it would
-    under a scheduler.
+    under a scheduler. To save copying, ``columns`` may name the ones to deliver for each feed.
     """
     spark = feeds["ticks"].sparkSession
     cuts = arrival_cuts(feeds["ticks"], loads)
     with filesystem.temporary_folder(spark, folder, "undelivered") as waiting:
         for name, rows in feeds.items():
-            numbered = rows.withColumn("Load", load_number(_arrival(name), cuts))
+            delivered = columns[name] if columns else rows.columns
+            numbered = rows.select(*delivered, load_number(_arrival(name), cuts).alias("Load"))
             numbered.write.parquet(f"{waiting}/{name}", partitionBy="Load")
 
         for load in range(len(cuts) + 1):

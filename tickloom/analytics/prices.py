@@ -95,6 +95,22 @@ def day_so_far(ticks: DataFrame) -> DataFrame:
     )
 
 
+def worst_falls(ticks: DataFrame) -> DataFrame:
+    """Per symbol and date, the deepest fall from an earlier high, as a share of that high.
+
+    Of equally deep falls the first is reported; a day that never fell has a ``Drawdown`` of 0.
+    """
+    kept = (F.col("Price") / F.col("PeakPrice")).alias("Kept")
+    trough = F.min(F.struct(kept, "SaleDateTime", "TickId", "Price", "PeakPrice"))
+    trades = trading_days(ticks).running({"PeakPrice": highest(F.col("Price"))}).rows
+    return trades.groupBy("Symbol", "TradeDate").agg(
+        trough["PeakPrice"].alias("PeakPrice"),
+        trough["Price"].alias("TroughPrice"),
+        decode_nanos(trough["SaleDateTime"]).alias("TroughTime"),
+        (1 - trough["Kept"]).alias("Drawdown"),
+    )
+
+
 def trailing_summary(ticks: DataFrame, span: int = HOUR) -> DataFrame:
     """At every trade, its symbol's count, volume and range over the ``span`` that ends with it.
 

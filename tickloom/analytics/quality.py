@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.measures import MEASURES, is_finite, is_positive
-from tickloom.functions.times import MICROSECOND, SECOND, clock_to_micros, floor_div
+from tickloom.functions.times import MICROSECOND, SECOND, clock_to_micros, date_of, floor_div
 from tickloom.operators.cleaning import distinct_ticks, trade_date
 from tickloom.operators.decode import require_columns
 from tickloom.operators.id_sets import count_ids
@@ -25,6 +25,26 @@ def with_verdict(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("Verdict", verdict.otherwise("ok"))
 
 
+def profile_quotes(quotes: DataFrame) -> DataFrame:
+    """Count each date's rows and distinct quotes by ``Verdict``: their first defect, or ``ok``.
+
+    Only ``ok`` quotes take part in the analyses, so this shows how much they leave out and why.
+    """
+    bid, ask = F.col("BidPrice"), F.col("AskPrice")
+    verdict = (
+        F.when(F.isnull("Symbol"), "no_symbol")
+        .when(F.isnull("QuoteDateTime"), "no_time")
+        .when(bid.isNull() | ask.isNull(), "one_sided")
+        .when(~(is_positive("BidPrice") & is_positive("AskPrice")), "bad_price")
+        .when(bid == ask, "locked")
+        .when(bid > ask, "crossed")
+        .otherwise("ok")
+    )
+    judged = quotes.withColumns({"QuoteDate": date_of("QuoteDateTime"), "Verdict": verdict})
+    counts = count_ids(judged, "QuoteId", "QuoteDate", "Verdict")
+    return counts.withColumnsRenamed({"Rows": "RowCount", "Ids": "QuoteCount"})
+
+
 def audit_deliveries(ticks: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Compare what each delivery brought with what the sender declared, and give a ``Status``."""
     counts = count_ids(ticks, "TickId", "DeliveryId")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import MINUTE, date_of, hour_of
 from tickloom.operators.bars import bar_start, closing_prices, log_returns
 
-# With less memory than this, the weights of a day's 1,440 minutes span more than a double can hold.
+# With a faster decay, the weights of a day's 1,440 minutes span more than a double can hold.
 MIN_DECAY = 0.7
 
 
@@ -53,7 +53,8 @@ def exponential_volatility(ticks: DataFrame, decay: float = 0.94) -> DataFrame:
         F.min_by(squared, "Bar").alias("FirstSquared"),
     )
     variance = retained * F.col("Opening") + F.col("Added")
-    return minutes.join(_opening_variances(days), ["Symbol", "TradeDate"]).select(
+    # An inner join would add null checks to one side only, and the sides could not share a scan.
+    return minutes.join(_opening_variances(days), ["Symbol", "TradeDate"], "left").select(
         "Symbol", bar_start(MINUTE).alias("BarStart"), F.sqrt(variance).alias("Volatility")
     )
 

@@ -115,4 +115,6 @@ def block_trades(ticks: DataFrame, quantile: Fraction = Fraction(99, 100)) -> Da
     size = F.col("Quantity")
     large = ticks.where(is_trade()).join(thresholds, "Symbol").where(size > F.col("Threshold"))
     share = (size / F.col("SymbolQuantity")).alias("VolumeShare")
-    return distinct_ticks(large, "Symbol", "Price", "Quantity", "Threshold", share)
+    listed = large.select("TickId", "Symbol", "Price", "Quantity", "Threshold", share)
+    # By id alone: grouping on the symbol too would stop Spark from splitting a skewed join.
+    return listed.dropDuplicates(["TickId"])

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,25 +17,20 @@ from tickloom.jobs.hourly import run_hourly_job
 from tickloom.operators.decode import preview
 from tickloom.plans import REPORTS
 from tickloom.sinks.parquet import write_parquet
-from tickloom.sources.feeds import read_feed
+from tickloom.sinks.versioned import VersionedTable
 from tickloom.sources.parquet import scan_parquet, table_paths
-from tickloom.streaming import bars, bursts, corrected, feed, quote_alerts
+from tickloom.streaming.catalog import STREAMING_JOBS
 
 logger = logging.getLogger("tickloom")
 
 Options = argparse.Namespace
+Command = Callable[[SparkSession, Options], None]
 
-# Each streaming job, with the feeds that it reads.
-STREAMS = {
-    "hourly-summary": (feed.start_hourly_summary, ["ticks"]),
-    "archive": (feed.start_archive, ["ticks"]),
-    "feed-delay": (feed.start_feed_delay, ["ticks"]),
-    "bars": (bars.start_bars, ["ticks"]),
-    "price-board": (bars.start_price_board, ["ticks"]),
-    "bursts": (bursts.start_bursts, ["ticks"]),
-    "quote-alerts": (quote_alerts.start_quote_alerts, ["ticks", "quotes"]),
-    "corrected-summary": (corrected.start_corrected_summary, ["ticks", "tick_corrections"]),
-}
+# These jobs run unattended, so they serve no web page unless --conf asks for one.
+_SESSION_DEFAULTS = {"spark.ui.enabled": "false"}
+
+# Enough for all hours of the day and the unknown one.
+_SHOWN_ROWS = 25
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -43,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        with _session(options.command) as spark:
+        with _session(options) as spark:
             options.run(spark, options)
     except Exception:
         logger.exception("%s failed", options.command)
@@ -52,13 +48,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 @contextmanager
-def _session(command: str) -> Iterator[SparkSession]:
-    """The caller's session, or a new one that takes its settings from ``spark-submit``."""
+def _session(options: Options) -> Iterator[SparkSession]:
+    """The caller's session, or a new one that takes its master from ``spark-submit``."""
     if active := SparkSession.getActiveSession():
         yield active
-    else:
-        with SparkSession.builder.appName(f"tickloom {command}").getOrCreate() as spark:
-            yield spark
+        return
+    builder = SparkSession.builder.appName(f"tickloom {options.command}")
+    chosen = dict(setting.split("=", 1) for setting in options.conf)
+    with builder.config(map=_SESSION_DEFAULTS | chosen).getOrCreate() as spark:
+        yield spark
 
 
 def _input(spark: SparkSession, options: Options) -> DataFrame:
@@ -66,18 +64,27 @@ def _input(spark: SparkSession, options: Options) -> DataFrame:
     return scan_parquet(spark, *options.input_path)
 
 
+def _store_or_show(result: DataFrame, inputs: Sequence[str], output: str | None) -> None:
+    if output:
+        require_outside(result.sparkSession, inputs, output)
+        write_parquet(result, output)
+    else:
+        result.show(_SHOWN_ROWS)
+
+
 def _hourly(spark: SparkSession, options: Options) -> None:
-    """Summarise ticks by hour of day, as a CSV folder or, for a path ending in .csv, one file."""
+    """Summarise ticks by hour of day, as CSV."""
     if options.verbose:
         ticks = _input(spark, options)
         ticks.printSchema()
         preview(ticks, zone=options.zone).show()
-    is_file = options.output_path.lower().endswith(".csv")
+    named_like_a_file = options.output_path.lower().endswith(".csv")
+    is_file = options.layout == "file" if options.layout else named_like_a_file
     summary = run_hourly_job(
         spark, options.input_path, options.output_path, options.zone, single_file=is_file
     )
     if options.verbose:
-        summary.show(25)
+        summary.show(_SHOWN_ROWS)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
@@ -96,6 +103,15 @@ def _export(spark: SparkSession, options: Options) -> None:
     ingest.export_ticks(_input(spark, options), options.output_path, options.zone)
 
 
+def _unify(spark: SparkSession, options: Options) -> None:
+    """Load inputs whose types conflict into one table, each under the name of its path."""
+    require_outside(spark, options.input_path, options.output_path)
+    sources = {PurePosixPath(path).stem: scan_parquet(spark, path) for path in options.input_path}
+    if len(sources) < len(options.input_path):
+        raise ValueError("the input paths must end in different names")
+    ingest.unify_layouts(sources, options.output_path)
+
+
 def _validate(spark: SparkSession, options: Options) -> None:
     """Split ticks into the tables 'accepted' and 'quarantine'."""
     folder = options.output_path
@@ -114,70 +130,121 @@ def _store(spark: SparkSession, options: Options) -> None:
 
 
 def _correct(spark: SparkSession, options: Options) -> None:
-    """Merge correction notices into a table made by the 'store' command."""
+    """Merge correction notices into a table made by 'store'."""
     if not corrections.merge_corrections(_input(spark, options), options.output_path):
         logger.info("the notices brought nothing new")
 
 
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Store the summary of the uncorrected ticks by date and hour."""
+    corrections.publish_hours(_input(spark, options), options.output_path)
+
+
+def _restate(spark: SparkSession, options: Options) -> None:
+    """Recompute the hours that corrections touch in a table made by 'publish'."""
+    notices = scan_parquet(spark, *options.corrections)
+    restated = corrections.restate_hours(_input(spark, options), notices, options.output_path)
+    logger.info("restated %d hours", restated.count())
+
+
+def _table(spark: SparkSession, options: Options) -> None:
+    """Show or export the current version of a table made by 'merge', 'store' or 'publish'."""
+    _store_or_show(VersionedTable(spark, options.path).read(), [options.path], options.output_path)
+
+
+def _obsolete(spark: SparkSession, options: Options) -> None:
+    """List the folders of such a table that its current version no longer uses."""
+    for folder in VersionedTable(spark, options.path).obsolete_folders():
+        print(folder)
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the files that arrive in INBOX/<feed>."""
-    start_job, feeds = STREAMS[options.job]
-    streams = [read_feed(spark, name, f"{options.inbox}/{name}") for name in feeds]
-    start_job(*streams, options.output_path, options.every).awaitTermination()
+    job = STREAMING_JOBS[options.job]
+    job.start_on(spark, options.inbox, options.job_dir, options.every).awaitTermination()
+
+
+def _stream_result(spark: SparkSession, options: Options) -> None:
+    """Show or export what a streaming job holds now."""
+    result = STREAMING_JOBS[options.job].read(spark, options.job_dir)
+    _store_or_show(result, [options.job_dir], options.output_path)
 
 
 def _report(spark: SparkSession, options: Options) -> None:
-    """Compute a ready-made report over a data folder, and store it as Parquet or show its start."""
-    if options.output_path:
-        require_outside(spark, table_paths(spark, options.data_dir), options.output_path)
-        write_parquet(REPORTS[options.name](spark, options.data_dir), options.output_path)
-    else:
-        REPORTS[options.name](spark, options.data_dir).show(25)
+    """Show or export a ready-made report over a data folder."""
+    result = REPORTS[options.name](spark, options.data_dir)
+    _store_or_show(result, table_paths(spark, options.data_dir), options.output_path)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description="Stock tick jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, **layout: object) -> argparse.ArgumentParser:
+    def add(name: str, run: Command) -> argparse.ArgumentParser:
         purpose = inspect.getdoc(run)
-        added = commands.add_parser(name, help=purpose, description=purpose, **layout)
-        added.set_defaults(run=run)
-        return added
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(run=run)
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
+        return command
+
+    _add_batch_jobs(add)
+    _add_streams_and_results(add)
+    return parser
 
-    def batch_command(name: str, run: Callable) -> argparse.ArgumentParser:
-        added = command(name, run)
-        added.add_argument(
+
+def _add_batch_jobs(add: Callable[[str, Command], argparse.ArgumentParser]) -> None:
+    def add_job(name: str, run: Command) -> argparse.ArgumentParser:
+        command = add(name, run)
+        command.add_argument(
             "--input-path", nargs="+", required=True, help="Parquet files, folders or globs"
         )
-        added.add_argument("--output-path", required=True, help="a path or URI")
-        return added
+        command.add_argument("--output-path", required=True, help="a path or URI")
+        return command
 
-    hourly, export = batch_command("hourly", _hourly), batch_command("export", _export)
+    hourly, export = add_job("hourly", _hourly), add_job("export", _export)
     for zoned in (hourly, export):
         zoned.add_argument("--zone", default=UTC, help="an IANA time zone (default: UTC)")
+    hourly.add_argument(
+        "--layout", choices=["file", "folder"], help="default: a file if the path ends in .csv"
+    )
     hourly.add_argument("--verbose", action="store_true", help="preview the input and the result")
-    batch_command("backfill", _backfill).add_argument(
+    add_job("backfill", _backfill).add_argument(
         "--before", type=date.fromisoformat, help="leave this date and later ones for another run"
     )
-    batch_command("archive", _archive)
-    batch_command("validate", _validate)
-    batch_command("merge", _merge).add_argument(
+    add_job("archive", _archive)
+    add_job("unify", _unify)
+    add_job("validate", _validate)
+    add_job("merge", _merge).add_argument(
         "--load", required=True, help="a name for the load, so that it counts only once"
     )
-    batch_command("store", _store)
-    batch_command("correct", _correct)
+    add_job("store", _store)
+    add_job("correct", _correct)
+    add_job("publish", _publish)
+    add_job("restate", _restate).add_argument(
+        "--corrections", nargs="+", required=True, help="all correction notices to date"
+    )
+
 
-    stream = command("stream", _stream)
-    stream.add_argument("job", choices=STREAMS)
+def _add_streams_and_results(add: Callable[[str, Command], argparse.ArgumentParser]) -> None:
+    table, obsolete = add("table", _table), add("obsolete", _obsolete)
+    for command in (table, obsolete):
+        command.add_argument("path", help="the table's path or URI")
+
+    stream, stream_result = add("stream", _stream), add("stream-result", _stream_result)
+    for command in (stream, stream_result):
+        command.add_argument("job", choices=STREAMING_JOBS)
+        command.add_argument("--job-dir", required=True, help="the folder for state and results")
     stream.add_argument("--inbox", required=True, help="the folder with one subfolder per feed")
-    stream.add_argument("--output-path", required=True, help="the folder for state and results")
     stream.add_argument("--every", help="a trigger interval; without one, stop when caught up")
 
+    report = add("report", _report)
     listing = "\n".join(f"  {name:31}{inspect.getdoc(run)}" for name, run in REPORTS.items())
-    as_written = argparse.RawDescriptionHelpFormatter
-    report = command("report", _report, epilog=f"reports:\n{listing}", formatter_class=as_written)
+    report.epilog = f"reports:\n{listing}"
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
     report.add_argument("name", choices=REPORTS, metavar="REPORT")
     report.add_argument("--data-dir", required=True, help="the folder of <table>.parquet inputs")
-    report.add_argument("--output-path", help="a path or URI")
-    return parser
+
+    for command in (table, stream_result, report):
+        command.add_argument("--output-path", help="write Parquet here instead of showing rows")

@@ -17,11 +17,16 @@ def _locate(spark: SparkSession, path: str):
     return system, system.makeQualified(location)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, led by the scheme of its file system."""
+    return _locate(spark, path)[1].toString()
+
+
 def require_outside(spark: SparkSession, inputs: Iterable[str], output: str) -> None:
     """Refuse an ``output`` that holds one of the ``inputs``, which replacing it would destroy."""
 
     def as_folder(path: str) -> str:
-        return _locate(spark, path)[1].toString().rstrip("/") + "/"
+        return as_uri(spark, path).rstrip("/") + "/"
 
     for path in inputs:
         if as_folder(path).startswith(as_folder(output)):

@@ -28,7 +28,7 @@ def archive_ticks(ticks: DataFrame, folder: str) -> DataFrame:
 
 
 def export_ticks(ticks: DataFrame, folder: str, zone: str = UTC) -> DataFrame:
-    """Replace ``folder`` with the decoded ticks as CSV, nested columns as JSON. Returns the export."""
+    """Replace ``folder`` with the decoded ticks as CSV, nested columns as JSON, and return them."""
     nested = {
         field.name: F.to_json(field.name)
         for field in ticks.schema

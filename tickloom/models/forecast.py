@@ -43,7 +43,7 @@ def forecast_volume(ticks: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _features() -> Column:
-    """Means of ``Excess`` over strictly earlier dates, each pulled to zero while history is thin."""
+    """Means of ``Excess`` over strictly earlier dates, pulled to zero while history is thin."""
 
     def earlier(*keys: str, days: int | None = None) -> WindowSpec:
         window = Window.partitionBy("Symbol", *keys).orderBy(F.unix_date("TradeDate"))

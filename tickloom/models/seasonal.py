@@ -45,9 +45,9 @@ def fit_seasonal_volume(ticks: DataFrame, tolerance: float = 0.0005) -> DataFram
     )
 
     def summed_symbol_factors(by_date: np.ndarray, by_hour: np.ndarray) -> np.ndarray:
-        fitted = _fit_symbols(symbols, by_date, by_hour)
+        hours = _fit_symbols(symbols, by_date, by_hour).groupBy("Day", "HourOfDay")
         sums = np.zeros_like(actual)
-        for position, hour, factor in fitted.groupBy("Day", "HourOfDay").sum("SymbolFactor").collect():
+        for position, hour, factor in hours.sum("SymbolFactor").collect():
             sums[position, hour] = factor
         return sums
 

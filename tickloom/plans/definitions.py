@@ -1,19 +1,17 @@
 """What the reports compute, restated as plain DuckDB SQL with no thought for scale.
 
-The statements in ``sql/`` read the tables as views of the same names. They serve as the reports'
-specification, and the tests hold the Spark code to them.
+The statements in ``sql/`` read the tables as views of the same names, and may use the terms that
+``sql/shared_terms.sql`` defines. They serve as the reports' specification, and the tests hold the
+Spark code to them.
 """
 
 from importlib.resources import files
 
-# Reports that reach another report's result by a different route.
-_SAME_RESULT = {"hourly_job_csv_folder": "hourly_summary", "stream_hourly_summary": "hourly_summary"}
-
 
 def definition(report: str) -> str | None:
     """One self-contained statement for ``report``; None for models and estimates."""
     folder = files(__package__) / "sql"
-    statement = folder / f"{_SAME_RESULT.get(report, report)}.sql"
+    statement = folder / f"{report}.sql"
     if not statement.is_file():
         return None
     shared = (folder / "shared_terms.sql").read_text()

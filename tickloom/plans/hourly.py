@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics.summaries import summarize_by_hour
+from tickloom.filesystem import as_uri
 from tickloom.jobs.backfill import backfill, read_backfill
 from tickloom.jobs.hourly import run_hourly_job
 from tickloom.scratch import new_folder
@@ -18,8 +19,9 @@ def hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_job_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly job with a CSV folder as its output."""
-    return run_hourly_job(spark, table_path(data_dir, "ticks"), new_folder(spark, "hourly"))
+    """The hourly job as a cluster runs it, from a URI to a CSV folder."""
+    ticks = as_uri(spark, table_path(data_dir, "ticks"))
+    return run_hourly_job(spark, ticks, new_folder(spark, "hourly"))
 
 
 def hourly_job_csv_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current and older tick files as one table, the current layout's columns first."""
     current = read_table(spark, data_dir, "ticks").columns
-    merged = scan_parquet(spark, table_path(data_dir, "ticks"), table_path(data_dir, "ticks_legacy"))
+    paths = [table_path(data_dir, name) for name in ("ticks", "ticks_legacy")]
+    merged = scan_parquet(spark, *paths)
     return merged.select(*current, *(name for name in merged.columns if name not in current))
 
 

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics import comovement, corporate_actions, outliers, prices, volatility, volume
+from tickloom.analytics import (
+    benchmarks,
+    brokers,
+    comovement,
+    corporate_actions,
+    outliers,
+    prices,
+    volatility,
+    volume,
+)
 from tickloom.sources.parquet import read_table, read_tables
 
 
@@ -26,6 +35,11 @@ def large_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.block_trades(read_table(spark, data_dir, "ticks"))
 
 
+def broker_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each broker's daily buying and selling of each stock, and the position it builds up."""
+    return brokers.daily_positions(read_table(spark, data_dir, "ticks_typed"))
+
+
 def hourly_extreme_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that set each stock's highest and lowest price in each hour of day."""
     return prices.extreme_trades(read_table(spark, data_dir, "ticks"))
@@ -57,6 +71,21 @@ def trailing_hour_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.trailing_summary(read_table(spark, data_dir, "ticks"))
 
 
+def hourly_benchmark_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's volume-weighted and time-weighted price in every traded hour."""
+    return benchmarks.average_prices(read_table(spark, data_dir, "ticks"))
+
+
+def official_closing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's daily close, from the closing auction or else the last regular trade."""
+    return benchmarks.official_closes(*read_tables(spark, data_dir, "ticks", "market_phases"))
+
+
+def intraday_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's deepest fall from an earlier high of the same day."""
+    return prices.worst_falls(read_table(spark, data_dir, "ticks"))
+
+
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades more than 5% from the median of the trades around them."""
     return outliers.find_spikes(read_table(spark, data_dir, "ticks"))

@@ -1,85 +1,65 @@
-"""What each streaming job holds after the recorded feeds have been played through it.
+"""What each streaming job holds after the recorded feeds have been played through it."""
 
-Only the columns that a job reads are played back.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.measures import MEASURES
 from tickloom.operators.cleaning import TRADE_COLUMNS
 from tickloom.operators.corrections import CORRECTABLE
 from tickloom.scratch import new_folder
 from tickloom.sources.parquet import read_table
-from tickloom.streaming import bars, bursts, corrected, feed, quote_alerts
+from tickloom.streaming.catalog import STREAMING_JOBS
 from tickloom.streaming.replay import replay
 
 _TRADE = ("TickId", *TRADE_COLUMNS)
 _QUOTE = ("QuoteId", "Symbol", "QuoteDateTime", "BidPrice", "AskPrice")
-_NOTICE = ("CorrectionId", "TickId", "Kind", "IssuedAt", *CORRECTABLE)
+_TICK = ("TickId", *CORRECTABLE)
+_NOTICE = ("CorrectionId", "Kind", "IssuedAt", *_TICK)
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuously updated CSV of the hourly summary."""
-    columns = ("SaleDateTime", *MEASURES)
-    folder = _replayed(spark, data_dir, feed.start_hourly_summary, ticks=columns)
-    return feed.read_hourly_summary(spark, folder)
+    return _replayed(spark, data_dir, "hourly-summary", ticks=["SaleDateTime", *MEASURES])
 
 
 def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive to which each arriving tick was appended exactly once."""
-    archive = feed.read_archive(spark, _replayed(spark, data_dir, feed.start_archive, ticks=["*"]))
+    archive = _replayed(spark, data_dir, "archive", ticks=["*"])
     return archive.select("TickId", "Symbol", "TradeDate", "SaleDateTime", *MEASURES)
 
 
 def stream_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far behind each market's feed ran, in sliding windows of arrival time."""
-    columns = ("Market", "SaleDateTime", "ReceivedAt")
-    folder = _replayed(spark, data_dir, feed.start_feed_delay, ticks=columns)
-    return feed.read_feed_delay(spark, folder)
+    return _replayed(spark, data_dir, "feed-delay", ticks=["Market", "SaleDateTime", "ReceivedAt"])
 
 
 def stream_five_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live five-minute bars, without the trades that arrived over ten minutes late."""
-    folder = _replayed(spark, data_dir, bars.start_bars, ticks=(*_TRADE, "ReceivedAt"))
-    return bars.read_bars(spark, folder)
+    return _replayed(spark, data_dir, "bars", ticks=[*_TRADE, "ReceivedAt"])
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each stock's last price and its day's range and volume."""
-    folder = _replayed(spark, data_dir, bars.start_price_board, ticks=_TRADE)
-    return bars.read_price_board(spark, folder)
+    return _replayed(spark, data_dir, "price-board", ticks=_TRADE)
 
 
 def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's bursts of trading between quiet gaps."""
-    return bursts.read_bursts(spark, _replayed(spark, data_dir, bursts.start_bursts, ticks=_TRADE))
+    return _replayed(spark, data_dir, "bursts", ticks=_TRADE)
 
 
 def stream_trades_outside_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales priced outside every bid and ask of the minute before."""
-    job = quote_alerts.start_quote_alerts
-    folder = _replayed(spark, data_dir, job, ticks=_TRADE, quotes=_QUOTE)
-    return quote_alerts.read_quote_alerts(spark, folder)
+    return _replayed(spark, data_dir, "quote-alerts", ticks=_TRADE, quotes=_QUOTE)
 
 
 def stream_corrected_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live hourly summary with all amendments and cancellations taken into account."""
-    job, columns = corrected.start_corrected_summary, ("TickId", *CORRECTABLE)
-    folder = _replayed(spark, data_dir, job, ticks=columns, tick_corrections=_NOTICE)
-    return corrected.read_corrected_summary(spark, folder)
-
-
-def _replayed(
-    spark: SparkSession,
-    data_dir: str,
-    start_job: Callable[..., StreamingQuery],
-    **columns: Sequence[str],
-) -> str:
-    """Play the named feeds' ``columns`` through a job, and return the job's folder."""
-    folder = new_folder(spark, "stream")
-    feeds = {name: read_table(spark, data_dir, name) for name in columns}
-    replay(start_job, feeds, folder, columns=columns)
-    return folder
+    return _replayed(spark, data_dir, "corrected-summary", ticks=_TICK, tick_corrections=_NOTICE)
+
+
+def _replayed(spark: SparkSession, data_dir: str, job: str, **columns: Sequence[str]) -> DataFrame:
+    """Play all rows of the job's feeds through it, with the ``columns`` of each that it reads."""
+    recorded = {name: read_table(spark, data_dir, name) for name in columns}
+    return replay(STREAMING_JOBS[job], recorded, new_folder(spark, job), columns=columns)

@@ -49,3 +49,8 @@ def reconcile_sale_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_tick_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of prices, quantities and values on each day of arrival."""
     return quality.profile_measures(read_table(spark, data_dir, "ticks"))
+
+
+def profile_quote_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each date's quotes are unusable, and why."""
+    return quality.profile_quotes(read_table(spark, data_dir, "quotes"))

@@ -3,47 +3,46 @@
 Use it to build up a job's history before going live, or to try a change on real data.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import filesystem
 from tickloom.functions.times import decode_nanos
-from tickloom.sources.feeds import read_feed
 from tickloom.sources.loads import arrival_cuts, load_number
+from tickloom.streaming.catalog import StreamingJob
 
 
 def replay(
-    start_job: Callable[..., StreamingQuery],
-    feeds: Mapping[str, DataFrame],
+    job: StreamingJob,
+    recorded: Mapping[str, DataFrame],
     folder: str,
     loads: int = 3,
     columns: Mapping[str, Sequence[str]] | None = None,
-) -> None:
-    """Deliver the feeds to inboxes in ``folder`` in loads, and run the job after each.
+) -> DataFrame:
+    """Deliver the ``recorded`` feeds to ``folder/inbox`` in loads, and return the job's result.
 
-    All feeds are cut at the same moments. ``start_job`` gets one stream per feed, in order, and
-    then ``folder``. It stops when it has caught up and resumes from its checkpoint, as it would
-    under a scheduler. To save copying, ``columns`` may name the ones to deliver for each feed.
+    All feeds are cut at the same moments. After each load the job resumes from its checkpoint,
+    catches up and stops, as it would under a scheduler. To save copying, ``columns`` may name the
+    ones to deliver for each feed.
     """
-    spark = feeds["ticks"].sparkSession
-    cuts = arrival_cuts(feeds["ticks"], loads)
+    spark = recorded["ticks"].sparkSession
+    cuts = arrival_cuts(recorded["ticks"], loads)
     with filesystem.temporary_folder(spark, folder, "undelivered") as waiting:
-        for name, rows in feeds.items():
-            delivered = columns[name] if columns else rows.columns
-            numbered = rows.select(*delivered, load_number(_arrival(name), cuts).alias("Load"))
+        for name in job.feeds:
+            load = load_number(_arrival(name), cuts).alias("Load")
+            numbered = recorded[name].select(*(columns[name] if columns else ["*"]), load)
             numbered.write.parquet(f"{waiting}/{name}", partitionBy="Load")
 
-        for load in range(len(cuts) + 1):
-            for name, rows in feeds.items():
-                files = f"{waiting}/{name}/Load={load}"
+        for number in range(len(cuts) + 1):
+            for name in job.feeds:
+                files = f"{waiting}/{name}/Load={number}"
                 if not filesystem.is_folder(spark, files):
-                    rows.limit(0).write.parquet(files)
-                filesystem.move(spark, files, f"{folder}/inbox/{name}/load-{load}", replace=False)
-            streams = [read_feed(spark, name, f"{folder}/inbox/{name}") for name in feeds]
-            start_job(*streams, folder).awaitTermination()
+                    recorded[name].limit(0).write.parquet(files)
+                filesystem.move(spark, files, f"{folder}/inbox/{name}/load-{number}", replace=False)
+            job.start_on(spark, f"{folder}/inbox", folder).awaitTermination()
+    return job.read(spark, folder)
 
 
 def _arrival(feed: str) -> Column:

@@ -16,7 +16,8 @@ FIRST_DAY = datetime(2024, 10, 4)
 DAYS = [*range(14), 21, 22, 30]
 
 SYMBOLS = ["AAA", "BBB", "CCC", "Ünï", "😀", "￮"]
-ODD_SYMBOLS = [None, "", "aaa", " AAA", "A,\"B"]
+ODD_SYMBOLS = [None, "", "aaa", " AAA", 'A,"B']
+ODD_MARKETS = [None, "", "syd", "a/b=c"]
 ODD_NUMBERS = [None, 0.0, -0.0, -5.0, nan, inf, -inf, 1e-3, 1e6]
 ODD_TIMES = [None, 0, -1, -HOUR, -DAY - 1, 1_728_000_000_000, 2**63 - 1, -(2**63)]
 ODD_TEXTS = ["", " padded ", 'a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "#é😀", "NaN"]
@@ -75,7 +76,7 @@ class _Dice(Random):
             self.mostly(self.price(), ODD_NUMBERS, 0.02),
             self.mostly(self.randrange(1, 400) / 2, ODD_NUMBERS[:4], 0.02),
             Symbol=self.symbol(),
-            Market=self.mostly(self.choice(["SYD", "LAX"]), [*ZONES, None, "", "syd", "a/b=c"], 0.02),
+            Market=self.mostly(self.choice(["SYD", "LAX"]), [*ZONES, *ODD_MARKETS], 0.02),
             Aggressor=self.choice(["B", "S", "B", "S", "U", "b", None]),
             Conditions=self.choice([None, [], [None], ["X"], ["X", "X", "x"], ["Y", None, "X"]]),
             Remark=self.mostly(None, ODD_TEXTS),

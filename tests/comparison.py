@@ -4,10 +4,13 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tickloom.plans.definitions import with_shared_terms
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with one view per table of ``data_dir``."""
@@ -23,6 +26,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def query(data_dir: str, statement: str) -> pd.DataFrame:
+    """Run SQL that may use the terms which the reports' definitions share, such as ``trades``."""
+    return run_sql(data_dir, with_shared_terms(statement)).to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows. Doubles may differ by rounding; null and NaN stay distinct."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -134,3 +134,8 @@ def rows_of(table: DataFrame) -> list[tuple]:
     """The rows as tuples, sorted from left to right with nulls first."""
     rows = [tuple(row) for row in table.collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file below ``folder`` with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -7,12 +7,15 @@ Spark code to them.
 
 from importlib.resources import files
 
+_FOLDER = files("tickloom.plans") / "sql"
+
 
 def definition(report: str) -> str | None:
     """One self-contained statement for ``report``; None for models and estimates."""
-    folder = files(__package__) / "sql"
-    statement = folder / f"{report}.sql"
-    if not statement.is_file():
-        return None
-    shared = (folder / "shared_terms.sql").read_text()
-    return f"{shared}\nSELECT * FROM (\n{statement.read_text()})"
+    statement = _FOLDER / f"{report}.sql"
+    return with_shared_terms(statement.read_text()) if statement.is_file() else None
+
+
+def with_shared_terms(statement: str) -> str:
+    """Put the definitions of the shared terms in front of ``statement``."""
+    return f"{(_FOLDER / 'shared_terms.sql').read_text()}\nSELECT * FROM (\n{statement})"

@@ -16,6 +16,7 @@ from tickloom.session import settings
 from tickloom.sources.parquet import read_table
 
 ORDERED_REPORTS = [
+    "minute_bars",
     "running_day_totals",
     "trailing_hour_summary",
     "hourly_benchmark_prices",
@@ -66,7 +67,7 @@ def test_no_task_gets_much_more_than_its_share(spark, crowd):
     )
     uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, {WHOLE_GROUP_ROWS_SETTING: "1000", **uncoalesced}):
-        groups = OrderedGroups.of(rows, ["Key"], ["Position"], "Id")
+        groups = OrderedGroups.of(rows, ["Key"], ["Position"], ["Id"])
         counted = groups.running({"Passed": total(F.lit(1))}).rows
         tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("Passed")).collect()
 

@@ -135,7 +135,7 @@ def test_a_file_gets_its_parents_and_leaves_its_neighbours_alone(spark, tmp_path
     run_hourly_job(spark, write_sales(tmp_path / "in.parquet"), str(output), single_file=True)
     assert output.read_text() == SUMMARY_CSV
     assert neighbour.read_text() == "keep me"
-    assert sorted(output.parent.glob("[!.]*")) == [neighbour, output]
+    assert sorted(output.parent.iterdir()) == [neighbour, output]
 
 
 def test_a_file_that_was_edited_by_hand_is_replaced_and_readable(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streaming results do not depend on arrival order, batch boundaries, failures or restarts."""
 
 import math
+import os
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import count
@@ -103,6 +104,14 @@ def test_a_running_job_keeps_its_csv_current(rig_for):
     assert part.read_text().splitlines()[1:] == ["9,22.0,2.0,12.0,10.0"]
 
 
+def test_a_file_that_was_written_long_before_it_arrived_still_counts(rig_for):
+    rig = rig_for("hourly-summary")
+    rig.run(ticks=[tick(1, 0)])
+    rig.deliver(ticks=[tick(2, 0)])
+    os.utime(rig.folder / "inbox" / "ticks" / "1.parquet", (10**9, 10**9))
+    assert rig.run().first()["TotalQuantity"] == 2
+
+
 def test_the_archive_is_plain_parquet_by_date_and_ignores_a_redelivery(rig_for):
     rig, ticks = rig_for("archive"), [tick(1, 1723629599999999999, Conditions=["X"])] * 2
     rig.run(ticks=ticks)

@@ -27,18 +27,22 @@ def find_spikes(
     Neighbours share the trade's symbol and date. Of two middle prices the lower is the median.
     """
     price, around = F.col("Price"), F.col("Around")
+    low, high = normal_ratios
     trades = trading_days(ticks).with_surrounding("Around", price, reach)
+    # Most trades are close to all of their neighbours, whose prices then need no sorting.
+    is_suspect = (price / F.array_max(around) < low) | (price / F.array_min(around) > high)
 
     # The sorted prices include the trade's own; step over it if it lies in the lower half.
     middle = F.shiftright(F.size(around), 1)
     lower = F.element_at(around, middle)
     median = F.when(lower < price, lower).otherwise(F.element_at(around, middle + 1))
     return (
-        trades.withColumn("Around", F.sort_array(around))
+        trades.where(is_suspect)
+        .withColumn("Around", F.sort_array(around))
         .withColumn("MedianPrice", F.when(F.size(around) > min_neighbours, median))
         .select("TickId", "Symbol", "Price", "MedianPrice")
         .withColumn("PriceRatio", price / F.col("MedianPrice"))
-        .where(~F.col("PriceRatio").between(*normal_ratios))
+        .where(~F.col("PriceRatio").between(low, high))
     )
 
 

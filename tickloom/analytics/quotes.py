@@ -95,14 +95,13 @@ def execution_cost(ticks: DataFrame, quotes: DataFrame, horizon: int = 5 * MINUT
         .withColumn("TimeOfDay", time + days_back * DAY)
         .drop("DaysBack")
     )
-    timeline = _timeline(valid_trades(ticks, "Market"), offers).withColumn(
-        "LaterTime", F.when(F.col("IsTrade"), time + horizon).otherwise(time)
-    )
+    timeline = _timeline(valid_trades(ticks, "Market"), offers)
+    later_time = F.when(F.col("IsTrade"), time + horizon).otherwise(time)
     side = _side_by_quote()
     trades = (
         OrderedGroups.of(timeline, _DAY, ["TimeOfDay", "IsTrade", "Id"])
         .running({"Quote": nearest(_offer())})
-        .reordered(["LaterTime", "IsTrade", "Id"])
+        .reordered([later_time, "IsTrade", "Id"])
         .running({"LaterMidpoint": nearest((F.col("BidPrice") + F.col("AskPrice")) / 2)})
         .where(side.isNotNull())
         .rows

@@ -77,6 +77,18 @@ def move(spark: SparkSession, source: str, target: str, *, replace: bool) -> Non
         raise FileExistsError(target)
 
 
+def without_checksum(spark: SparkSession, path: str) -> str:
+    """Give a file a new name under which it can be moved on alone, and return that name.
+
+    On a local disk, Hadoop otherwise takes a hidden ``.crc`` file along wherever the file goes.
+    """
+    if not is_on_local_disk(spark, path):
+        return path
+    system, location = _locate(spark, path)
+    system.getRawFileSystem().rename(location, location.suffix(".plain"))
+    return f"{path}.plain"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

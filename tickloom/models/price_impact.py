@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.quotes import BASIS_POINTS
-from tickloom.operators.bars import hourly_bars
+from tickloom.functions.times import HOUR
+from tickloom.operators.bars import price_bars
 from tickloom.operators.cleaning import distinct_trades
 
 
@@ -21,7 +22,7 @@ def impact_lines(ticks: DataFrame, min_hours: int = 10) -> DataFrame:
 
     imbalance = ((volume("B") - volume("S")) / F.sum("Quantity")).alias("Imbalance")
     points = (
-        hourly_bars(distinct_trades(ticks, "Aggressor"), imbalance)
+        price_bars(distinct_trades(ticks, "Aggressor"), HOUR, imbalance)
         .where(F.col("TradeCount") >= 2)
         .withColumn("Move", BASIS_POINTS * F.log(F.col("Close.Price") / F.col("Open.Price")))
     )

@@ -29,15 +29,11 @@ def fit_seasonal_volume(ticks: DataFrame, tolerance: float = 0.0005) -> DataFram
     Expected and actual volume agree within ``tolerance`` for each symbol, date and hour of day.
     """
     cells = materialize(hourly_volume(ticks))
-    day = F.unix_date("TradeDate")
-    totals = cells.groupBy(day, "HourOfDay").sum("TotalQuantity").collect()
-    days = np.unique([row[0] for row in totals]).astype(int)
-    actual = np.zeros((len(days), 24))
-    for number, hour, quantity in totals:
-        actual[days.searchsorted(number), hour] = quantity
-
-    index = (F.array_position(_literal(days, "int"), day) - 1).cast("int")
-    cell = F.struct(index.alias("Day"), "TradeDate", "HourOfDay", "TotalQuantity")
+    days, actual = _by_date_and_hour(cells, "TotalQuantity")
+
+    # One row per symbol, with 24 cells a day at most, so that no pass has to shuffle the cells.
+    index = F.array_position(_literal(days, "int"), F.unix_date("TradeDate")) - 1
+    cell = F.struct(index.cast("int").alias("Day"), "TradeDate", "HourOfDay", "TotalQuantity")
     symbols = materialize(
         cells.groupBy("Symbol").agg(
             F.sum("TotalQuantity").alias("Volume"), F.collect_list(cell).alias("Cells")
@@ -45,11 +41,7 @@ def fit_seasonal_volume(ticks: DataFrame, tolerance: float = 0.0005) -> DataFram
     )
 
     def summed_symbol_factors(by_date: np.ndarray, by_hour: np.ndarray) -> np.ndarray:
-        hours = _fit_symbols(symbols, by_date, by_hour).groupBy("Day", "HourOfDay")
-        sums = np.zeros_like(actual)
-        for position, hour, factor in hours.sum("SymbolFactor").collect():
-            sums[position, hour] = factor
-        return sums
+        return _by_date_and_hour(_fit_symbols(symbols, by_date, by_hour), "SymbolFactor")[1]
 
     by_date, by_hour = _fit_calendar(actual, summed_symbol_factors, tolerance)
     expected = F.col("SymbolFactor") * F.col("DateFactor") * F.col("HourFactor")
@@ -62,6 +54,16 @@ def fit_seasonal_volume(ticks: DataFrame, tolerance: float = 0.0005) -> DataFram
     return fitted.withColumn("ExpectedQuantity", expected)
 
 
+def _by_date_and_hour(cells: DataFrame, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The traded days, counted from 1970, and the sums of a column as a matrix of day by hour."""
+    totals = cells.groupBy(F.unix_date("TradeDate"), "HourOfDay").sum(name).toArrow()
+    day, hour, total = (column.to_numpy() for column in totals.columns)
+    days, position = np.unique(day, return_inverse=True)
+    sums = np.zeros((len(days), 24))
+    sums[position, hour] = total
+    return days, sums
+
+
 def _literal(values: np.ndarray, element: str = "double") -> Column:
     """An array constant made in one call; ``lit`` would make one call per element."""
     return F.from_json(F.lit(json.dumps(values.tolist())), f"array<{element}>")

@@ -8,8 +8,12 @@ figures that a caller does not use.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, MICROSECOND, date_of, floor_div, hour_of, micros_to_clock
-from tickloom.operators.cleaning import is_trade
+from tickloom.functions.times import MICROSECOND, floor_div, micros_to_clock
+from tickloom.operators.cleaning import is_trade, valid_trades
+from tickloom.operators.ordered import distinct_by_group
+
+# Spark aggregates structs by sorting, and ticks come nearly sorted by time, so the bar leads.
+_BAR = ["Bar", "Symbol"]
 
 
 def price_bars(trades: DataFrame, width: int, *extra: Column) -> DataFrame:
@@ -18,9 +22,18 @@ def price_bars(trades: DataFrame, width: int, *extra: Column) -> DataFrame:
     ``Open`` and ``Close`` hold the time, id and price of the first and last trade, ordered by
     time and then id. ``extra`` adds further aggregates.
     """
+    return _condense(trades.withColumn("Bar", floor_div("SaleDateTime", width)), *extra)
+
+
+def short_bars(ticks: DataFrame, width: int, *extra: Column) -> DataFrame:
+    """The :func:`price_bars` of the distinct trades among ``ticks``, in a single shuffle."""
+    trades = valid_trades(ticks, floor_div("SaleDateTime", width).alias("Bar"))
+    return _condense(distinct_by_group(trades, _BAR, "TickId"), *extra)
+
+
+def _condense(trades: DataFrame, *extra: Column) -> DataFrame:
     trade = F.struct("SaleDateTime", "TickId", "Price")
-    # Spark aggregates structs by sorting, and ticks come nearly sorted by bar, so the bar leads.
-    return trades.groupBy(floor_div("SaleDateTime", width).alias("Bar"), "Symbol").agg(
+    return trades.groupBy(*_BAR).agg(
         F.min(trade).alias("Open"),
         F.max(trade).alias("Close"),
         F.max("Price").alias("MaxPrice"),
@@ -33,7 +46,7 @@ def price_bars(trades: DataFrame, width: int, *extra: Column) -> DataFrame:
 
 def merge_bars(bars: DataFrame) -> DataFrame:
     """Combine :func:`price_bars` of separate sets of trades into the bars of all of them."""
-    return bars.groupBy("Bar", "Symbol").agg(
+    return bars.groupBy(*_BAR).agg(
         F.min("Open").alias("Open"),
         F.max("Close").alias("Close"),
         F.max("MaxPrice").alias("MaxPrice"),
@@ -43,12 +56,6 @@ def merge_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def hourly_bars(trades: DataFrame, *extra: Column) -> DataFrame:
-    """One-hour :func:`price_bars`, labelled with their ``TradeDate`` and ``HourOfDay``."""
-    labels = {"TradeDate": date_of("Bar", HOUR), "HourOfDay": hour_of("Bar", HOUR)}
-    return price_bars(trades, HOUR, *extra).withColumns(labels)
-
-
 def closing_prices(ticks: DataFrame, width: int) -> DataFrame:
     """The last trade of every bar. Copies cannot change it, so they are not removed first."""
     return price_bars(ticks.where(is_trade()), width).select("Symbol", "Bar", "Close")

@@ -1,6 +1,6 @@
 """Chains and connected components, in a number of passes logarithmic in the graph's size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickloom.scratch import materialize
@@ -14,9 +14,13 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     while True:
         onward = links.select(F.col("Node").alias("Target"), F.col("Target").alias("Onward"))
-        stepped = materialize(links.join(onward, "Target", "left"))
-        links = stepped.select("Node", F.coalesce("Onward", "Target").alias("Target"))
-        if stepped.where(F.col("Onward").isNotNull()).isEmpty():
+        progress = Observation()
+        links = materialize(
+            links.join(onward, "Target", "left")
+            .observe(progress, F.count("Onward").alias("Moved"))
+            .select("Node", F.coalesce("Onward", "Target").alias("Target"))
+        )
+        if not progress.get["Moved"]:
             return links
 
 

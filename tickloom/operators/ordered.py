@@ -19,11 +19,15 @@ from tickloom.operators.slices import Oversized, find_oversized, whole_group_row
 # The number of tasks over which a pile of tied rows is spread.
 _SALTS = 4096
 
-_SLICE_COLUMNS = ("_slice", "_oversized", "_salt")
+_SLICE_COLUMNS = ("_oversized", "_slice", "_salt")
 
 
 class Running(NamedTuple):
-    """A figure accumulated along a group. Null values are skipped."""
+    """A figure accumulated along a group. Null values are skipped.
+
+    ``accumulate`` is the aggregate function. ``combine`` joins the figure of a stretch of rows
+    with that of the stretch passed before it.
+    """
 
     value: Column
     accumulate: Callable[[Column], Column]
@@ -51,34 +55,41 @@ def nearest(value: Column) -> Running:
     return Running(value, lambda v: F.last(v, ignorenulls=True), F.coalesce, depends_on_order=True)
 
 
+def distinct_by_group(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Drop copies in the shuffle that a following aggregation by ``keys`` would need anyway.
+
+    This pays where groups are too small for aggregating before a shuffle to shrink it. A sample,
+    which runs a job, first checks that none is oversized; if one is, this is plain ``distinct``.
+    """
+    return rows.distinct() if find_oversized(rows, keys) else _first_copies(rows, keys, [row_id])
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Distinct rows, grouped by ``keys`` and sorted by ``order``. Build one with :meth:`of`."""
 
     keys: Sequence[str]
-    order: Sequence[str]
-    row_id: str | None
+    order: Sequence[Column | str]
+    row_id: Sequence[str]
     _oversized: Oversized | None
     _rows: DataFrame
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: str | None = None
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: Sequence[str] = ()
     ) -> Self:
-        """Sample ``rows``, which runs a job, drop their copies and slice oversized groups.
+        """Sample ``rows``, which runs a job, slice their oversized groups and drop their copies.
 
         ``keys`` and ``order`` must not be null. If different rows can tie in ``order``, name the
-        ``row_id`` that tells them apart.
+        ``row_id`` columns that tell them apart.
         """
         oversized = find_oversized(rows, keys)
-        if oversized:
-            # The excess may be a pile of copies, which only an aggregate shrinks before a shuffle.
-            distinct = oversized.with_slice(rows.distinct(), order)
-        else:
-            in_order = Window.partitionBy(*keys).orderBy(*order, *([row_id] if row_id else []))
-            is_first = F.rank().over(in_order) == F.row_number().over(in_order)
-            distinct = rows.withColumn("_first", is_first).where("_first").drop("_first")
-        return cls(keys, order, row_id, oversized, distinct)
+        identity = [*order, *row_id]
+        if oversized and oversized.has_piles([*keys, *identity]):
+            # Copies cannot be split up, and only an aggregate shrinks them before a shuffle.
+            return cls(keys, order, row_id, oversized, rows.distinct()).reordered(order)
+        groups = cls(keys, order, row_id, oversized, rows).reordered(order)
+        return replace(groups, _rows=_first_copies(groups._rows, groups._partition, identity))
 
     @property
     def is_sliced(self) -> bool:
@@ -94,10 +105,14 @@ class OrderedGroups:
         """Keep some rows only."""
         return replace(self, _rows=self._rows.where(condition))
 
-    def reordered(self, order: Sequence[str]) -> Self:
-        """The same groups sorted by other columns of the original rows."""
-        rows = self._oversized.with_slice(self.rows, order) if self._oversized else self.rows
-        return replace(self, order=order, _rows=rows)
+    def reordered(self, order: Sequence[Column | str]) -> Self:
+        """The same groups sorted by other expressions over the original columns."""
+        if not self._oversized:
+            return replace(self, order=order)
+        # Tied rows on a cut take their whole figure from the carry, so they need not meet.
+        salt = F.when(_is_on_cut(), F.hash(*self.row_id) % _SALTS) if self.row_id else F.lit(0)
+        sliced = self._oversized.with_slice(self.rows, order).withColumn("_salt", salt)
+        return replace(self, order=order, _rows=sliced)
 
     def running(
         self, figures: dict[str, Running], *, backwards: bool = False, inclusive: bool = True
@@ -107,28 +122,21 @@ class OrderedGroups:
         ``backwards`` starts from the group's end instead. Without ``inclusive``, which needs an
         order without ties, a row's own value is left out. Successive calls share one shuffle.
         """
+        frame = _frame(self._partition, self.order, backwards, inclusive)
+        rows = self._rows.withColumns(
+            {name: figure.accumulate(figure.value).over(frame) for name, figure in figures.items()}
+        )
         if not self.is_sliced:
-            frame = _frame(self.keys, self.order, backwards, inclusive)
-            return replace(self, _rows=self._rows.withColumns(_accumulated(figures, frame)))
+            return replace(self, _rows=rows)
 
-        # Tied rows on a cut take their whole figure from the carry, so they need not meet.
-        part = [*self.keys, "_slice"]
-        salt = F.when(_is_on_cut(), F.hash(self.row_id) % _SALTS) if self.row_id else F.lit(0)
-        is_salted = "_salt" in self._rows.columns
-        salted = self._rows if is_salted else self._rows.withColumn("_salt", salt)
-        frame = _frame([*part, "_salt"], self.order, backwards, inclusive)
         combined = {
             name: figure.combine(F.when(~_is_on_cut(), F.col(name)), F.col("_carried")[name])
             for name, figure in figures.items()
         }
         # The broadcast has a row per slice, so the bound on the cuts bounds it too.
-        rows = (
-            salted.withColumns(_accumulated(figures, frame))
-            .join(F.broadcast(self._carried(figures, backwards, inclusive)), part, "left")
-            .withColumns(combined)
-            .drop("_carried")
-        )
-        return replace(self, _rows=rows)
+        carried = F.broadcast(self._carried(figures, backwards, inclusive))
+        rows = rows.join(carried, [*self.keys, "_slice"], "left").withColumns(combined)
+        return replace(self, _rows=rows.drop("_carried"))
 
     def with_surrounding(self, name: str, value: Column, reach: int) -> DataFrame:
         """Add an array of the values of each row and of up to ``reach`` rows on either side."""
@@ -150,6 +158,11 @@ class OrderedGroups:
             .drop("_number", "_block")
         )
 
+    @property
+    def _partition(self) -> Sequence[str]:
+        """The columns in which the rows of one window agree."""
+        return [*self.keys, *_SLICE_COLUMNS] if self.is_sliced else self.keys
+
     def _carried(self, figures: dict[str, Running], backwards: bool, inclusive: bool) -> DataFrame:
         """One row per slice, holding the figures that its own window cannot see."""
 
@@ -174,16 +187,19 @@ class OrderedGroups:
         )
 
 
-def _is_on_cut() -> Column:
-    return F.expr("_slice % 2 = 1")
+def _first_copies(rows: DataFrame, partition: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """One of each set of rows that agree in ``partition`` and ``identity``."""
+    in_order = Window.partitionBy(*partition).orderBy(*identity)
+    is_first = F.rank().over(in_order) == F.row_number().over(in_order)
+    return rows.withColumn("_first", is_first).where("_first").drop("_first")
 
 
-def _accumulated(figures: dict[str, Running], frame: WindowSpec) -> dict[str, Column]:
-    return {name: figure.accumulate(figure.value).over(frame) for name, figure in figures.items()}
+def _is_on_cut() -> Column:
+    return F.expr("_slice % 2 = 1")
 
 
 def _frame(
-    partition: Sequence[str], order: Sequence[str], backwards: bool, inclusive: bool
+    partition: Sequence[str], order: Sequence[Column | str], backwards: bool, inclusive: bool
 ) -> WindowSpec:
     """A growing frame. Spark updates it row by row, but recomputes a shrinking one every time."""
     window = Window.partitionBy(*partition).orderBy(*map(F.desc if backwards else F.asc, order))

@@ -1,15 +1,17 @@
-"""Find ordered groups that are too large for one task, and cut them into consecutive slices.
+"""Find groups that are too large for one task, and cut them into consecutive slices.
 
 The cuts are drawn from a sample, so they follow the data rather than the clock: it makes no
 difference whether a group's rows crowd into one day, one minute or one nanosecond. What is
-collected here is bounded by the number of cores, not by the number of rows.
+collected and broadcast here is bounded by the number of cores, not by the number of rows.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WHOLE_GROUP_ROWS_SETTING = "spark.tickloom.wholeGroupRows"
@@ -36,34 +38,36 @@ class Oversized:
     groups: DataFrame
     limit: float
 
-    def with_slice(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    def has_piles(self, columns: Sequence[str]) -> bool:
+        """Whether so many rows are equal in ``columns`` that two of them were sampled."""
+        return self._sample.group_by(list(columns)).aggregate([]).num_rows < self._sample.num_rows
+
+    def with_slice(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Number the slices in ``_slice``, and mark the rows of these groups as ``_oversized``.
 
         Rows between two cuts get an even number. Rows exactly on a cut get the odd number in
         between, so a large pile of ties, which the sample is all but sure to hit, is one slice.
         """
-        keys = self.groups.columns
-        # Collected so that every branch of the plan, and every retry, sees the same cuts.
-        cuts = (
-            self.source.select(*keys, F.struct(*order).alias("_position"))
-            .sample(min(1.0, _SAMPLED_FOR_CUTS / self.limit), seed=1)
-            .join(F.broadcast(self.groups), keys, "left_semi")
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
-            .toArrow()
-        )
-        most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py() or 0
-        listed = F.broadcast(rows.sparkSession.createDataFrame(cuts))
-        placed = rows.join(listed, keys, "left").withColumn("_position", F.struct(*order))
+        keys, position = self.groups.columns, F.struct(*order)
+        sample = rows.sparkSession.createDataFrame(self._sample, self.source.schema)
+        cuts = sample.groupBy(*keys).agg(F.sort_array(F.collect_set(position)).alias("_cuts"))
+        placed = rows.join(F.broadcast(cuts), keys, "left").withColumn("_position", position)
 
         passed = F.col("_passed")
         is_on_cut = F.get("_cuts", passed).eqNullSafe(F.col("_position"))
-        return _with_cuts_passed(placed, most_cuts).select(
+        return _with_cuts_passed(placed, self._sample.num_rows).select(
             *rows.columns,
             (2 * passed + is_on_cut.cast("int")).alias("_slice"),
             F.col("_cuts").isNotNull().alias("_oversized"),
         )
 
+    @cached_property
+    def _sample(self) -> pa.Table:
+        """The rows to cut at; collected, so that every branch and every retry sees the same."""
+        sampled = self.source.sample(min(1.0, _SAMPLED_FOR_CUTS / self.limit), seed=1)
+        in_groups = sampled.join(F.broadcast(self.groups), self.groups.columns, "left_semi")
+        return in_groups.select(*self.source.columns).toArrow()
+
 
 def find_oversized(rows: DataFrame, keys: Sequence[str]) -> Oversized | None:
     """Sample ``rows`` for groups that exceed half of one core's even share of the work."""

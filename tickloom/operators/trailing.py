@@ -21,13 +21,13 @@ def with_trailing(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    row_id: str,
+    row_id: Sequence[str],
     span: int,
     figures: dict[str, Running],
 ) -> DataFrame:
     """Add ``figures`` over the rows of the same group with a time in ``(time - span, time]``.
 
-    Rows with the same ``row_id`` are copies; they count once and are returned once.
+    Rows that agree in the ``row_id`` columns are copies; they count once and are returned once.
     """
     is_guest = F.col("_guest")
     # Each row is placed in its own block and, if it adds to a figure, as a guest in the next one.

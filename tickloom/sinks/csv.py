@@ -36,4 +36,5 @@ def write_csv_file(rows: DataFrame, path: str, *order_by: str) -> None:
         report = f"{staging}/report"
         write_csv_report(rows, report, *order_by)
         (part,) = filesystem.list_names(spark, report)
-        filesystem.move(spark, f"{report}/{part}", path, replace=True)
+        finished = filesystem.without_checksum(spark, f"{report}/{part}")
+        filesystem.move(spark, finished, path, replace=True)

@@ -20,6 +20,9 @@ FEED_SCHEMAS = {
     """,
 }
 
+# Spark would skip a file that is over a week older than the newest it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 def read_feed(
     spark: SparkSession, feed: str, inbox: str, max_batch_bytes: int = 256 * 2**30
@@ -29,5 +32,5 @@ def read_feed(
     A backlog larger than ``max_batch_bytes`` is worked off in several batches.
     """
     accept_nanosecond_timestamps(spark)
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("recursiveFileLookup", True)
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(inbox)
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_FILE_AGE)
+    return reader.schema(FEED_SCHEMAS[feed]).parquet(inbox, recursiveFileLookup=True)

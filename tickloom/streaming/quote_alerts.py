@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import MINUTE, date_of, floor_div
 from tickloom.operators.cleaning import is_trade, is_usable_quote
+from tickloom.operators.id_sets import is_in_packed_set, pack_ids
 from tickloom.operators.ordered import highest, lowest, total
 from tickloom.operators.trailing import with_trailing
 from tickloom.scratch import staged
@@ -19,8 +20,6 @@ from tickloom.sinks.versioned import Change, VersionedTable
 from tickloom.streaming.logs import DateLog
 from tickloom.streaming.runtime import start_batches
 
-_SYMBOL_MINUTE = ["Symbol", "Minute"]
-
 
 def start_quote_alerts(
     ticks: DataFrame, quotes: DataFrame, folder: str, every: str | None = None
@@ -29,16 +28,15 @@ def start_quote_alerts(
     spark = ticks.sparkSession
     table = VersionedTable(spark, f"{folder}/alerts", "TradeDate")
     log = DateLog(spark, f"{folder}/events")
-    days_needed = days_of(date_of("Minute", MINUTE), date_of(F.col("Minute") - 1, MINUTE))
 
     def store(batch: DataFrame, change: Change) -> None:
         log.append(batch, change.sequence)
         dates = Observation()
-        with staged(spark, _minutes_to_judge(batch).observe(dates, days_needed)) as minutes:
+        with staged(spark, _reach(batch).observe(dates, days_of("TradeDate"))) as reach:
             days = dates.get["Days"]
-            alerts = _judge(log.read(batch.schema, days), minutes)
+            alerts = _alerts(_against(log.read(batch.schema, days), reach, "left_semi"))
             if table.version:
-                alerts = alerts.unionByName(table.read(days).join(minutes, _SYMBOL_MINUTE, "anti"))
+                alerts = alerts.unionByName(_against(table.read(days), reach, "left_anti"))
             table.replace(alerts, days, change)
 
     return start_batches(_events(ticks, quotes), store, folder, every)
@@ -46,7 +44,7 @@ def start_quote_alerts(
 
 def read_quote_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The trades under alert, with the number and price range of their recent quotes."""
-    alerts = VersionedTable(spark, f"{folder}/alerts").read()
+    alerts = VersionedTable(spark, f"{folder}/alerts").read().withColumnRenamed("Id", "TickId")
     return alerts.select("TickId", "Symbol", "Price", "QuoteCount", "LowestBid", "HighestAsk")
 
 
@@ -60,30 +58,39 @@ def _events(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
         "false AS IsTrade", "QuoteId AS Id", "Symbol", "QuoteDateTime AS Time", *prices
     )
     events = trades.unionByName(offers, allowMissingColumns=True)
-    return events.withColumns({"Minute": floor_div("Time", MINUTE), "TradeDate": date_of("Time")})
-
+    return events.withColumn("TradeDate", date_of("Time"))
 
-def _minutes_to_judge(events: DataFrame) -> DataFrame:
-    """A trade bears on its own minute; a quote on the trades of the next minute too."""
-    last = F.col("Minute") + (~F.col("IsTrade")).cast("long")
-    return events.select("Symbol", F.explode(F.sequence("Minute", last)).alias("Minute")).distinct()
 
+def _reach(events: DataFrame) -> DataFrame:
+    """Per symbol, the packed minutes whose trades, and whose quotes, have to be looked at again.
 
-def _judge(events: DataFrame, minutes: DataFrame) -> DataFrame:
-    """The alerts for all trades in ``minutes``."""
-    # Those trades need the quotes of their own minute and of the one before.
-    needed = minutes.selectExpr(
-        "Symbol", "stack(3, true, Minute, false, Minute, false, Minute - 1) AS (IsTrade, Minute)"
+    An event bears on the trades of its own minute and the next, and judging those takes the quotes
+    from one minute earlier on.
+    """
+    minute = floor_div("Time", MINUTE)
+    minutes = (
+        events.withColumn("IsTrade", F.explode(F.lit([True, False])))
+        .withColumn("First", F.when(F.col("IsTrade"), minute).otherwise(minute - 1))
+        .withColumn("Minute", F.explode(F.sequence("First", minute + 1)))
+        .withColumn("TradeDate", date_of("Minute", MINUTE))
     )
-    nearby = events.join(needed, [*_SYMBOL_MINUTE, "IsTrade"], "left_semi")
-    identified = nearby.withColumn("Event", F.struct("IsTrade", "Id"))
+    return pack_ids(minutes, "Minute", "Symbol", "IsTrade", "TradeDate").drop("Rows")
+
+
+def _against(events: DataFrame, reach: DataFrame, how: str) -> DataFrame:
+    """The events inside ``reach``, for a semi join, or outside it, for an anti join."""
+    timed = events.withColumn("Minute", floor_div("Time", MINUTE))
+    same_feed = [timed[key] == reach[key] for key in ("Symbol", "IsTrade")]
+    return timed.join(reach, [*same_feed, is_in_packed_set("Minute")], how).drop("Minute")
+
+
+def _alerts(events: DataFrame) -> DataFrame:
+    """The trades among ``events`` that lie outside the quotes of the minute before."""
     figures = {
         "QuoteCount": total(F.when(~F.col("IsTrade"), 1)),
         "LowestBid": lowest(F.col("BidPrice")),
         "HighestAsk": highest(F.col("AskPrice")),
     }
     # The extra nanosecond takes in a quote made exactly one minute earlier.
-    judged = with_trailing(identified, ["Symbol"], "Time", "Event", MINUTE + 1, figures)
-    outside = ~F.col("Price").between(F.col("LowestBid"), F.col("HighestAsk"))
-    alerts = judged.where(outside).withColumnRenamed("Id", "TickId")
-    return alerts.select("TickId", *_SYMBOL_MINUTE, "TradeDate", "Price", *figures)
+    judged = with_trailing(events, ["Symbol"], "Time", ["IsTrade", "Id"], MINUTE + 1, figures)
+    return judged.where(~F.col("Price").between(F.col("LowestBid"), F.col("HighestAsk")))

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.filesystem import is_on_local_disk
-from tickloom.session import runs_locally, settings
+from tickloom.session import settings
 from tickloom.sinks.versioned import Change
 
+# Only small aggregates are kept in Spark's state store, where every partition costs each batch a
+# task and several files. The scan that feeds them is as parallel as ever.
+_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
+
+_FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
@@ -23,7 +28,8 @@ def start_batches(
 ) -> StreamingQuery:
     """Start a query that calls ``handle`` with each batch of ``rows`` and the batch's identity.
 
-    After a failure Spark offers the same batch again, under the same identity.
+    ``rows`` are plain rows in ``append`` mode, and an aggregate in any other. After a failure
+    Spark offers the same batch again, under the same identity.
     """
     spark = rows.sparkSession
     writer = (
@@ -31,18 +37,13 @@ def start_batches(
         .foreachBatch(lambda batch, number: handle(batch, Change("stream", number)))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with settings(spark, _single_machine_defaults(spark, folder)):
+    for_state = {} if mode == "append" else _STATE_PARTITIONS
+    with settings(spark, for_state | _for_checkpoint(spark, folder)):
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
-def _single_machine_defaults(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Settings for a query on one machine, where the session has not chosen its own."""
-    if not (runs_locally(spark) and is_on_local_disk(spark, folder)):
-        return {}
-    defaults = {
-        # State partitions are never coalesced, and Spark's 200 are far too many.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        # On a local disk the standard manager starts several processes for each file it renames.
-        "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES,
-    }
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+def _for_checkpoint(spark: SparkSession, folder: str) -> dict[str, str]:
+    """On a mounted disk, Spark's usual manager starts several processes per file it renames."""
+    if is_on_local_disk(spark, folder) and not spark.conf.get(_FILE_MANAGER_SETTING, None):
+        return {_FILE_MANAGER_SETTING: _PLAIN_RENAMES}
+    return {}

@@ -48,6 +48,12 @@ def test_a_restart_leaves_finished_runs_alone_and_a_further_one_writes_nothing(t
     assert files_under(tmp_path) == complete
 
 
+def test_sittings_for_adjoining_dates_cover_every_run_once(ticks, tmp_path):
+    assert backfill(ticks, str(tmp_path), since=date(2024, 10, 2)) == 7
+    assert backfill(ticks, str(tmp_path), before=date(2024, 10, 2)) == 2
+    assert_same_rows(read_backfill(ticks.sparkSession, str(tmp_path)), unbroken(ticks))
+
+
 def test_runs_that_stopped_before_the_ledger_are_redone_from_scratch(ticks, tmp_path):
     with stopped_at(job, "_enter_in_ledger"), pytest.raises(RuntimeError):
         backfill(ticks, str(tmp_path))

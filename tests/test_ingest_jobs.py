@@ -9,10 +9,11 @@ import pytest
 from tests.awkward import ODD_TEXTS, ODD_TIMES
 from tests.comparison import assert_same_rows
 from tests.tables import frame, rows_of, tick
-from tickloom import decode_sale_time
+from tickloom import decode_sale_time, write_csv
 from tickloom.jobs.ingest import archive_ticks, export_ticks, quarantine_ticks
 from tickloom.session import settings
 from tickloom.sinks.parquet import NO_DAY
+from tickloom.sources.csv import read_csv
 from tickloom.sources.parquet import read_table
 
 
@@ -39,7 +40,7 @@ def test_an_archive_replaces_all_dates_of_the_earlier_one(spark, tmp_path):
 
 def test_an_export_reads_back_bit_for_bit(spark, tmp_path):
     # The garbled remarks are made up for this test.
-    remarks = [*ODD_TEXTS, '"', '""', " ", "\n", "\r", "\t", "null", "﻿x", "a\0b", "é," * 600_000]
+    remarks = [*ODD_TEXTS, '"', '""', " ", "\n", "\r", "\t", "null", "\ufeffx", "a\0b", "é," * 600_000]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, math.nan, math.inf, -math.inf, None]
     rows = [tick(0, time) for time in ODD_TIMES]
     rows += [tick(0, 0, Symbol=text, Remark=text) for text in remarks]
@@ -55,6 +56,12 @@ def test_an_export_reads_back_bit_for_bit(spark, tmp_path):
     assert headers == [",".join(ticks.columns)] * 3
 
 
+def test_instants_and_decimals_survive_csv(spark, tmp_path, awkward_dir):
+    reports = read_table(spark, awkward_dir, "ticks_typed").drop("Brokers")
+    write_csv(reports, str(tmp_path))
+    assert_same_rows(read_csv(spark, str(tmp_path), reports.schema), reports.replace("", None))
+
+
 def test_nested_columns_are_exported_as_json(spark, tmp_path):
     ticks = frame(spark, [tick(1, 0, Conditions=["X", None])])
     assert export_ticks(ticks, str(tmp_path)).first()["Conditions"] == '["X",null]'

@@ -109,6 +109,28 @@ def test_an_amendment_moves_a_tick_and_revives_a_cancelled_one(spark, path):
     ]
 
 
+def test_ticks_stored_later_respect_the_corrections_that_came_first(spark, path):
+    corrections.store_ticks(frame(spark, [tick(1, 0), tick(2, 0)]), path)
+    notices = [
+        notice(1, "AMEND", "2024-10-02", tick(2, 0, 20.0)),
+        notice(2, "CANCEL", "2024-10-02", {"TickId": 3}),
+    ]
+    corrections.merge_corrections(frame(spark, notices, "tick_corrections"), path)
+    corrections.store_ticks(frame(spark, [tick(number, 0) for number in (1, 2, 3, 4, 4)]), path)
+    stored = corrections.read_stored_ticks(spark, path).select("TickId", "Price")
+    assert rows_of(stored) == [(1, 10.0), (2, 20.0), (4, 10.0)]
+
+
+def test_a_second_restatement_clears_the_hour_that_the_first_moved_a_tick_to(spark, path):
+    ticks = frame(spark, [tick(1, "2024-10-01 09:00")])
+    moves = [notice(n, "AMEND", "2024-10-02", tick(1, f"2024-10-01 {n}:00")) for n in (10, 11)]
+    corrections.publish_hours(ticks, path)
+    for so_far in (moves[:1], moves):
+        restated = corrections.restate_hours(ticks, frame(spark, so_far, "tick_corrections"), path)
+    assert rows_of(restated.select("HourOfDay", "TickCount")) == [(9, 0), (11, 1)]
+    assert rows_of(VersionedTable(spark, path).read().select("HourOfDay")) == [(11,)]
+
+
 def test_restating_replaces_touched_hours_removes_emptied_ones_and_keeps_the_rest(spark, path):
     ticks = frame(
         spark,

@@ -89,7 +89,8 @@ def _hourly(spark: SparkSession, options: Options) -> None:
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Run the hourly job for every market and date that has not been done yet."""
-    runs = backfill.backfill(_input(spark, options), options.output_path, options.before)
+    ticks = _input(spark, options)
+    runs = backfill.backfill(ticks, options.output_path, options.since, options.before)
     logger.info("completed %d runs", runs)
 
 
@@ -125,7 +126,7 @@ def _merge(spark: SparkSession, options: Options) -> None:
 
 
 def _store(spark: SparkSession, options: Options) -> None:
-    """Store each tick once, as a table that corrections can be merged into."""
+    """Add each tick, once, to a table that corrections can be merged into."""
     corrections.store_ticks(_input(spark, options), options.output_path)
 
 
@@ -210,9 +211,9 @@ def _add_batch_jobs(add: Callable[[str, Command], argparse.ArgumentParser]) -> N
         "--layout", choices=["file", "folder"], help="default: a file if the path ends in .csv"
     )
     hourly.add_argument("--verbose", action="store_true", help="preview the input and the result")
-    add_job("backfill", _backfill).add_argument(
-        "--before", type=date.fromisoformat, help="leave this date and later ones for another run"
-    )
+    sitting = add_job("backfill", _backfill)
+    sitting.add_argument("--since", type=date.fromisoformat, help="the first date to work on")
+    sitting.add_argument("--before", type=date.fromisoformat, help="the first date to leave out")
     add_job("archive", _archive)
     add_job("unify", _unify)
     add_job("validate", _validate)

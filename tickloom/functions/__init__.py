@@ -1 +1 @@
-"""Column expressions for times, measures and exact sums. Nothing here starts a Spark job."""
+"""Column expressions for times and measures. Nothing here starts a Spark job."""

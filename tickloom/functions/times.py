@@ -5,6 +5,8 @@ division and rounds towards the past: the last nanosecond of an hour stays in th
 1970 too. Decoded times are ``timestamp_ntz`` values, the wall-clock time in a named zone.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,6 +70,11 @@ def date_of(count: Column | str, unit: int = 1) -> Column:
     return F.date_from_unix_date(floor_div(count, DAY // unit).cast("int"))
 
 
+def start_of(day: date) -> int:
+    """The epoch nanoseconds at which a UTC date begins."""
+    return (day - date(1970, 1, 1)).days * DAY
+
+
 def parse_time_text(text: Column | str, zone: str = UTC) -> Column:
     """Read a time sent as text, giving null for anything unreadable.
 

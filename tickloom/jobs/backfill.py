@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tickloom import filesystem
 from tickloom.analytics.summaries import summarize_by_date_and_hour
-from tickloom.functions.times import DAY
+from tickloom.functions.times import start_of
 from tickloom.scratch import staged
-from tickloom.sources.csv import CSV_DIALECT, read_csv
+from tickloom.sinks.csv import csv_writer
+from tickloom.sources.csv import read_csv
 from tickloom.sources.parquet import empty_table
 
 _RUN = ["RunMarket", "RunDate"]
@@ -26,15 +27,20 @@ _OUTPUT_SCHEMA = """
 """
 
 
-def backfill(ticks: DataFrame, folder: str, before: date | None = None) -> int:
+def backfill(
+    ticks: DataFrame, folder: str, since: date | None = None, before: date | None = None
+) -> int:
     """Complete the runs that have not succeeded yet, and return how many that was.
 
-    With ``before``, only earlier dates are worked on, and Parquet skips the data of later ones.
-    That lets a long history be done in several sittings.
+    ``since`` and ``before`` limit the dates that are worked on, and Parquet skips the data of all
+    others. That lets a long history be done in several sittings. Undated ticks count as latest.
     """
     spark = ticks.sparkSession
+    sold = F.col("SaleDateTime")
+    if since is not None:
+        ticks = ticks.where((sold >= start_of(since)) | sold.isNull())
     if before is not None:
-        ticks = ticks.where(F.col("SaleDateTime") < (before - date(1970, 1, 1)).days * DAY)
+        ticks = ticks.where(sold < start_of(before))
     hours = (
         summarize_by_date_and_hour(ticks, "Market")
         .drop("TickCount")
@@ -73,8 +79,8 @@ def _write_runs(hours: DataFrame, folder: str) -> None:
     # The files are tiny but many, so all cores help however few bytes there are.
     tasks = hours.sparkSession.sparkContext.defaultParallelism
     by_run = hours.repartition(tasks, *_RUN).sortWithinPartitions(*_RUN, "HourOfDay")
-    writer = by_run.write.options(**CSV_DIALECT, partitionOverwriteMode="dynamic")
-    writer.partitionBy(*_RUN).csv(f"{folder}/summaries", mode="overwrite")
+    writer = csv_writer(by_run).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*_RUN).csv(f"{folder}/summaries")
 
 
 def _enter_in_ledger(hours: DataFrame, folder: str) -> int:

@@ -14,10 +14,16 @@ from tickloom.sinks.versioned import VersionedTable
 
 
 def store_ticks(ticks: DataFrame, table_path: str) -> None:
-    """Store each tick once, by date, as the table that corrections are merged into."""
+    """Store each tick once, by date, in the table that corrections are merged into.
+
+    Ticks that the table already knows, corrected or not, stay as they are.
+    """
+    table = VersionedTable(ticks.sparkSession, table_path, "TradeDate")
     versions = original_versions(distinct_ticks(ticks, *CORRECTABLE))
-    rows = versions.select("TickId", "Version.*").select("*", trade_date())
-    VersionedTable(ticks.sparkSession, table_path, "TradeDate").replace(rows)
+    if table.version:
+        _merge_versions(versions, table)
+    else:
+        table.replace(versions.select("TickId", "Version.*").select("*", trade_date()))
 
 
 def read_stored_ticks(spark: SparkSession, table_path: str) -> DataFrame:
@@ -30,31 +36,36 @@ def merge_corrections(corrections: DataFrame, table_path: str) -> bool:
     """Update, insert and cancel stored ticks; False if the notices bring nothing new.
 
     Each row remembers the notice that set it, and a cancelled tick stays behind as a marker. So
-    notices may come in any order and more than once. Only the affected dates are rewritten.
+    notices may come in any order, more than once, and before their tick.
     """
-    spark = corrections.sparkSession
-    table = VersionedTable(spark, table_path, "TradeDate")
+    table = VersionedTable(corrections.sparkSession, table_path, "TradeDate")
+    return _merge_versions(deciding_versions(corrections), table)
+
+
+def _merge_versions(versions: DataFrame, table: VersionedTable) -> bool:
+    """Put the ``versions`` in force that outrank the stored ones, rewriting only their dates."""
     dates = Observation()
-    with staged(spark, deciding_versions(corrections)) as notices:
-        newer = _newer_than_stored(notices, table.read())
-        with staged(spark, newer.observe(dates, days_of("TradeDate", "FormerDate"))) as changes:
+    with staged(table.spark, versions) as offered:
+        newer = _newer_than_stored(offered, table.read())
+        watched = newer.observe(dates, days_of("TradeDate", "FormerDate"))
+        with staged(table.spark, watched) as changes:
             if days := dates.get["Days"]:
                 kept = table.read(days).join(changes, "TickId", "left_anti")
                 table.replace(kept.unionByName(changes.drop("FormerDate")), days)
     return bool(days)
 
 
-def _newer_than_stored(notices: DataFrame, stored: DataFrame) -> DataFrame:
+def _newer_than_stored(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows to write, each with the ``FormerDate`` under which its old version is filed."""
     authority = F.struct("IssuedAt", "CorrectionId")
-    current = stored.join(notices, "TickId", "left_semi").select(
+    current = stored.join(offered, "TickId", "left_semi").select(
         "TickId", F.struct(authority.alias("Authority"), "TradeDate").alias("Stored")
     )
     is_new = F.col("Stored").isNull()
     former_date = F.when(is_new, date_of("SaleDateTime")).otherwise(F.col("Stored.TradeDate"))
     new_date = F.when(F.col("Cancelled"), former_date).otherwise(date_of("SaleDateTime"))
     return (
-        notices.select("TickId", "Version.*")
+        offered.select("TickId", "Version.*")
         .join(current, "TickId", "left")
         .where(is_new | (authority > F.col("Stored.Authority")))
         .withColumns({"TradeDate": new_date, "FormerDate": former_date})
@@ -71,32 +82,41 @@ def publish_hours(ticks: DataFrame, table_path: str) -> None:
 def restate_hours(ticks: DataFrame, corrections: DataFrame, table_path: str) -> DataFrame:
     """Recompute the published hours that ``corrections``, all notices to date, touch.
 
-    Touched hours are replaced, or removed if no tick is left; the others stay as they are.
-    Returns the touched hours, with ``OldTickCount`` beside their new figures.
+    Touched hours are replaced, or removed if no tick is left; the others stay as they are. Returns
+    the hours that a tick has left or entered, with ``OldTickCount`` beside their new figures.
     """
     table = VersionedTable(ticks.sparkSession, table_path)
     published = table.read()
-    restated = materialize(_restated_hours(ticks, materialize(deciding_versions(corrections))))
-    same_hour = [published[key].eqNullSafe(restated[key]) for key in ("TradeDate", "HourOfDay")]
-    still_traded = restated.where(F.col("TickCount") > 0).drop("OldTickCount")
-    table.replace(published.join(restated, same_hour, "left_anti").unionByName(still_traded))
-    return restated
-
-
-def _restated_hours(ticks: DataFrame, notices: DataFrame) -> DataFrame:
-    """A high or low cannot be taken back, so touched hours, and only those, are summed afresh."""
-    amended = notices.select("TickId", "Version.*").where(~F.col("Cancelled"))
-    hour = floor_div("SaleDateTime", HOUR)
-    touched = materialize(
-        ticks.join(notices, "TickId", "left_semi")
-        .select(hour.alias("TouchedHour"))
-        .union(amended.select(hour))
-        .distinct()
-    )
-    nearby = ticks.join(touched, hour.eqNullSafe(F.col("TouchedHour")), "left_semi")
+    notices = materialize(deciding_versions(corrections))
+    touched = materialize(_touched_hours(ticks, corrections, notices))
+
+    # A high or low cannot be taken back, so touched hours, and only those, are summed afresh.
+    sold_in = floor_div("SaleDateTime", HOUR)
+    nearby = ticks.join(touched, sold_in.eqNullSafe(F.col("Hour")), "left_semi")
+    restated = materialize(_before_and_after(nearby, notices))
+
+    published_for = F.unix_date("TradeDate") * 24 + F.col("HourOfDay")
+    untouched = published.join(touched, published_for.eqNullSafe(F.col("Hour")), "left_anti")
+    still_traded = restated.where(F.col("TickCount") > 0).select(*published.columns)
+    table.replace(untouched.union(still_traded))
+    return restated.where("Changed").drop("Changed")
+
+
+def _touched_hours(ticks: DataFrame, corrections: DataFrame, notices: DataFrame) -> DataFrame:
+    """Each ``Hour`` that holds any version of a corrected tick.
+
+    Overruled amendments count too, since an earlier restatement may have published them.
+    """
+    hour = floor_div("SaleDateTime", HOUR).alias("Hour")
+    originals = ticks.join(notices, "TickId", "left_semi").select(hour)
+    return originals.union(corrections.where(F.col("Kind") == "AMEND").select(hour)).distinct()
+
+
+def _before_and_after(ticks: DataFrame, notices: DataFrame) -> DataFrame:
+    """Per date and hour, the number of ticks before the ``notices`` and the figures after them."""
     stands = F.col("Superseded").isNull()
     originals = (
-        distinct_ticks(nearby, "SaleDateTime", *MEASURES)
+        distinct_ticks(ticks, "SaleDateTime", *MEASURES)
         .join(notices.select("TickId", F.lit(True).alias("Superseded")), "TickId", "left")
         .select(
             "SaleDateTime",
@@ -105,6 +125,7 @@ def _restated_hours(ticks: DataFrame, notices: DataFrame) -> DataFrame:
             stands.alias("After"),
         )
     )
+    amended = notices.select("Version.*").where(~F.col("Cancelled"))
     replacements = amended.select("SaleDateTime", *MEASURES, F.lit(False), F.lit(True))
     return (
         originals.union(replacements)
@@ -113,5 +134,6 @@ def _restated_hours(ticks: DataFrame, notices: DataFrame) -> DataFrame:
             F.count_if("Before").alias("OldTickCount"),
             F.count_if("After").alias("TickCount"),
             *summary_figures(),
+            F.bool_or(F.col("Before") != F.col("After")).alias("Changed"),
         )
     )

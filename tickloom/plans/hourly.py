@@ -10,6 +10,7 @@ from tickloom.scratch import new_folder
 from tickloom.sources.loads import arrival_cuts
 from tickloom.sources.parquet import read_table, table_path
 
+# The clock of the reports that are not in UTC. The functions behind them take any zone.
 HOME_ZONE = "Australia/Sydney"
 
 

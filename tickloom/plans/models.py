@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.models import anomalies, clustering, forecast, price_impact, seasonal, trade_side
 from tickloom.sources.parquet import read_table, read_tables
 
+# Models learn from earlier dates and are judged from this one on. Their functions take any date.
 HOLDOUT_START = date(2024, 10, 25)
 
 

@@ -1,6 +1,6 @@
 """CSV outputs: a folder of part files, or one file with a name of the caller's choice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tickloom import filesystem
 from tickloom.sources.csv import CSV_DIALECT
@@ -8,11 +8,21 @@ from tickloom.sources.csv import CSV_DIALECT
 # Quoted line breaks keep a reader from splitting a file, so exports are cut at this many rows.
 ROWS_PER_EXPORT_FILE = 2_000_000
 
+# Spark's default formats stop at milliseconds. Its reader needs no format to take these back.
+_MICROSECOND_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
+}
+
+
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that is set up to replace its target with CSV that loses nothing."""
+    return rows.write.mode("overwrite").options(**CSV_DIALECT, **_MICROSECOND_TIMES)
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with a table of any size, in parallel; each part file has a header."""
-    writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_EXPORT_FILE)
-    writer.csv(folder, mode="overwrite")
+    csv_writer(rows).option("maxRecordsPerFile", ROWS_PER_EXPORT_FILE).csv(folder)
 
 
 def write_csv_report(rows: DataFrame, folder: str, *order_by: str) -> None:
@@ -20,7 +30,7 @@ def write_csv_report(rows: DataFrame, folder: str, *order_by: str) -> None:
     gathered = rows.repartition(1)
     if order_by:
         gathered = gathered.sortWithinPartitions(*order_by)
-    gathered.write.options(**CSV_DIALECT, maxRecordsPerFile=0).csv(folder, mode="overwrite")
+    csv_writer(gathered).option("maxRecordsPerFile", 0).csv(folder)
 
 
 def write_csv_file(rows: DataFrame, path: str, *order_by: str) -> None:

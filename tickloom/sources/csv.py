@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting, no trimming and microsecond times, so that values survive unchanged.
+# RFC 4180 quoting and no trimming, so that text survives unchanged.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
 }
 
 

@@ -76,8 +76,9 @@ def test_batch_commands_write_their_outputs(run, tmp_path, command, written):
 
 
 def test_stored_ticks_are_corrected_and_old_folders_listed(run, tmp_path, capsys):
-    assert run("store --input-path {data}/ticks.parquet --output-path {out}/table") == 0
-    assert run("correct --input-path {data}/tick_corrections.parquet --output-path {out}/table") == 0
+    output = " --output-path {out}/table"
+    assert run("store --input-path {data}/ticks.parquet" + output) == 0
+    assert run("correct --input-path {data}/tick_corrections.parquet" + output) == 0
     assert run("table {out}/table --output-path {out}/copy") == 0
     assert values(tmp_path / "copy", "Cancelled") == [False, False, True]
     assert run("obsolete {out}/table") == 0

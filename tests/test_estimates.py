@@ -71,7 +71,8 @@ def test_an_empty_symbol_counts_and_a_missing_one_does_not(spark):
 
 @on_each_data_set
 def test_a_sample_represents_each_hour(spark, data_dir):
-    ticks = with_unknown_hour(query(data_dir, "SELECT TickId, HourOfDay, Price FROM distinct_ticks"))
+    distinct = query(data_dir, "SELECT TickId, HourOfDay, Price FROM distinct_ticks")
+    ticks = with_unknown_hour(distinct)
     sample = with_unknown_hour(summaries.sample_ticks_by_hour(spark, data_dir).toPandas())
 
     assert sample["TickId"].is_unique

@@ -111,7 +111,7 @@ def test_files_with_different_columns_are_read_as_their_union(spark, tmp_path):
 
 
 def test_files_that_disagree_on_a_type_are_refused(spark, tmp_path):
-    paths = [write_sales(tmp_path / "a.parquet"), write_sales(tmp_path / "b.parquet", Price=[1] * 5)]
+    paths = [write_sales(tmp_path / "a"), write_sales(tmp_path / "b", Price=[1] * 5)]
     with pytest.raises(Py4JJavaError, match="CANNOT_MERGE_SCHEMAS"):
         run_hourly_job(spark, paths, str(tmp_path / "out"))
 
@@ -160,7 +160,7 @@ def test_no_ticks_give_a_header_only(spark, tmp_path):
         ({}, "Mars/Olympus", "Mars/Olympus"),
     ],
 )
-def test_a_failed_run_leaves_the_earlier_output(spark, tmp_path, changed, zone, message, single_file):
+def test_a_failure_keeps_the_earlier_output(spark, tmp_path, changed, zone, message, single_file):
     source, results = write_sales(tmp_path / "in.parquet", **changed), tmp_path / "results"
     earlier = results / "out" if single_file else results / "out" / "part.csv"
     earlier.parent.mkdir(parents=True)

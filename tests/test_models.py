@@ -49,7 +49,7 @@ def test_seasonal_factors_reproduce_all_three_margins(spark, data_dir):
         assert np.allclose(margin["ExpectedQuantity"].sum(), margin["TotalQuantity"].sum(), 0.001)
 
 
-@on_data_sets("small", "medium")
+@on_data_sets("awkward", "small", "medium")
 def test_clusters_are_tight_and_symbols_sit_with_their_nearest_mean(spark, data_dir):
     trades = query(data_dir, "FROM trades QUALIFY count(*) OVER (PARTITION BY Symbol) >= 20")
     volumes = trades.pivot_table("Quantity", "Symbol", "HourOfDay", "sum", fill_value=0)
@@ -74,7 +74,8 @@ def test_clusters_do_not_depend_on_the_layout_of_the_ticks(spark, small_dir):
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     ticks = [tick(n, f"2024-10-01 0{n % 2}:00", Symbol=f"S{n}") for n in range(10)]
     clusters = cluster_profiles(frame(spark, ticks), min_trades=1)
-    assert rows_of(clusters.groupBy("ClusterId", "SquaredDistance").count()) == [(0, 0, 5), (1, 0, 5)]
+    sizes = clusters.groupBy("ClusterId", "SquaredDistance").count()
+    assert rows_of(sizes) == [(0, 0.0, 5), (1, 0.0, 5)]
 
 
 @on_data_sets("awkward", "small", "medium")
@@ -135,10 +136,10 @@ def test_the_side_classifier_is_no_worse_than_the_midpoint_rule(spark, data_dir)
 def test_the_side_classifier_never_sees_held_out_labels(spark, awkward_dir):
     ticks, quotes = read_tables(spark, awkward_dir, "ticks", "quotes")
     is_held_out = F.col("SaleDateTime") >= nanos(HOLDOUT_START.isoformat())
-    relabelled = ticks.withColumn("Aggressor", F.when(is_held_out, "B").otherwise(F.col("Aggressor")))
+    relabelled = F.when(is_held_out, "B").otherwise(F.col("Aggressor"))
     before, after = (
         classify_sides(version, quotes, HOLDOUT_START).drop("Label").toArrow()
-        for version in (ticks, relabelled)
+        for version in (ticks, ticks.withColumn("Aggressor", relabelled))
     )
     assert before["BuyProbability"].null_count == 0
     assert_same_rows(after, before)
@@ -158,6 +159,20 @@ def test_price_impact_without_variation_in_imbalance_or_in_price(spark):
     assert rows_of(impact_lines(frame(spark, ticks))) == expected
 
 
+@on_data_sets("awkward", "medium")
+def test_every_traded_hour_is_ranked_within_its_date_and_few_are_unusual(spark, data_dir):
+    ranked = as_pandas(models.detect_unusual_trading(spark, data_dir))
+    cells = query(data_dir, "FROM hourly_volume")
+    assert len(ranked.merge(cells, on=CELL, validate="1:1")) == len(ranked) == len(cells)
+
+    scored = ranked[ranked.groupby("Symbol")["Symbol"].transform("size") >= 12]
+    assert np.isfinite(scored["Score"]).all() and scored["MainCause"].notna().all()
+    assert scored["Unusual"].mean() < 0.05
+    for _, day in scored.sort_values("Place").groupby("TradeDate"):
+        assert list(day["Place"]) == list(range(1, len(day) + 1))
+        assert day["Score"].is_monotonic_decreasing
+
+
 def test_planted_oddities_top_the_ranking_with_the_right_cause(spark):
     dice, ticks, quotes = Random(11), [], []
     oddities = {40: "high_volume", 90: "high_range", 140: "high_spread"}

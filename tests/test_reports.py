@@ -1,5 +1,8 @@
 """Every report that has an SQL definition returns exactly what the definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
@@ -10,12 +13,32 @@ DEFINED = [name for name in REPORTS if definition(name)]
 OPEN_ENDED = [name for name in REPORTS if name not in DEFINED]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The pending result of each selected case. Tiny inputs leave cores idle, so several run."""
+
+    def run(data_dir, name):
+        return REPORTS[name](spark.newSession(), data_dir).toArrow()
+
+    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    selected = [test.callspec.params for test in tests]
+    cases = [(request.getfixturevalue(f"{c['data_dir']}_dir"), c["name"]) for c in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("data_dir", ["small", "awkward", "empty"], indirect=True)
-def test_report_matches_its_definition(spark, data_dir, name):
-    assert_same_rows(REPORTS[name](spark, data_dir), run_sql(data_dir, definition(name)))
+def test_report_matches_its_definition(results, data_dir, name):
+    assert_same_rows(results[data_dir, name].result(), run_sql(data_dir, definition(name)))
 
 
 @pytest.mark.parametrize("name", OPEN_ENDED)
 def test_models_and_estimates_of_no_ticks_are_empty(spark, empty_dir, name):
     assert REPORTS[name](spark, empty_dir).collect() == []
+
+
+def test_the_documentation_lists_every_report():
+    listing = (Path(__file__).parents[1] / "docs" / "reports.md").read_text()
+    assert [name for name in REPORTS if f"| `{name}` |" not in listing] == []

@@ -241,8 +241,8 @@ def _add_streams_and_results(add: Callable[[str, Command], argparse.ArgumentPars
     stream.add_argument("--every", help="a trigger interval; without one, stop when caught up")
 
     report = add("report", _report)
-    listing = "\n".join(f"  {name:31}{inspect.getdoc(run)}" for name, run in REPORTS.items())
-    report.epilog = f"reports:\n{listing}"
+    listing = (f"  {name:31}{inspect.getdoc(run).splitlines()[0]}" for name, run in REPORTS.items())
+    report.epilog = "\n".join(["reports:", *listing])
     report.formatter_class = argparse.RawDescriptionHelpFormatter
     report.add_argument("name", choices=REPORTS, metavar="REPORT")
     report.add_argument("--data-dir", required=True, help="the folder of <table>.parquet inputs")

@@ -15,41 +15,62 @@ HOME_ZONE = "Australia/Sydney"
 
 
 def hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traded value, volume and price range by UTC hour of day."""
+    """Traded value, volume and price range by UTC hour of day.
+
+    Shows when in the day the market is active, for callers who want a table and no file.
+    """
     return summarize_by_hour(read_table(spark, data_dir, "ticks"))
 
 
 def hourly_job_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly job as a cluster runs it, from a URI to a CSV folder."""
+    """The hourly job as a cluster runs it, from a URI to a CSV folder.
+
+    A folder is the layout that object stores and other Spark jobs expect.
+    """
     ticks = as_uri(spark, table_path(data_dir, "ticks"))
     return run_hourly_job(spark, ticks, new_folder(spark, "hourly"))
 
 
 def hourly_job_csv_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly job on Sydney's clock, with one named CSV file as its output."""
+    """The hourly job on Sydney's clock, with one named CSV file as its output.
+
+    A single file is what a spreadsheet or a mail attachment needs.
+    """
     output = f"{new_folder(spark, 'hourly')}/output.csv"
     return run_hourly_job(spark, table_path(data_dir, "ticks"), output, HOME_ZONE, single_file=True)
 
 
 def hourly_job_merged_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly job over current and older files, which have different columns."""
+    """The hourly job over current and older files, which have different columns.
+
+    An archive need not be rewritten each time the feed gains or loses a column.
+    """
     inputs = [table_path(data_dir, name) for name in ("ticks", "ticks_legacy")]
     return run_hourly_job(spark, inputs, new_folder(spark, "hourly"))
 
 
 def hourly_job_text_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly job on ticks whose sale times are text."""
+    """The hourly job on ticks whose sale times are text.
+
+    Unreadable times end up in a row of their own instead of stopping the job.
+    """
     return run_hourly_job(spark, table_path(data_dir, "ticks_text"), new_folder(spark, "hourly"))
 
 
 def hourly_job_timestamp_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly job on Sydney's clock, for true timestamps and exact decimal amounts."""
+    """The hourly job on Sydney's clock, for true timestamps and exact decimal amounts.
+
+    Totals that must match the books keep every digit.
+    """
     output = new_folder(spark, "hourly")
     return run_hourly_job(spark, table_path(data_dir, "ticks_typed"), output, HOME_ZONE)
 
 
 def hourly_job_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly job for every market and date, in two sittings: the older half, then the rest."""
+    """The hourly job for every market and date, in two sittings: the older half, then the rest.
+
+    The second sitting finds the first one's runs in the ledger and leaves them alone.
+    """
     ticks, folder = read_table(spark, data_dir, "ticks"), new_folder(spark, "backfill")
     for halfway in arrival_cuts(ticks, 2):
         backfill(ticks, folder, before=halfway.date())

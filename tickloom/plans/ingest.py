@@ -13,12 +13,18 @@ from tickloom.sources.parquet import read_table, read_ticks, scan_parquet, table
 
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ticks, with the sale time as UTC wall-clock time."""
+    """All ticks, with the sale time as UTC wall-clock time.
+
+    The starting point for ad hoc work, where raw nanoseconds are unreadable.
+    """
     return read_ticks(spark, table_path(data_dir, "ticks"))
 
 
 def scan_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current and older tick files as one table, the current layout's columns first."""
+    """Current and older tick files as one table, the current layout's columns first.
+
+    Lets one query span a change of layout; a column is null where a file lacks it.
+    """
     current = read_table(spark, data_dir, "ticks").columns
     paths = [table_path(data_dir, name) for name in ("ticks", "ticks_legacy")]
     merged = scan_parquet(spark, *paths)
@@ -26,53 +32,77 @@ def scan_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale time as epoch seconds and as text on Sydney's clock."""
+    """Each sale time as epoch seconds and as text on Sydney's clock.
+
+    For consumers that take neither nanoseconds nor timestamps.
+    """
     formatted = decode.with_formatted_time(read_table(spark, data_dir, "ticks"), HOME_ZONE)
     return formatted.select("TickId", "EpochSeconds", "SaleDateTime")
 
 
 def parse_text_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sale times sent as text, as typed times and hours; null where unreadable."""
+    """Sale times sent as text, as typed times and hours; null where unreadable.
+
+    The nulls show which lines to take up with the sender.
+    """
     ticks = read_ticks(spark, table_path(data_dir, "ticks_text"))
     return decode.with_hour_of_day(ticks).select("LineId", "SaleDateTime", "HourOfDay")
 
 
 def tag_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tick's time and hour in the zone of its own market."""
+    """Each tick's time and hour in the zone of its own market.
+
+    An opening hour is the same local hour all year, but not the same UTC hour.
+    """
     ticks, markets = read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "markets")
     tagged = with_local_time(ticks, markets)
     return tagged.select("TickId", "Market", "ZoneName", "LocalTime", "HourOfDay")
 
 
 def preview_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five earliest ticks, before and after decoding."""
+    """The five earliest ticks, before and after decoding.
+
+    A quick, repeatable check that a new source's times are in the expected unit.
+    """
     ticks = read_table(spark, data_dir, "ticks").select("TickId", "SaleDateTime", *MEASURES)
     return decode.preview(ticks).select("TickId", "RawTime", "SaleDateTime", *MEASURES)
 
 
 def archive_ticks_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ticks, read back from a Parquet archive with one folder per date."""
+    """All ticks, read back from a Parquet archive with one folder per date.
+
+    Standard timestamps open it to other tools, and date folders let them skip most of it.
+    """
     ticks = read_table(spark, data_dir, "ticks")
     archive = ingest.archive_ticks(ticks, new_folder(spark, "archive"))
     return archive.select("TickId", "Symbol", "TradeDate", "SaleDateTime", *MEASURES)
 
 
 def export_ticks_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ticks with their remarks, read back from a CSV export."""
+    """All ticks with their remarks, read back from a CSV export.
+
+    For handing the data to systems without Parquet, with no value changed on the way.
+    """
     ticks = read_table(spark, data_dir, "ticks")
     exported = ticks.select("TickId", "Symbol", "SaleDateTime", *MEASURES, "Remark")
     return ingest.export_ticks(exported, new_folder(spark, "export"))
 
 
 def unify_tick_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks of all four layouts, read back from one table with a single schema."""
+    """The ticks of all four layouts, read back from one table with a single schema.
+
+    Analyses then need to know one schema only, whichever source a trade came from.
+    """
     layouts = ("ticks", "ticks_legacy", "ticks_text", "ticks_typed")
     sources = {name: read_table(spark, data_dir, name) for name in layouts}
     return ingest.unify_layouts(sources, new_folder(spark, "unified"))
 
 
 def validate_ticks_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tick's verdict, read back from the tables of accepted and quarantined ticks."""
+    """Each tick's verdict, read back from the tables of accepted and quarantined ticks.
+
+    A single NaN spoils an hour's totals, so bad rows are set aside, but kept for inspection.
+    """
     ticks, folder = read_table(spark, data_dir, "ticks"), new_folder(spark, "validated")
     sound, unsound = ingest.quarantine_ticks(ticks, f"{folder}/accepted", f"{folder}/quarantine")
     return unsound.select("TickId", "Verdict").union(sound.select("TickId", F.lit("ok")))

@@ -12,31 +12,49 @@ HOLDOUT_START = date(2024, 10, 25)
 
 
 def seasonal_volume_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume to expect in every traded hour, from stock, date and hour-of-day effects."""
+    """The volume to expect in every traded hour, from stock, date and hour-of-day effects.
+
+    What is left over is activity that neither the market nor the time of day explains.
+    """
     return seasonal.fit_seasonal_volume(read_table(spark, data_dir, "ticks"))
 
 
 def cluster_intraday_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six clusters of stocks, by when in the day their volume trades."""
+    """Six clusters of stocks, by when in the day their volume trades.
+
+    Stocks in one cluster can share an execution schedule.
+    """
     return clustering.cluster_profiles(read_table(spark, data_dir, "ticks"))
 
 
 def forecast_hourly_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's predicted and actual hourly volume on the held-out dates."""
+    """Each stock's predicted and actual hourly volume on the held-out dates.
+
+    The prediction sizes tomorrow's orders; the actual figure shows how far to trust it.
+    """
     return forecast.forecast_volume(read_table(spark, data_dir, "ticks"), HOLDOUT_START)
 
 
 def classify_trade_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every trade, the probability that the buyer started it."""
+    """For every trade, the probability that the buyer started it.
+
+    Fills in the side where the feed does not disclose it.
+    """
     ticks, quotes = read_tables(spark, data_dir, "ticks", "quotes")
     return trade_side.classify_sides(ticks, quotes, HOLDOUT_START)
 
 
 def fit_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each stock, the line that relates an hour's price move to its net buying."""
+    """For each stock, the line that relates an hour's price move to its net buying.
+
+    The slope estimates how far an order of a given share of volume would move the price.
+    """
     return price_impact.impact_lines(read_table(spark, data_dir, "ticks"))
 
 
 def detect_unusual_trading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each date's traded hours, ranked by how far they depart from their stock's normal."""
+    """Each date's traded hours, ranked by how far they depart from their stock's normal.
+
+    Gives surveillance staff a list to work through from the top.
+    """
     return anomalies.rank_unusual_hours(*read_tables(spark, data_dir, "ticks", "quotes"))

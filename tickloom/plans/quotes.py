@@ -7,20 +7,32 @@ from tickloom.sources.parquet import read_table, read_tables
 
 
 def sale_vs_bid_ask(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sale with the bid and ask in force, and where its price lay."""
+    """Every sale with the bid and ask in force, and where its price lay.
+
+    The evidence for whether a trade was done at the best price on offer.
+    """
     return quotes.price_positions(*read_tables(spark, data_dir, "ticks", "quotes"))
 
 
 def hourly_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's hourly volume split into buying and selling."""
+    """Each stock's hourly volume split into buying and selling.
+
+    Inferred from prices, so it also covers trades whose side was not disclosed.
+    """
     return quotes.order_flow(*read_tables(spark, data_dir, "ticks", "quotes"))
 
 
 def hourly_execution_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Effective spread and five-minute price impact by market and hour of day."""
+    """Effective spread and five-minute price impact by market and hour of day.
+
+    Shows where and when trading is cheapest.
+    """
     return quotes.execution_cost(*read_tables(spark, data_dir, "ticks", "quotes"))
 
 
 def hourly_quoted_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's time-weighted bid-ask spread by hour of day."""
+    """Each stock's time-weighted bid-ask spread by hour of day.
+
+    Weighting by time keeps a flurry of fleeting quotes from setting the mean.
+    """
     return quotes.quoted_spread(read_table(spark, data_dir, "quotes"))

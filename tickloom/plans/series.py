@@ -16,101 +16,161 @@ from tickloom.sources.parquet import read_table, read_tables
 
 
 def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's typical share of a day's volume in each hour."""
+    """Each stock's typical share of a day's volume in each hour.
+
+    The schedule along which a large order can be worked without standing out.
+    """
     return volume.volume_curves(read_table(spark, data_dir, "ticks"))
 
 
 def top_symbols_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most traded stocks in every hour of every date."""
+    """The ten most traded stocks in every hour of every date.
+
+    Their shares show whether a busy hour was broad or the work of a few stocks.
+    """
     return volume.most_traded_symbols(read_table(spark, data_dir, "ticks"))
 
 
 def relative_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's hourly volume against the same hour on its previous five trading days."""
+    """Each stock's hourly volume against the same hour on its previous five trading days.
+
+    Separates real surges from the daily rush at the open and the close.
+    """
     return volume.relative_volume(read_table(spark, data_dir, "ticks"))
 
 
 def large_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades above the exact 99th percentile of their stock's trade sizes."""
+    """The trades above the exact 99th percentile of their stock's trade sizes.
+
+    What counts as a block differs from stock to stock, so each has its own threshold.
+    """
     return volume.block_trades(read_table(spark, data_dir, "ticks"))
 
 
 def broker_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each broker's daily buying and selling of each stock, and the position it builds up."""
+    """Each broker's daily buying and selling of each stock, and the position it builds up.
+
+    Shows who is accumulating a stock away from the order book.
+    """
     return brokers.daily_positions(read_table(spark, data_dir, "ticks_typed"))
 
 
 def hourly_extreme_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades that set each stock's highest and lowest price in each hour of day."""
+    """The trades that set each stock's highest and lowest price in each hour of day.
+
+    A doubtful high or low can be looked up by its id.
+    """
     return prices.extreme_trades(read_table(spark, data_dir, "ticks"))
 
 
 def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute open, high, low and close bars."""
+    """One-minute open, high, low and close bars.
+
+    The usual input of charts and backtests, at a fraction of the ticks' size.
+    """
     return prices.time_bars(read_table(spark, data_dir, "ticks"))
 
 
 def daily_bars_split_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bars, adjusted for later share splits."""
+    """Daily bars, adjusted for later share splits.
+
+    Without the adjustment a two-for-one split looks like a crash.
+    """
     ticks, actions = read_tables(spark, data_dir, "ticks", "corporate_actions")
     return corporate_actions.split_adjusted_bars(ticks, actions)
 
 
 def gap_filled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock on a five-minute grid, with the last price carried through quiet spells."""
+    """Each stock on a five-minute grid, with the last price carried through quiet spells.
+
+    Most time-series methods need evenly spaced points.
+    """
     return prices.regular_grid(read_table(spark, data_dir, "ticks"))
 
 
 def running_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At every trade, its stock's volume, average price and range so far that day."""
+    """At every trade, its stock's volume, average price and range so far that day.
+
+    Recreates what a trader's screen showed at that moment.
+    """
     return prices.day_so_far(read_table(spark, data_dir, "ticks"))
 
 
 def trailing_hour_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At every trade, its stock's volume and range over the past hour."""
+    """At every trade, its stock's volume and range over the past hour.
+
+    Gives each trade its context without the jumps that clock hours cause.
+    """
     return prices.trailing_summary(read_table(spark, data_dir, "ticks"))
 
 
 def hourly_benchmark_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's volume-weighted and time-weighted price in every traded hour."""
+    """Each stock's volume-weighted and time-weighted price in every traded hour.
+
+    These are the two yardsticks for an order that was worked over that hour.
+    """
     return benchmarks.average_prices(read_table(spark, data_dir, "ticks"))
 
 
 def official_closing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's daily close, from the closing auction or else the last regular trade."""
+    """Each stock's daily close, from the closing auction or else the last regular trade.
+
+    The day's very last tick is often a stray off-hours trade, unfit for valuations.
+    """
     return benchmarks.official_closes(*read_tables(spark, data_dir, "ticks", "market_phases"))
 
 
 def intraday_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's deepest fall from an earlier high of the same day."""
+    """Each stock's deepest fall from an earlier high of the same day.
+
+    A high and a low alone do not say which of them came first.
+    """
     return prices.worst_falls(read_table(spark, data_dir, "ticks"))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades more than 5% from the median of the trades around them."""
+    """The trades more than 5% from the median of the trades around them.
+
+    These are the likely misprints, to be checked before they set a high or low.
+    """
     return outliers.find_spikes(read_table(spark, data_dir, "ticks"))
 
 
 def clipped_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's daily high and low once outlying prices have been clipped away."""
+    """Each stock's daily high and low once outlying prices have been clipped away.
+
+    A usable range is at hand before any correction notice has arrived.
+    """
     return outliers.clipped_range(read_table(spark, data_dir, "ticks"))
 
 
 def hourly_realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each stock's price moves in each hour of the day."""
+    """How much each stock's price moves in each hour of the day.
+
+    Shows in which hours it is riskiest to leave an order waiting.
+    """
     return volatility.realized_volatility(read_table(spark, data_dir, "ticks"))
 
 
 def smoothed_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's exponentially weighted volatility, minute by minute."""
+    """Each stock's exponentially weighted volatility, minute by minute.
+
+    A risk figure that reacts to a shock at once and forgets it gradually.
+    """
     return volatility.exponential_volatility(read_table(spark, data_dir, "ticks"))
 
 
 def sector_return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the hourly returns of stocks in the same sector agree."""
+    """How closely the hourly returns of stocks in the same sector agree.
+
+    Finds hedges and candidates for pair trading.
+    """
     return comovement.sector_correlations(*read_tables(spark, data_dir, "ticks", "instruments"))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of stocks whose daily prices move together."""
+    """Groups of stocks whose daily prices move together.
+
+    Reveals concentration in a portfolio that sector labels miss.
+    """
     return comovement.moving_groups(read_table(spark, data_dir, "ticks"))

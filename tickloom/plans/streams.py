@@ -19,43 +19,67 @@ _NOTICE = ("CorrectionId", "Kind", "IssuedAt", *_TICK)
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The continuously updated CSV of the hourly summary."""
+    """The continuously updated CSV of the hourly summary.
+
+    Readers of the batch job's output get the same file, only sooner.
+    """
     return _replayed(spark, data_dir, "hourly-summary", ticks=["SaleDateTime", *MEASURES])
 
 
 def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive to which each arriving tick was appended exactly once."""
+    """The archive to which each arriving tick was appended exactly once.
+
+    Whoever reads it never has to remove copies again.
+    """
     archive = _replayed(spark, data_dir, "archive", ticks=["*"])
     return archive.select("TickId", "Symbol", "TradeDate", "SaleDateTime", *MEASURES)
 
 
 def stream_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far behind each market's feed ran, in sliding windows of arrival time."""
+    """How far behind each market's feed ran, in sliding windows of arrival time.
+
+    A rising delay warns that live figures are falling behind.
+    """
     return _replayed(spark, data_dir, "feed-delay", ticks=["Market", "SaleDateTime", "ReceivedAt"])
 
 
 def stream_five_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live five-minute bars, without the trades that arrived over ten minutes late."""
+    """Live five-minute bars, without the trades that arrived over ten minutes late.
+
+    The cut-off lets users rely on a bar soon after its five minutes have ended.
+    """
     return _replayed(spark, data_dir, "bars", ticks=[*_TRADE, "ReceivedAt"])
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live board of each stock's last price and its day's range and volume."""
+    """The live board of each stock's last price and its day's range and volume.
+
+    A trade that arrives late never displaces a newer price.
+    """
     return _replayed(spark, data_dir, "price-board", ticks=_TRADE)
 
 
 def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's bursts of trading between quiet gaps."""
+    """Each stock's bursts of trading between quiet gaps.
+
+    A long burst in a usually quiet stock is an early sign of news.
+    """
     return _replayed(spark, data_dir, "bursts", ticks=_TRADE)
 
 
 def stream_trades_outside_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales priced outside every bid and ask of the minute before."""
+    """The sales priced outside every bid and ask of the minute before.
+
+    Either the trade or the quote feed is wrong, and both call for a prompt look.
+    """
     return _replayed(spark, data_dir, "quote-alerts", ticks=_TRADE, quotes=_QUOTE)
 
 
 def stream_corrected_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live hourly summary with all amendments and cancellations taken into account."""
+    """The live hourly summary with all amendments and cancellations taken into account.
+
+    It needs no restatement at the end of the day.
+    """
     return _replayed(spark, data_dir, "corrected-summary", ticks=_TICK, tick_corrections=_NOTICE)
 
 

@@ -9,58 +9,91 @@ from tickloom.sources.parquet import read_table, read_tables
 
 
 def hourly_summary_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly summary without the feed's copies, and how many were dropped."""
+    """The hourly summary without the feed's copies, and how many were dropped.
+
+    Shows how far repeated deliveries inflate the plain summary.
+    """
     return summaries.summarize_without_copies(read_table(spark, data_dir, "ticks"))
 
 
 def hourly_summary_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly summary of each stock, with its volume-weighted average price."""
+    """The hourly summary of each stock, with its volume-weighted average price.
+
+    A price range means something only within one stock.
+    """
     return summaries.summarize_by_symbol(read_table(spark, data_dir, "ticks"))
 
 
 def hourly_summary_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly summary of each sale condition."""
+    """The hourly summary of each sale condition.
+
+    Tells auctions and other special trades apart from ordinary trading.
+    """
     return summaries.summarize_by_condition(read_table(spark, data_dir, "ticks"))
 
 
 def hourly_sector_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary by sector and hour, with subtotals and a grand total."""
+    """The summary by sector and hour, with subtotals and a grand total.
+
+    One table from which a dashboard can drill down either way.
+    """
     return summaries.roll_up_by_sector(*read_tables(spark, data_dir, "ticks", "instruments"))
 
 
 def hourly_summary_market_local(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary by market, weekday and hour on the market's own clock."""
+    """The summary by market, weekday and hour on the market's own clock.
+
+    Makes trading days comparable between markets and across clock changes.
+    """
     return markets.summarize_on_market_clock(*read_tables(spark, data_dir, "ticks", "markets"))
 
 
 def market_phase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary by market and calendar phase, such as auctions and halts."""
+    """The summary by market and calendar phase, such as auctions and halts.
+
+    An auction lasts minutes, so clock hours blur it into the trading around it.
+    """
     return markets.summarize_by_phase(*read_tables(spark, data_dir, "ticks", "market_phases"))
 
 
 def hourly_summary_current_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly summary of each company under its latest ticker."""
+    """The hourly summary of each company under its latest ticker.
+
+    Keeps a company's history in one piece, and apart from a ticker's later owners.
+    """
     ticks, actions = read_tables(spark, data_dir, "ticks", "corporate_actions")
     return corporate_actions.summarize_by_current_symbol(ticks, actions)
 
 
 def approx_hourly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tails of price, size and value in each hour of day."""
+    """The estimated median and tails of price, size and value in each hour of day.
+
+    Unlike a high or a low, these are not set by a single misprint.
+    """
     return estimates.hourly_quantiles(read_table(spark, data_dir, "ticks"))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct stocks and trades per hour, per date and in total, from stored sketches."""
+    """Distinct stocks and trades per hour, per date and in total, from stored sketches.
+
+    Distinct counts do not add up, but sketches do, so the ticks are read only once.
+    """
     sketches = estimates.hourly_sketches(read_table(spark, data_dir, "ticks"))
     stored = write_parquet(sketches, new_folder(spark, "sketches"))
     return estimates.estimate_distinct_counts(stored)
 
 
 def approx_busiest_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock and price pairs at which trades occur most often."""
+    """The stock and price pairs at which trades occur most often.
+
+    Points to the prices at which orders gather, and to a feed stuck on one price.
+    """
     return estimates.busiest_price_levels(read_table(spark, data_dir, "ticks"))
 
 
 def sample_ticks_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable, weighted sample of 200 ticks from each hour of day."""
+    """A repeatable, weighted sample of 200 ticks from each hour of day.
+
+    Small enough for a notebook, with quiet hours as well covered as busy ones.
+    """
     return estimates.sample_by_hour(read_table(spark, data_dir, "ticks"))

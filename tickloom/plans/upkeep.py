@@ -12,7 +12,10 @@ from tickloom.sources.parquet import read_table, read_tables
 
 
 def hourly_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored summary per symbol, date and hour, after merging in the ticks load by load."""
+    """The stored summary per symbol, date and hour, after merging in the ticks load by load.
+
+    A new load then costs in proportion to its own size, not to the whole history.
+    """
     table_path = new_folder(spark, "summary")
     for number, load in enumerate(in_loads(read_table(spark, data_dir, "ticks"))):
         merge_load(load, f"load-{number}", table_path)
@@ -20,7 +23,10 @@ def hourly_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_tick_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ticks after merging in all amendments, cancellations and missed trades."""
+    """The stored ticks after merging in all amendments, cancellations and missed trades.
+
+    Gives the record of trades as the exchange finally stands by it.
+    """
     ticks, notices = read_tables(spark, data_dir, "ticks", "tick_corrections")
     table_path = new_folder(spark, "ticks")
     corrections.store_ticks(ticks, table_path)
@@ -29,7 +35,10 @@ def apply_tick_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published hours that corrections touch, with their new figures."""
+    """The published hours that corrections touch, with their new figures.
+
+    Tells the readers of a published summary exactly which figures to replace.
+    """
     ticks, notices = read_tables(spark, data_dir, "ticks", "tick_corrections")
     table_path = new_folder(spark, "published")
     corrections.publish_hours(ticks, table_path)
@@ -37,20 +46,32 @@ def hourly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery as the sender declared it and as it arrived."""
+    """Each delivery as the sender declared it and as it arrived.
+
+    Finds the files to ask for again, and those that the sender never listed.
+    """
     return quality.audit_deliveries(*read_tables(spark, data_dir, "ticks", "deliveries"))
 
 
 def reconcile_sale_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reported sale values against price times quantity, by market and date."""
+    """Reported sale values against price times quantity, by market and date.
+
+    Summaries trust the reported value, so this shows where that trust is misplaced.
+    """
     return quality.audit_sale_values(read_table(spark, data_dir, "ticks"))
 
 
 def profile_tick_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality of prices, quantities and values on each day of arrival."""
+    """The quality of prices, quantities and values on each day of arrival.
+
+    A jump from one day to the next dates a change on the sender's side.
+    """
     return quality.profile_measures(read_table(spark, data_dir, "ticks"))
 
 
 def profile_quote_defects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each date's quotes are unusable, and why."""
+    """How many of each date's quotes are unusable, and why.
+
+    The quote analyses skip these silently, so this is where their loss is seen.
+    """
     return quality.profile_quotes(read_table(spark, data_dir, "quotes"))

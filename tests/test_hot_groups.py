@@ -8,6 +8,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.tables import nanos, quote, tick, write_tables
 from tickloom.analytics.outliers import clipped_range
 from tickloom.functions.times import SECOND
+from tickloom.operators.copies import counted_ticks
 from tickloom.operators.ordered import OrderedGroups, total
 from tickloom.operators.slices import WHOLE_GROUP_ROWS_SETTING, find_oversized
 from tickloom.plans import REPORTS
@@ -15,7 +16,9 @@ from tickloom.plans.definitions import definition
 from tickloom.session import settings
 from tickloom.sources.parquet import read_table
 
-ORDERED_REPORTS = [
+# Reports whose plan changes when a group is oversized.
+ADAPTIVE_REPORTS = [
+    "hourly_summary_deduplicated",
     "minute_bars",
     "running_day_totals",
     "trailing_hour_summary",
@@ -51,8 +54,8 @@ def crowded_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("crowded"), **tables)
 
 
-@pytest.mark.parametrize("name", ORDERED_REPORTS)
-def test_slicing_does_not_change_a_report(spark, crowded_dir, name):
+@pytest.mark.parametrize("name", ADAPTIVE_REPORTS)
+def test_the_plan_for_oversized_groups_gives_the_same_rows(spark, crowded_dir, name):
     with settings(spark, {WHOLE_GROUP_ROWS_SETTING: "50"}):
         assert_same_rows(REPORTS[name](spark, crowded_dir), run_sql(crowded_dir, definition(name)))
 
@@ -76,6 +79,15 @@ def test_no_task_gets_much_more_than_its_share(spark, crowd):
     assert max(task[2] for task in tasks) == (80 if crowd == "copies of one row" else ROWS // 3)
 
 
+def test_a_pile_of_copies_is_shrunk_before_the_shuffle(spark, capsys):
+    ticks = spark.range(ROWS).selectExpr("if(id % 3 = 0, 0, id) AS TickId")
+    with settings(spark, {WHOLE_GROUP_ROWS_SETTING: "10000"}):
+        counted = counted_ticks(ticks)
+    counted.explain()
+    assert "partial_count" in capsys.readouterr().out
+    assert counted.where("Rows > 1").collect() == [(0, ROWS // 3)]
+
+
 def test_large_but_even_groups_are_left_whole(spark):
     groups = 8 * max(spark.sparkContext.defaultParallelism, 8)
     rows = spark.range(ROWS).select((F.col("id") % groups).alias("Key"))

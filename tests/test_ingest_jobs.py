@@ -40,7 +40,8 @@ def test_an_archive_replaces_all_dates_of_the_earlier_one(spark, tmp_path):
 
 def test_an_export_reads_back_bit_for_bit(spark, tmp_path):
     # The garbled remarks are made up for this test.
-    remarks = [*ODD_TEXTS, '"', '""', " ", "\n", "\r", "\t", "null", "\ufeffx", "a\0b", "é," * 600_000]
+    remarks = [*ODD_TEXTS, '"', '""', " ", "\n", "\r", "\t", "null", "\ufeffx", "a\0b"]
+    remarks.append("é," * 600_000)
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, math.nan, math.inf, -math.inf, None]
     rows = [tick(0, time) for time in ODD_TIMES]
     rows += [tick(0, 0, Symbol=text, Remark=text) for text in remarks]

@@ -17,7 +17,6 @@ SHUFFLES = {
     "hourly_summary_by_symbol": 1,
     "hourly_summary_by_condition": 1,
     "hourly_extreme_ticks": 1,
-    "minute_bars": 1,
     "running_day_totals": 1,
     "trailing_hour_summary": 1,
     "hourly_benchmark_prices": 1,
@@ -31,6 +30,7 @@ SHUFFLES = {
     "hourly_summary_market_local": 2,
     "hourly_sector_rollup": 2,
     "market_phase_summary": 2,
+    "minute_bars": 2,
 }
 
 

@@ -22,10 +22,11 @@ from tickloom.streaming import feed
 from tickloom.streaming.bars import read_late_trades
 from tickloom.streaming.catalog import STREAMING_JOBS, StreamingJob
 from tickloom.streaming.logs import DateLog, IdLog
+from tickloom.streaming.replay import replay
 
 # Per job, the report that defines its result and the last write of a batch.
 JOBS = {
-    "hourly-summary": ("stream_hourly_summary", (feed, "write_csv_report")),
+    "hourly-summary": ("stream_hourly_summary", (feed, "write_csv_file")),
     "archive": ("stream_archive_ticks", (DateLog, "append")),
     "feed-delay": ("stream_feed_delay", (VersionedTable, "replace")),
     "bars": ("stream_five_minute_bars", (VersionedTable, "replace")),
@@ -112,6 +113,13 @@ def test_a_file_that_was_written_long_before_it_arrived_still_counts(rig_for):
     assert rig.run().first()["TotalQuantity"] == 2
 
 
+def test_a_job_goes_live_on_top_of_a_replayed_history(rig_for):
+    rig, history = rig_for("price-board"), [tick(n, f"2024-10-01 0{n}:00") for n in range(4)]
+    replay(rig.job, {"ticks": frame(rig.spark, history)}, str(rig.folder), loads=2)
+    board = rig.run(ticks=[*history[:1] * 2000, tick(9, "2024-10-01 09:00")])
+    assert rows_of(board.select("LastTickId", "DayQuantity")) == [(9, 5.0)]
+
+
 def test_the_archive_is_plain_parquet_by_date_and_ignores_a_redelivery(rig_for):
     rig, ticks = rig_for("archive"), [tick(1, 1723629599999999999, Conditions=["X"])] * 2
     rig.run(ticks=ticks)

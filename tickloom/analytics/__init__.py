@@ -1 +1,5 @@
-"""Analyses of ticks and quotes. Each takes DataFrames and returns one."""
+"""Analyses of ticks and quotes. Each takes DataFrames and returns one.
+
+Those that drop copies, order trades or iterate run Spark jobs as soon as they are called, to look
+for oversized groups or to store an intermediate result.
+"""

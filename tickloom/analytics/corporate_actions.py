@@ -7,7 +7,7 @@ from tickloom.analytics.summaries import summarize_by_date_and_hour
 from tickloom.functions.measures import is_positive, merged_figures
 from tickloom.functions.times import DAY, date_of
 from tickloom.operators.bars import price_bars
-from tickloom.operators.cleaning import distinct_trades
+from tickloom.operators.copies import distinct_trades
 from tickloom.operators.graph import follow_chains
 from tickloom.scratch import materialize
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.measures import MEASURES, is_finite, is_positive
-from tickloom.operators.cleaning import distinct_ticks, trade_date, trade_hour
+from tickloom.operators.cleaning import trade_date, trade_hour
 from tickloom.operators.id_sets import count_ids
 
 QUANTILES = {"P01": 0.01, "P50": 0.5, "P90": 0.9, "P99": 0.99}
@@ -97,7 +97,7 @@ def sample_by_hour(ticks: DataFrame, size: int = 200, seed: int = 0) -> DataFram
     # The broadcast has 25 rows at most.
     matched = hourly.join(F.broadcast(populations), F.col("HourOfDay").eqNullSafe(F.col("Stratum")))
     low = matched.where(place <= 4 * size + 100)
-    candidates = distinct_ticks(low, *columns, "Draw", "Population")
+    candidates = low.select("TickId", *columns, "Draw", "Population").distinct()
 
     rank = F.row_number().over(Window.partitionBy("HourOfDay").orderBy("Draw", "TickId"))
     weight = F.col("Population") / F.least("Population", F.lit(size))

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.prices import trading_days
-from tickloom.operators.cleaning import distinct_ticks, is_trade, trade_date
+from tickloom.operators.cleaning import trade_date
+from tickloom.operators.copies import distinct_trades
 from tickloom.scratch import materialize, new_folder
 
 # A symbol's day with more distinct prices than this is never gathered into one row.
@@ -60,7 +61,7 @@ def clipped_range(
     """
     if deviations <= 1:
         raise ValueError("clipping at one deviation or less could remove every trade")
-    trades = distinct_ticks(ticks.where(is_trade()), "Symbol", trade_date(), "Price")
+    trades = distinct_trades(ticks, "Symbol", trade_date(), "Price")
     levels = materialize(trades.groupBy(*_DAY, "Price").agg(F.count("*").alias("Trades")))
     wide = levels.groupBy(*_DAY).count().where(F.col("count") > max_levels)
     if wide.isEmpty():

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR, MINUTE, date_of, decode_nanos
-from tickloom.operators.bars import bar_report, bar_start, short_bars
+from tickloom.operators.bars import bar_report, bar_start, price_bars
 from tickloom.operators.cleaning import trade_date, trade_hour, valid_trades
+from tickloom.operators.copies import distinct_trades
 from tickloom.operators.ordered import OrderedGroups, highest, lowest, total
 from tickloom.operators.trailing import with_trailing
 
@@ -22,7 +23,7 @@ def trading_days(ticks: DataFrame) -> OrderedGroups:
 def time_bars(ticks: DataFrame, width: int = MINUTE) -> DataFrame:
     """Open, high, low, close, volume and volume-weighted price per symbol and ``width`` of time."""
     average = F.sum(F.col("Price") * F.col("Quantity")) / F.sum("Quantity")
-    bars = short_bars(ticks, width, average.alias("AveragePrice"))
+    bars = price_bars(distinct_trades(ticks), width, average.alias("AveragePrice"))
     return bars.select(*bar_report(width), "AveragePrice")
 
 
@@ -57,7 +58,7 @@ def regular_grid(ticks: DataFrame, width: int = 5 * MINUTE) -> DataFrame:
     day = Window.partitionBy("Symbol", date_of("Bar", width)).orderBy("Bar")
     quiet_slots = F.zeroifnull(F.lead("Bar").over(day) - F.col("Bar") - 1)
     slots = (
-        short_bars(ticks, width)
+        price_bars(distinct_trades(ticks), width)
         .withColumn("QuietSlots", quiet_slots)
         .withColumn("Step", F.explode(F.sequence(F.lit(0), "QuietSlots")))
         .withColumn("Bar", F.col("Bar") + F.col("Step"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.measures import MEASURES, is_finite, is_positive
 from tickloom.functions.times import MICROSECOND, SECOND, clock_to_micros, date_of, floor_div
-from tickloom.operators.cleaning import distinct_ticks, trade_date
+from tickloom.operators.cleaning import trade_date
+from tickloom.operators.copies import distinct_ticks
 from tickloom.operators.decode import require_columns
 from tickloom.operators.id_sets import count_ids
 

@@ -17,6 +17,7 @@ from tickloom.functions.measures import (
 )
 from tickloom.functions.times import UTC
 from tickloom.operators.cleaning import trade_date, trade_hour
+from tickloom.operators.copies import counted_ticks
 from tickloom.operators.decode import require_columns, with_hour_of_day
 
 
@@ -32,10 +33,10 @@ def summarize_by_hour(ticks: DataFrame, zone: str = UTC) -> DataFrame:
 
 def summarize_without_copies(ticks: DataFrame, zone: str = UTC) -> DataFrame:
     """The hourly summary of distinct ticks, with the number of further copies as DroppedRows."""
-    distinct = with_hour_of_day(ticks, zone).groupBy("TickId", "HourOfDay", *MEASURES).count()
+    distinct = counted_ticks(with_hour_of_day(ticks, zone), "HourOfDay", *MEASURES)
     return distinct.groupBy("HourOfDay").agg(
         F.count("*").alias("TickCount"),
-        F.sum(F.col("count") - 1).alias("DroppedRows"),
+        F.sum(F.col("Rows") - 1).alias("DroppedRows"),
         *summary_figures(),
     )
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, date_of, floor_div, hour_of
-from tickloom.operators.cleaning import distinct_ticks, is_trade
+from tickloom.operators.cleaning import is_trade
+from tickloom.operators.copies import distinct_trades
 from tickloom.operators.ordered import OrderedGroups, total
 from tickloom.scratch import materialize
 
@@ -15,7 +16,7 @@ def hourly_volume(ticks: DataFrame) -> DataFrame:
     """The ``TotalQuantity`` of every symbol, date and hour with trades."""
     hour = floor_div("SaleDateTime", HOUR).alias("Hour")
     return (
-        distinct_ticks(ticks.where(is_trade()), "Symbol", hour, "Quantity")
+        distinct_trades(ticks, "Symbol", hour, "Quantity")
         .groupBy("Symbol", "Hour")
         .agg(F.sum("Quantity").alias("TotalQuantity"))
         .select(
@@ -92,7 +93,7 @@ def size_thresholds(ticks: DataFrame, quantile: Fraction) -> DataFrame:
     Trades are tallied by size and the tallies are accumulated in order, so no task gathers a
     symbol's sizes the way Spark's exact ``percentile`` does.
     """
-    sizes = distinct_ticks(ticks.where(is_trade()), "Symbol", "Quantity")
+    sizes = distinct_trades(ticks, "Symbol", "Quantity")
     tallies = materialize(sizes.groupBy("Symbol", "Quantity").count())
     trades = F.col("count")
     ranked = (

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.analytics.summaries import summarize_by_date_and_hour
 from tickloom.functions.measures import MEASURES, summary_figures
 from tickloom.functions.times import HOUR, date_of, floor_div
-from tickloom.operators.cleaning import distinct_ticks, trade_date, trade_hour
+from tickloom.operators.cleaning import trade_date, trade_hour
+from tickloom.operators.copies import distinct_ticks
 from tickloom.operators.corrections import CORRECTABLE, deciding_versions, original_versions
 from tickloom.scratch import materialize, staged
 from tickloom.sinks.parquet import days_of

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.analytics.quotes import BASIS_POINTS, quoted_spread
-from tickloom.operators.cleaning import distinct_ticks, is_trade, trade_date, trade_hour
+from tickloom.operators.cleaning import trade_date, trade_hour
+from tickloom.operators.copies import distinct_trades
 
 # The figures of an hour, and what each is called when it is the main cause of a high score.
 _FIGURES = {
@@ -58,9 +59,7 @@ def rank_unusual_hours(
 def describe_hours(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
     """The four figures of every symbol, date and hour with trades. The spread needs quotes."""
     keys = ["Symbol", "TradeDate", "HourOfDay"]
-    trades = distinct_ticks(
-        ticks.where(is_trade()), "Symbol", trade_date(), trade_hour(), "Price", "Quantity"
-    )
+    trades = distinct_trades(ticks, "Symbol", trade_date(), trade_hour(), "Price", "Quantity")
     traded = trades.groupBy(*keys).agg(
         F.sum("Quantity").alias("TotalQuantity"),
         (BASIS_POINTS * (F.log(F.max("Price")) - F.log(F.min("Price")))).alias("RangeBps"),

@@ -5,7 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.cleaning import distinct_ticks, is_trade, trade_hour
+from tickloom.operators.cleaning import trade_hour
+from tickloom.operators.copies import distinct_trades
 from tickloom.scratch import materialize
 
 _PROFILES_PER_TASK = 100_000
@@ -15,7 +16,7 @@ def volume_profiles(ticks: DataFrame, min_trades: int) -> DataFrame:
     """Each active symbol's ``Profile``: the 24 shares of its volume by UTC hour of day."""
     by_hour = F.array(*(F.expr(f"sum(if(HourOfDay = {hour}, Volume, 0))") for hour in range(24)))
     return (
-        distinct_ticks(ticks.where(is_trade()), "Symbol", trade_hour(), "Quantity")
+        distinct_trades(ticks, "Symbol", trade_hour(), "Quantity")
         .groupBy("Symbol", "HourOfDay")
         .agg(F.count("*").alias("Trades"), F.sum("Quantity").alias("Volume"))
         .groupBy("Symbol")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.analytics.quotes import BASIS_POINTS
 from tickloom.functions.times import HOUR
 from tickloom.operators.bars import price_bars
-from tickloom.operators.cleaning import distinct_trades
+from tickloom.operators.cleaning import TRADE_COLUMNS
+from tickloom.operators.copies import distinct_trades
 
 
 def impact_lines(ticks: DataFrame, min_hours: int = 10) -> DataFrame:
@@ -22,7 +23,7 @@ def impact_lines(ticks: DataFrame, min_hours: int = 10) -> DataFrame:
 
     imbalance = ((volume("B") - volume("S")) / F.sum("Quantity")).alias("Imbalance")
     points = (
-        price_bars(distinct_trades(ticks, "Aggressor"), HOUR, imbalance)
+        price_bars(distinct_trades(ticks, *TRADE_COLUMNS, "Aggressor"), HOUR, imbalance)
         .where(F.col("TradeCount") >= 2)
         .withColumn("Move", BASIS_POINTS * F.log(F.col("Close.Price") / F.col("Open.Price")))
     )

@@ -1,9 +1,4 @@
-"""What counts as a trade or as a usable quote, and the removal of the feed's copies.
-
-Rows that share an id are exact copies, so ``distinct`` over the needed columns removes them.
-Unlike ``dropDuplicates`` on the id alone it runs as a hash aggregate, and it collapses even a
-huge pile of copies before the shuffle.
-"""
+"""What counts as a trade or as a usable quote."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +35,3 @@ def is_usable_quote() -> Column:
 def valid_trades(ticks: DataFrame, *extra: Column | str) -> DataFrame:
     """The trades, copies included, with id, symbol, raw time, price, quantity and ``extra``."""
     return ticks.where(is_trade()).select("TickId", *TRADE_COLUMNS, *extra)
-
-
-def distinct_trades(ticks: DataFrame, *extra: str) -> DataFrame:
-    """Each of the :func:`valid_trades` once."""
-    return valid_trades(ticks, *extra).distinct()
-
-
-def distinct_ticks(ticks: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each ``TickId`` once, with only the given columns, so that no others are shuffled."""
-    return ticks.select("TickId", *columns).distinct()

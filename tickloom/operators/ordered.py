@@ -55,15 +55,6 @@ def nearest(value: Column) -> Running:
     return Running(value, lambda v: F.last(v, ignorenulls=True), F.coalesce, depends_on_order=True)
 
 
-def distinct_by_group(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Drop copies in the shuffle that a following aggregation by ``keys`` would need anyway.
-
-    This pays where groups are too small for aggregating before a shuffle to shrink it. A sample,
-    which runs a job, first checks that none is oversized; if one is, this is plain ``distinct``.
-    """
-    return rows.distinct() if find_oversized(rows, keys) else _first_copies(rows, keys, [row_id])
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Distinct rows, grouped by ``keys`` and sorted by ``order``. Build one with :meth:`of`."""

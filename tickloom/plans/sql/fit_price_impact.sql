@@ -3,7 +3,8 @@ WITH points AS (
            (sum(if(Aggressor = 'B', Quantity, 0)) - sum(if(Aggressor = 'S', Quantity, 0)))
                / sum(Quantity) AS x,
            10000 * ln(
-               last(Price ORDER BY SaleDateTime, TickId) / first(Price ORDER BY SaleDateTime, TickId)
+               last(Price ORDER BY SaleDateTime, TickId)
+               / first(Price ORDER BY SaleDateTime, TickId)
            ) AS y
     FROM trades
     GROUP BY Symbol, TradeDate, HourOfDay

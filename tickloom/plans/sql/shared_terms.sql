@@ -18,7 +18,8 @@ timed_text_ticks AS (
                    THEN make_timestamp(Nanos // 1000 - (Nanos % 1000 < 0)::INT)
                WHEN Trimmed NOT LIKE '0000%' AND regexp_full_match(
                    Trimmed,
-                   '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)?'
+                   '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?'
+                   || '(Z|[+-]\d\d:\d\d)?'
                ) THEN try_cast(regexp_extract(Trimmed, '^.{19}(\.\d{1,6})?') AS TIMESTAMP)
            END AS SoldAt
     FROM ticks_text

@@ -17,8 +17,8 @@ from tickloom.operators.bars import bar_report, merge_bars, price_bars
 from tickloom.operators.cleaning import trade_date, valid_trades
 from tickloom.sinks.parquet import write_parquet
 from tickloom.sinks.versioned import Change, VersionedTable
-from tickloom.streaming.copies import SeenTicks
 from tickloom.streaming.runtime import start_batches
+from tickloom.streaming.seen import SeenTicks
 
 BAR_WIDTH = 5 * MINUTE
 

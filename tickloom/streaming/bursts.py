@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.times import MICROSECOND, MINUTE, floor_div, micros_to_clock
 from tickloom.operators.cleaning import trade_date, valid_trades
 from tickloom.sinks.versioned import Change, VersionedTable
-from tickloom.streaming.copies import SeenTicks
 from tickloom.streaming.runtime import start_batches
+from tickloom.streaming.seen import SeenTicks
 
 QUIET_GAP = MINUTE
 

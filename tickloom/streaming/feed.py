@@ -8,15 +8,15 @@ from tickloom.analytics.summaries import summarize_by_hour
 from tickloom.functions.times import MICROSECOND, SECOND, UTC, clock_to_micros, floor_div
 from tickloom.operators.decode import decode_sale_time
 from tickloom.scratch import staged
-from tickloom.sinks.csv import write_csv_report
+from tickloom.sinks.csv import write_csv_file
 from tickloom.sinks.parquet import days_of
 from tickloom.sinks.versioned import Change, VersionedTable
 from tickloom.sources.csv import read_csv
 from tickloom.sources.feeds import FEED_SCHEMAS
 from tickloom.sources.parquet import empty_table
-from tickloom.streaming.copies import SeenTicks
 from tickloom.streaming.logs import DateLog
 from tickloom.streaming.runtime import start_batches
+from tickloom.streaming.seen import SeenTicks
 
 _SUMMARY_SCHEMA = (
     "HourOfDay int, TotalSaleValue double, TotalQuantity double, MaxPrice double, MinPrice double"
@@ -28,11 +28,12 @@ def start_hourly_summary(
 ) -> StreamingQuery:
     """Keep the hour-of-day summary of all ticks so far as CSV in ``folder/summary``.
 
-    The state is the summary itself, 25 rows at most.
+    The folder's one file is swapped by a rename, so a reader never finds it half written. The
+    state is the summary itself, 25 rows at most.
     """
 
     def publish(summary: DataFrame, _: Change) -> None:
-        write_csv_report(summary, f"{folder}/summary", "HourOfDay")
+        write_csv_file(summary, f"{folder}/summary/summary.csv", "HourOfDay")
 
     return start_batches(summarize_by_hour(ticks, zone), publish, folder, every, "complete")
 

@@ -24,15 +24,16 @@ def replay(
     loads: int = 3,
     columns: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Deliver the ``recorded`` feeds to ``folder/inbox`` in loads, and return the job's result.
+    """Deliver the ``recorded`` feeds in loads to the job in ``folder``, and return its result.
 
     All feeds are cut at the same moments. After each load the job resumes from its checkpoint,
     catches up and stops, as it would under a scheduler. To save copying, ``columns`` may name the
-    ones to deliver for each feed.
+    ones to deliver for each feed. The delivered copies are removed at the end.
     """
     spark = recorded["ticks"].sparkSession
     cuts = arrival_cuts(recorded["ticks"], loads)
-    with filesystem.temporary_folder(spark, folder, "undelivered") as waiting:
+    with filesystem.temporary_folder(spark, folder, "replay") as copies:
+        waiting, inbox = f"{copies}/waiting", f"{copies}/inbox"
         for name in job.feeds:
             load = load_number(_arrival(name), cuts).alias("Load")
             numbered = recorded[name].select(*(columns[name] if columns else ["*"]), load)
@@ -44,8 +45,8 @@ def replay(
                 files = f"{waiting}/{name}/Load={number}"
                 if not filesystem.is_folder(spark, files):
                     recorded[name].limit(0).write.parquet(files)
-                filesystem.move(spark, files, f"{folder}/inbox/{name}/load-{number}", replace=False)
-            job.start_on(spark, f"{folder}/inbox", folder).awaitTermination()
+                filesystem.move(spark, files, f"{inbox}/{name}/load-{number}", replace=False)
+            job.start_on(spark, inbox, folder).awaitTermination()
     return job.read(spark, folder)
 
 

@@ -8,11 +8,16 @@ and a batch consults only the part of the log that covers its own range of ids.
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.operators.copies import collapse_copies
 from tickloom.operators.id_sets import is_in_packed_set, pack_ids
 from tickloom.sinks.parquet import days_of
 from tickloom.streaming.logs import IdLog
 
+# More rows than this for 64 consecutive ids count as a pile of copies.
+_PILE_ROWS = 1_000
+
 
 class Arrivals(NamedTuple):
     """The ticks that are new in a batch, and days that include all of their dates."""
@@ -29,8 +34,11 @@ class SeenTicks:
 
     def admit(self, batch: DataFrame, number: int) -> Arrivals:
         """Record a batch of ticks with their ``TradeDate``, and return each new one once."""
-        dates = Observation()
-        words = pack_ids(batch, "TickId", "TradeDate").observe(dates, days_of("TradeDate"))
+        found = Observation()
+        piles = F.count_if(F.col("Rows") > _PILE_ROWS).alias("Piles")
+        words = pack_ids(batch, "TickId", "TradeDate").observe(found, days_of("TradeDate"), piles)
         known = self._log.append(words.select("Word", "Bits"), number).earlier
-        new = batch.distinct().join(known, is_in_packed_set("TickId"), "left_anti")
-        return Arrivals(new, dates.get["Days"])
+
+        distinct = collapse_copies(batch, piled=found.get["Piles"] > 0).drop("Rows")
+        new = distinct.join(known, is_in_packed_set("TickId"), "left_anti")
+        return Arrivals(new, found.get["Days"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, query
 from tests.tables import frame, nanos, quote, rows_of, tick
-from tickloom.functions.times import MINUTE
+from tickloom.functions.times import DAY, MINUTE
 from tickloom.models.anomalies import rank_unusual_hours
 from tickloom.models.clustering import cluster_profiles
 from tickloom.models.forecast import forecast_volume
@@ -197,3 +197,11 @@ def test_planted_oddities_top_the_ranking_with_the_right_cause(spark):
     assert ranked["Unusual"].sum() <= 6
     newcomer = ranked[ranked["Symbol"] == "NEW"]
     assert len(newcomer) == 1 and newcomer[["Score", "MainCause", "Place"]].isna().all(axis=None)
+
+
+def test_a_second_trade_in_an_hour_does_not_make_a_thin_stock_unusual(spark):
+    dice = Random(2)
+    ticks = [tick(day, day * DAY, 10.0, dice.lognormvariate(5, 1)) for day in range(60)]
+    ticks.append(tick(60, 7 * DAY, 10.02, 100.0))
+    ranked = rank_unusual_hours(frame(spark, ticks), frame(spark, [], "quotes"))
+    assert ranked.where("Unusual OR Score IS NULL").isEmpty()

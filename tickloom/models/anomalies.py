@@ -57,12 +57,16 @@ def rank_unusual_hours(
 
 
 def describe_hours(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The four figures of every symbol, date and hour with trades. The spread needs quotes."""
+    """The four figures of every symbol, date and hour with trades.
+
+    An hour without quotes has no spread, and one with a single trade has no range.
+    """
     keys = ["Symbol", "TradeDate", "HourOfDay"]
     trades = distinct_trades(ticks, "Symbol", trade_date(), trade_hour(), "Price", "Quantity")
+    swing = BASIS_POINTS * (F.log(F.max("Price")) - F.log(F.min("Price")))
     traded = trades.groupBy(*keys).agg(
         F.sum("Quantity").alias("TotalQuantity"),
-        (BASIS_POINTS * (F.log(F.max("Price")) - F.log(F.min("Price")))).alias("RangeBps"),
+        F.when(F.count("*") > 1, swing).alias("RangeBps"),
         F.avg("Quantity").alias("MeanTradeSize"),
     )
     return traded.join(quoted_spread(quotes, by_date=True).drop("QuotedNanos"), keys, "left")
@@ -71,8 +75,8 @@ def describe_hours(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
 def _standardized(hours: DataFrame, min_hours: int) -> DataFrame:
     """Add, per cause, how far the figure is from its usual value, in robust deviations.
 
-    Scatter is taken from the ninth decile. The more usual median deviation is zero for a thin
-    stock, most of whose hours have no range.
+    Scatter is taken from the ninth decile. The more usual median deviation is zero for a sleepy
+    stock, whose price stands still in most hours.
     """
     stock, same_hour = Window.partitionBy("Symbol"), Window.partitionBy("Symbol", "HourOfDay")
 

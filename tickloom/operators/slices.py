@@ -40,7 +40,7 @@ class Oversized:
 
     def has_piles(self, columns: Sequence[str]) -> bool:
         """Whether so many rows are equal in ``columns`` that two of them were sampled."""
-        return self._sample.group_by(list(columns)).aggregate([]).num_rows < self._sample.num_rows
+        return self._most_sampled(columns) > 1
 
     def with_slice(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Number the slices in ``_slice``, and mark the rows of these groups as ``_oversized``.
@@ -55,12 +55,17 @@ class Oversized:
 
         passed = F.col("_passed")
         is_on_cut = F.get("_cuts", passed).eqNullSafe(F.col("_position"))
-        return _with_cuts_passed(placed, self._sample.num_rows).select(
+        return _with_cuts_passed(placed, self._most_sampled(keys)).select(
             *rows.columns,
             (2 * passed + is_on_cut.cast("int")).alias("_slice"),
             F.col("_cuts").isNotNull().alias("_oversized"),
         )
 
+    def _most_sampled(self, columns: Sequence[str]) -> int:
+        """The largest number of sampled rows that are equal in ``columns``."""
+        counts = self._sample.group_by(list(columns)).aggregate([([], "count_all")])
+        return pc.max(counts["count_all"]).as_py() or 0
+
     @cached_property
     def _sample(self) -> pa.Table:
         """The rows to cut at; collected, so that every branch and every retry sees the same."""

@@ -55,9 +55,12 @@ class Oversized:
 
         passed = F.col("_passed")
         is_on_cut = F.get("_cuts", passed).eqNullSafe(F.col("_position"))
+        # Exploding one value hides its origin. The optimizer would otherwise trace joins and
+        # filters back through the search, and triple the expression with each step.
+        number = F.explode(F.array(2 * passed + is_on_cut.cast("int")))
         return _with_cuts_passed(placed, self._most_sampled(keys)).select(
             *rows.columns,
-            (2 * passed + is_on_cut.cast("int")).alias("_slice"),
+            number.alias("_slice"),
             F.col("_cuts").isNotNull().alias("_oversized"),
         )
 
@@ -97,10 +100,7 @@ def find_oversized(rows: DataFrame, keys: Sequence[str]) -> Oversized | None:
 
 
 def _with_cuts_passed(placed: DataFrame, most_cuts: int) -> DataFrame:
-    """Add ``_passed``, the number of ``_cuts`` before ``_position``, by binary search.
-
-    Never filter on the result: to push the filter down, Spark would inline each step into the next.
-    """
+    """Add ``_passed``, the number of ``_cuts`` before ``_position``, by binary search."""
     passed = F.col("_passed")
     placed = placed.withColumn("_passed", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):

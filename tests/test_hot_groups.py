@@ -1,6 +1,9 @@
 """Groups that hold much of a table are spread over many tasks, and results stay the same."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests import awkward
@@ -79,6 +82,17 @@ def test_no_task_gets_much_more_than_its_share(spark, crowd):
     assert max(task[2] for task in tasks) == (80 if crowd == "copies of one row" else ROWS // 3)
 
 
+def test_the_many_thousand_slices_of_a_large_cluster_can_be_planned_and_add_up(spark):
+    rows = spark.range(ROWS).selectExpr("id % 2 AS Key", "id DIV 2 AS Position")
+    with (
+        settings(spark, {WHOLE_GROUP_ROWS_SETTING: "40"}),
+        patch.object(SparkContext, "defaultParallelism", 4_000),
+    ):
+        groups = OrderedGroups.of(rows, ["Key"], ["Position"])
+    counted = groups.running({"Passed": total(F.lit(1))}).rows
+    assert counted.where("Passed = Position + 1").count() == ROWS
+
+
 def test_a_pile_of_copies_is_shrunk_before_the_shuffle(spark, capsys):
     ticks = spark.range(ROWS).selectExpr("if(id % 3 = 0, 0, id) AS TickId")
     with settings(spark, {WHOLE_GROUP_ROWS_SETTING: "10000"}):

@@ -18,7 +18,7 @@ from tickloom.analytics.volume import hourly_volume
 from tickloom.scratch import materialize
 
 MAX_PASSES = 2_000
-_REMEMBERED_PASSES = 10
+_REMEMBERED_PASSES = 40
 _CALENDAR_SWEEPS = 50
 _LARGEST_LOG_JUMP = 5.0
 
@@ -27,6 +27,8 @@ def fit_seasonal_volume(ticks: DataFrame, tolerance: float = 0.0005) -> DataFram
     """Every traded hour with its three factors and their product, ``ExpectedQuantity``.
 
     Expected and actual volume agree within ``tolerance`` for each symbol, date and hour of day.
+    A table with only two or three hours per symbol barely pins the factors down and may take
+    hundreds of passes; beyond ``MAX_PASSES`` that is an error.
     """
     cells = materialize(hourly_volume(ticks))
     days, actual = _by_date_and_hour(cells, "TotalQuantity")

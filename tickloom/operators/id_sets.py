@@ -4,6 +4,8 @@ A feed numbers its rows nearly consecutively, so packing shrinks a set up to 64
 shuffled or stored. Scattered ids cost one row each, as they would without packing.
 """
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,23 @@ def count_ids(rows: DataFrame, id_column: str, *keys: str) -> DataFrame:
     return words.agg(F.sum("Rows").alias("Rows"), F.sum(F.bit_count("Bits")).alias("Ids"))
 
 
+def with_neighbours(packed: DataFrame, step: Literal[-1, 1], *keys: str) -> DataFrame:
+    """A packed set widened by the id just below, or just above, each of its ids.
+
+    A word may then have two rows, which does not matter to :func:`is_in_packed_set`.
+    """
+    up, down = "shiftleft", "shiftrightunsigned"
+    towards, away = (up, down) if step == 1 else (down, up)
+    own_word, next_word = f"Word, Bits | {towards}(Bits, 1)", f"Word + {step}, {away}(Bits, 63)"
+    words = packed.selectExpr(*keys, f"stack(2, {own_word}, {next_word}) AS (Word, Bits)")
+    return words.where(F.col("Bits") != 0)
+
+
+def word_ends() -> tuple[Column, Column]:
+    """The lowest and the highest id that a row of a packed set has room for."""
+    return F.col("Word") * 64, F.col("Word") * 64 + 63
+
+
 def is_in_packed_set(id_column: str) -> Column:
     """The condition for a semi or anti join of rows with the result of :func:`pack_ids`."""
     has_bit = F.col("Bits").bitwiseAND(_bit_of(id_column)) != 0

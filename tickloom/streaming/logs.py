@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from tickloom import filesystem
 from tickloom.sources.parquet import empty_table, read_folders
 
+# A batch may be only a few files. Small row groups still let many tasks share the reading.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 125_000}
+
 
 @dataclass(frozen=True)
 class DateLog:
@@ -25,7 +28,7 @@ class DateLog:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of a batch."""
         filed = rows.withColumn("Batch", F.lit(batch))
-        writer = filed.write.option("partitionOverwriteMode", "dynamic")
+        writer = filed.write.options(**SMALL_ROW_GROUPS, partitionOverwriteMode="dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=["TradeDate", "Batch"])
 
     def read(self, schema: StructType, days: Collection[str]) -> DataFrame:
@@ -64,7 +67,8 @@ class IdLog:
         """Add the rows of a batch."""
         ids = Observation()
         watched = rows.observe(ids, F.min(self._id).alias("Low"), F.max(self._id).alias("High"))
-        watched.write.parquet(f"{self.path}/rows/{batch}", mode="overwrite")
+        writer = watched.write.options(**SMALL_ROW_GROUPS)
+        writer.parquet(f"{self.path}/rows/{batch}", mode="overwrite")
         lowest, highest = ids.get["Low"], ids.get["High"]
         if lowest is None:
             nothing = empty_table(self.spark, rows.schema)

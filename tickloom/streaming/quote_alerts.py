@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import MINUTE, date_of, floor_div
 from tickloom.operators.cleaning import is_trade, is_usable_quote
-from tickloom.operators.id_sets import is_in_packed_set, pack_ids
+from tickloom.operators.id_sets import is_in_packed_set, pack_ids, with_neighbours, word_ends
 from tickloom.operators.ordered import highest, lowest, total
 from tickloom.operators.trailing import with_trailing
 from tickloom.scratch import staged
@@ -28,11 +28,12 @@ def start_quote_alerts(
     spark = ticks.sparkSession
     table = VersionedTable(spark, f"{folder}/alerts", "TradeDate")
     log = DateLog(spark, f"{folder}/events")
+    days_reached = days_of(*(date_of(minute, MINUTE) for minute in word_ends()))
 
     def store(batch: DataFrame, change: Change) -> None:
         log.append(batch, change.sequence)
         dates = Observation()
-        with staged(spark, _reach(batch).observe(dates, days_of("TradeDate"))) as reach:
+        with staged(spark, _reach(batch).observe(dates, days_reached)) as reach:
             days = dates.get["Days"]
             alerts = _alerts(_against(log.read(batch.schema, days), reach, "left_semi"))
             if table.version:
@@ -67,14 +68,9 @@ def _reach(events: DataFrame) -> DataFrame:
     An event bears on the trades of its own minute and the next, and judging those takes the quotes
     from one minute earlier on.
     """
-    minute = floor_div("Time", MINUTE)
-    minutes = (
-        events.withColumn("IsTrade", F.explode(F.lit([True, False])))
-        .withColumn("First", F.when(F.col("IsTrade"), minute).otherwise(minute - 1))
-        .withColumn("Minute", F.explode(F.sequence("First", minute + 1)))
-        .withColumn("TradeDate", date_of("Minute", MINUTE))
-    )
-    return pack_ids(minutes, "Minute", "Symbol", "IsTrade", "TradeDate").drop("Rows")
+    touched = pack_ids(events.withColumn("Minute", floor_div("Time", MINUTE)), "Minute", "Symbol")
+    trades = with_neighbours(touched, 1, "Symbol").withColumn("IsTrade", F.lit(True))
+    return trades.union(with_neighbours(trades, -1, "Symbol").withColumn("IsTrade", F.lit(False)))
 
 
 def _against(events: DataFrame, reach: DataFrame, how: str) -> DataFrame:

@@ -12,9 +12,7 @@ from tickloom import filesystem
 from tickloom.functions.times import decode_nanos
 from tickloom.sources.loads import arrival_cuts, load_number
 from tickloom.streaming.catalog import StreamingJob
-
-# A load may be only a few files. Small row groups still let many tasks share them.
-_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 100_000}
+from tickloom.streaming.logs import SMALL_ROW_GROUPS
 
 
 def replay(
@@ -37,7 +35,7 @@ def replay(
         for name in job.feeds:
             load = load_number(_arrival(name), cuts).alias("Load")
             numbered = recorded[name].select(*(columns[name] if columns else ["*"]), load)
-            writer = numbered.write.options(**_SMALL_ROW_GROUPS)
+            writer = numbered.write.options(**SMALL_ROW_GROUPS)
             writer.parquet(f"{waiting}/{name}", partitionBy="Load")
 
         for number in range(len(cuts) + 1):

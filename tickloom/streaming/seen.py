@@ -1,8 +1,8 @@
 """Remove a feed's copies, however long after the original they arrive.
 
 ``dropDuplicates`` would have to hold every id on the executors for good, and it sends a whole pile
-of copies to one task. The ids are logged as packed sets in Parquet instead, at about a bit each,
-and a batch consults only the part of the log that covers its own range of ids.
+of copies to one task. The ids are logged as packed sets in Parquet instead, 64 to a row, and a
+batch consults only the part of the log that covers its own range of ids.
 """
 
 from typing import NamedTuple

@@ -7,16 +7,21 @@ they are under ``spark.sql.autoBroadcastJoinThreshold``.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.filesystem import temporary_folder
-from tickloom.session import runs_locally
+from tickloom.session import runs_locally, settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+# Once a table is written, nothing reads the shuffle files behind it again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data. Only a single-machine session may leave it unset."""
@@ -48,6 +53,14 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(spark, rows, f"{folder}/rows")
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like :func:`materialize` whose tables go when the ``with`` block ends."""
+    with temporary_folder(spark, shared_folder(spark), "workspace") as folder:
+        yield lambda rows: _write_and_read(spark, rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -9,7 +9,18 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import mixing, quality, secret_scan, suffix_tree_lm
+from tickloom.llm import (
+    decontamination,
+    line_alignment,
+    mixing,
+    near_duplicates,
+    quality,
+    repeats,
+    secret_scan,
+    suffix_tree_lm,
+    warc,
+)
+from tickloom.scratch import new_folder
 from tickloom.sources.parquet import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -22,6 +33,18 @@ def cycled_weights(docs: DataFrame) -> mixing.Weights:
     return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how much of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.flag_leaks(docs, read_table(spark, data_dir, "benchmark")).drop("text")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the blocks of lines that earlier documents have."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_alignment.remove_common_blocks(docs)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix as large as the corpus takes."""
     docs = read_table(spark, data_dir, "documents")
@@ -68,6 +91,30 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, and describe each record that is read back from them."""
+    folder = new_folder(spark, "archives")
+    warc.write_pages(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_pages(spark, folder).drop("payload")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(docs).drop("doc")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is repeated somewhere, and a digest of what remains."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, its distances from its language, and whether it stays."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")

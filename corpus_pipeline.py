@@ -25,9 +25,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     ``n_chars``, if there is such a column, follows the text where that was cut.
     """
-    cut = line_alignment.remove_common_blocks(
-        docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("others"))
-    )
+    others = F.struct("*").dropFields("text").alias("others")
+    cut = line_alignment.remove_common_blocks(docs.select("doc_id", "text", others))
     was_cut = F.col("n_removed_lines") > 0
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:

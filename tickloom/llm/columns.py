@@ -65,7 +65,9 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """Undo :func:`pack` and append ``results``, which replace columns of the same names."""
     names = [name for name in packed.schema["row"].dataType.names if name.lower() not in results]
-    return packed.select(*(F.col("row")[name].alias(name) for name in names), *_named(results))
+    # In a single step, a lambda in the results could see an unpacked column as a lateral alias.
+    computed = packed.select("row", *_named(results))
+    return computed.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
 def _named(columns: dict[str, Column]) -> list[Column]:

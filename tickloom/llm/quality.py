@@ -192,23 +192,42 @@ def _shares(counts: Column) -> Column:
     return let(size, lambda size: F.transform(counts, lambda count: F.try_divide(count, size)))
 
 
-def _class_counts(text: Column, classes: tuple[str, ...] = CHARACTER_CLASSES) -> Column:
-    """Strip one class after another, so that later patterns see little of the text."""
+def _class_counts(text: Column) -> Column:
+    """The characters in each class. Those of a to z and blanks, the bulk, need no Unicode lookup."""
+
+    def count(rest: Column) -> Column:
+        unspaced = F.length(F.replace(text, F.lit(" "), F.lit("")))
+        bulk = let(unspaced, lambda size: F.array(size - F.length(rest), F.length(text) - size))
+        return F.zip_with(_strip_classes(rest), bulk, lambda few, many: few + F.zeroifnull(many))
+
+    return let(F.regexp_replace(text, "[a-z ]+", ""), count)
+
+
+def _strip_classes(text: Column, classes: tuple[str, ...] = CHARACTER_CLASSES) -> Column:
+    """How much shorter ``text`` gets as one class after another is removed, and what is left."""
     size = F.length(text).cast("bigint")
     if not classes:
         return F.array(size)
     return let(
         F.regexp_replace(text, f"{classes[0]}+", ""),
-        lambda rest: F.concat(F.array(size - F.length(rest)), _class_counts(rest, classes[1:])),
+        lambda rest: F.concat(F.array(size - F.length(rest)), _strip_classes(rest, classes[1:])),
     )
 
 
+def _window_hashes(words: Column) -> Column:
+    """A 64-bit hash of every window, from those of its halves, their halves and so on."""
+
+    def doubled(hashes: Column, width: Column) -> Column:
+        count = F.greatest(F.size(hashes) - width, F.lit(0))
+        halves = F.slice(hashes, 1, count), F.slice(hashes, width + 1, count)
+        return F.zip_with(*halves, lambda left, right: F.xxhash64(left, right))
+
+    widths = F.lit([2**power for power in range(REPEAT_WINDOW.bit_length() - 1)])
+    return F.aggregate(widths, F.transform(words, lambda word: F.xxhash64(word)), doubled)
+
+
 def _repeated_words(words: Column) -> Column:
     """Count the words that lie in a window that occurs twice or more."""
-    windows = F.transform(
-        indices(F.size(words) - REPEAT_WINDOW + 1),
-        lambda start: F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)),
-    )
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
@@ -228,7 +247,7 @@ def _repeated_words(words: Column) -> Column:
         repeated = let(let(F.sort_array(entries), repeated_starts), covered)
         return F.when(_count_duplicates(windows) > 0, repeated).otherwise(0)
 
-    return let(windows, count)
+    return let(_window_hashes(words), count)
 
 
 def _distance_beyond_chance(counts: Column, reference: Column) -> Column:

@@ -70,6 +70,12 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     return computed.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
+def one_row_per(packed: DataFrame, key: str) -> DataFrame:
+    """Choose one packed row for each ``key``, the same one on every run."""
+    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+    return packed.groupBy(key).agg(chosen.alias("row"))
+
+
 def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 

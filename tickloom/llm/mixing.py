@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import Batches
-from tickloom.llm.columns import SPACE, WORD, doc_key, pack, unpack, words_of
+from tickloom.llm.columns import SPACE, WORD, doc_key, one_row_per, pack, unpack, words_of
 from tickloom.scratch import materialize
 
 Weights = Mapping[str | None, float]
@@ -122,7 +122,8 @@ def words_taken(mix: Mix) -> DataFrame:
 def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mixed corpus: each row of ``docs`` once for every ``epoch`` in which it is used.
 
-    ``taken`` is the number of words used; a ``text`` that is used in part is cut after them.
+    ``taken`` is the number of words used; a ``text`` that is used in part is cut after them. Of
+    rows that agree in id, text and source, one stands in for all.
     """
     uses = materialize(
         mix.pieces.groupBy(F.struct("doc", "source").alias("key"), "copy", "epoch", "size").agg(
@@ -133,7 +134,7 @@ def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\G{SPACE}*+{WORD}"), 0)
     cut = F.array_join(F.slice(spaced_words, 1, F.col("taken").cast("int")), "")
     text = F.when(F.col("taken") < F.col("size"), cut).otherwise(F.col("row.text"))
-    rows = pack(docs, key=key).join(uses, "key")
+    rows = one_row_per(pack(docs, key=key), "key").join(uses, "key")
     return unpack(
         rows.withColumn("row", F.col("row").withField("text", text)),
         epoch=F.col("epoch"),

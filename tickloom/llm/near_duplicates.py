@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import setsketch
 from tickloom.llm.arrays import Batches, binary_rows, scramble, slices, text_bytes
-from tickloom.llm.columns import DOC_KEY_TYPE, doc_key, keyed_texts, pack, unpack
+from tickloom.llm.columns import DOC_KEY_TYPE, doc_key, keyed_texts, one_row_per, pack, unpack
 from tickloom.operators.graph import connected_components
 from tickloom.scratch import Store, materialize, workspace
 
@@ -96,9 +96,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each of the :func:`near_duplicate_groups`, once and unchanged."""
     kept = near_duplicate_groups(docs, similarity).where("kept")
-    one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-    rows = pack(docs, doc=doc_key()).groupBy("doc").agg(one_row)
-    return unpack(rows.join(kept, "doc", "left_semi"))
+    return unpack(one_row_per(pack(docs, doc=doc_key()), "doc").join(kept, "doc", "left_semi"))
 
 
 def _sketch_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -9,9 +9,13 @@ from random import Random
 
 import pytest
 
-from tests.tables import frame, nanos, quote, rows_of, tick
+from tests.comparison import assert_same_rows
+from tests.tables import frame, nanos, quote, rows_of, tick, write_file
+from tickloom import read_ticks
 from tickloom.analytics import benchmarks, brokers, outliers, prices, quotes, volatility, volume
 from tickloom.analytics.markets import summarize_on_market_clock, with_phase
+from tickloom.analytics.quality import audit_sale_values
+from tickloom.analytics.summaries import summarize_by_date_and_hour
 from tickloom.functions.times import DAY, HOUR, MINUTE, SECOND
 
 NINE = nanos("2024-10-01 09:00")
@@ -140,14 +144,29 @@ def test_the_later_midpoint_may_come_from_the_next_date(spark):
     assert rows_of(cost) == [("M1", 23, 1, 200.0, 400.0)]
 
 
-@pytest.mark.parametrize("max_levels", [1, 100])
-def test_clipping_goes_on_until_a_pass_removes_nothing(spark, max_levels):
+@pytest.mark.parametrize("bins", [1, 16_384])
+def test_clipping_goes_on_until_a_pass_removes_nothing(spark, bins):
     levels = [10.0] * 30 + [10.0**power for power in range(2, 7)]
     ticks = frame(spark, [tick(n, NINE, price) for n, price in enumerate(levels)])
-    (day,) = rows_of(outliers.clipped_range(ticks, max_levels=max_levels))
+    (day,) = rows_of(outliers.clipped_range(ticks, bins=bins))
     assert day[2:] == (30, 5, 5, 10.0, 10.0, 10.0)
 
 
+def test_clipping_copes_with_prices_whose_squares_overflow_or_vanish(spark):
+    days = {
+        "A": [10.0, 10.5] * 20 + [1e200],
+        "B": [1e308, 1e308, 1.1e308, 1.2e308],
+        "C": [1e-300, 3e-300] * 20 + [1e-250, 1.0],
+    }
+    sales = [(symbol, price) for symbol, prices in days.items() for price in prices]
+    ticks = [tick(n, NINE, price, Symbol=symbol) for n, (symbol, price) in enumerate(sales)]
+    assert [day[2:] for day in rows_of(outliers.clipped_range(frame(spark, ticks)))] == [
+        (40, 1, 1, 10.5, 10.0, 10.25),
+        (4, 0, 0, 1.2e308, 1e308, pytest.approx(1.075e308)),
+        (40, 2, 2, 3e-300, 1e-300, pytest.approx(2e-300, rel=1e-12, abs=0)),
+    ]
+
+
 @pytest.mark.parametrize("decay", [volatility.MIN_DECAY, 0.999])
 def test_smoothed_volatility_follows_the_recurrence_through_days_without_a_pause(spark, decay):
     dice = Random(4)
@@ -175,3 +194,20 @@ def test_smoothed_volatility_follows_the_recurrence_through_days_without_a_pause
 def test_senseless_parameters_are_refused(spark, analysis):
     with pytest.raises(ValueError):
         analysis(frame(spark, []))
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        prices.time_bars,
+        prices.trailing_summary,
+        volume.hourly_volume,
+        volatility.realized_volatility,
+        summarize_by_date_and_hour,
+        audit_sale_values,
+    ],
+)
+def test_an_analysis_takes_decoded_ticks_as_it_takes_raw_ones(spark, tmp_path, analysis):
+    ticks = [tick(n, NINE + 7 * n * MINUTE, 10.0 + n % 3) for n in range(20)] + [tick(20, None)]
+    decoded = read_ticks(spark, write_file(tmp_path / "ticks.parquet", ticks))
+    assert_same_rows(analysis(decoded), analysis(frame(spark, ticks)))

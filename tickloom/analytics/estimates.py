@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.measures import MEASURES, is_finite, is_positive
-from tickloom.operators.cleaning import trade_date, trade_hour
+from tickloom.operators.cleaning import trade_date, trade_hour, with_nanosecond_times
 from tickloom.operators.id_sets import count_ids
 
 QUANTILES = {"P01": 0.01, "P50": 0.5, "P90": 0.9, "P99": 0.99}
@@ -21,7 +21,8 @@ def hourly_quantiles(ticks: DataFrame, sketch_size: int = 8_192) -> DataFrame:
     """
     finite = {name: F.when(is_finite(name), F.col(name).cast("double")) for name in MEASURES}
     sketches = (
-        ticks.withColumn("MergeGroup", F.spark_partition_id() % _MERGE_GROUPS)
+        with_nanosecond_times(ticks)
+        .withColumn("MergeGroup", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy(trade_hour(), "MergeGroup")
         .agg(*(F.kll_sketch_agg_double(finite[name], sketch_size).alias(name) for name in MEASURES))
         .unpivot("HourOfDay", list(MEASURES), "Measure", "Sketch")
@@ -44,7 +45,8 @@ def hourly_sketches(ticks: DataFrame, precision: int = 12) -> DataFrame:
     # Symbols are hashed first because a sketch would skip the empty string.
     symbol = F.when(F.col("Symbol").isNotNull(), F.xxhash64("Symbol"))
     return (
-        ticks.where(F.col("SaleDateTime").isNotNull())
+        with_nanosecond_times(ticks)
+        .where(F.col("SaleDateTime").isNotNull())
         .groupBy(trade_date(), trade_hour())
         .agg(
             F.count("*").alias("RowCount"),
@@ -88,6 +90,7 @@ def sample_by_hour(ticks: DataFrame, size: int = 200, seed: int = 0) -> DataFram
     ``Weight`` is the number of the hour's ticks that each drawn one stands for. The ticks with the
     lowest hash of id and ``seed`` are drawn, so the sample does not depend on row order.
     """
+    ticks = with_nanosecond_times(ticks)
     hourly = ticks.select("*", trade_hour(), F.xxhash64(F.lit(seed), "TickId").alias("Draw"))
     counts = count_ids(hourly, "TickId", "HourOfDay")
     populations = counts.selectExpr("HourOfDay AS Stratum", "Ids AS Population")

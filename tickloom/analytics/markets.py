@@ -16,6 +16,7 @@ from tickloom.functions.times import (
     local_micros,
     micros_to_clock,
 )
+from tickloom.operators.cleaning import with_nanosecond_times
 
 # IANA names that Spark accepts although the JVM does not list them.
 _FIXED_OFFSET_ZONES = ("EST", "HST", "MST")
@@ -33,7 +34,7 @@ def with_local_time(ticks: DataFrame, markets: DataFrame) -> DataFrame:
     A tick whose market is unknown, or has no valid IANA zone, is read in UTC.
     """
     return (
-        _with_zone(ticks, markets)
+        _with_zone(with_nanosecond_times(ticks), markets)
         .withColumn("LocalTime", decode_nanos("SaleDateTime", F.col("ZoneName")))
         .withColumn("HourOfDay", F.hour("LocalTime"))
     )
@@ -49,7 +50,7 @@ def summarize_on_market_clock(ticks: DataFrame, markets: DataFrame) -> DataFrame
         floor_div("SaleDateTime", unit) * (unit // MICROSECOND) for unit in (MINUTE, SECOND)
     )
     start = F.when(is_modern, minute).otherwise(second).alias("Start")
-    minutes = ticks.groupBy("Market", start).agg(*counted_figures())
+    minutes = with_nanosecond_times(ticks).groupBy("Market", start).agg(*counted_figures())
 
     local = micros_to_clock(local_micros(F.col("Start"), F.col("ZoneName")))
     weekday = F.weekday(local.cast("date")) + 1
@@ -76,7 +77,8 @@ def with_phase(ticks: DataFrame, phases: DataFrame) -> DataFrame:
         sold < F.col("StretchEnd"),
     ]
     phase = F.coalesce("Phase", F.lit("outside")).alias("Phase")
-    return ticks.join(stretches, fits, "left").select(*ticks.columns, phase, "TradingDay")
+    placed = with_nanosecond_times(ticks).join(stretches, fits, "left")
+    return placed.select(*ticks.columns, phase, "TradingDay")
 
 
 def summarize_by_phase(ticks: DataFrame, phases: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Misprinted prices, which would otherwise set a day's high or low."""
 
-import math
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.analytics.prices import trading_days
 from tickloom.operators.cleaning import trade_date
 from tickloom.operators.copies import distinct_trades
-from tickloom.scratch import materialize, new_folder
-
-# A symbol's day with more distinct prices than this is never gathered into one row.
-MAX_LEVELS_IN_ROW = 50_000
+from tickloom.scratch import Store, materialize, workspace
 
 _DAY = ["Symbol", "TradeDate"]
 
@@ -47,122 +43,130 @@ def find_spikes(
     )
 
 
-def clipped_range(
-    ticks: DataFrame, deviations: float = 3.001, max_levels: int = MAX_LEVELS_IN_ROW
-) -> DataFrame:
+def clipped_range(ticks: DataFrame, deviations: float = 3.001, bins: int = 16_384) -> DataFrame:
     """Each symbol's daily price range after sigma clipping.
 
-    A pass removes all trades more than ``deviations`` standard deviations from the mean of those
-    left, and passes repeat until one removes nothing; ``RoundCount`` counts those that did.
+    A round removes all trades more than ``deviations`` standard deviations from the mean of those
+    left, and rounds repeat until one removes nothing; ``RoundCount`` counts those that did.
 
-    Trades are tallied by price first. Prices move in steps, so even a very busy day has few
-    levels and is finished inside one row. A day with more than ``max_levels`` is clipped by
-    repeated distributed aggregation instead, with the same result.
+    A day is never gathered, only a histogram of it with the exact moments of each of its ``bins``.
+    Rounds run on that until a limit cuts through a bin, and then go on with a new histogram of the
+    prices left. Moments are measured in bins, so no price is large enough to overflow them.
     """
-    if deviations <= 1:
-        raise ValueError("clipping at one deviation or less could remove every trade")
+    if deviations <= 1 or bins < 1:
+        raise ValueError("clipping needs a limit above one deviation, and at least one bin")
     trades = distinct_trades(ticks, "Symbol", trade_date(), "Price")
-    levels = materialize(trades.groupBy(*_DAY, "Price").agg(F.count("*").alias("Trades")))
-    wide = levels.groupBy(*_DAY).count().where(F.col("count") > max_levels)
-    if wide.isEmpty():
-        clipped = _clip_in_rows(levels, deviations)
-    else:
-        wide = materialize(wide)
-        clipped = _clip_in_rows(levels.join(wide, _DAY, "left_anti"), deviations).unionByName(
-            _clip_by_aggregation(materialize(levels.join(wide, _DAY, "left_semi")), deviations)
+    price, state = F.col("Price"), F.col("State")
+    with workspace(ticks.sparkSession) as store:
+        levels = store(trades.groupBy(*_DAY, "Price").agg(F.count("*").alias("Trades")))
+        levels = levels.withColumns({"Rounds": F.lit(0), "Total": F.lit(None).cast("bigint")})
+        settled = []
+        while True:
+            histograms = _histograms(levels, bins, store)
+            days = store(histograms.select(*_DAY, "Total", _clip(bins, deviations).alias("State")))
+            settled.append(days.where(state["Settled"]))
+            unsettled = days.where(~state["Settled"])
+            if unsettled.isEmpty():
+                break
+            levels = (
+                levels.select(*_DAY, "Price", "Trades")
+                .join(unsettled, _DAY)
+                .where(price.between(state["Low"], state["High"]))
+            )
+            levels = store(levels.select(*_DAY, "Price", "Trades", "State.Rounds", "Total"))
+        return materialize(
+            reduce(DataFrame.union, settled).select(
+                *_DAY,
+                state["Kept"].alias("KeptCount"),
+                (F.col("Total") - state["Kept"]).alias("RemovedCount"),
+                state["Rounds"].alias("RoundCount"),
+                state["High"].alias("MaxPrice"),
+                state["Low"].alias("MinPrice"),
+                state["Mean"].alias("MeanPrice"),
+            )
+        )
+
+
+def _histograms(levels: DataFrame, bins: int, store: Store) -> DataFrame:
+    """One row per day, with its occupied ``Bins`` from its ``Floor`` price to its ``Ceiling``."""
+    price, trades = F.col("Price"), F.col("Trades")
+    ranges = levels.groupBy(*_DAY).agg(F.min(price).alias("Floor"), F.max(price).alias("Ceiling"))
+    place = F.zeroifnull(F.try_divide(price - F.col("Floor"), _price_span())) * bins
+    offset = place - F.floor(place)
+    day = [*_DAY, "Floor", "Ceiling", "Rounds", "Total"]
+    return (
+        levels.join(store(ranges), _DAY)
+        .groupBy(*day, F.floor(place).alias("Bin"))
+        .agg(
+            F.struct(
+                F.min(price).alias("Low"),
+                F.max(price).alias("High"),
+                F.sum(trades).alias("Trades"),
+                F.sum(trades * offset).alias("Offsets"),
+                F.sum(trades * offset * offset).alias("Squares"),
+            ).alias("Moments")
+        )
+        .groupBy(*day)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("Bin", "Moments.*"))).alias("Bins"),
+            F.sum("Moments.Trades").alias("Trades"),
         )
-    return clipped.select(
-        *_DAY,
-        "KeptCount",
-        (F.col("TradeCount") - F.col("KeptCount")).alias("RemovedCount"),
-        "RoundCount",
-        "MaxPrice",
-        "MinPrice",
-        "MeanPrice",
+        .withColumn("Total", F.coalesce("Total", "Trades"))
     )
 
 
-def _survives(price: Column, kept: Column, deviations: float) -> Column:
-    """Whether ``price`` is among the ``kept`` trades and outlasts the next pass over them."""
-    is_outlier = F.abs(price - kept["MeanPrice"]) > deviations * kept["Deviation"]
-    return price.between(kept["MinPrice"], kept["MaxPrice"]) & ~is_outlier
+def _price_span() -> Column:
+    return F.col("Ceiling") - F.col("Floor")
 
 
-def _is_settled(kept: Column, deviations: float) -> Column:
-    """Whether another pass would remove nothing. The extremes would be the first to go."""
-    low, high = kept["MinPrice"], kept["MaxPrice"]
-    is_flat = (low == high) | (kept["Deviation"] == 0)
-    return is_flat | (_survives(low, kept, deviations) & _survives(high, kept, deviations))
+def _clip(bins: int, deviations: float) -> Column:
+    """Run a day's rounds as far as its histogram can tell which trades they remove.
 
+    The prices from ``Low`` to ``High`` are left. Once ``Settled``, they are the extremes of the
+    ``Kept`` trades, whose ``Mean`` is final too.
+    """
 
-def _clip_in_rows(levels: DataFrame, deviations: float) -> DataFrame:
-    """Clip each day within an array of its price levels."""
+    def one_round(state: Column, kept: Column) -> Column:
+        lowest, highest = F.get(kept, 0), F.try_element_at(kept, F.lit(-1))
 
-    def describe(kept: Column, passes: Column) -> Column:
-        def add(so_far: Column, level: Column) -> Column:
-            price, trades = level["Price"], so_far["KeptCount"] + level["Trades"]
-            step, weight = price - so_far["MeanPrice"], level["Trades"] / trades
-            variance = (1 - weight) * (so_far["Variance"] + weight * step * step)
-            return F.struct(
-                trades.alias("KeptCount"),
-                F.least(so_far["MinPrice"], price).alias("MinPrice"),
-                F.greatest(so_far["MaxPrice"], price).alias("MaxPrice"),
-                (so_far["MeanPrice"] + weight * step).alias("MeanPrice"),
-                variance.alias("Variance"),
-            )
+        def add(sums: Column, one: Column) -> Column:
+            shift, trades = (one["Bin"] - lowest["Bin"]).cast("double"), one["Trades"]
+            squares = one["Squares"] + shift * (2 * one["Offsets"] + shift * trades)
+            terms = F.array(trades, one["Offsets"] + shift * trades, squares)
+            return F.zip_with(sums, terms, lambda so_far, term: so_far + term)
 
-        def finish(moments: Column) -> Column:
-            deviation = F.sqrt(moments["Variance"])
-            return moments.withField("Deviation", deviation).withField("RoundCount", passes)
+        def price_at(place: Column) -> Column:
+            return F.col("Floor") + (lowest["Bin"] + place) / bins * _price_span()
 
-        nothing = F.struct(
-            F.lit(0).cast("long").alias("KeptCount"),
-            F.lit(math.inf).alias("MinPrice"),
-            *(F.lit(0.0).alias(name) for name in ("MaxPrice", "MeanPrice", "Variance")),
+        def judge(sums: Column) -> Column:
+            mean = sums[1] / sums[0]
+            reach = deviations * F.sqrt(F.greatest(sums[2] / sums[0] - mean * mean, F.lit(0.0)))
+            low, high, middle = (
+                F.least(F.greatest(price_at(place), lowest["Low"]), highest["High"])
+                for place in (mean - reach, mean + reach, mean)
+            )
+            settled = (low == lowest["Low"]) & (high == highest["High"])
+            rounds = state["Rounds"] + (~settled).cast("int")
+            return _state(low, high, rounds, settled, settled, sums[0], middle)
+
+        is_cut = (lowest["Low"] < state["Low"]) | (highest["High"] > state["High"])
+        width = highest["High"] - lowest["Low"]
+        is_blurred = (width > 0) & (width < _price_span() / bins)
+        return F.when(is_cut | is_blurred, state.withField("Stopped", F.lit(True))).otherwise(
+            F.aggregate(kept, F.lit([0.0, 0.0, 0.0]), add, judge)
         )
-        return F.aggregate(kept, nothing, add, finish)
 
-    def one_pass(kept: Column, _: Column) -> Column:
-        survivors = F.filter("Levels", lambda level: _survives(level["Price"], kept, deviations))
-        clipped = describe(survivors, kept["RoundCount"] + 1)
-        return F.when(_is_settled(kept, deviations), kept).otherwise(clipped)
+    def proceed(state: Column, _: Column) -> Column:
+        kept = F.filter("Bins", lambda b: (b["High"] >= state["Low"]) & (b["Low"] <= state["High"]))
+        advanced = F.transform(F.array(kept), lambda kept: one_round(state, kept))[0]
+        return F.when(state["Stopped"], state).otherwise(advanced)
 
-    days = levels.groupBy(*_DAY).agg(
-        F.sum("Trades").alias("TradeCount"),
-        F.collect_list(F.struct("Price", "Trades")).alias("Levels"),
-    )
-    # A pass that does anything removes a level, so one pass per level is always enough.
-    settled = F.aggregate("Levels", describe(F.col("Levels"), F.lit(0)), one_pass)
-    return days.select(*_DAY, "TradeCount", F.inline(F.array(settled))).drop("Variance")
+    no, zero = F.lit(False), F.lit(0.0)
+    start = _state(F.col("Floor"), F.col("Ceiling"), F.col("Rounds"), no, no, zero, zero)
+    # Every round but the last empties a bin, so one turn per bin is always enough.
+    return F.aggregate("Bins", start, proceed)
 
 
-def _clip_by_aggregation(levels: DataFrame, deviations: float) -> DataFrame:
-    """Clip all days together, one Spark job per pass, setting each aside once it has settled."""
-    spark = levels.sparkSession
-    settled_folder = new_folder(spark, "clipped")
-    price, trades = F.col("Price"), F.col("Trades")
-    survivors = levels
-    for passes in count():
-        means = survivors.groupBy(*_DAY).agg((F.sum(price * trades) / F.sum(trades)).alias("Mean"))
-        step = price - F.col("Mean")
-        kept = F.struct(
-            F.sum(trades).alias("KeptCount"),
-            F.min(price).alias("MinPrice"),
-            F.max(price).alias("MaxPrice"),
-            F.first("Mean").alias("MeanPrice"),
-            F.sqrt(F.sum(trades * step * step) / F.sum(trades)).alias("Deviation"),
-            F.lit(passes).alias("RoundCount"),
-        )
-        centred = survivors.join(materialize(means), _DAY)
-        days = materialize(centred.groupBy(*_DAY).agg(kept.alias("Kept")))
-
-        is_settled = _is_settled(F.col("Kept"), deviations)
-        days.where(is_settled).write.parquet(settled_folder, mode="append")
-        unsettled = days.where(~is_settled)
-        if unsettled.isEmpty():
-            break
-        survivors = levels.join(unsettled, _DAY).where(_survives(price, F.col("Kept"), deviations))
-
-    totals = levels.groupBy(*_DAY).agg(F.sum(trades).alias("TradeCount"))
-    settled = spark.read.schema(days.schema).parquet(settled_folder)
-    return totals.join(settled, _DAY).select(*totals.columns, "Kept.*")
+def _state(*values: Column) -> Column:
+    fields = "Low double, High double, Rounds int, Settled boolean, Stopped boolean, Kept bigint"
+    return F.struct(*values).cast(f"struct<{fields}, Mean double>")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.measures import MEASURES, is_finite, is_positive
-from tickloom.functions.times import MICROSECOND, SECOND, clock_to_micros, date_of, floor_div
-from tickloom.operators.cleaning import trade_date
+from tickloom.functions.times import MICROSECOND, SECOND, clock_to_micros, date_of
+from tickloom.operators.cleaning import trade_date, with_nanosecond_times
 from tickloom.operators.copies import distinct_ticks
-from tickloom.operators.decode import require_columns
+from tickloom.operators.decode import local_micros, require_columns
 from tickloom.operators.id_sets import count_ids
 
 # 2000-01-01 UTC. Earlier sale times are placeholders or were sent in the wrong unit.
@@ -15,12 +15,11 @@ EARLIEST_PLAUSIBLE_TIME = 946_684_800 * SECOND
 
 
 def with_verdict(ticks: DataFrame) -> DataFrame:
-    """Add each raw tick's ``Verdict``: its first defect, or ``ok``."""
+    """Add each tick's ``Verdict``: its first defect, or ``ok``."""
     require_columns(ticks, "SaleDateTime", *MEASURES, "ReceivedAt")
-    sold = F.col("SaleDateTime")
-    after_arrival = floor_div(sold, MICROSECOND) > clock_to_micros("ReceivedAt")
-    verdict = F.when(sold.isNull(), "no_time")
-    verdict = verdict.when((sold < EARLIEST_PLAUSIBLE_TIME) | after_arrival, "bad_time")
+    sold = local_micros(ticks)
+    is_plausible = sold.between(EARLIEST_PLAUSIBLE_TIME // MICROSECOND, clock_to_micros("ReceivedAt"))
+    verdict = F.when(sold.isNull(), "no_time").when(~is_plausible, "bad_time")
     for measure, defect in zip(MEASURES, ("bad_price", "bad_quantity", "bad_value"), strict=True):
         verdict = verdict.when(F.col(measure).isNull() | ~is_positive(measure), defect)
     return ticks.withColumn("Verdict", verdict.otherwise("ok"))
@@ -41,6 +40,7 @@ def profile_quotes(quotes: DataFrame) -> DataFrame:
         .when(bid > ask, "crossed")
         .otherwise("ok")
     )
+    quotes = with_nanosecond_times(quotes)
     judged = quotes.withColumns({"QuoteDate": date_of("QuoteDateTime"), "Verdict": verdict})
     counts = count_ids(judged, "QuoteId", "QuoteDate", "Verdict")
     return counts.withColumnsRenamed({"Rows": "RowCount", "Ids": "QuoteCount"})

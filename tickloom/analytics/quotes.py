@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR, MINUTE, date_of, floor_div, hour_of
-from tickloom.operators.cleaning import is_usable_quote, valid_trades
+from tickloom.operators.cleaning import is_usable_quote, valid_trades, with_nanosecond_times
 from tickloom.operators.ordered import OrderedGroups, nearest
 
 BASIS_POINTS = 10_000
@@ -159,7 +159,8 @@ def _offer() -> Column:
 
 def _quote_events(quotes: DataFrame) -> DataFrame:
     """Usable quotes, copies included, placed by date and time of day."""
-    return quotes.where(is_usable_quote()).select(
+    usable = with_nanosecond_times(quotes).where(is_usable_quote())
+    return usable.select(
         "Symbol",
         date_of("QuoteDateTime").alias("TradeDate"),
         F.pmod("QuoteDateTime", F.lit(DAY)).alias("TimeOfDay"),

@@ -16,7 +16,7 @@ from tickloom.functions.measures import (
     summary_figures,
 )
 from tickloom.functions.times import UTC
-from tickloom.operators.cleaning import trade_date, trade_hour
+from tickloom.operators.cleaning import trade_date, trade_hour, with_nanosecond_times
 from tickloom.operators.copies import counted_ticks
 from tickloom.operators.decode import require_columns, with_hour_of_day
 
@@ -71,7 +71,8 @@ def summarize_by_condition(ticks: DataFrame, zone: str = UTC) -> DataFrame:
 
 def summarize_by_date_and_hour(ticks: DataFrame, *keys: str) -> DataFrame:
     """The summary of raw ticks per ``keys``, UTC ``TradeDate`` and ``HourOfDay``."""
-    return ticks.groupBy(*keys, trade_date(), trade_hour()).agg(*counted_figures())
+    hours = with_nanosecond_times(ticks).groupBy(*keys, trade_date(), trade_hour())
+    return hours.agg(*counted_figures())
 
 
 def roll_up_by_sector(ticks: DataFrame, instruments: DataFrame, zone: str = UTC) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, date_of, floor_div, hour_of
-from tickloom.operators.cleaning import is_trade
+from tickloom.operators.cleaning import is_trade, with_nanosecond_times
 from tickloom.operators.copies import distinct_trades
 from tickloom.operators.ordered import OrderedGroups, total
 from tickloom.scratch import materialize
@@ -112,6 +112,7 @@ def size_thresholds(ticks: DataFrame, quantile: Fraction) -> DataFrame:
 
 def block_trades(ticks: DataFrame, quantile: Fraction = Fraction(99, 100)) -> DataFrame:
     """The trades strictly larger than the given quantile of their symbol's trade sizes."""
+    ticks = with_nanosecond_times(ticks)
     thresholds = materialize(size_thresholds(ticks, quantile))
     size = F.col("Quantity")
     large = ticks.where(is_trade()).join(thresholds, "Symbol").where(size > F.col("Threshold"))

@@ -1,121 +1,154 @@
 """Split hourly volume into the product of a symbol, a date and an hour-of-day factor.
 
-This is iterative proportional fitting. A pass is one Spark job that fits all symbol factors and
-returns their sum per date and hour, so only calendar-sized arrays leave the executors. Markets
-trade in nearly disjoint hours, which makes plain fitting crawl; Anderson extrapolation (Walker
-and Ni 2011) brings it down to a handful of passes.
+The factors that reproduce every symbol's, date's and hour's total are those of a Poisson
+regression. Given the date and hour factors, each symbol's own follows in closed form, so only the
+calendar's are searched for: first by least squares on log volume, then by damped Newton steps. A
+step is one Spark job over the symbols, and only calendar-sized sums leave the executors.
 """
 
 import json
-from collections import deque
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.volume import hourly_volume
-from tickloom.scratch import materialize
+from tickloom.scratch import materialize, staged
 
-MAX_PASSES = 2_000
-_REMEMBERED_PASSES = 40
-_CALENDAR_SWEEPS = 50
-_LARGEST_LOG_JUMP = 5.0
+# Tasks receive the functions below as code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_HOURS = 24
+_SYMBOLS_AT_ONCE = 256
+_LEAST_DAMPING = 1e-10
 
 
 def fit_seasonal_volume(ticks: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     """Every traded hour with its three factors and their product, ``ExpectedQuantity``.
 
     Expected and actual volume agree within ``tolerance`` for each symbol, date and hour of day.
-    A table with only two or three hours per symbol barely pins the factors down and may take
-    hundreds of passes; beyond ``MAX_PASSES`` that is an error.
     """
-    cells = materialize(hourly_volume(ticks))
-    days, actual = _by_date_and_hour(cells, "TotalQuantity")
-
-    # One row per symbol, with 24 cells a day at most, so that no pass has to shuffle the cells.
-    index = F.array_position(_literal(days, "int"), F.unix_date("TradeDate")) - 1
-    cell = F.struct(index.cast("int").alias("Day"), "TradeDate", "HourOfDay", "TotalQuantity")
-    symbols = materialize(
-        cells.groupBy("Symbol").agg(
-            F.sum("TotalQuantity").alias("Volume"), F.collect_list(cell).alias("Cells")
+    with staged(ticks.sparkSession, hourly_volume(ticks)) as cells:
+        days, totals = _calendar_totals(cells)
+        # One row per symbol, with 24 cells a day at most, so that no step has to shuffle them.
+        index = F.array_position(_literal(days, "int"), F.unix_date("TradeDate")) - 1
+        cell = F.struct(index.cast("int").alias("Day"), "TradeDate", "HourOfDay", "TotalQuantity")
+        symbols = materialize(
+            cells.groupBy("Symbol").agg(
+                F.sum("TotalQuantity").alias("Volume"), F.collect_list(cell).alias("Cells")
+            )
         )
-    )
-
-    def summed_symbol_factors(by_date: np.ndarray, by_hour: np.ndarray) -> np.ndarray:
-        return _by_date_and_hour(_fit_symbols(symbols, by_date, by_hour), "SymbolFactor")[1]
 
-    by_date, by_hour = _fit_calendar(actual, summed_symbol_factors, tolerance)
-    expected = F.col("SymbolFactor") * F.col("DateFactor") * F.col("HourFactor")
-    fitted = _fit_symbols(symbols, by_date, by_hour).select(
+    effects = fit_calendar(totals, lambda at: _summed_equations(symbols, len(totals), at), tolerance)
+    hours, dates = map(_literal, np.split(np.exp(effects), [_HOURS]))
+    exposure = F.aggregate(
+        "Cells", F.lit(0.0), lambda sum_, cell: sum_ + dates[cell["Day"]] * hours[cell["HourOfDay"]]
+    )
+    fitted = symbols.withColumn("SymbolFactor", F.try_divide("Volume", exposure))
+    fitted = fitted.select("Symbol", "SymbolFactor", F.inline("Cells")).select(
         *cells.columns,
         "SymbolFactor",
-        _literal(by_date)[F.col("Day")].alias("DateFactor"),
-        _literal(by_hour)[F.col("HourOfDay")].alias("HourFactor"),
+        dates[F.col("Day")].alias("DateFactor"),
+        hours[F.col("HourOfDay")].alias("HourFactor"),
     )
+    expected = F.col("SymbolFactor") * F.col("DateFactor") * F.col("HourFactor")
     return fitted.withColumn("ExpectedQuantity", expected)
 
 
-def _by_date_and_hour(cells: DataFrame, name: str) -> tuple[np.ndarray, np.ndarray]:
-    """The traded days, counted from 1970, and the sums of a column as a matrix of day by hour."""
-    totals = cells.groupBy(F.unix_date("TradeDate"), "HourOfDay").sum(name).toArrow()
-    day, hour, total = (column.to_numpy() for column in totals.columns)
+def fit_calendar(
+    totals: np.ndarray, equations: Callable[[np.ndarray | None], np.ndarray], tolerance: float
+) -> np.ndarray:
+    """The log factors, of the 24 hours and then the dates, that reproduce their volume ``totals``.
+
+    ``equations`` gives the sum of :func:`normal_equations` over all symbols. The likelihood is
+    concave, and a step of spread r, shortened to log(1 + r), always improves it (Bach, "Self-
+    concordant analysis for logistic regression", 2010). So the search ends without a limit.
+    """
+    effects = _solve(equations(None), np.ones(len(totals)), _LEAST_DAMPING)
+    while True:
+        system = equations(effects)
+        if not np.isfinite(system).all():
+            raise OverflowError("the volumes are too large to be added up as doubles")
+        scale = np.where(totals > 0, totals, 1)
+        error = np.abs(system[:, -1] / scale).max()
+        if error <= tolerance:
+            return effects
+        step = _solve(system, scale, max(min(error, 1) / 100, _LEAST_DAMPING))
+        spread = np.ptp(step[:_HOURS]) + np.ptp(step[_HOURS:])
+        effects = effects + step * np.log1p(spread) / spread
+
+
+def normal_equations(
+    symbol: np.ndarray, terms: np.ndarray, volume: np.ndarray, size: int, effects: np.ndarray | None
+) -> np.ndarray:
+    """Some symbols' share of the equations for the calendar, with their own factors eliminated.
+
+    Each cell has its ``symbol``, counted from 0, and the two ``terms`` of its hour and its date.
+    The equations are those of a Newton step from ``effects``, or else of least squares on log
+    volume. Their right-hand side is the last column.
+    """
+
+    def of_symbol(values: np.ndarray) -> np.ndarray:
+        return np.bincount(symbol, values)[symbol]
+
+    if effects is None:
+        weight = np.ones(len(volume))
+        residual = np.log(volume) - of_symbol(np.log(volume)) / of_symbol(weight)
+    else:
+        exposure = np.exp(effects[terms].sum(axis=0))
+        weight = of_symbol(volume) * (exposure / of_symbol(exposure))
+        residual = volume - weight
+    system, shares = np.zeros((size, size + 1)), np.zeros((symbol.max() + 1, size))
+    for term in terms:
+        np.add.at(shares, (symbol, term), weight / np.sqrt(of_symbol(weight)))
+        np.add.at(system, (term, size), residual)
+        np.add.at(system, (term, terms), weight)
+    system[:, :size] -= shares.T @ shares
+    return system
+
+
+def _solve(system: np.ndarray, scale: np.ndarray, damping: float) -> np.ndarray:
+    """Solve with every term measured against its ``scale``. Damping fixes the factors' free level."""
+    unit = 1 / np.sqrt(scale)
+    balanced = system[:, :-1] * unit * unit[:, None] + damping * np.eye(len(unit))
+    return unit * np.linalg.solve(balanced, unit * system[:, -1])
+
+
+def _summed_equations(symbols: DataFrame, size: int, effects: np.ndarray | None) -> np.ndarray:
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system = np.zeros((size, size + 1))
+        for batch in batches:
+            for first in range(0, len(batch), _SYMBOLS_AT_ONCE):
+                lists = batch["Cells"].slice(first, _SYMBOLS_AT_ONCE)
+                day, hour, volume = (
+                    lists.flatten().field(name).to_numpy()
+                    for name in ("Day", "HourOfDay", "TotalQuantity")
+                )
+                symbol = np.repeat(np.arange(len(lists)), lists.value_lengths())
+                terms = np.array([hour, _HOURS + day])
+                system += normal_equations(symbol, terms, volume, size, effects)
+        entries = np.flatnonzero(system)
+        yield pa.record_batch({"Entry": entries, "Value": system.flat[entries]})
+
+    parts = symbols.select("Cells").mapInArrow(add_up, "Entry bigint, Value double")
+    entries, values = parts.groupBy("Entry").sum("Value").toArrow().columns
+    system = np.zeros((size, size + 1))
+    system.flat[entries.to_numpy()] = values.to_numpy()
+    return system
+
+
+def _calendar_totals(cells: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The traded days, counted from 1970, and the volume of each hour of day and then each date."""
+    sums = cells.groupBy(F.unix_date("TradeDate"), "HourOfDay").sum("TotalQuantity").toArrow()
+    day, hour, volume = (column.to_numpy() for column in sums.columns)
     days, position = np.unique(day, return_inverse=True)
-    sums = np.zeros((len(days), 24))
-    sums[position, hour] = total
-    return days, sums
+    return days, np.append(np.bincount(hour, volume, _HOURS), np.bincount(position, volume))
 
 
 def _literal(values: np.ndarray, element: str = "double") -> Column:
     """An array constant made in one call; ``lit`` would make one call per element."""
     return F.from_json(F.lit(json.dumps(values.tolist())), f"array<{element}>")
-
-
-def _fit_symbols(symbols: DataFrame, by_date: np.ndarray, by_hour: np.ndarray) -> DataFrame:
-    """All cells, each with the ``SymbolFactor`` that makes its symbol's total come out right."""
-    dates, hours = _literal(by_date), _literal(by_hour)
-    exposure = F.aggregate(
-        "Cells", F.lit(0.0), lambda sum_, cell: sum_ + dates[cell["Day"]] * hours[cell["HourOfDay"]]
-    )
-    fitted = symbols.withColumn("SymbolFactor", F.try_divide("Volume", exposure))
-    return fitted.select("Symbol", "SymbolFactor", F.inline("Cells"))
-
-
-def _fit_calendar(
-    actual: np.ndarray,
-    summed_symbol_factors: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    tolerance: float,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The date and hour factors that reproduce both margins of the ``actual`` volume matrix."""
-    date_totals, hour_totals = actual.sum(axis=1), actual.sum(axis=0)
-    margins = np.concatenate([date_totals, hour_totals])
-    log_factors = np.zeros(len(margins))
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_PASSES)
-
-    for _ in range(MAX_PASSES):
-        by_date, by_hour = np.split(np.exp(log_factors), [len(date_totals)])
-        sums = summed_symbol_factors(by_date, by_hour)
-        expected = np.concatenate([by_date * (sums @ by_hour), by_hour * (by_date @ sums)])
-        if np.all(np.abs(expected - margins) <= tolerance * margins):
-            return by_date, by_hour
-
-        for _ in range(_CALENDAR_SWEEPS):
-            by_date = date_totals / (sums @ by_hour)
-            by_hour = np.divide(hour_totals, by_date @ sums, out=np.ones(24), where=hour_totals > 0)
-        refitted = np.log(np.concatenate([by_date, by_hour]))
-        step = refitted - log_factors
-        if len(history) > 1 and not np.linalg.norm(step) <= 2 * np.linalg.norm(history[-1][1]):
-            # The extrapolation overshot: start afresh from the last ordinary step.
-            log_factors = history[-1][0]
-            history.clear()
-        else:
-            history.append((refitted, step))
-            log_factors = _extrapolate(*map(np.array, zip(*history, strict=True)))
-    raise ArithmeticError(f"the volume factors did not settle within {MAX_PASSES} passes")
-
-
-def _extrapolate(results: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Blend the latest results with the weights under which their steps cancel best."""
-    weights = np.linalg.lstsq(np.diff(steps, axis=0).T, steps[-1], rcond=None)[0]
-    jump = np.diff(results, axis=0).T @ weights
-    return results[-1] - jump / max(1.0, np.abs(jump).max() / _LARGEST_LOG_JUMP)

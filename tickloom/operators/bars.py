@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MICROSECOND, floor_div, micros_to_clock
-from tickloom.operators.cleaning import is_trade
+from tickloom.operators.cleaning import valid_trades
 
 
 def price_bars(trades: DataFrame, width: int, *extra: Column) -> DataFrame:
@@ -45,7 +45,7 @@ def merge_bars(bars: DataFrame) -> DataFrame:
 
 def closing_prices(ticks: DataFrame, width: int) -> DataFrame:
     """The last trade of every bar. Copies cannot change it, so they are not removed first."""
-    return price_bars(ticks.where(is_trade()), width).select("Symbol", "Bar", "Close")
+    return price_bars(valid_trades(ticks), width).select("Symbol", "Bar", "Close")
 
 
 def bar_start(width: int) -> Column:

@@ -2,13 +2,29 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tickloom.functions.measures import is_positive
-from tickloom.functions.times import date_of, hour_of
+from tickloom.functions.times import MICROSECOND, date_of, hour_of
+from tickloom.operators.decode import local_micros
 
 TRADE_COLUMNS = ("Symbol", "SaleDateTime", "Price", "Quantity")
 
 
+def with_nanosecond_times(table: DataFrame) -> DataFrame:
+    """Bring sale and quote times of any supported type to the epoch nanoseconds analyses work on.
+
+    Wall-clock times are taken as they read, so ticks decoded for a zone are analysed on its clock.
+    A time that nanoseconds can't express becomes null.
+    """
+    converted = {
+        field.name: F.try_multiply(local_micros(table, field.name), F.lit(MICROSECOND))
+        for field in table.schema
+        if field.name in ("SaleDateTime", "QuoteDateTime") and field.dataType != LongType()
+    }
+    return table.withColumns(converted) if converted else table
+
+
 def trade_date() -> Column:
     """``TradeDate``, the UTC date of a raw tick."""
     return date_of("SaleDateTime").alias("TradeDate")
@@ -34,4 +50,4 @@ def is_usable_quote() -> Column:
 
 def valid_trades(ticks: DataFrame, *extra: Column | str) -> DataFrame:
     """The trades, copies included, with id, symbol, raw time, price, quantity and ``extra``."""
-    return ticks.where(is_trade()).select("TickId", *TRADE_COLUMNS, *extra)
+    return with_nanosecond_times(ticks).where(is_trade()).select("TickId", *TRADE_COLUMNS, *extra)

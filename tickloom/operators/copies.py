@@ -1,20 +1,13 @@
-"""Remove the copies that a feed sends. Rows that share a ``TickId`` are exact copies.
+"""Remove the copies that a feed sends. Rows that share a ``TickId`` are one tick.
 
-``distinct`` scatters neighbouring ticks over all tasks, which leaves a following aggregation
-nothing to combine before its own shuffle. Ids follow arrival, so ticks are shuffled in blocks of
-consecutive ids instead: each scan task sends a few large, already sorted pieces, and ticks of the
-same moment stay together. Only a pile of copies would overload a task that way. If there is one,
-an aggregate is used, because it shrinks the pile before the shuffle.
+This is an aggregate, so every scan task first collapses the copies that it holds itself, and even
+a pile of them reaches the shuffle as one row per task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.cleaning import TRADE_COLUMNS, is_trade
-from tickloom.operators.slices import find_oversized
-
-# A block spans 4,096 ids.
-_BLOCK_BITS = 12
+from tickloom.operators.cleaning import TRADE_COLUMNS, is_trade, with_nanosecond_times
 
 
 def distinct_ticks(ticks: DataFrame, *columns: Column | str) -> DataFrame:
@@ -24,29 +17,16 @@ def distinct_ticks(ticks: DataFrame, *columns: Column | str) -> DataFrame:
 
 def distinct_trades(ticks: DataFrame, *columns: Column | str) -> DataFrame:
     """Each trade once, with the given columns or else its symbol, time, price and quantity."""
-    trades = ticks.where(is_trade()).select("TickId", *(columns or TRADE_COLUMNS))
-    return collapse_copies(trades, piled=_has_pile(ticks)).drop("Rows")
+    trades = with_nanosecond_times(ticks).where(is_trade())
+    return distinct_ticks(trades, *(columns or TRADE_COLUMNS))
 
 
 def counted_ticks(ticks: DataFrame, *columns: Column | str) -> DataFrame:
     """:func:`distinct_ticks`, each with the number of ``Rows`` that it had."""
-    return collapse_copies(ticks.select("TickId", *columns), piled=_has_pile(ticks))
-
-
-def collapse_copies(ticks: DataFrame, *, piled: bool) -> DataFrame:
-    """Each tick once, with its number of ``Rows``. ``piled`` affects the plan, not the result."""
-    if piled:
-        return ticks.groupBy(*ticks.columns).agg(F.count("*").alias("Rows"))
-    by_id = Window.partitionBy(_block()).orderBy("TickId")
-    is_last = ~F.lead("TickId").over(by_id).eqNullSafe(F.col("TickId"))
-    rows = (F.row_number().over(by_id) - F.rank().over(by_id) + 1).cast("long")
-    return ticks.withColumns({"_last": is_last, "Rows": rows}).where("_last").drop("_last")
-
-
-def _has_pile(ticks: DataFrame) -> bool:
-    """Whether a block of ids is too large for one task. This runs a job over the id column."""
-    return find_oversized(ticks.select(_block().alias("Block")), ["Block"]) is not None
+    return collapse_copies(with_nanosecond_times(ticks).select("TickId", *columns))
 
 
-def _block() -> Column:
-    return F.shiftright("TickId", _BLOCK_BITS)
+def collapse_copies(ticks: DataFrame) -> DataFrame:
+    """One whole row for each ``TickId``, with its number of ``Rows``."""
+    values = (F.first(name).alias(name) for name in ticks.columns if name != "TickId")
+    return ticks.groupBy("TickId").agg(*values, F.count("*").alias("Rows"))

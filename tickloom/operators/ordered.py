@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_div
 from tickloom.operators.slices import Oversized, find_oversized, whole_group_rows
+from tickloom.scratch import materialize
 
 # The number of tasks over which a pile of tied rows is spread.
 _SALTS = 4096
@@ -78,8 +79,8 @@ class OrderedGroups:
         identity = [*order, *row_id]
         if oversized and oversized.has_piles([*keys, *identity]):
             # Copies cannot be split up, and only an aggregate shrinks them before a shuffle.
-            return cls(keys, order, row_id, oversized, rows.distinct()).reordered(order)
-        groups = cls(keys, order, row_id, oversized, rows).reordered(order)
+            return cls(keys, order, row_id, oversized, rows.distinct())._sliced()
+        groups = cls(keys, order, row_id, oversized, rows)._sliced()
         return replace(groups, _rows=_first_copies(groups._rows, groups._partition, identity))
 
     @property
@@ -97,13 +98,21 @@ class OrderedGroups:
         return replace(self, _rows=self._rows.where(condition))
 
     def reordered(self, order: Sequence[Column | str]) -> Self:
-        """The same groups sorted by other expressions over the original columns."""
+        """The same groups sorted by other expressions over the original columns.
+
+        A sliced window reads its input twice, so the rows so far are stored before they are sliced
+        anew. Otherwise every change of order would double the scans of the source.
+        """
+        rows = materialize(self.rows) if self.is_sliced else self._rows
+        return replace(self, order=order, _rows=rows)._sliced()
+
+    def _sliced(self) -> Self:
         if not self._oversized:
-            return replace(self, order=order)
+            return self
         # Tied rows on a cut take their whole figure from the carry, so they need not meet.
         salt = F.when(_is_on_cut(), F.hash(*self.row_id) % _SALTS) if self.row_id else F.lit(0)
-        sliced = self._oversized.with_slice(self.rows, order).withColumn("_salt", salt)
-        return replace(self, order=order, _rows=sliced)
+        sliced = self._oversized.with_slice(self.rows, self.order)
+        return replace(self, _rows=sliced.withColumn("_salt", salt))
 
     def running(
         self, figures: dict[str, Running], *, backwards: bool = False, inclusive: bool = True

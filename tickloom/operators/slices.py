@@ -2,7 +2,7 @@
 
 The cuts are drawn from a sample, so they follow the data rather than the clock: it makes no
 difference whether a group's rows crowd into one day, one minute or one nanosecond. What is
-collected and broadcast here is bounded by the number of cores, not by the number of rows.
+collected and broadcast here has a fixed bound, whatever the number of rows.
 """
 
 from collections.abc import Sequence
@@ -24,6 +24,13 @@ _SAMPLED_FOR_CUTS = 16
 # A cluster that is still scaling up may report very few cores.
 _MIN_CORES = 8
 
+# However few the cores, a group this many times the whole-group size is cut: 5 million rows.
+_CEILING = 25
+
+# The bounds on what is collected. Up to 250 billion rows, no group over the ceiling stays whole.
+_MAX_GROUPS = 50_000
+_MAX_CUTS = 400_000
+
 
 def whole_group_rows(spark: SparkSession) -> int:
     """The size up to which a group is left whole, however small the rest of the table is."""
@@ -32,11 +39,12 @@ def whole_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Oversized:
-    """The ``groups`` of ``source``, fewer than two per core, that have over ``limit`` rows."""
+    """The ``groups`` of ``source``, ``rows`` rows in all, that have over ``limit`` rows each."""
 
     source: DataFrame
     groups: DataFrame
     limit: float
+    rows: float
 
     def has_piles(self, columns: Sequence[str]) -> bool:
         """Whether so many rows are equal in ``columns`` that two of them were sampled."""
@@ -72,13 +80,14 @@ class Oversized:
     @cached_property
     def _sample(self) -> pa.Table:
         """The rows to cut at; collected, so that every branch and every retry sees the same."""
-        sampled = self.source.sample(min(1.0, _SAMPLED_FOR_CUTS / self.limit), seed=1)
+        rate = min(1.0, _SAMPLED_FOR_CUTS / self.limit, _MAX_CUTS / self.rows)
+        sampled = self.source.sample(rate, seed=1)
         in_groups = sampled.join(F.broadcast(self.groups), self.groups.columns, "left_semi")
         return in_groups.select(*self.source.columns).toArrow()
 
 
 def find_oversized(rows: DataFrame, keys: Sequence[str]) -> Oversized | None:
-    """Sample ``rows`` for groups that exceed half of one core's even share of the work."""
+    """Sample ``rows`` for groups over half of one core's even share, or over the ceiling."""
     spark = rows.sparkSession
     smallest = whole_group_rows(spark)
     shares = 2 * max(spark.sparkContext.defaultParallelism, _MIN_CORES)
@@ -91,12 +100,16 @@ def find_oversized(rows: DataFrame, keys: Sequence[str]) -> Oversized | None:
         .agg((F.count("*") / rate).alias("_size"))
         .where(F.col("_size") > smallest)
         .orderBy(F.desc("_size"))
-        .limit(shares + 1)
+        .limit(_MAX_GROUPS + 1)
         .toArrow()
     )
-    limit = max(smallest, (pc.max(largest["_size"]).as_py() or 0) / shares)
-    groups = largest.drop_null().filter(pc.field("_size") > limit).drop_columns("_size")
-    return Oversized(rows, spark.createDataFrame(groups), limit) if groups.num_rows else None
+    size = pc.max(largest["_size"]).as_py() or 0
+    limit = max(smallest, min(size / shares, _CEILING * smallest), size / _MAX_GROUPS)
+    found = largest.drop_null().filter(pc.field("_size") > limit)
+    if not found.num_rows:
+        return None
+    groups = spark.createDataFrame(found.drop_columns("_size"))
+    return Oversized(rows, groups, limit, pc.sum(found["_size"]).as_py())
 
 
 def _with_cuts_passed(placed: DataFrame, most_cuts: int) -> DataFrame:

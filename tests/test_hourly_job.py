@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.tables import files_under, frame, nanos, rows_of, tick, write_file
 from tickloom import read_ticks, run_hourly_job, scan_parquet, summarize_by_hour
+from tickloom.session import settings
 
 HEADER = "HourOfDay,TotalSaleValue,TotalQuantity,MaxPrice,MinPrice\n"
 
@@ -151,6 +152,13 @@ def test_no_ticks_give_a_header_only(spark, tmp_path):
     assert only_part(tmp_path / "out") == HEADER
 
 
+@pytest.fixture(params=["true", "false"])
+def with_and_without_adaptive_execution(spark, request):
+    with settings(spark, {"spark.sql.adaptive.enabled": request.param}):
+        yield
+
+
+@pytest.mark.usefixtures("with_and_without_adaptive_execution")
 @pytest.mark.parametrize("single_file", [False, True])
 @pytest.mark.parametrize(
     ("changed", "zone", "message"),
@@ -178,3 +186,25 @@ def test_an_output_that_would_destroy_something_else_is_refused(spark, tmp_path)
     (tmp_path / "folder").mkdir()
     with pytest.raises(IsADirectoryError):
         run_hourly_job(spark, source, str(tmp_path / "folder"), single_file=True)
+
+
+@pytest.mark.parametrize("source", ["g/*/in.parquet", "g/{2023,2024}", "g"])
+def test_an_input_that_reaches_into_the_output_is_refused(spark, tmp_path, source):
+    write_sales(tmp_path / "g" / "2024" / "in.parquet")
+    before = files_under(tmp_path)
+    with pytest.raises(ValueError, match="would replace the input"):
+        run_hourly_job(spark, f"{tmp_path}/{source}", f"{tmp_path}/g/2024")
+    assert files_under(tmp_path) == before
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_an_output_is_read_back_whatever_its_name_or_refused_at_once(spark, tmp_path, single_file):
+    def run(name):
+        return run_hourly_job(spark, source, f"{tmp_path}/{name}", single_file=single_file)
+
+    source = write_sales(tmp_path / "in.parquet")
+    for name in ("_out.csv", ".out.csv", "out-2024-10-01T09:00.csv"):
+        with pytest.raises(ValueError, match="output's name"):
+            run(name)
+    assert len(files_under(tmp_path)) == 1
+    assert [rows_of(run("{a,b}/out[1]*.csv")) for _ in range(2)] == [SUMMARY] * 2

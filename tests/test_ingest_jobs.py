@@ -8,7 +8,7 @@ import pytest
 
 from tests.awkward import ODD_TEXTS, ODD_TIMES
 from tests.comparison import assert_same_rows
-from tests.tables import frame, rows_of, tick
+from tests.tables import files_under, frame, rows_of, tick
 from tickloom import decode_sale_time, write_csv
 from tickloom.jobs.ingest import archive_ticks, export_ticks, quarantine_ticks
 from tickloom.session import settings
@@ -83,3 +83,13 @@ def test_quarantine_checks_its_arguments_before_writing(spark, tmp_path):
     with pytest.raises(ValueError, match="would replace"):
         quarantine_ticks(ticks, f"{tmp_path}/a", f"{tmp_path}/a/b")
     assert list(tmp_path.iterdir()) == []
+
+
+@pytest.mark.parametrize("write", [archive_ticks, export_ticks])
+def test_a_failure_while_rows_are_computed_keeps_the_earlier_output(spark, tmp_path, write):
+    ticks = frame(spark, [tick(1, "2024-10-01"), tick(2, "2024-10-02")]).coalesce(1)
+    write(ticks, str(tmp_path / "out"))
+    before = files_under(tmp_path)
+    with pytest.raises(Exception, match="on purpose"):
+        write(ticks.selectExpr("*", "string(raise_error('on purpose')) AS X"), str(tmp_path / "out"))
+    assert files_under(tmp_path) == before

@@ -3,6 +3,7 @@
 They go through Hadoop's file system layer, so every path or URI that Spark accepts works here.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -23,14 +24,36 @@ def as_uri(spark: SparkSession, path: str) -> str:
 
 
 def require_outside(spark: SparkSession, inputs: Iterable[str], output: str) -> None:
-    """Refuse an ``output`` that holds one of the ``inputs``, which replacing it would destroy."""
-
-    def as_folder(path: str) -> str:
-        return as_uri(spark, path).rstrip("/") + "/"
+    """Refuse an ``output`` that holds one of the ``inputs``, which replacing it would destroy.
 
+    Globs are expanded first. An output inside an input is refused too, as it may be a part of it.
+    """
+    target = as_uri(spark, output).rstrip("/") + "/"
     for path in inputs:
-        if as_folder(path).startswith(as_folder(output)):
-            raise ValueError(f"the output {output} would replace the input {path}")
+        system, pattern = _locate(spark, path)
+        matches = (status.getPath() for status in system.globStatus(pattern) or ())
+        for location in (pattern, *matches):
+            source = location.toString().rstrip("/") + "/"
+            if source.startswith(target) or target.startswith(source):
+                raise ValueError(f"the output {output} would replace the input {path}, or part of it")
+
+
+def require_readable_name(spark: SparkSession, output: str) -> None:
+    """Refuse a name that Spark would write to, but skip or fail on when it reads."""
+    name = _locate(spark, output)[1].getName()
+    if name.startswith(("_", ".")) or ":" in name:
+        raise ValueError(f"an output's name may not start with '_' or '.' or hold ':': {name}")
+
+
+def literal(path: str) -> str:
+    """Escape ``path`` for a reader, which would take some of its characters for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
 
 
 def parent(spark: SparkSession, path: str) -> str:
@@ -99,8 +122,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
+def create_text(spark: SparkSession, path: str, text: str, *, replace: bool = False) -> None:
+    """Write a small UTF-8 file that appears whole or not at all; a new one unless ``replace``."""
     draft = f"{parent(spark, path)}/_draft-{uuid.uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location)
@@ -108,15 +131,20 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    move(spark, draft, path, replace=False)
+    move(spark, draft, path, replace=replace)
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, inside: str, prefix: str) -> Iterator[str]:
+def temporary_folder(
+    spark: SparkSession, inside: str, prefix: str, *, kept_on_failure: bool = False
+) -> Iterator[str]:
     """Make a uniquely named folder in ``inside``, and remove that new folder afterwards."""
     system, folder = _locate(spark, f"{inside}/{prefix}-{uuid.uuid4().hex}")
     system.mkdirs(folder)
+    is_kept = kept_on_failure
     try:
         yield folder.toString()
+        is_kept = False
     finally:
-        system.delete(folder, True)
+        if not is_kept:
+            system.delete(folder, True)

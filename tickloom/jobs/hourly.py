@@ -22,9 +22,8 @@ def run_hourly_job(
 ) -> DataFrame:
     """Summarise Parquet ticks by hour of day in ``zone``, replacing the CSV at ``output_path``.
 
-    The output is a folder with one part file or, with ``single_file``, a plain file. A missing
-    column or an unsupported time type is reported before the output is touched. The returned
-    table reads the written CSV.
+    The output is a folder with one part file or, with ``single_file``, a plain file. An earlier
+    output is touched only once the summary has been computed. The returned table reads the CSV.
     """
     inputs = [input_paths] if isinstance(input_paths, str) else input_paths
     require_outside(spark, inputs, output_path)

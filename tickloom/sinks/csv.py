@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tickloom import filesystem
+from tickloom.sinks.staging import ready_to_replace
 from tickloom.sources.csv import CSV_DIALECT
 
 # Quoted line breaks keep a reader from splitting a file, so exports are cut at this many rows.
@@ -22,15 +23,17 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with a table of any size, in parallel; each part file has a header."""
-    csv_writer(rows).option("maxRecordsPerFile", ROWS_PER_EXPORT_FILE).csv(folder)
+    with ready_to_replace(rows, folder) as ready:
+        csv_writer(ready).option("maxRecordsPerFile", ROWS_PER_EXPORT_FILE).csv(folder)
 
 
 def write_csv_report(rows: DataFrame, folder: str, *order_by: str) -> None:
     """Replace ``folder`` with a single part file. One task writes it, so keep it for summaries."""
-    gathered = rows.repartition(1)
-    if order_by:
-        gathered = gathered.sortWithinPartitions(*order_by)
-    csv_writer(gathered).option("maxRecordsPerFile", 0).csv(folder)
+    with ready_to_replace(rows, folder) as ready:
+        gathered = ready.repartition(1)
+        if order_by:
+            gathered = gathered.sortWithinPartitions(*order_by)
+        csv_writer(gathered).option("maxRecordsPerFile", 0).csv(folder)
 
 
 def write_csv_file(rows: DataFrame, path: str, *order_by: str) -> None:
@@ -40,6 +43,7 @@ def write_csv_file(rows: DataFrame, path: str, *order_by: str) -> None:
     leaves the earlier file in place.
     """
     spark = rows.sparkSession
+    filesystem.require_readable_name(spark, path)
     if filesystem.is_folder(spark, path):
         raise IsADirectoryError(f"{path} is a folder, not a file")
     with filesystem.temporary_folder(spark, filesystem.parent(spark, path), "_staging") as staging:

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.filesystem import literal
 from tickloom.session import settings
+from tickloom.sinks.staging import ready_to_replace
 
 # How Spark spells a null date in the name of a partition folder.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -17,11 +19,12 @@ def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame
     split over many tasks.
     """
     spark = rows.sparkSession
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = balanced.write.option("partitionOverwriteMode", "static")
-    with settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+    microseconds = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    with settings(spark, microseconds), ready_to_replace(rows, folder) as ready:
+        balanced = ready.hint("rebalance", *partition_by) if partition_by else ready
+        writer = balanced.write.option("partitionOverwriteMode", "static")
         writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal(folder))
 
 
 def days_of(*dates: Column | str) -> Column:

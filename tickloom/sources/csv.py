@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickloom.filesystem import literal
+
 # RFC 4180 quoting and no trimming, so that text survives unchanged.
 CSV_DIALECT = {
     "header": "true",
@@ -16,7 +18,8 @@ CSV_DIALECT = {
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV written in :data:`CSV_DIALECT`. A wrong header or a malformed row is an error.
 
-    Empty text comes back as null; every other value comes back as it was written.
+    ``path`` names one file or folder, and is no glob. Empty text comes back as null; every other
+    value comes back as it was written.
     """
-    reader = spark.read.options(**CSV_DIALECT)
-    return reader.csv(path, schema=schema, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(**CSV_DIALECT).schema(schema)
+    return reader.csv(literal(path), multiLine=True, mode="FAILFAST", enforceSchema=False)

@@ -62,3 +62,13 @@ def test_runs_that_stopped_before_the_ledger_are_redone_from_scratch(ticks, tmp_
 
     assert backfill(ticks, str(tmp_path)) == 9
     assert_same_rows(read_backfill(ticks.sparkSession, str(tmp_path)), unbroken(ticks))
+
+
+def test_a_backfill_that_is_stopped_half_way_keeps_its_finished_runs(ticks, tmp_path):
+    with stopped_at(job, "_write_runs", call=2), pytest.raises(RuntimeError):
+        backfill(ticks, str(tmp_path), dates_per_step=1)
+    finished = files_under(tmp_path / "summaries" / "RunMarket=M2")
+
+    assert backfill(ticks, str(tmp_path), dates_per_step=1) == 7
+    assert finished and finished.items() <= files_under(tmp_path).items()
+    assert_same_rows(read_backfill(ticks.sparkSession, str(tmp_path)), unbroken(ticks))

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
@@ -52,12 +53,22 @@ def test_bad_changes_are_refused_and_leave_the_table_as_it_was(spark, path):
     assert rows_of(VersionedTable(spark, path).read().select("TickId")) == [(1,)]
 
 
-def test_an_upsert_matches_null_keys_and_skips_a_repeated_change(spark, path):
-    table = VersionedTable(spark, path)
-    table.upsert(dated(spark, tick(1, 0), tick(2, 0, Symbol=None)), ["Symbol"], Change("feed", 0))
-    table.upsert(dated(spark, tick(3, 0, Symbol=None)), ["Symbol"], Change("feed", 1))
-    table.upsert(dated(spark, tick(4, 0)), ["Symbol"], Change("feed", 0))
-    assert rows_of(table.read().select("TickId", "Symbol")) == [(1, "AAA"), (3, None)]
+def test_a_merge_adds_to_its_own_dates_and_skips_a_repeated_change(spark, path):
+    table = VersionedTable(spark, path, "TradeDate")
+    table.merge(dated(spark, tick(1, 0), tick(2, None)), change=Change("feed", 0))
+    table.merge(dated(spark, tick(3, None)), change=Change("feed", 1))
+    table.merge(dated(spark, tick(4, 0)), change=Change("feed", 0))
+    assert rows_of(table.read().select("TickId")) == [(1,), (2,), (3,)]
+    assert len(table.obsolete_folders()) == 1
+
+
+def test_merging_notices_writes_those_notices_and_no_tick(spark, path, tmp_path):
+    corrections.store_ticks(frame(spark, [tick(number, 0) for number in range(500)]), path)
+    before = files_under(tmp_path)
+    notices = [notice(number, "AMEND", "2024-10-02", tick(number, 0, 20.0)) for number in range(7)]
+    corrections.merge_corrections(frame(spark, notices, "tick_corrections"), path)
+    written = [file for file, _ in files_under(tmp_path).items() - before.items()]
+    assert sum(pq.read_metadata(f).num_rows for f in written if f.suffix == ".parquet") == 7
 
 
 def test_loads_add_up_however_they_are_cut_and_count_once(spark, awkward_dir, path):

@@ -2,6 +2,7 @@
 
 import math
 import os
+import shutil
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import count
@@ -15,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tests import awkward
 from tests.comparison import assert_same_rows, run_sql
 from tests.faults import stopped_at
-from tests.tables import frame, nanos, notice, quote, rows_of, tick, write_file
+from tests.tables import files_under, frame, nanos, notice, quote, rows_of, tick, write_file
 from tickloom.plans.definitions import definition
+from tickloom.session import settings
 from tickloom.sinks.versioned import VersionedTable
 from tickloom.streaming import feed
 from tickloom.streaming.bars import read_late_trades
 from tickloom.streaming.catalog import STREAMING_JOBS, StreamingJob
-from tickloom.streaming.logs import DateLog, IdLog
+from tickloom.streaming.logs import BLOCK_IDS_SETTING, DateLog, IdLog
 from tickloom.streaming.replay import replay
 
 # Per job, the report that defines its result and the last write of a batch.
@@ -90,6 +92,23 @@ def test_shuffled_arrivals_a_crash_and_a_repeated_batch_change_nothing(rig_for,
     expected = run_sql(awkward_dir, definition(report))
     assert_same_rows(rig.run().select(*expected.column_names), expected)
 
+    (rig.folder / "checkpoint").rename(rig.folder / "mislaid")
+    before = files_under(rig.folder)
+    with pytest.raises(RuntimeError, match="missing or out of date"):
+        rig.run()
+    assert files_under(rig.folder) == before
+
+
+def test_a_checkpoint_restored_from_an_earlier_time_is_refused(rig_for):
+    rig = rig_for("archive")
+    rig.run(ticks=[tick(1, 0)])
+    shutil.copytree(rig.folder / "checkpoint", rig.folder / "backup")
+    rig.run(ticks=[tick(2, 0)])
+    (rig.folder / "checkpoint").rename(rig.folder / "mislaid")
+    (rig.folder / "backup").rename(rig.folder / "checkpoint")
+    with pytest.raises(RuntimeError, match="missing or out of date"):
+        rig.run(ticks=[tick(3, 0)])
+
 
 def test_a_running_job_keeps_its_csv_current(rig_for):
     rig = rig_for("hourly-summary")
@@ -139,6 +158,10 @@ def test_only_trades_over_ten_minutes_late_are_set_aside_and_each_once(rig_for):
     assert rows_of(bars) == [(datetime(2024, 10, 1, 9), 1), (datetime(2024, 10, 9, 9), 1)]
     assert rows_of(read_late_trades(rig.spark, str(rig.folder)).select("TickId")) == [(2,)]
 
+    before = files_under(rig.folder / "bars")
+    rig.run(ticks=[late | {"TickId": 4}])
+    assert files_under(rig.folder / "bars") == before
+
 
 def test_a_late_trade_joins_two_bursts_across_midnight(rig_for):
     rig = rig_for("bursts")
@@ -164,14 +187,16 @@ def test_a_cancelled_misprint_leaves_no_trace_in_the_totals(rig_for):
     assert rows_of(rig.run(tick_corrections=notices)) == [(0, 1, 0.1, 1.0, 0.1, 0.1)]
 
 
-def test_the_id_log_opens_only_batches_whose_ids_overlap(spark, tmp_path):
-    def append(batch, *ids):
-        rows = frame(spark, [tick(number, 0) for number in ids]).select("TickId").coalesce(1)
-        return IdLog(spark, str(tmp_path), "TickId").append(rows, batch).earlier
-
-    append(0, -20, -10)
-    append(1, -5, 1, 9)
-    assert append(2).isEmpty()
-    earlier = append(3, 0, 15)
-    assert rows_of(earlier) == [(1,), (9,)]
-    assert [Path(file).parent.name for file in earlier.inputFiles()] == ["1"]
+def test_what_the_id_log_opens_for_a_batch_does_not_grow_with_its_history(spark, tmp_path):
+    log, costs = IdLog(spark, str(tmp_path), "id"), []
+    with settings(spark, {BLOCK_IDS_SETTING: "128"}):
+        for batch in range(30):
+            # Beside its own ids, a load refers to one tick of long ago and one that was missed.
+            strays = f"VALUES ({128 * (batch // 2) - 1}L), ({2**29 + 64 * batch}L)"
+            rows = spark.range(128 * batch, 128 * (batch + 1)).union(spark.sql(strays)).coalesce(1)
+            files = log.append(rows, batch).earlier.inputFiles()
+            sizes = [pq.read_metadata(file.removeprefix("file://")).num_rows for file in files]
+            costs.append((len(files), sum(sizes)))
+    assert max(costs[15:]) == max(costs[:15]) == (6, 2 * 128 + 4)
+    assert log.append(spark.range(0), 30).earlier.isEmpty()
+    assert log.append(spark.range(1), 31).earlier.count() == 128 + 2

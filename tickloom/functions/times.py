@@ -5,7 +5,11 @@ division and rounds towards the past: the last nanosecond of an hour stays in th
 1970 too. Decoded times are ``timestamp_ntz`` values, the wall-clock time in a named zone.
 """
 
+from collections.abc import Collection
 from datetime import date
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +26,9 @@ DAY = 24 * HOUR
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _ONE_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
+_MAX_RANGES = 48
+_BIGINT_LIMIT = 2**63
+
 # The two accepted spellings of a time. Spark's own cast is too lenient: it takes a bare date.
 _EPOCH_TEXT = r"\A-?[0-9]+\z"
 _CLOCK_TEXT = (
@@ -75,6 +82,24 @@ def start_of(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY
 
 
+def around_periods(name: str, periods: Collection[int | None], width: int) -> Column:
+    """A test on raw times that Parquet can push down, and that all times in ``periods`` pass.
+
+    Periods count ``width`` nanoseconds from the epoch, and None stands for a null time. Where they
+    form many separate ranges, only the widest gaps are kept, so other times may pass as well.
+    """
+    known = sorted(set(periods) - {None})
+    gaps = [(last, first) for last, first in pairwise(known) if first - last > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    ends = sorted([*known[:1], *known[-1:], *(end for gap in widest for end in gap)])
+    time = F.col(name)
+    ranges = (
+        time.between(max(first * width, -_BIGINT_LIMIT), min((last + 1) * width, _BIGINT_LIMIT) - 1)
+        for first, last in zip(ends[::2], ends[1::2], strict=True)
+    )
+    return reduce(or_, ranges, time.isNull() if None in periods else F.lit(False))
+
+
 def parse_time_text(text: Column | str, zone: str = UTC) -> Column:
     """Read a time sent as text, giving null for anything unreadable.
 

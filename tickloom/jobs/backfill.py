@@ -1,8 +1,9 @@
 """Run the hourly job for every market and date, in a way that can be stopped and resumed.
 
-A run is one market on one UTC date, and has a CSV folder of its own. All outstanding runs share
-one scan of the ticks. A run is entered in the ledger only after its files are complete, so after
-a stop it is either skipped or redone from scratch.
+A run is one market on one UTC date, and has a CSV folder of its own. The outstanding runs are
+found from two columns, and then done some dates at a time, each step reading only its own dates. A
+run is entered in the ledger as soon as its step's files are complete, so after a stop it is either
+skipped or redone from scratch.
 """
 
 from datetime import date
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tickloom import filesystem
 from tickloom.analytics.summaries import summarize_by_date_and_hour
-from tickloom.functions.times import start_of
+from tickloom.functions.times import DAY, around_periods, start_of
+from tickloom.operators.cleaning import trade_date, with_nanosecond_times
 from tickloom.scratch import staged
 from tickloom.sinks.csv import csv_writer
 from tickloom.sources.csv import read_csv
@@ -28,30 +30,36 @@ _OUTPUT_SCHEMA = """
 
 
 def backfill(
-    ticks: DataFrame, folder: str, since: date | None = None, before: date | None = None
+    ticks: DataFrame,
+    folder: str,
+    since: date | None = None,
+    before: date | None = None,
+    dates_per_step: int = 14,
 ) -> int:
     """Complete the runs that have not succeeded yet, and return how many that was.
 
     ``since`` and ``before`` limit the dates that are worked on, and Parquet skips the data of all
     others. That lets a long history be done in several sittings. Undated ticks count as latest.
     """
-    spark = ticks.sparkSession
+    spark, ticks = ticks.sparkSession, with_nanosecond_times(ticks)
     sold = F.col("SaleDateTime")
     if since is not None:
         ticks = ticks.where((sold >= start_of(since)) | sold.isNull())
     if before is not None:
         ticks = ticks.where(sold < start_of(before))
-    hours = (
-        summarize_by_date_and_hour(ticks, "Market")
-        .drop("TickCount")
-        .withColumn("RunMarket", _market_folder())
-        .withColumn("RunDate", F.coalesce(F.col("TradeDate").cast("string"), F.lit("no-date")))
-    )
-    with staged(spark, hours.join(finished_runs(spark, folder), _RUN, "left_anti")) as pending:
-        if pending.isEmpty():
-            return 0
-        _write_runs(pending, folder)
-        return _enter_in_ledger(pending, folder)
+    runs = _with_run(ticks.select("Market", trade_date()).distinct())
+    day, completed = F.unix_date("TradeDate"), 0
+    with staged(spark, runs.join(finished_runs(spark, folder), _RUN, "left_anti")) as pending:
+        found = (number for (number,) in pending.select(day).distinct().collect())
+        days = sorted(found, key=lambda number: (number is None, number))
+        for first in range(0, len(days), dates_per_step):
+            step = days[first : first + dates_per_step]
+            due = pending.where(F.when(day.isNull(), None in step).otherwise(day.isin(step)))
+            nearby = ticks.where(around_periods("SaleDateTime", step, DAY))
+            hours = _with_run(summarize_by_date_and_hour(nearby, "Market").drop("TickCount"))
+            _write_runs(hours.join(due, _RUN, "left_semi"), folder)
+            completed += _enter_in_ledger(due, folder)
+    return completed
 
 
 def finished_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +82,12 @@ def read_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumn("Market", market).drop(*_RUN)
 
 
+def _with_run(rows: DataFrame) -> DataFrame:
+    """Add the names of the run that each row's ``Market`` and ``TradeDate`` belong to."""
+    run_date = F.coalesce(F.col("TradeDate").cast("string"), F.lit("no-date"))
+    return rows.withColumns({"RunMarket": _market_folder(), "RunDate": run_date})
+
+
 def _write_runs(hours: DataFrame, folder: str) -> None:
     """Replace the folders of the runs in ``hours``, and no others, with one file each."""
     # The files are tiny but many, so all cores help however few bytes there are.
@@ -83,10 +97,10 @@ def _write_runs(hours: DataFrame, folder: str) -> None:
     writer.partitionBy(*_RUN).csv(f"{folder}/summaries")
 
 
-def _enter_in_ledger(hours: DataFrame, folder: str) -> int:
-    """Record the runs in ``hours`` as finished, and return their number."""
+def _enter_in_ledger(runs: DataFrame, folder: str) -> int:
+    """Record the ``runs`` as finished, and return their number."""
     entered = Observation()
-    runs = hours.select(*_RUN).distinct().observe(entered, F.count("*").alias("Runs"))
+    runs = runs.select(*_RUN).observe(entered, F.count("*").alias("Runs"))
     finished = runs.withColumn("FinishedAt", F.current_timestamp())
     finished.write.parquet(f"{folder}/ledger", mode="append")
     return entered.get["Runs"]

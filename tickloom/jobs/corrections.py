@@ -1,16 +1,20 @@
-"""Carry amendments, cancellations and missed trades into stored ticks and published summaries."""
+"""Carry amendments, cancellations and missed trades into stored ticks and published summaries.
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+A stored tick table has two parts: ``ticks`` as delivered, and the much smaller ``notices`` that
+overrule some of them. Reading applies the one to the other, so merging a notice writes that notice
+and never reads or rewrites a tick.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.analytics.summaries import summarize_by_date_and_hour
 from tickloom.functions.measures import MEASURES, summary_figures
-from tickloom.functions.times import HOUR, date_of, floor_div
-from tickloom.operators.cleaning import trade_date, trade_hour
+from tickloom.functions.times import HOUR, around_periods, floor_div
+from tickloom.operators.cleaning import trade_date, trade_hour, with_nanosecond_times
 from tickloom.operators.copies import distinct_ticks
-from tickloom.operators.corrections import CORRECTABLE, deciding_versions, original_versions
-from tickloom.scratch import materialize, staged
-from tickloom.sinks.parquet import days_of
+from tickloom.operators.corrections import CORRECTABLE, deciding_versions, in_force
+from tickloom.scratch import materialize, workspace
 from tickloom.sinks.versioned import VersionedTable
 
 
@@ -19,59 +23,51 @@ def store_ticks(ticks: DataFrame, table_path: str) -> None:
 
     Ticks that the table already knows, corrected or not, stay as they are.
     """
-    table = VersionedTable(ticks.sparkSession, table_path, "TradeDate")
-    versions = original_versions(distinct_ticks(ticks, *CORRECTABLE))
+    table = VersionedTable(ticks.sparkSession, f"{table_path}/ticks", "TradeDate")
+    new = distinct_ticks(ticks, *CORRECTABLE).select("*", trade_date())
     if table.version:
-        _merge_versions(versions, table)
-    else:
-        table.replace(versions.select("TickId", "Version.*").select("*", trade_date()))
+        new = new.join(_within_ids_of(table.read(), ticks), "TickId", "left_anti")
+    table.merge(new)
+
+
+def is_tick_table(spark: SparkSession, table_path: str) -> bool:
+    """Whether :func:`store_ticks` has made a table at this path."""
+    return VersionedTable(spark, f"{table_path}/ticks").version > 0
 
 
 def read_stored_ticks(spark: SparkSession, table_path: str) -> DataFrame:
     """The ticks in force in a table made by :func:`store_ticks`."""
-    rows = VersionedTable(spark, table_path).read()
-    return rows.where(~F.col("Cancelled")).select("TickId", *CORRECTABLE)
+    ticks = VersionedTable(spark, f"{table_path}/ticks").read().select("TickId", *CORRECTABLE)
+    notices = VersionedTable(spark, f"{table_path}/notices")
+    if not notices.version:
+        return ticks
+    amended = in_force(notices.read()).select("TickId", "Version.*").where(~F.col("Cancelled"))
+    return ticks.join(notices.read(), "TickId", "left_anti").union(amended.select(*ticks.columns))
 
 
 def merge_corrections(corrections: DataFrame, table_path: str) -> bool:
     """Update, insert and cancel stored ticks; False if the notices bring nothing new.
 
-    Each row remembers the notice that set it, and a cancelled tick stays behind as a marker. So
-    notices may come in any order, more than once, and before their tick.
+    Notices are kept by date of issue, so they may come in any order, more than once, and before
+    their tick.
     """
-    table = VersionedTable(corrections.sparkSession, table_path, "TradeDate")
-    return _merge_versions(deciding_versions(corrections), table)
-
-
-def _merge_versions(versions: DataFrame, table: VersionedTable) -> bool:
-    """Put the ``versions`` in force that outrank the stored ones, rewriting only their dates."""
-    dates = Observation()
-    with staged(table.spark, versions) as offered:
-        newer = _newer_than_stored(offered, table.read())
-        watched = newer.observe(dates, days_of("TradeDate", "FormerDate"))
-        with staged(table.spark, watched) as changes:
-            if days := dates.get["Days"]:
-                kept = table.read(days).join(changes, "TickId", "left_anti")
-                table.replace(kept.unionByName(changes.drop("FormerDate")), days)
-    return bool(days)
-
-
-def _newer_than_stored(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows to write, each with the ``FormerDate`` under which its old version is filed."""
-    authority = F.struct("IssuedAt", "CorrectionId")
-    current = stored.join(offered, "TickId", "left_semi").select(
-        "TickId", F.struct(authority.alias("Authority"), "TradeDate").alias("Stored")
-    )
-    is_new = F.col("Stored").isNull()
-    former_date = F.when(is_new, date_of("SaleDateTime")).otherwise(F.col("Stored.TradeDate"))
-    new_date = F.when(F.col("Cancelled"), former_date).otherwise(date_of("SaleDateTime"))
-    return (
-        offered.select("TickId", "Version.*")
-        .join(current, "TickId", "left")
-        .where(is_new | (authority > F.col("Stored.Authority")))
-        .withColumns({"TradeDate": new_date, "FormerDate": former_date})
-        .drop("Stored")
-    )
+    notices = VersionedTable(corrections.sparkSession, f"{table_path}/notices", "IssuedAt")
+    offered, before = deciding_versions(corrections), notices.version
+    if before:
+        known = _within_ids_of(notices.read(), corrections)
+        known = known.selectExpr("TickId AS KnownId", "Version AS KnownVersion")
+        is_stale = F.expr("KnownId = TickId AND KnownVersion >= Version")
+        offered = offered.join(known, is_stale, "left_anti")
+    elif offered.isEmpty():
+        return False
+    notices.merge(offered.select("*", "Version.IssuedAt"))
+    return notices.version > before
+
+
+def _within_ids_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Narrow ``rows`` to the range of ``TickId`` in ``others``, which lets Parquet skip the rest."""
+    lowest, highest = others.agg(F.min("TickId"), F.max("TickId")).first()
+    return rows.where(F.col("TickId").between(lowest or 0, highest or 0))
 
 
 def publish_hours(ticks: DataFrame, table_path: str) -> None:
@@ -87,19 +83,22 @@ def restate_hours(ticks: DataFrame, corrections: DataFrame, table_path: str) ->
     the hours that a tick has left or entered, with ``OldTickCount`` beside their new figures.
     """
     table = VersionedTable(ticks.sparkSession, table_path)
-    published = table.read()
-    notices = materialize(deciding_versions(corrections))
-    touched = materialize(_touched_hours(ticks, corrections, notices))
-
-    # A high or low cannot be taken back, so touched hours, and only those, are summed afresh.
-    sold_in = floor_div("SaleDateTime", HOUR)
-    nearby = ticks.join(touched, sold_in.eqNullSafe(F.col("Hour")), "left_semi")
-    restated = materialize(_before_and_after(nearby, notices))
-
-    published_for = F.unix_date("TradeDate") * 24 + F.col("HourOfDay")
-    untouched = published.join(touched, published_for.eqNullSafe(F.col("Hour")), "left_anti")
-    still_traded = restated.where(F.col("TickCount") > 0).select(*published.columns)
-    table.replace(untouched.union(still_traded))
+    published, ticks = table.read(), with_nanosecond_times(ticks)
+    with workspace(ticks.sparkSession) as store:
+        notices = store(deciding_versions(corrections))
+        touched = store(_touched_hours(ticks, corrections, notices))
+
+        # A high or low cannot be taken back, so touched hours, and only those, are summed afresh.
+        # The calendar bounds their number.
+        is_near = around_periods("SaleDateTime", [hour for (hour,) in touched.collect()], HOUR)
+        is_touched = floor_div("SaleDateTime", HOUR).eqNullSafe(F.col("Hour"))
+        nearby = ticks.where(is_near).join(touched, is_touched, "left_semi")
+        restated = materialize(_before_and_after(nearby, notices))
+
+        published_for = F.unix_date("TradeDate") * 24 + F.col("HourOfDay")
+        untouched = published.join(touched, published_for.eqNullSafe(F.col("Hour")), "left_anti")
+        still_traded = restated.where(F.col("TickCount") > 0).select(*published.columns)
+        table.replace(untouched.union(still_traded))
     return restated.where("Changed").drop("Changed")
 
 
@@ -109,7 +108,7 @@ def _touched_hours(ticks: DataFrame, corrections: DataFrame, notices: DataFrame)
     Overruled amendments count too, since an earlier restatement may have published them.
     """
     hour = floor_div("SaleDateTime", HOUR).alias("Hour")
-    originals = ticks.join(notices, "TickId", "left_semi").select(hour)
+    originals = _within_ids_of(ticks, notices).join(notices, "TickId", "left_semi").select(hour)
     return originals.union(corrections.where(F.col("Kind") == "AMEND").select(hour)).distinct()
 
 

@@ -1,11 +1,9 @@
 """A stored summary per symbol, date and hour that is kept current load by load."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from tickloom.analytics.summaries import summarize_by_date_and_hour
 from tickloom.functions.measures import merged_figures
-from tickloom.scratch import staged
-from tickloom.sinks.parquet import days_of
 from tickloom.sinks.versioned import Change, VersionedTable
 
 
@@ -20,10 +18,7 @@ def merge_load(ticks: DataFrame, load_name: str, table_path: str) -> bool:
     change = Change(load_name)
     if table.has_applied(change):
         return False
-    dates = Observation()
-    summary = summarize_by_date_and_hour(ticks, "Symbol").observe(dates, days_of("TradeDate"))
-    with staged(spark, summary) as hours:
-        table.merge(hours, _add_up, change, dates.get["Days"])
+    table.merge(summarize_by_date_and_hour(ticks, "Symbol"), _add_up, change)
     return True
 
 

@@ -28,7 +28,12 @@ def corrected_versions(corrections: DataFrame) -> DataFrame:
 
 def deciding_versions(corrections: DataFrame) -> DataFrame:
     """The one corrected version in force for each ``TickId`` that has any."""
-    return corrected_versions(corrections).groupBy("TickId").agg(F.max("Version").alias("Version"))
+    return in_force(corrected_versions(corrections))
+
+
+def in_force(versions: DataFrame, *keys: str) -> DataFrame:
+    """The ``Version`` with the most authority, for each ``TickId`` and further ``keys``."""
+    return versions.groupBy("TickId", *keys).agg(F.max("Version").alias("Version"))
 
 
 def _version(issued_at: Column, correction_id: Column, cancelled: Column) -> Column:

@@ -13,14 +13,16 @@ Until the manifest exists, readers see the previous version. Earlier versions ar
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import filesystem
+from tickloom.scratch import staged
+from tickloom.sinks.parquet import days_of
 from tickloom.sources.parquet import read_folders
 
 # Some dates of a table, spelt as ``days_of`` spells them, or None for all of it.
@@ -92,23 +94,25 @@ class VersionedTable:
     def merge(
         self,
         rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        change: Change,
-        days: Days = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        change: Change | None = None,
     ) -> None:
-        """Add partial results that fall on ``days``: ``combine`` reduces old and new rows."""
-        parts = self.read(days).unionByName(rows) if self.version else rows
-        self.replace(combine(parts), days, change)
+        """Add partial results: ``combine`` reduces them and the stored rows of the same dates.
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], change: Change, days: Days = None
-    ) -> None:
-        """Insert ``rows``, which fall on ``days``, in place of stored rows with the same keys."""
-        if self.version:
-            stored = self.read(days)
-            same_keys = [stored[key].eqNullSafe(rows[key]) for key in keys]
-            rows = stored.join(rows, same_keys, "left_anti").unionByName(rows)
-        self.replace(rows, days, change)
+        ``rows`` are computed once. Other dates are not rewritten, so no rows make no change.
+        """
+        if change and self.has_applied(change):
+            return
+        if not self.version:
+            self.replace(combine(rows), change=change)
+        elif not self._date_column:
+            self.replace(combine(self.read().unionByName(rows)), change=change)
+        else:
+            dates = Observation()
+            watched = rows.observe(dates, days_of(F.col(self._date_column).cast("date")))
+            with staged(self.spark, watched) as new:
+                if days := dates.get["Days"]:
+                    self.replace(combine(self.read(days).unionByName(new)), days, change)
 
     def obsolete_folders(self) -> list[str]:
         """Data folders that this version does not use. Ask while no writer is running."""

@@ -15,6 +15,7 @@ from tickloom.functions.times import (
 )
 from tickloom.operators.bars import bar_report, merge_bars, price_bars
 from tickloom.operators.cleaning import trade_date, valid_trades
+from tickloom.scratch import staged
 from tickloom.sinks.parquet import write_parquet
 from tickloom.sinks.versioned import Change, VersionedTable
 from tickloom.streaming.runtime import start_batches
@@ -40,10 +41,10 @@ def start_bars(
         return bars.withColumn("TradeDate", date_of("Bar", BAR_WIDTH))
 
     def store(batch: DataFrame, change: Change) -> None:
-        trades, days = seen.admit(batch, change.sequence)
-        write_parquet(trades.where(is_late), f"{folder}/late/Batch={change.sequence}")
-        bars = dated(price_bars(trades.where(~is_late), BAR_WIDTH))
-        table.merge(bars, lambda parts: dated(merge_bars(parts)), change, days)
+        with staged(ticks.sparkSession, seen.admit(batch, change.sequence)) as trades:
+            write_parquet(trades.where(is_late), f"{folder}/late/Batch={change.sequence}")
+            bars = dated(price_bars(trades.where(~is_late), BAR_WIDTH))
+            table.merge(bars, lambda parts: dated(merge_bars(parts)), change)
 
     return start_batches(valid_trades(ticks, trade_date(), "ReceivedAt"), store, folder, every)
 
@@ -68,10 +69,9 @@ def start_price_board(ticks: DataFrame, folder: str, every: str | None = None) -
         return merge_bars(parts).withColumn("Age", age).where(F.col("Age") == 1).drop("Age")
 
     def store(batch: DataFrame, change: Change) -> None:
-        trades = seen.admit(batch, change.sequence).ticks
-        table.merge(price_bars(trades, DAY), latest_day, change)
+        table.merge(price_bars(seen.admit(batch, change.sequence), DAY), latest_day, change)
 
-    return start_batches(valid_trades(ticks, trade_date()), store, folder, every)
+    return start_batches(valid_trades(ticks), store, folder, every)
 
 
 def read_price_board(spark: SparkSession, folder: str) -> DataFrame:

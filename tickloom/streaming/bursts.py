@@ -26,8 +26,7 @@ def start_bursts(ticks: DataFrame, folder: str, every: str | None = None) -> Str
         return _join_up(spans, "Symbol", "TradeDate")
 
     def store(batch: DataFrame, change: Change) -> None:
-        trades, days = seen.admit(batch, change.sequence)
-        table.merge(_spans(trades), within_dates, change, days)
+        table.merge(_spans(seen.admit(batch, change.sequence)), within_dates, change)
 
     return start_batches(valid_trades(ticks, trade_date()), store, folder, every)
 

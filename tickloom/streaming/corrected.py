@@ -1,32 +1,21 @@
 """A live hour-of-day summary that stays right while trades are amended and cancelled.
 
-A batch looks up the earlier versions of just its own ticks, takes back the ones it supersedes and
-adds the new ones. The running figures are kept as tallies from which a tick can be removed without
-a trace:
-
-* Prices are counted per level, so the next high is known when the highest trade is cancelled.
-* An amount is a whole multiple of a power of two, and those multiples are summed as integers.
-  Subtracting from a floating-point sum would leave the rounding error of a huge misprint, or its
-  NaN, in the total for good.
+Every version of every tick is logged by block of ids, and each block has its own small summary. A
+batch sums up afresh the blocks it touches, and the published summary combines all blocks'. Nothing
+is ever subtracted, so a cancelled high, or a huge misprint, leaves no trace.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.measures import MEASURES, is_finite
+from tickloom.functions.measures import counted_figures, merged_figures
 from tickloom.operators.cleaning import trade_hour
-from tickloom.operators.corrections import corrected_versions, original_versions
-from tickloom.operators.id_sets import is_in_packed_set, pack_ids
-from tickloom.scratch import staged
+from tickloom.operators.corrections import corrected_versions, in_force, original_versions
 from tickloom.sinks.versioned import Change, VersionedTable
 from tickloom.streaming.logs import IdLog
 from tickloom.streaming.runtime import start_batches
 
-# A double has 53 significant bits; two more allow for rounding in the logarithm.
-_MULTIPLE_BITS = 55
-_SMALLEST_EXPONENT = -1074
-
 
 def start_corrected_summary(
     ticks: DataFrame, corrections: DataFrame, folder: str, every: str | None = None
@@ -34,78 +23,28 @@ def start_corrected_summary(
     """Keep the summary of the ticks in force. A correction may arrive before its tick."""
     spark = ticks.sparkSession
     log = IdLog(spark, f"{folder}/versions", "TickId")
-    tallies = VersionedTable(spark, f"{folder}/tallies")
+    by_block = VersionedTable(spark, f"{folder}/blocks")
     summary = VersionedTable(spark, f"{folder}/summary")
 
     def store(batch: DataFrame, change: Change) -> None:
-        arrived, nearby = log.append(batch, change.sequence)
-        with staged(spark, pack_ids(arrived, "TickId").drop("Rows")) as ids:
-            earlier = nearby.join(ids, is_in_packed_set("TickId"), "left_semi")
-            tallies.merge(_entries(_replacements(earlier, arrived)), _add_up, change)
-        summary.replace(_summarize(tallies.read()), change=change)
+        arrived, earlier, blocks = log.append(batch, change.sequence)
+        figures = (
+            in_force(arrived.union(earlier), "Block")
+            .select("Block", "Version.*")
+            .where(~F.col("Cancelled"))
+            .groupBy("Block", trade_hour())
+            .agg(*counted_figures())
+        )
+        if by_block.version:
+            figures = figures.union(by_block.read().where(~F.col("Block").isin(blocks)))
+        by_block.replace(figures.hint("rebalance"), change=change)
+        summary.replace(by_block.read().groupBy("HourOfDay").agg(*merged_figures()), change=change)
 
     versions = original_versions(ticks).unionByName(corrected_versions(corrections))
-    return start_batches(versions, store, folder, every)
+    unnamed = versions.withColumn("Version", F.col("Version").dropFields("Symbol"))
+    return start_batches(unnamed, store, folder, every)
 
 
 def read_corrected_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The summary after the latest complete batch."""
     return VersionedTable(spark, f"{folder}/summary").read()
-
-
-def _replacements(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The versions that come into force, with ``Sign`` 1, and those that leave it, with -1.
-
-    For a copy or an outdated notice both are the same version, so they cancel out.
-    """
-    versions = earlier.withColumn("Former", F.col("Version")).unionByName(
-        arrived, allowMissingColumns=True
-    )
-    return (
-        versions.groupBy("TickId")
-        .agg(F.max("Former").alias("Former"), F.max("Version").alias("Current"))
-        .selectExpr("stack(2, -1L, Former, 1L, Current) AS (Sign, Version)")
-        .where(~F.col("Version.Cancelled"))
-        .select("Sign", "Version.*")
-    )
-
-
-def _entries(signed_ticks: DataFrame) -> DataFrame:
-    """One tally entry per tick and measure, stating the value as ``Multiple`` times ``Unit``."""
-    value = F.col("Value")
-    is_amount = (F.col("Measure") != "Price") & is_finite("Value") & (value != 0)
-    exponent = F.greatest(F.floor(F.log2(F.abs(value))) - _MULTIPLE_BITS, F.lit(_SMALLEST_EXPONENT))
-    multiple = F.when(is_amount, (value / F.col("Unit")).cast("long")).otherwise(1)
-    return (
-        signed_ticks.select("Sign", trade_hour(), *MEASURES)
-        .unpivot(["Sign", "HourOfDay"], list(MEASURES), "Measure", "Value")
-        .withColumn("Unit", F.when(is_amount, F.pow(F.lit(2.0), exponent)).otherwise(value))
-        .select(
-            "HourOfDay",
-            "Measure",
-            "Unit",
-            F.col("Sign").alias("Ticks"),
-            (F.col("Sign") * multiple).cast("decimal(38,0)").alias("Multiple"),
-        )
-    )
-
-
-def _add_up(entries: DataFrame) -> DataFrame:
-    tallies = entries.groupBy("HourOfDay", "Measure", "Unit").agg(
-        F.sum("Ticks").alias("Ticks"), F.sum("Multiple").alias("Multiple")
-    )
-    return tallies.where(F.col("Ticks") > 0)
-
-
-def _summarize(tallies: DataFrame) -> DataFrame:
-    def of(measure: str, value: Column) -> Column:
-        return F.when(F.col("Measure") == measure, value)
-
-    amount = F.col("Unit") * F.col("Multiple").cast("double")
-    return tallies.groupBy("HourOfDay").agg(
-        F.sum(of("Price", F.col("Ticks"))).alias("TickCount"),
-        F.sum(of("SaleValue", amount)).alias("TotalSaleValue"),
-        F.sum(of("Quantity", amount)).alias("TotalQuantity"),
-        F.max(of("Price", F.col("Unit"))).alias("MaxPrice"),
-        F.min(of("Price", F.col("Unit"))).alias("MinPrice"),
-    )

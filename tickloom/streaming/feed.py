@@ -1,15 +1,13 @@
 """Jobs on the raw tick feed: its hourly summary, its archive and its delay."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.analytics.summaries import summarize_by_hour
 from tickloom.functions.times import MICROSECOND, SECOND, UTC, clock_to_micros, floor_div
 from tickloom.operators.decode import decode_sale_time
-from tickloom.scratch import staged
 from tickloom.sinks.csv import write_csv_file
-from tickloom.sinks.parquet import days_of
 from tickloom.sinks.versioned import Change, VersionedTable
 from tickloom.sources.csv import read_csv
 from tickloom.sources.feeds import FEED_SCHEMAS
@@ -49,7 +47,7 @@ def start_archive(ticks: DataFrame, folder: str, every: str | None = None) -> St
     seen = SeenTicks(ticks.sparkSession, folder)
 
     def store(batch: DataFrame, change: Change) -> None:
-        new = seen.admit(batch, change.sequence).ticks
+        new = seen.admit(batch, change.sequence)
         archive.append(new.hint("rebalance", "TradeDate"), change.sequence)
 
     return start_batches(_for_archive(ticks), store, folder, every)
@@ -70,29 +68,29 @@ def start_feed_delay(
 ) -> StreamingQuery:
     """Track each market's delay from sale to arrival, over 15 minutes, every 5 minutes.
 
-    The state grows by one small row per market and window, whatever the feed's volume.
+    Each batch's windows are added to the stored ones, so the executors hold no state.
     """
     table = VersionedTable(ticks.sparkSession, f"{folder}/delays", "WindowStart")
     delay = clock_to_micros("ReceivedAt") - floor_div("SaleDateTime", MICROSECOND)
-    windows = (
-        ticks.groupBy("Market", F.window("ReceivedAt", "15 minutes", "5 minutes"))
-        .agg(
-            F.count("*").alias("RowCount"),
-            F.count_if(delay > late_after // MICROSECOND).alias("LateCount"),
-            F.max(delay).alias("MaxDelayMicros"),
-        )
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "WindowStart")
+    single_rows = ticks.select(
+        "Market",
+        F.window("ReceivedAt", "15 minutes", "5 minutes")["start"].alias("WindowStart"),
+        F.lit(1).alias("RowCount"),
+        F.when(delay > late_after // MICROSECOND, 1).otherwise(0).alias("LateCount"),
+        delay.alias("MaxDelayMicros"),
     )
 
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("Market", "WindowStart").agg(
+            F.sum("RowCount").alias("RowCount"),
+            F.sum("LateCount").alias("LateCount"),
+            F.max("MaxDelayMicros").alias("MaxDelayMicros"),
+        )
+
     def store(batch: DataFrame, change: Change) -> None:
-        dates = Observation()
-        watched = batch.observe(dates, days_of(F.col("WindowStart").cast("date")))
-        # Reading the batch is what updates the state, so it must happen exactly once.
-        with staged(ticks.sparkSession, watched) as updated:
-            table.upsert(updated, ["Market", "WindowStart"], change, dates.get["Days"])
+        table.merge(add_up(batch), add_up, change)
 
-    return start_batches(windows, store, folder, every, "update")
+    return start_batches(single_rows, store, folder, every)
 
 
 def read_feed_delay(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Append-only Parquet storage, in which a streaming job looks up what earlier batches brought.
 
-A batch that is offered again after a failure overwrites its own folders and nothing else.
+Both logs are plain partitioned tables, ``<path>/<column>=<value>/Batch=<number>/``. A lookup names
+its partitions, so the rest of the history is not even listed. A batch that is offered again after a
+failure overwrites its own folders and nothing else.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,78 +14,89 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import filesystem
-from tickloom.sources.parquet import empty_table, read_folders
+from tickloom.sources.parquet import empty_table
 
-# A batch may be only a few files. Small row groups still let many tasks share the reading.
-SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 125_000}
+# A batch may be only a few files. Small row groups still let many tasks share the reading, and
+# small pages let a filter on a sorted column skip most of a file.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 125_000, "parquet.page.row.count.limit": 2_000}
+
+BLOCK_IDS_SETTING = "spark.tickloom.idsPerBlock"
+_BLOCK_IDS_RANGE = 2**12, 2**24
+# Block numbers wrap around, which bounds the folders however scattered the ids are.
+_BLOCKS = 65_521
 
 
 @dataclass(frozen=True)
 class DateLog:
-    """Rows filed as ``<path>/TradeDate=<date>/Batch=<number>/``, readable as plain Parquet."""
+    """Rows filed by their ``TradeDate``."""
 
     spark: SparkSession
     path: str
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows of a batch."""
-        filed = rows.withColumn("Batch", F.lit(batch))
-        writer = filed.write.options(**SMALL_ROW_GROUPS, partitionOverwriteMode="dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=["TradeDate", "Batch"])
+    def append(self, rows: DataFrame, batch: int, *order: str) -> None:
+        """Add the rows of a batch, each file sorted by the ``order`` columns."""
+        _append(rows, self.path, "TradeDate", batch, *order)
 
     def read(self, schema: StructType, days: Collection[str]) -> DataFrame:
-        """The rows of the given days. The files of other dates are not even listed."""
-        wanted = {f"TradeDate={day}" for day in days}
-        present = sorted(wanted.intersection(filesystem.list_names(self.spark, self.path)))
-        if not present:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in present)).select(*schema.names)
+        """The rows of the given days."""
+        folders = (f"{self.path}/TradeDate={day}" for day in days)
+        present = (folder for folder in folders if filesystem.is_folder(self.spark, folder))
+        return _read(self.spark, self.path, schema, present).drop("Batch")
 
 
 class Logged(NamedTuple):
-    """A batch as it was stored, and the rows of earlier batches within its range of ids."""
+    """A batch as it was stored, and the earlier rows in its ``blocks``; each with its ``Block``."""
 
     arrived: DataFrame
     earlier: DataFrame
+    blocks: list[int]
 
 
+@dataclass(frozen=True)
 class IdLog:
-    """Rows filed as ``<path>/rows/<batch>/``, to be found again by a bigint id.
+    """Rows filed by blocks of consecutive values of a bigint id.
 
-    An empty file ``<path>/index/<batch>_<lowest>_<highest>`` records each batch's range of ids.
-    Ids follow arrival, so a new batch overlaps only a few recent ones, however long the log is.
+    Ids follow arrival, so a batch falls into a few recent blocks, and a stray old id costs one more.
+    A block is about as large as the log's first batch, unless ``BLOCK_IDS_SETTING`` is set by then.
     """
 
-    def __init__(self, spark: SparkSession, path: str, id_column: str):
-        self.spark = spark
-        self.path = path
-        self._id = F.col(id_column)
-        names = filesystem.list_names(spark, f"{path}/index")
-        entries = (map(int, name.split("_")) for name in names)
-        self._ranges = {batch: (lowest, highest) for batch, lowest, highest in entries}
+    spark: SparkSession
+    path: str
+    id_column: str
+    ids_per_row: int = 1
 
     def append(self, rows: DataFrame, batch: int) -> Logged:
         """Add the rows of a batch."""
-        ids = Observation()
-        watched = rows.observe(ids, F.min(self._id).alias("Low"), F.max(self._id).alias("High"))
-        writer = watched.write.options(**SMALL_ROW_GROUPS)
-        writer.parquet(f"{self.path}/rows/{batch}", mode="overwrite")
-        lowest, highest = ids.get["Low"], ids.get["High"]
-        if lowest is None:
-            nothing = empty_table(self.spark, rows.schema)
-            return Logged(nothing, nothing)
-
-        if batch not in self._ranges:
-            filesystem.create_text(self.spark, f"{self.path}/index/{batch}_{lowest}_{highest}", "")
-            self._ranges[batch] = lowest, highest
-        overlapping = [
-            number
-            for number, (low, high) in self._ranges.items()
-            if number < batch and low <= highest and lowest <= high
-        ]
-        earlier = self._read(rows.schema, overlapping).where(self._id.between(lowest, highest))
-        return Logged(self._read(rows.schema, [batch]), earlier)
-
-    def _read(self, schema: StructType, batches: list[int]) -> DataFrame:
-        return read_folders(self.spark, schema, [f"{self.path}/rows/{batch}" for batch in batches])
+        block = F.pmod(F.shiftright(self.id_column, self._block_bits(rows)), F.lit(_BLOCKS))
+        rows, touched = rows.withColumn("Block", block), Observation()
+        watched = rows.observe(touched, F.collect_set("Block").alias("Blocks"))
+        _append(watched, self.path, "Block", batch)
+        blocks = touched.get["Blocks"]
+        folders = (f"{self.path}/Block={number}" for number in blocks)
+        stored, number = _read(self.spark, self.path, rows.schema, folders), F.col("Batch")
+        arrived, earlier = (stored.where(c).drop("Batch") for c in (number == batch, number < batch))
+        return Logged(arrived, earlier, blocks)
+
+    def _block_bits(self, rows: DataFrame) -> int:
+        """How many low bits of the id vary within a block. This is settled once, and recorded."""
+        record = f"{self.path}/_block_bits"
+        if not filesystem.exists(self.spark, record):
+            fewest, most = _BLOCK_IDS_RANGE
+            chosen = self.spark.conf.get(BLOCK_IDS_SETTING, None)
+            ids = int(chosen or min(max(rows.count() * self.ids_per_row, fewest), most))
+            bits = ((ids - 1) // self.ids_per_row).bit_length()
+            filesystem.create_text(self.spark, record, str(bits))
+        return int(filesystem.read_text(self.spark, record))
+
+
+def _append(rows: DataFrame, path: str, column: str, batch: int, *order: str) -> None:
+    filed = rows.withColumn("Batch", F.lit(batch)).sortWithinPartitions(column, "Batch", *order)
+    writer = filed.write.options(**SMALL_ROW_GROUPS, partitionOverwriteMode="dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=[column, "Batch"])
+
+
+def _read(spark: SparkSession, path: str, schema: StructType, folders: Iterable[str]) -> DataFrame:
+    schema, folders = StructType(list(schema)).add("Batch", "long"), sorted(folders)
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)

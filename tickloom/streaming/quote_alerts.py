@@ -1,15 +1,16 @@
 """Alerts for trades priced outside every bid and ask of the minute before them.
 
 A stream-stream join would pair each trade with all of that minute's quotes, and could not take an
-alert back when a late quote explains the price. Instead both feeds are logged by date. A batch
-judges afresh only the symbol-minutes that its rows bear on, and replaces their alerts.
+alert back when a late quote explains the price. Instead both feeds are logged by date, in order of
+time. A batch reads back the hours that its rows bear on, judges afresh only their symbol-minutes,
+and replaces those alerts.
 """
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import MINUTE, date_of, floor_div
+from tickloom.functions.times import MINUTE, around_periods, date_of, floor_div
 from tickloom.operators.cleaning import is_trade, is_usable_quote
 from tickloom.operators.id_sets import is_in_packed_set, pack_ids, with_neighbours, word_ends
 from tickloom.operators.ordered import highest, lowest, total
@@ -31,11 +32,14 @@ def start_quote_alerts(
     days_reached = days_of(*(date_of(minute, MINUTE) for minute in word_ends()))
 
     def store(batch: DataFrame, change: Change) -> None:
-        log.append(batch, change.sequence)
-        dates = Observation()
-        with staged(spark, _reach(batch).observe(dates, days_reached)) as reach:
-            days = dates.get["Days"]
-            alerts = _alerts(_against(log.read(batch.schema, days), reach, "left_semi"))
+        log.append(batch, change.sequence, "Time")
+        found = Observation()
+        watched = _reach(batch).observe(found, days_reached, F.collect_set("Word").alias("Words"))
+        with staged(spark, watched) as reach:
+            days = found.get["Days"]
+            is_near = around_periods("Time", found.get["Words"], 64 * MINUTE)
+            nearby = log.read(batch.schema, days).where(is_near)
+            alerts = _alerts(_against(nearby, reach, "left_semi"))
             if table.version:
                 alerts = alerts.unionByName(_against(table.read(days), reach, "left_anti"))
             table.replace(alerts, days, change)

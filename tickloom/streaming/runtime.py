@@ -1,11 +1,12 @@
 """Start a streaming query that hands each batch to a function."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.filesystem import is_on_local_disk
+from tickloom import filesystem
 from tickloom.session import settings
 from tickloom.sinks.versioned import Change
 
@@ -13,6 +14,9 @@ from tickloom.sinks.versioned import Change
 # task and several files. The scan that feeds them is as parallel as ever.
 _STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
 
+# Names the query that a folder's outputs stem from, and the last batch that it began.
+_PROGRESS = "progress.json"
+
 _FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -29,12 +33,20 @@ def start_batches(
     """Start a query that calls ``handle`` with each batch of ``rows`` and the batch's identity.
 
     ``rows`` are plain rows in ``append`` mode, and an aggregate in any other. After a failure
-    Spark offers the same batch again, under the same identity.
+    Spark offers the same batch again, under the same identity. A new checkpoint would use those
+    identities for other rows, so a folder whose own checkpoint is gone is refused.
     """
     spark = rows.sparkSession
+    _require_own_checkpoint(spark, folder)
+
+    def run(batch: DataFrame, number: int) -> None:
+        progress = json.dumps({"query": _query_id(spark, folder), "batch": number})
+        filesystem.create_text(spark, f"{folder}/{_PROGRESS}", progress, replace=True)
+        handle(batch, Change("stream", number))
+
     writer = (
         rows.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, number: handle(batch, Change("stream", number)))
+        .foreachBatch(run)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     for_state = {} if mode == "append" else _STATE_PARTITIONS
@@ -42,8 +54,26 @@ def start_batches(
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
+def _query_id(spark: SparkSession, folder: str) -> str:
+    return json.loads(filesystem.read_text(spark, f"{folder}/checkpoint/metadata"))["id"]
+
+
+def _require_own_checkpoint(spark: SparkSession, folder: str) -> None:
+    if not filesystem.exists(spark, f"{folder}/{_PROGRESS}"):
+        return
+    progress = json.loads(filesystem.read_text(spark, f"{folder}/{_PROGRESS}"))
+    needed = (f"{folder}/checkpoint/{name}" for name in ("metadata", f"offsets/{progress['batch']}"))
+    is_whole = all(filesystem.exists(spark, path) for path in needed)
+    if not is_whole or _query_id(spark, folder) != progress["query"]:
+        raise RuntimeError(
+            f"the checkpoint that wrote {folder} is missing or out of date; "
+            "restore it, or build the job up again in a new folder"
+        )
+
+
 def _for_checkpoint(spark: SparkSession, folder: str) -> dict[str, str]:
     """On a mounted disk, Spark's usual manager starts several processes per file it renames."""
-    if is_on_local_disk(spark, folder) and not spark.conf.get(_FILE_MANAGER_SETTING, None):
+    is_local = filesystem.is_on_local_disk(spark, folder)
+    if is_local and not spark.conf.get(_FILE_MANAGER_SETTING, None):
         return {_FILE_MANAGER_SETTING: _PLAIN_RENAMES}
     return {}

@@ -2,43 +2,24 @@
 
 ``dropDuplicates`` would have to hold every id on the executors for good, and it sends a whole pile
 of copies to one task. The ids are logged as packed sets in Parquet instead, 64 to a row, and a
-batch consults only the part of the log that covers its own range of ids.
+batch consults only the blocks of the log that its own ids fall in.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.copies import collapse_copies
 from tickloom.operators.id_sets import is_in_packed_set, pack_ids
-from tickloom.sinks.parquet import days_of
 from tickloom.streaming.logs import IdLog
 
-# More rows than this for 64 consecutive ids count as a pile of copies.
-_PILE_ROWS = 1_000
-
-
-class Arrivals(NamedTuple):
-    """The ticks that are new in a batch, and days that include all of their dates."""
-
-    ticks: DataFrame
-    days: list[str]
-
 
 class SeenTicks:
     """The ``TickId`` of every tick that the job in ``folder`` has been given."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._log = IdLog(spark, f"{folder}/seen", "Word")
-
-    def admit(self, batch: DataFrame, number: int) -> Arrivals:
-        """Record a batch of ticks with their ``TradeDate``, and return each new one once."""
-        found = Observation()
-        piles = F.count_if(F.col("Rows") > _PILE_ROWS).alias("Piles")
-        words = pack_ids(batch, "TickId", "TradeDate").observe(found, days_of("TradeDate"), piles)
-        known = self._log.append(words.select("Word", "Bits"), number).earlier
+        self._log = IdLog(spark, f"{folder}/seen", "Word", ids_per_row=64)
 
-        distinct = collapse_copies(batch, piled=found.get["Piles"] > 0).drop("Rows")
-        new = distinct.join(known, is_in_packed_set("TickId"), "left_anti")
-        return Arrivals(new, found.get["Days"])
+    def admit(self, batch: DataFrame, number: int) -> DataFrame:
+        """Record a batch of ticks, and return each new one once."""
+        known = self._log.append(pack_ids(batch, "TickId").drop("Rows"), number).earlier
+        distinct = collapse_copies(batch).drop("Rows")
+        return distinct.join(known, is_in_packed_set("TickId"), "left_anti")

@@ -29,6 +29,10 @@ ZONES = {
     "BAD": "Mars/Olympus",
     "OFF": "+10:00",
 }
+SESSION_BOUNDS = [
+    *((first, last) for first in (-99, None) for last in (200, None)),
+    *((5, 4), (300, 300), (-(2**63), 2**63 - 1)),
+]
 TIME_TEXTS = [
     "2024-10-06 02:30:00",
     "2024-03-10 02:30:00",
@@ -116,6 +120,18 @@ def tables(seed: int, size: int = 1500) -> dict[str, list[dict]]:
             }
             for number, count in list(enumerate(arrived))[1:]
         ],
+        "tick_receipts": dice.with_copies(
+            [
+                {"TickId": tick_id, "SessionId": session}
+                for session in range(-1, 7)
+                for tick_id in [ids[0], *range(-70, 260), ids[-1]]
+                if dice.random() < 0.9 or 0 <= tick_id < 130
+            ]
+        ),
+        "feed_sessions": [
+            {"SessionId": session, "FirstTickId": first, "LastTickId": last}
+            for session, (first, last) in enumerate(SESSION_BOUNDS * 2)
+        ],
         "instruments": [
             {"Symbol": symbol, "Sector": None if symbol == "CCC" else "Mining"}
             for symbol in [*SYMBOLS, "IDLE"]

@@ -52,6 +52,8 @@ SCHEMAS = {
         "Reason": _TEXT,
     },
     "deliveries": {"DeliveryId": _ID, "FileName": _TEXT, "CreatedAt": _CLOCK, "DeclaredTicks": _ID},
+    "tick_receipts": {"TickId": _ID, "SessionId": _ID, "Line": _TEXT, "ReceivedAt": _CLOCK},
+    "feed_sessions": {"SessionId": _ID, "FirstTickId": _ID, "LastTickId": _ID},
     "instruments": dict.fromkeys(["Symbol", "ListingMarket", "Issuer", "Sector", "Profile"], _TEXT),
     "markets": dict.fromkeys(["Market", "MarketName", "ZoneName"], _TEXT),
     "market_phases": {

@@ -51,6 +51,19 @@ def test_a_failure_gives_status_one_and_says_why(run, caplog):
     assert run("report hourly_summary --data-dir {data} --output-path {data}") == 1
 
 
+def test_an_output_name_that_looks_like_a_glob_gives_status_zero(run):
+    assert run("hourly --input-path {data}/ticks.parquet --output-path {out}/out[1].csv") == 0
+
+
+def test_a_report_takes_a_zone_or_a_cutoff_if_it_has_a_use_for_one(run, tmp_path):
+    paths = "--data-dir {data} --output-path {out}/report"
+    assert run(f"report hourly_summary --zone Asia/Tokyo {paths}") == 0
+    assert set(pq.read_table(tmp_path / "report")["HourOfDay"].to_pylist()) == {18, None}
+    assert run(f"report forecast_hourly_quantity --cutoff 2024-10-01 {paths}") == 0
+    assert values(tmp_path / "report", "ActualQuantity") == [2.0]
+    assert run(f"report hourly_summary --cutoff 2024-10-01 {paths}") == 1
+
+
 def test_the_layout_can_be_chosen_and_verbose_shows_input_and_result(run, tmp_path, capsys):
     paths = "--input-path {data}/ticks.parquet --output-path {out}/summary.csv"
     assert run(f"hourly {paths} --layout folder --verbose") == 0
@@ -80,11 +93,21 @@ def test_stored_ticks_are_corrected_and_old_folders_listed(run, tmp_path, capsys
     assert run("store --input-path {data}/ticks.parquet" + output) == 0
     assert run("correct --input-path {data}/tick_corrections.parquet" + output) == 0
     assert run("table {out}/table --output-path {out}/copy") == 0
-    assert values(tmp_path / "copy", "Cancelled") == [False, False, True]
+    assert values(tmp_path / "copy", "TickId") == [1, 3]
+    later = write_file(tmp_path / "later.parquet", [tick(4, "2024-10-01 10:00")])
+    assert run(f"store --input-path {later}" + output) == 0
     assert run("obsolete {out}/table") == 0
     assert capsys.readouterr().out.strip().endswith("Day=2024-10-01")
 
 
+def test_appended_loads_are_compacted(run, tmp_path):
+    for _ in range(2):
+        assert run("append --input-path {data}/ticks.parquet --output-path {out}/archive") == 0
+    assert run("compact {out}/archive") == 0
+    (part,) = tmp_path.glob("archive/TradeDate=2024-10-01/*.parquet")
+    assert pq.ParquetFile(part).read()["TickId"].to_pylist() == [1, 1, 2, 2]
+
+
 def test_published_hours_are_restated(run, tmp_path):
     paths = "--input-path {data}/ticks.parquet --output-path {out}/table"
     assert run(f"publish {paths}") == 0

@@ -34,6 +34,8 @@ ADAPTIVE_REPORTS = [
     "hourly_execution_cost",
     "hourly_quoted_spread",
     "stream_trades_outside_quotes",
+    "match_trade_lots",
+    "missing_tick_ranges",
 ]
 
 ROWS = 120_000
@@ -52,6 +54,9 @@ def crowded_dir(tmp_path_factory):
         bid = 100 + step * 13 % 7 / 4
         tables["ticks"].append(tick(10_000 + step, time, price, 1.0 + step))
         tables["quotes"].append(quote(10_000 + step, time, bid, bid + 0.5))
+        tables["tick_receipts"].append({"TickId": 1_000 + 3 * step, "SessionId": -1})
+        report = tables["ticks_typed"][step % 200] | {"Symbol": "AAA", "Quantity": 1 + step % 7}
+        tables["ticks_typed"].append(report | {"ReportId": 10_000 + step})
     for name in ("ticks", "quotes"):
         tables[name] += tables[name][-2:-1] * 500
     return write_tables(tmp_path_factory.mktemp("crowded"), **tables)
@@ -93,13 +98,28 @@ def test_the_many_thousand_slices_of_a_large_cluster_can_be_planned_and_add_up(s
     assert counted.where("Passed = Position + 1").count() == ROWS
 
 
-def test_a_pile_of_copies_is_shrunk_before_the_shuffle(spark, capsys):
-    ticks = spark.range(ROWS).selectExpr("if(id % 3 = 0, 0, id) AS TickId")
-    with settings(spark, {WHOLE_GROUP_ROWS_SETTING: "10000"}):
-        counted = counted_ticks(ticks)
+def test_a_pile_of_copies_is_shrunk_before_the_shuffle_and_planning_reads_nothing(spark, capsys):
+    ticks = spark.range(ROWS).selectExpr("if(id % 3 = 0, 0, id) AS TickId", "id AS Price")
+    counted = counted_ticks(ticks, "Price")
     counted.explain()
     assert "partial_count" in capsys.readouterr().out
-    assert counted.where("Rows > 1").collect() == [(0, ROWS // 3)]
+    assert counted.where("Rows > 1").drop("Price").collect() == [(0, ROWS // 3)]
+    counted_ticks(ticks.where("assert_true(TickId < 0) IS NULL"))
+
+
+def test_a_small_share_of_a_very_large_table_is_still_sliced(spark):
+    rows = spark.range(ROWS).selectExpr("if(id % 20 = 0, -1, id) AS Key", "id DIV 20 AS Position")
+    with settings(spark, {WHOLE_GROUP_ROWS_SETTING: "100"}):
+        groups = OrderedGroups.of(rows, ["Key"], ["Position"])
+    counted = groups.running({"Passed": total(F.lit(1))}).rows
+    assert groups.is_sliced
+    assert counted.where("Passed = if(Key = -1, Position + 1, 1)").count() == ROWS
+
+
+def test_a_second_order_of_sliced_groups_does_not_go_back_to_the_sources(spark, crowded_dir):
+    with settings(spark, {WHOLE_GROUP_ROWS_SETTING: "50"}):
+        costs = REPORTS["hourly_execution_cost"](spark, crowded_dir)
+    assert not any(crowded_dir in file for file in costs.inputFiles())
 
 
 def test_large_but_even_groups_are_left_whole(spark):
@@ -110,7 +130,7 @@ def test_large_but_even_groups_are_left_whole(spark):
 
 
 def test_days_with_many_price_levels_are_clipped_alike_without_being_gathered(spark, crowded_dir):
-    clipped = clipped_range(read_table(spark, crowded_dir, "ticks"), max_levels=5)
+    clipped = clipped_range(read_table(spark, crowded_dir, "ticks"), bins=5)
     assert_same_rows(clipped, run_sql(crowded_dir, definition("clipped_price_range")))
 
 

@@ -12,7 +12,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.tables import frame, rows_of, tick
 from tickloom.analytics.corporate_actions import summarize_by_current_symbol
-from tickloom.operators.correlation import correlate, correlation_links
+from tickloom.operators.correlation import _tiles, closest_peers, correlate, correlation_links
 from tickloom.operators.graph import connected_components
 
 
@@ -59,6 +59,25 @@ def test_correlations_do_not_depend_on_the_tiling(spark, series, block_symbols):
     assert_same_rows(pairs, pa.table(columns, pairs.columns))
 
 
+def test_the_closest_peers_are_the_best_of_all_pairs(spark, series):
+    pairs = [pair for pair in all_correlations(series) if pair[3] is not None]
+    ranked = sorted((-value, *both) for a, b, _, value in pairs for both in ((a, b), (b, a)))
+    expected = [
+        (symbol, rank, peer)
+        for symbol in sorted(series)
+        for rank, peer in enumerate([peer for _, own, peer in ranked if own == symbol][:2], 1)
+    ]
+    peers = closest_peers(as_returns(spark, series), [], 2, 10, block_symbols=8)
+    assert rows_of(peers.select("Symbol", "PeerRank", "Peer")) == expected
+
+
+def test_stocks_of_different_eras_meet_in_no_tile(spark, series):
+    era = series.iloc[:, :8].fillna(0)
+    eras = pd.concat([era, era.set_axis(era.index + 35).add_prefix("later ")], axis=1)
+    tiles = _tiles(as_returns(spark, eras), [], 10, block_symbols=8)
+    assert rows_of(tiles.count()) == [(0, 0, 8), (1, 1, 8)]
+
+
 def test_the_few_links_reported_connect_the_same_groups_as_all_links(spark, series):
     strong = [pair[:2] for pair in all_correlations(series) if (pair[3] or 0) >= 0.8]
     links = correlation_links(as_returns(spark, series), 0.8, 10, block_symbols=8).collect()

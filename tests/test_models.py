@@ -1,6 +1,7 @@
 """Models meet their stated fit, beat simple baselines on held-out dates, and do not peek."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, query
 from tests.tables import frame, nanos, quote, rows_of, tick
-from tickloom.functions.times import DAY, MINUTE
+from tickloom.functions.times import DAY, HOUR, MINUTE
 from tickloom.models.anomalies import rank_unusual_hours
 from tickloom.models.clustering import cluster_profiles
 from tickloom.models.forecast import forecast_volume
 from tickloom.models.price_impact import impact_lines
+from tickloom.models.risk_factors import extract_factors
+from tickloom.models.seasonal import fit_calendar, normal_equations
 from tickloom.models.trade_side import classify_sides
 from tickloom.plans import models
 from tickloom.plans.models import HOLDOUT_START
@@ -205,3 +208,58 @@ def test_a_second_trade_in_an_hour_does_not_make_a_thin_stock_unusual(spark):
     ticks.append(tick(60, 7 * DAY, 10.02, 100.0))
     ranked = rank_unusual_hours(frame(spark, ticks), frame(spark, [], "quotes"))
     assert ranked.where("Unusual OR Score IS NULL").isEmpty()
+
+
+@pytest.mark.parametrize(("hours_each", "spread"), [(2, 3), (3, 3), (2, 10), (3, 10)])
+def test_the_seasonal_search_settles_on_sparse_tables_with_uneven_volumes(hours_each, spread):
+    symbol, size = np.repeat(np.arange(40), hours_each), 24 + 12
+    for seed in range(25):
+        dice = np.random.default_rng(seed)
+        terms = dice.integers([[0], [24]], [[24], [size]], (2, len(symbol)))
+        volume = dice.lognormal(0, spread, len(symbol))
+        totals = np.bincount(terms.ravel(), np.tile(volume, 2), size)
+
+        effects = fit_calendar(totals, partial(normal_equations, symbol, terms, volume, size), 1e-3)
+
+        exposure = np.exp(effects[terms].sum(axis=0))
+        expected = exposure * (np.bincount(symbol, volume) / np.bincount(symbol, exposure))[symbol]
+        assert np.allclose(np.bincount(terms.ravel(), np.tile(expected, 2), size), totals, 1e-3, 0)
+
+
+def assert_principal_components(factors: DataFrame, returns: pd.DataFrame) -> None:
+    """``returns`` has a column per symbol and a row per hour."""
+    returns = returns.loc[:, returns.nunique() > 1].sort_index(axis=1)
+    standard = ((returns - returns.mean()) / returns.std(ddof=0)).to_numpy()
+    count = min(5, standard.shape[1])
+    found = as_pandas(factors).pivot(index="Symbol", columns="Factor")
+    loadings, variances = found["Loading"].to_numpy(), found["FactorVariance"].iloc[0]
+    assert list(found.index) == list(returns)
+    assert np.allclose(loadings.T @ loadings, np.eye(count), 0, 1e-6)
+    assert np.allclose((standard @ loadings).var(axis=0), variances)
+    eigenvalues = np.linalg.eigvalsh(standard.T @ standard / len(standard))[::-1]
+    assert np.allclose(variances, eigenvalues[:count], 0.01, 1e-6)
+
+
+@on_data_sets("medium", "awkward")
+def test_risk_factors_are_the_principal_components_of_hourly_returns(spark, data_dir):
+    moves = query(
+        data_dir,
+        """SELECT Symbol, epoch(date_trunc('hour', SoldAt)) AS Hour,
+                  ln(last(Price ORDER BY SaleDateTime, TickId)
+                     / first(Price ORDER BY SaleDateTime, TickId)) AS Move
+           FROM trades GROUP BY ALL""",
+    )
+    returns = moves.pivot(index="Hour", columns="Symbol", values="Move").fillna(0)
+    assert_principal_components(models.return_risk_factors(spark, data_dir), returns)
+
+
+def test_factors_beyond_the_rank_of_the_returns_are_orthonormal_and_have_no_variance(spark):
+    closes = pd.DataFrame({"A": [2, 1], "B": [1, 3], "C": [4, 2], "D": [5, 5], "E": [1, 1]})
+    sales = [
+        (symbol, hour * HOUR + step, float(price))
+        for symbol in closes
+        for hour in (0, 1)
+        for step, price in enumerate([1, closes[symbol][hour]])
+    ]
+    ticks = [tick(n, time, price, Symbol=symbol) for n, (symbol, time, price) in enumerate(sales)]
+    assert_principal_components(extract_factors(frame(spark, ticks)), np.log(closes))

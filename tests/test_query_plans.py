@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tickloom.functions.times import DAY, around_periods
 from tickloom.plans import REPORTS
+from tickloom.sources.parquet import read_table
 
 # The most shuffles that a report may take, however small some of them are.
 SHUFFLES = {
@@ -31,6 +33,7 @@ SHUFFLES = {
     "hourly_sector_rollup": 2,
     "market_phase_summary": 2,
     "minute_bars": 2,
+    "backtest_breakout_strategy": 3,
 }
 
 
@@ -60,3 +63,16 @@ def test_the_hourly_summary_reads_four_columns_and_aggregates_before_its_shuffle
 def test_the_conditions_for_a_trade_reach_the_parquet_reader(plan_of):
     (pushed,) = re.findall("PushedFilters: .*", plan_of("minute_bars", "formatted"))
     assert "GreaterThan(Price,0.0)" in pushed and "IsNotNull(Symbol)" in pushed
+
+
+def test_touched_periods_reach_the_parquet_reader_as_ranges(spark, small_dir, capsys):
+    is_near = around_periods("SaleDateTime", [4, 3], DAY)
+    read_table(spark, small_dir, "ticks").where(is_near).explain(mode="formatted")
+    (pushed,) = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert re.findall(r"SaleDateTime,(\d+)", pushed) == [str(3 * DAY), str(5 * DAY - 1)]
+
+
+def test_very_many_periods_are_covered_by_few_ranges(spark):
+    periods = [number * number for number in range(300)]
+    passed = {row.id for row in spark.range(90_000).where(around_periods("id", periods, 1)).collect()}
+    assert passed >= set(periods) and periods[-1] - 1 not in passed

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MICROSECOND, date_of
+from tickloom.functions.times import HOUR, MICROSECOND, date_of
+from tickloom.operators.bars import price_bars
+from tickloom.operators.cleaning import valid_trades
 from tickloom.operators.decode import local_micros
+from tickloom.operators.ordered import OrderedGroups, nearest, total
+from tickloom.scratch import materialize
 
 
 def daily_positions(reports: DataFrame) -> DataFrame:
@@ -34,3 +38,90 @@ def daily_positions(reports: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("Broker", "Symbol").orderBy("TradeDate")
     net = F.col("BoughtQuantity") - F.col("SoldQuantity")
     return days.withColumn("Position", F.sum(net).over(so_far))
+
+
+def matched_lots(reports: DataFrame) -> DataFrame:
+    """Each broker's purchases and sales of a symbol, matched first in, first out.
+
+    A row has the shares that one purchase and one sale have in common and their exact profit, or
+    the shares of either that are still open. Trades of a broker with itself are left out.
+
+    Both sides are laid along one axis of shares counted so far. Each stretch between two ends of
+    lots then belongs to the next purchase and the next sale, so nothing is joined by range.
+    """
+    sides = (
+        reports.dropna(subset=["Symbol", "SaleDateTime"])
+        .where("Price > 0 AND Quantity > 0 AND Brokers.Buyer IS DISTINCT FROM Brokers.Seller")
+        .select(
+            *("ReportId", "Symbol", local_micros(reports).alias("Time"), "Price", "Quantity"),
+            F.expr("stack(2, true, Brokers.Buyer, false, Brokers.Seller) AS (IsBuy, Broker)"),
+        )
+        .where(F.isnotnull("Broker"))
+    )
+    account, is_buy = ["Broker", "Symbol"], F.col("IsBuy")
+    lots = materialize(
+        OrderedGroups.of(sides, [*account, "IsBuy"], ["Time", "ReportId"])
+        .running({"Through": total(F.col("Quantity"))})
+        .rows
+    )
+    lot = F.struct("ReportId", "Price")
+    next_lots = {"Buy": nearest(F.when(is_buy, lot)), "Sale": nearest(F.when(~is_buy, lot))}
+    shares = F.col("Through") - F.zeroifnull("Before")
+    profit = shares.cast("int") * (F.col("Sale.Price") - F.col("Buy.Price"))
+    return (
+        OrderedGroups.of(lots, account, ["Through", "IsBuy"])
+        .running({"Before": nearest(F.col("Through"))}, inclusive=False)
+        .running(next_lots, backwards=True)
+        .where(shares > 0)
+        .rows.select(
+            *account,
+            F.col("Buy.ReportId").alias("BuyReportId"),
+            F.col("Sale.ReportId").alias("SellReportId"),
+            shares.alias("Quantity"),
+            profit.cast("decimal(28,4)").alias("RealizedProfit"),
+        )
+    )
+
+
+def value_at_risk(ticks: DataFrame, reports: DataFrame, one_in: int = 100) -> DataFrame:
+    """What each broker's final holdings would lose if past hours' price moves came again.
+
+    Every hour with trades is a scenario. Of the worst ``one_in`` so many, rounded up,
+    ``ValueAtRisk`` is the smallest loss and ``ExpectedShortfall`` the mean. Holdings are valued at
+    each symbol's last price, and those without one are left out.
+    """
+    move = (F.col("Close.Price") / F.col("Open.Price") - 1).alias("Move")
+    hours = materialize(
+        price_bars(valid_trades(ticks), HOUR).select("Symbol", "Bar", "Close.Price", move)
+    )
+    scenarios = hours.select("Bar").distinct().count()
+    tail = -(-scenarios // one_in)
+    holdings = (
+        reports.where(F.col("Quantity") > 0)
+        .select("ReportId", "Symbol", "Quantity", "Brokers.*")
+        .distinct()
+        .selectExpr("Symbol", "stack(2, Buyer, Quantity, Seller, -Quantity) AS (Broker, Shares)")
+        .where(F.isnotnull("Broker"))
+        .groupBy("Broker", "Symbol")
+        .agg(F.sum("Shares").alias("Shares"))
+    )
+    last_prices = hours.groupBy("Symbol").agg(F.max_by("Price", "Bar").alias("Price"))
+    exposures = materialize(
+        holdings.join(last_prices, "Symbol").selectExpr("Broker", "Symbol", "Shares * Price AS Value")
+    )
+    # The calendar bounds a broker's losses. Hours in which none of its symbols moved lose nothing.
+    losses = (
+        exposures.join(hours.where(F.col("Move") != 0), "Symbol")
+        .groupBy("Broker", "Bar")
+        .agg(F.sum(-F.col("Value") * F.col("Move")).alias("Loss"))
+        .groupBy("Broker")
+        .agg(F.collect_list("Loss").alias("Losses"))
+    )
+    listed = F.coalesce("Losses", F.array())
+    calm = F.array_repeat(F.lit(0.0), F.least(F.lit(tail), scenarios - F.size(listed)))
+    worst = F.slice(F.sort_array(F.concat(listed, calm), asc=False), 1, tail)
+    shortfall = F.aggregate(worst, F.lit(0.0), lambda mean, loss: mean + loss / tail)
+    gross = exposures.groupBy("Broker").agg(F.sum(F.abs("Value")).alias("GrossExposure"))
+    return gross.join(losses, "Broker", "left").select(
+        *gross.columns, F.array_min(worst).alias("ValueAtRisk"), shortfall.alias("ExpectedShortfall")
+    )

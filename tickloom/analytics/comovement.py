@@ -5,20 +5,34 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR
 from tickloom.operators.bars import closing_prices, log_returns
-from tickloom.operators.correlation import correlate, correlation_links
+from tickloom.operators.correlation import closest_peers, correlate, correlation_links
 from tickloom.operators.graph import connected_components
 from tickloom.scratch import materialize
 
 
 def sector_correlations(ticks: DataFrame, instruments: DataFrame, min_hours: int = 10) -> DataFrame:
     """The correlation of hourly returns for the listed stocks of one sector, pair by pair."""
-    sectors = instruments.where(F.col("Sector").isNotNull()).select("Symbol", "Sector")
-    returns = log_returns(closing_prices(ticks, HOUR)).join(sectors, "Symbol")
+    returns = log_returns(closing_prices(ticks, HOUR)).join(_sectors(instruments), "Symbol")
     return correlate(returns, ["Sector"], min_hours).select(
         "SymbolA", "SymbolB", "Sector", F.col("Periods").alias("HourCount"), "Correlation"
     )
 
 
+def sector_peers(
+    ticks: DataFrame, instruments: DataFrame, peers: int = 3, min_hours: int = 10
+) -> DataFrame:
+    """The ``peers`` in each listed stock's sector whose hourly returns follow its own most closely."""
+    returns = log_returns(closing_prices(ticks, HOUR)).join(_sectors(instruments), "Symbol")
+    closest = closest_peers(returns, ["Sector"], peers, min_hours)
+    return closest.join(_sectors(instruments), "Symbol").select(
+        "Symbol", "Sector", "PeerRank", "Peer", F.col("Periods").alias("HourCount"), "Correlation"
+    )
+
+
+def _sectors(instruments: DataFrame) -> DataFrame:
+    return instruments.where(F.col("Sector").isNotNull()).select("Symbol", "Sector")
+
+
 def moving_groups(ticks: DataFrame, threshold: float = 0.8, min_days: int = 10) -> DataFrame:
     """Group the symbols whose daily returns correlate strongly, directly or through others.
 

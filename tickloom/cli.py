@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.filesystem import require_outside
 from tickloom.functions.times import UTC
-from tickloom.jobs import backfill, corrections, incremental, ingest
+from tickloom.jobs import backfill, compaction, corrections, incremental, ingest
 from tickloom.jobs.hourly import run_hourly_job
 from tickloom.operators.decode import preview
 from tickloom.plans import REPORTS
@@ -99,6 +99,16 @@ def _archive(spark: SparkSession, options: Options) -> None:
     ingest.archive_ticks(_input(spark, options), options.output_path)
 
 
+def _append(spark: SparkSession, options: Options) -> None:
+    """Add a load of raw ticks to an archive with one folder per date."""
+    compaction.append_load(_input(spark, options), options.output_path)
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Merge the small files that 'append' leaves into few sorted ones."""
+    logger.info("compacted %d dates", compaction.compact_archive(spark, options.path, options.rows))
+
+
 def _export(spark: SparkSession, options: Options) -> None:
     """Export all decoded ticks as CSV."""
     ingest.export_ticks(_input(spark, options), options.output_path, options.zone)
@@ -150,13 +160,19 @@ def _restate(spark: SparkSession, options: Options) -> None:
 
 def _table(spark: SparkSession, options: Options) -> None:
     """Show or export the current version of a table made by 'merge', 'store' or 'publish'."""
-    _store_or_show(VersionedTable(spark, options.path).read(), [options.path], options.output_path)
+    if corrections.is_tick_table(spark, options.path):
+        rows = corrections.read_stored_ticks(spark, options.path)
+    else:
+        rows = VersionedTable(spark, options.path).read()
+    _store_or_show(rows, [options.path], options.output_path)
 
 
 def _obsolete(spark: SparkSession, options: Options) -> None:
     """List the folders of such a table that its current version no longer uses."""
-    for folder in VersionedTable(spark, options.path).obsolete_folders():
-        print(folder)
+    parts = ("/ticks", "/notices") if corrections.is_tick_table(spark, options.path) else ("",)
+    for part in parts:
+        for folder in VersionedTable(spark, options.path + part).obsolete_folders():
+            print(folder)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -173,7 +189,11 @@ def _stream_result(spark: SparkSession, options: Options) -> None:
 
 def _report(spark: SparkSession, options: Options) -> None:
     """Show or export a ready-made report over a data folder."""
-    result = REPORTS[options.name](spark, options.data_dir)
+    report = REPORTS[options.name]
+    chosen = {name: value for name in ("zone", "cutoff") if (value := getattr(options, name))}
+    if unused := sorted(chosen.keys() - inspect.signature(report).parameters.keys()):
+        raise ValueError(f"{options.name} takes no --{unused[0]}")
+    result = report(spark, options.data_dir, **chosen)
     _store_or_show(result, table_paths(spark, options.data_dir), options.output_path)
 
 
@@ -215,6 +235,10 @@ def _add_batch_jobs(add: Callable[[str, Command], argparse.ArgumentParser]) -> N
     sitting.add_argument("--since", type=date.fromisoformat, help="the first date to work on")
     sitting.add_argument("--before", type=date.fromisoformat, help="the first date to leave out")
     add_job("archive", _archive)
+    add_job("append", _append)
+    compact = add("compact", _compact)
+    compact.add_argument("path", help="the archive's path or URI")
+    compact.add_argument("--rows", type=int, default=compaction.FILE_ROWS, help="most rows per file")
     add_job("unify", _unify)
     add_job("validate", _validate)
     add_job("merge", _merge).add_argument(
@@ -246,6 +270,8 @@ def _add_streams_and_results(add: Callable[[str, Command], argparse.ArgumentPars
     report.formatter_class = argparse.RawDescriptionHelpFormatter
     report.add_argument("name", choices=REPORTS, metavar="REPORT")
     report.add_argument("--data-dir", required=True, help="the folder of <table>.parquet inputs")
+    report.add_argument("--zone", help="an IANA time zone, for reports that are on a local clock")
+    report.add_argument("--cutoff", type=date.fromisoformat, help="a model's first held-out date")
 
     for command in (table, stream_result, report):
         command.add_argument("--output-path", help="write Parquet here instead of showing rows")

@@ -1,9 +1,9 @@
 """Correlations between the return series of many symbols, as a tiled matrix product.
 
 Joining returns with themselves would make a row for every pair of symbols in every period.
-Instead, symbols are hashed into blocks, and a task multiplies the dense matrices of two blocks.
-It returns one row per qualifying pair, or less. No task holds more than two blocks, so a group
-with a third of all symbols just gets more tiles.
+Instead, symbols that traded over the same span are put into blocks, and a task multiplies the dense
+matrices of two blocks. A symbol is left out of every tile whose other block it shares too few
+periods with. No task holds more than two blocks, so a large group just gets more tiles.
 """
 
 import sys
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickloom.scratch import materialize
@@ -28,6 +28,9 @@ BLOCK_CELLS = 4_000_000
 # Below this share of the sum of squares, a one-pass variance has lost too many digits.
 _WELL_CONDITIONED = 1e-4
 
+# Correlations that agree in this many digits are tied.
+_RANKED_DIGITS = 9
+
 
 def correlate(
     returns: DataFrame, within: Sequence[str], min_periods: int, block_symbols: int = BLOCK_SYMBOLS
@@ -56,6 +59,40 @@ def correlate(
     return tiles.applyInPandas(pairs, ", ".join(fields))
 
 
+def closest_peers(
+    returns: DataFrame,
+    within: Sequence[str],
+    peers: int,
+    min_periods: int,
+    block_symbols: int = BLOCK_SYMBOLS,
+) -> DataFrame:
+    """For each ``Symbol``, the ``peers`` that :func:`correlate` rates highest, by ``PeerRank``.
+
+    A tile reports only each symbol's best, so no more than that ever leaves a task. Of equally
+    correlated peers the lowest symbol comes first.
+    """
+
+    def best(tile: pd.DataFrame) -> pd.DataFrame:
+        symbols, first, second, periods, correlation = _correlate_tile(tile, min_periods)
+        own, peer = np.append(first, second), np.append(second, first)
+        periods, correlation = np.tile(periods, 2), np.tile(correlation, 2)
+        order = np.lexsort((peer, -correlation.round(_RANKED_DIGITS), own))
+        rank = np.arange(len(order)) - np.searchsorted(own[order], own[order])
+        kept = order[(rank < peers) & ~np.isnan(correlation[order])]
+        columns = symbols[own[kept]], symbols[peer[kept]], periods[kept], correlation[kept]
+        return pd.DataFrame(dict(zip(["Symbol", "Peer", "Periods", "Correlation"], columns)))
+
+    closeness = F.round("Correlation", _RANKED_DIGITS).desc()
+    return (
+        _tiles(returns, within, min_periods, block_symbols)
+        .applyInPandas(best, "Symbol string, Peer string, Periods bigint, Correlation double")
+        .withColumn(
+            "PeerRank", F.row_number().over(Window.partitionBy("Symbol").orderBy(closeness, "Peer"))
+        )
+        .where(F.col("PeerRank") <= peers)
+    )
+
+
 def correlation_links(
     returns: DataFrame, threshold: float, min_periods: int, block_symbols: int = BLOCK_SYMBOLS
 ) -> DataFrame:
@@ -79,23 +116,42 @@ def correlation_links(
 def _tiles(
     returns: DataFrame, within: Sequence[str], min_periods: int, block_symbols: int
 ) -> GroupedData:
-    """Send each symbol's series to the tiles that pair its block with another, or with itself."""
+    """Send each symbol's series to its block's tiles with every block that it could pair with."""
     series = materialize(
         returns.groupBy("Symbol", *within)
-        .agg(F.collect_list(F.struct("Bar", "Return")).alias("Points"))
+        .agg(
+            F.collect_list(F.struct("Bar", "Return")).alias("Points"),
+            F.min("Bar").alias("First"),
+            F.max("Bar").alias("Last"),
+        )
         .where(F.size("Points") >= min_periods)
-        .select("Symbol", *within, "Points.Bar", "Points.Return")
+        .select("Symbol", *within, "Points.Bar", "Points.Return", "First", "Last")
     )
-    width = F.least(F.lit(block_symbols), F.ceil(BLOCK_CELLS / F.max(F.size("Bar"))))
-    blocks = series.groupBy(*within).agg(F.ceil(F.count("*") / width).alias("Blocks"))
+    longest = series.agg(F.max(F.size("Bar"))).first()[0] or 1
+    width = min(block_symbols, -(-BLOCK_CELLS // longest))
+
+    # Symbols are numbered in order of their span, of which the calendar allows only so many.
+    span = [*within, "First", "Last"]
+    so_far = F.sum("count").over(Window.partitionBy(*within).orderBy("First", "Last"))
+    spans = series.groupBy(*span).count().withColumn("Before", so_far - F.col("count"))
+    number = F.col("Before") + F.pmod(F.xxhash64("Symbol"), "count")
+    series = materialize(series.join(spans, span).withColumn("Block", F.floor(number / width)))
+
+    blocks = series.groupBy(*within, F.col("Block").alias("Partner")).agg(
+        F.min("First").alias("From"), F.max("Last").alias("To")
+    )
+    last_block = blocks.groupBy(*within).agg(F.max("Partner").alias("LastBlock"))
     if within:
-        sized = series.join(blocks, list(within))
+        sized = series.join(last_block, list(within))
     else:
-        sized = series.withColumn("Blocks", blocks.scalar())
-    sent = sized.select(
-        "*",
-        F.pmod(F.xxhash64("Symbol"), "Blocks").alias("Block"),
-        F.explode(F.sequence(F.lit(0), F.col("Blocks") - 1)).alias("Partner"),
+        sized = series.withColumn("LastBlock", last_block.scalar())
+    shared = F.filter("Bar", lambda bar: bar.between(F.col("From"), F.col("To")))
+    is_inside = (F.col("From") <= F.col("First")) & (F.col("Last") <= F.col("To"))
+    sent = (
+        sized.withColumn("Partner", F.explode(F.sequence(F.lit(0), "LastBlock")))
+        .join(blocks, [*within, "Partner"])
+        .where(is_inside | (F.size(shared) >= min_periods))
+        .select("Symbol", *within, "Bar", "Return", "Block", "Partner")
     )
     tile = {"Row": F.least("Block", "Partner"), "Column": F.greatest("Block", "Partner")}
     return sent.withColumns(tile).groupBy(*within, *tile)
@@ -130,15 +186,23 @@ def _correlate_tile(tile: pd.DataFrame, min_periods: int) -> tuple[np.ndarray, .
         covariance = shared_sum(centred, centred) - sum_x * sum_y / count
         correlation = covariance / np.sqrt(spread_x * spread_y)
         doubtful = (spread_x < _WELL_CONDITIONED * sum_xx) | (spread_y < _WELL_CONDITIONED * sum_yy)
-        for pair in np.flatnonzero(doubtful):
-            correlation[pair] = _two_pass_correlation(values[first[pair]], values[second[pair]])
+        again = np.flatnonzero(doubtful)
+        for pairs in np.array_split(again, 1 + len(again) * values.shape[1] // BLOCK_CELLS):
+            correlation[pairs] = _two_pass_correlations(values[first[pairs]], values[second[pairs]])
     return tile["Symbol"].to_numpy(), first, second, count.astype(np.int64), correlation.clip(-1, 1)
 
 
-def _two_pass_correlation(x: np.ndarray, y: np.ndarray) -> float:
-    shared = ~(np.isnan(x) | np.isnan(y))
-    x, y = x[shared], y[shared]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) > 0 and np.ptp(y) > 0 else np.nan
+def _two_pass_correlations(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Correlate row with row over their shared columns; NaN where either is constant there."""
+    unshared = np.isnan(x) | np.isnan(y)
+
+    def centred(rows: np.ndarray) -> np.ndarray:
+        rows = np.where(unshared, np.nan, rows)
+        rows -= np.nanmin(rows, axis=1, keepdims=True)
+        return np.where(unshared, 0, rows - np.nanmean(rows, axis=1, keepdims=True))
+
+    x, y = centred(x), centred(y)
+    return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
 
 
 def _lowest_reachable(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

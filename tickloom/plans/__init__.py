@@ -9,11 +9,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.plans import hourly, ingest, models, quotes, series, streams, summaries, upkeep
+from tickloom.plans import (
+    hourly,
+    ingest,
+    models,
+    quotes,
+    series,
+    streams,
+    summaries,
+    trading,
+    upkeep,
+)
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member
-    for module in (hourly, ingest, upkeep, summaries, series, quotes, streams, models)
+    for module in (hourly, ingest, upkeep, summaries, series, quotes, trading, streams, models)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
 }

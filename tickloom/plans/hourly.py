@@ -4,22 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics.summaries import summarize_by_hour
 from tickloom.filesystem import as_uri
+from tickloom.functions.times import UTC
 from tickloom.jobs.backfill import backfill, read_backfill
 from tickloom.jobs.hourly import run_hourly_job
 from tickloom.scratch import new_folder
 from tickloom.sources.loads import arrival_cuts
 from tickloom.sources.parquet import read_table, table_path
 
-# The clock of the reports that are not in UTC. The functions behind them take any zone.
+# The default clock of the reports that are not in UTC.
 HOME_ZONE = "Australia/Sydney"
 
 
-def hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traded value, volume and price range by UTC hour of day.
+def hourly_summary(spark: SparkSession, data_dir: str, zone: str = UTC) -> DataFrame:
+    """Traded value, volume and price range by hour of day.
 
     Shows when in the day the market is active, for callers who want a table and no file.
     """
-    return summarize_by_hour(read_table(spark, data_dir, "ticks"))
+    return summarize_by_hour(read_table(spark, data_dir, "ticks"), zone)
 
 
 def hourly_job_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +32,13 @@ def hourly_job_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_hourly_job(spark, ticks, new_folder(spark, "hourly"))
 
 
-def hourly_job_csv_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly job on Sydney's clock, with one named CSV file as its output.
+def hourly_job_csv_file(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
+    """The hourly job on a local clock, with one named CSV file as its output.
 
     A single file is what a spreadsheet or a mail attachment needs.
     """
     output = f"{new_folder(spark, 'hourly')}/output.csv"
-    return run_hourly_job(spark, table_path(data_dir, "ticks"), output, HOME_ZONE, single_file=True)
+    return run_hourly_job(spark, table_path(data_dir, "ticks"), output, zone, single_file=True)
 
 
 def hourly_job_merged_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +58,15 @@ def hourly_job_text_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_hourly_job(spark, table_path(data_dir, "ticks_text"), new_folder(spark, "hourly"))
 
 
-def hourly_job_timestamp_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly job on Sydney's clock, for true timestamps and exact decimal amounts.
+def hourly_job_timestamp_input(
+    spark: SparkSession, data_dir: str, zone: str = HOME_ZONE
+) -> DataFrame:
+    """The hourly job on a local clock, for true timestamps and exact decimal amounts.
 
     Totals that must match the books keep every digit.
     """
     output = new_folder(spark, "hourly")
-    return run_hourly_job(spark, table_path(data_dir, "ticks_typed"), output, HOME_ZONE)
+    return run_hourly_job(spark, table_path(data_dir, "ticks_typed"), output, zone)
 
 
 def hourly_job_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,12 @@ def scan_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*current, *(name for name in merged.columns if name not in current))
 
 
-def format_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale time as epoch seconds and as text on Sydney's clock.
+def format_sale_time(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
+    """Each sale time as epoch seconds and as text on a local clock.
 
     For consumers that take neither nanoseconds nor timestamps.
     """
-    formatted = decode.with_formatted_time(read_table(spark, data_dir, "ticks"), HOME_ZONE)
+    formatted = decode.with_formatted_time(read_table(spark, data_dir, "ticks"), zone)
     return formatted.select("TickId", "EpochSeconds", "SaleDateTime")
 
 

@@ -4,10 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.models import anomalies, clustering, forecast, price_impact, seasonal, trade_side
+from tickloom.models import (
+    anomalies,
+    clustering,
+    forecast,
+    price_impact,
+    risk_factors,
+    seasonal,
+    trade_side,
+)
 from tickloom.sources.parquet import read_table, read_tables
 
-# Models learn from earlier dates and are judged from this one on. Their functions take any date.
+# By default, models learn from earlier dates and are judged from this one on.
 HOLDOUT_START = date(2024, 10, 25)
 
 
@@ -27,21 +35,25 @@ def cluster_intraday_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.cluster_profiles(read_table(spark, data_dir, "ticks"))
 
 
-def forecast_hourly_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_hourly_quantity(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """Each stock's predicted and actual hourly volume on the held-out dates.
 
     The prediction sizes tomorrow's orders; the actual figure shows how far to trust it.
     """
-    return forecast.forecast_volume(read_table(spark, data_dir, "ticks"), HOLDOUT_START)
+    return forecast.forecast_volume(read_table(spark, data_dir, "ticks"), cutoff)
 
 
-def classify_trade_side(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_trade_side(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """For every trade, the probability that the buyer started it.
 
     Fills in the side where the feed does not disclose it.
     """
     ticks, quotes = read_tables(spark, data_dir, "ticks", "quotes")
-    return trade_side.classify_sides(ticks, quotes, HOLDOUT_START)
+    return trade_side.classify_sides(ticks, quotes, cutoff)
 
 
 def fit_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +70,11 @@ def detect_unusual_trading(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives surveillance staff a list to work through from the top.
     """
     return anomalies.rank_unusual_hours(*read_tables(spark, data_dir, "ticks", "quotes"))
+
+
+def return_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five common factors behind all stocks' hourly returns, and each stock's loadings.
+
+    A portfolio's risk can then be stated in five numbers instead of one per pair of stocks.
+    """
+    return risk_factors.extract_factors(read_table(spark, data_dir, "ticks"))

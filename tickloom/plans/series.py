@@ -168,6 +168,14 @@ def sector_return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return comovement.sector_correlations(*read_tables(spark, data_dir, "ticks", "instruments"))
 
 
+def closest_sector_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three stocks of its sector that each stock's hourly returns follow most closely.
+
+    Names the best hedges at three rows per stock, however large the sector is.
+    """
+    return comovement.sector_peers(*read_tables(spark, data_dir, "ticks", "instruments"))
+
+
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of stocks whose daily prices move together.
 

@@ -1,14 +1,21 @@
 """Auditing the feed, and keeping stored tables in step with it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.analytics import quality
-from tickloom.jobs import corrections
+from tickloom.analytics import gaps, quality
+from tickloom.jobs import compaction, corrections
 from tickloom.jobs.incremental import merge_load
 from tickloom.scratch import new_folder
 from tickloom.sinks.versioned import VersionedTable
 from tickloom.sources.loads import in_loads
-from tickloom.sources.parquet import read_table, read_tables
+from tickloom.sources.parquet import empty_table, read_table, read_tables
+
+_ARCHIVE_LOADS = 5
+_ARCHIVE_LISTING = """
+    TickId bigint, Symbol string, TradeDate date, SaleDateTime bigint, Price double,
+    Quantity double, SaleValue double, FileName string
+"""
 
 
 def hourly_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +52,30 @@ def hourly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.restate_hours(ticks, notices, table_path)
 
 
+def compact_tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tick and its file, after five loads into an archive have been compacted.
+
+    A few sorted files per date are far cheaper to list and to search than many small ones.
+    """
+    ticks, archive = read_table(spark, data_dir, "ticks"), new_folder(spark, "archive")
+    listing = empty_table(spark, _ARCHIVE_LISTING)
+    if ticks.isEmpty():
+        return listing
+    load = F.pmod(F.xxhash64("TickId"), F.lit(_ARCHIVE_LOADS))
+    for number in range(_ARCHIVE_LOADS):
+        compaction.append_load(ticks.where(load == number), archive)
+    compaction.compact_archive(spark, archive)
+    return compaction.read_archive(spark, archive).select(*listing.columns)
+
+
+def missing_tick_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of ids that each session of the feed sent and that never arrived.
+
+    Each row is one request for retransmission.
+    """
+    return gaps.missing_ranges(*read_tables(spark, data_dir, "tick_receipts", "feed_sessions"))
+
+
 def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery as the sender declared it and as it arrived.
 

@@ -52,6 +52,7 @@ def test_sources_meet_their_targets_with_whole_documents(mix):
     rest = sum(len(words(row[1])) for row in ROWS) - 450
     expected = {"small": 450, "big": rest / 3, None: rest * 2 / 3, "empty": 0, "unweighted": 0}
     assert targets == pytest.approx(expected)
+    assert [row.taken for row in rows if row.source == "small"] == [90] * 5
     for source, target in targets.items():
         own = [row for row in rows if row.source == source]
         assert abs(sum(row.taken for row in own) - target) <= 16
@@ -64,7 +65,7 @@ def test_every_shard_is_filled_by_its_quotas_of_equal_blocks(mix):
     blocks = Counter()
     for piece in mix.pieces.collect():
         blocks[piece.shard, piece.source, piece.block] += piece.n_words
-    assert set(blocks.values()) == {16}
+    assert [(block[1], size) for block, size in blocks.items() if size != 16] == [("small", 2)]
     assert Counter(block[:2] for block in blocks) == quotas
     full_shards = range(max(shard for shard, _ in quotas))
     assert {sum(quotas[shard, source] for source in WEIGHTS) for shard in full_shards} == {40}

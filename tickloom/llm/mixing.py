@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import Batches
@@ -25,6 +25,8 @@ from tickloom.scratch import materialize
 
 Weights = Mapping[str | None, float]
 
+MAX_SOURCES = 100_000
+
 _SOURCES = (
     "source string, source_index int, source_size bigint, target double,"
     " seats bigint, stride bigint, shift bigint, lanes bigint"
@@ -77,7 +79,7 @@ def plan_mix(
         .withColumnRenamed("count", "copies")
     )
     totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")), F.count("*"))
-    found = {source: (words, count) for source, words, count in totals.collect()}
+    found = {source: (words, count) for source, words, count in collect_sources(totals)}
     names = [name for name in dict(weights) | found if name in found]
     supplies = np.array([found[name][0] for name in names], np.int64)
     targets = capped_targets(
@@ -85,20 +87,23 @@ def plan_mix(
         max_epochs * supplies,
         share * supplies.sum(),
     )
-    house = round(targets.sum() / block_words)
+    # A source that is used up claims its last, partly filled block too, however small it is.
+    is_used_up = targets == max_epochs * supplies
+    votes = np.where(is_used_up, np.ceil(targets / block_words), targets / block_words)
+    house = round(votes.sum())
     rows = [
         (name, index, found[name][0], target, seats)
         + _permutation(seats, f"{seed} {name}")
         + (math.isqrt(found[name][1]),)
         for index, (name, target, seats) in enumerate(
-            zip(names, targets.tolist(), sainte_lague(targets, house).tolist())
+            zip(names, targets.tolist(), sainte_lague(votes, house).tolist())
         )
     ]
     sources = materialize(spark.createDataFrame(rows, _SOURCES).coalesce(1))
     documents = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).drop(
         sources["source"]
     )
-    quotas = _shard_quotas(spark, targets, house, shard_blocks)
+    quotas = _shard_quotas(spark, votes, house, shard_blocks)
     pieces = _seat_blocks(_cut_blocks(_lay_out(documents), block_words, max_epochs), quotas)
     return Mix(
         documents.select("doc", "doc_id", "source", "size", "source_size", "target", "copies"),
@@ -142,6 +147,14 @@ def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
+def collect_sources(per_source: DataFrame) -> list[tuple]:
+    """The rows of a table with one per source. More than anyone could weight are refused."""
+    rows = per_source.limit(MAX_SOURCES + 1).toArrow().to_pylist()
+    if len(rows) > MAX_SOURCES:
+        raise ValueError(f"there are over {MAX_SOURCES} sources; group them before mixing")
+    return [tuple(row.values()) for row in rows]
+
+
 def capped_targets(weights: np.ndarray, caps: np.ndarray, amount: float) -> np.ndarray:
     """Share ``amount`` by ``weights``, resharing what exceeds the ``caps`` until nothing does."""
     capped = np.zeros(len(weights), bool)
@@ -214,7 +227,7 @@ def _lay_out(documents: DataFrame) -> DataFrame:
         }
     )
 
-    def words_before(window: Window):
+    def words_before(window: WindowSpec) -> Column:
         return F.sum("words").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("words")
 
     lanes = laned.groupBy("source_index", "lane").agg(F.sum("words").alias("words"))
@@ -265,6 +278,6 @@ def _seat_blocks(pieces: DataFrame, quotas: DataFrame) -> DataFrame:
     )
 
 
-def _each_below(count):
+def _each_below(count: Column) -> Column:
     """Repeat the row for each number from 0 to ``count`` - 1."""
     return F.explode(F.sequence(F.lit(0), count - 1))

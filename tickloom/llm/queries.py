@@ -28,7 +28,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 def cycled_weights(docs: DataFrame) -> mixing.Weights:
     """Deal ``SOURCE_WEIGHTS`` round and round to the sources in code point order, null last."""
-    found = docs.select(F.col("source").cast("string")).distinct().collect()
+    found = mixing.collect_sources(docs.select(F.col("source").cast("string")).distinct())
     sources = sorted((source for (source,) in found), key=lambda name: (name is None, name))
     return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
 

@@ -79,10 +79,10 @@ def test_the_report_names_just_the_items_that_stand_in_each_document(spark, medi
     def plain(text):
         return " ".join(words(text.lower().replace(".", " ").replace(",", " ")))
 
-    docs, items = (rows.collect() for rows in read_tables(spark, medium_dir, "documents", "benchmark"))
+    docs, items = read_tables(spark, medium_dir, "documents", "benchmark")
     report = by_id(benchmark_leaks(spark, medium_dir))
-    tests = {item.item_id: plain(item.text) for item in items}
-    for doc in docs:
+    tests = {item.item_id: plain(item.text) for item in items.collect()}
+    for doc in docs.collect():
         text = plain(doc.text)
         assert report[doc.doc_id].item_ids == [key for key, test in tests.items() if test in text]
     assert any(row.contaminated for row in report.values())

@@ -48,7 +48,8 @@ def test_blocks_go_from_the_later_document_and_stray_short_lines_stay(spark):
         [A, "", B, "Yes.", C, *SHORT],
         [SHORT[0], "new", SHORT[1], "twice " * 20, "twice " * 20],
     ]
-    assert lines_left(spark, documents) == [documents[0], [D, E, "Yes."], [F, G], [""], documents[4]]
+    expected = [documents[0], [D, E, "Yes."], [F, G], [""], documents[4]]
+    assert lines_left(spark, documents) == expected
 
 
 def test_a_rare_line_also_leads_to_its_latest_holder(spark):

@@ -62,7 +62,8 @@ class PlainTree:
         known = self.following[context]
         if word in known:
             return (self.counts[*context, word] - 0.75) / self.counts[context]
-        own, parent = (1 - sum(self.probability(c, w) for w in known) for c in (context, context[1:]))
+        both = context, context[1:]
+        own, parent = (1 - sum(self.probability(state, w) for w in known) for state in both)
         return own / parent * self.probability(context[1:], word)
 
     def score(self, text, depth):

@@ -18,7 +18,7 @@ class InvertedIndex:
     def __init__(self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray, block: int = 8):
         vocabulary, lists = np.unique(terms, return_inverse=True)
         self._terms = pd.Index(vocabulary)
-        # Every list ends with a weightless posting beyond all entries, where its cursor comes to rest.
+        # Every list ends with a weightless posting beyond all entries, where its cursor stops.
         self._beyond = int(entries.max(initial=0)) + 1
         lists = np.append(lists, np.arange(len(vocabulary)))
         entries = np.append(entries, np.full(len(vocabulary), self._beyond))

@@ -38,8 +38,8 @@ class LeakSearch:
     it earns ``min_score`` of the BM25 score that the segment's own text would.
 
     An overlap is the share of words that lie in runs of ``run_words`` which the document has too.
-    An item has leaked if its overlap as a whole is ``min_overlap``, or that of the question alone is
-    ``min_question_overlap`` and the question has ``min_question_words``.
+    An item has leaked if its overlap as a whole is ``min_overlap``, or that of the question alone
+    is ``min_question_overlap`` and the question has ``min_question_words``.
     """
 
     min_score: float = 0.5
@@ -153,8 +153,10 @@ def _postings(words: DataFrame, segment_words: int, store: Store) -> DataFrame:
     damping = _K1 * (1 - _B + _B * F.col("length") / (mean_length or 1))
     weight = F.col("rarity") * frequency * (_K1 + 1) / (frequency + damping)
     own_score = F.sum(weight).over(Window.partitionBy("item", "segment"))
-    return frequencies.join(store(frequencies.groupBy("term").agg(rarity)), "term").select(
-        "item", "segment", "term", (weight / own_score).alias("weight"), own_score.alias("own_score")
+    return (
+        frequencies.join(store(frequencies.groupBy("term").agg(rarity)), "term")
+        .withColumns({"weight": weight / own_score, "own_score": own_score})
+        .select("item", "segment", "term", "weight", "own_score")
     )
 
 
@@ -242,10 +244,12 @@ def _verify(text: np.ndarray, question: np.ndarray, answer: np.ndarray, search:
 
     def runs(terms: np.ndarray) -> np.ndarray:
         count = max(len(terms) - width + 1, 0)
-        return reduce(extend_hashes, (terms[at : at + count].view(np.uint64) for at in range(width)))
+        shifted = (terms[at : at + count].view(np.uint64) for at in range(width))
+        return reduce(extend_hashes, shifted)
 
     covered = np.convolve(np.isin(runs(item), runs(text)), np.ones(width)) > 0
-    asked, answered = (part.sum() / max(len(part), 1) for part in np.split(covered, [len(question)]))
+    parts = np.split(covered, [len(question)])
+    asked, answered = (part.sum() / max(len(part), 1) for part in parts)
     gives_question = len(question) >= search.min_question_words and (
         asked >= search.min_question_overlap
     )

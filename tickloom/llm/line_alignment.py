@@ -27,9 +27,9 @@ _PADDING = " \t\v\f\r"
 def common_blocks(docs: DataFrame, min_block_chars: int = 50, rare_holders: int = 16) -> DataFrame:
     """The aligned blocks: ``n_lines`` from ``first_line`` of ``doc`` on are also in ``earlier``.
 
-    Lines end at a line feed, are numbered from 0 and are compared, by 64-bit hash, without the white
-    space around them. A block is a run of lines that are consecutive in both documents and hold
-    ``min_block_chars`` characters together.
+    Lines end at a line feed, are numbered from 0 and are compared, by 64-bit hash, without the
+    white space around them. A block is a run of lines that are consecutive in both documents and
+    hold ``min_block_chars`` characters together.
 
     A line is rare if at most ``rare_holders`` documents hold it. A document is aligned with the
     first and the latest earlier holder of each of its rare lines. A commoner line proves no overlap
@@ -154,7 +154,8 @@ def patience_matches(old: Sequence, new: Sequence) -> list[tuple[int, int]]:
             continue
         in_old = _unique_positions(old, old_start, old_end)
         in_new = _unique_positions(new, new_start, new_end)
-        chain = _longest_chain([(in_old[item], at) for item, at in in_new.items() if item in in_old])
+        common = [(in_old[item], at) for item, at in in_new.items() if item in in_old]
+        chain = _longest_chain(common)
         for old_at, new_at in chain:
             gaps.append((old_start, old_at, new_start, new_at))
             old_start, new_start = old_at + 1, new_at + 1

@@ -228,7 +228,8 @@ def _lay_out(documents: DataFrame) -> DataFrame:
     )
 
     def words_before(window: WindowSpec) -> Column:
-        return F.sum("words").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("words")
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("words").over(so_far) - F.col("words")
 
     lanes = laned.groupBy("source_index", "lane").agg(F.sum("words").alias("words"))
     lanes = lanes.select(

@@ -12,17 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import (
-    NON_SPACE,
-    SPACE,
-    indices,
-    let,
-    or_empty,
-    pack,
-    total,
-    unpack,
-    words_of,
-)
+from tickloom.llm.columns import NON_SPACE, SPACE, let, or_empty, pack, total, unpack, words_of
 from tickloom.scratch import materialize
 
 # Lower-case or caseless letters, white space, capitals, digits and the punctuation of prose.
@@ -156,7 +146,7 @@ def judge_quality(
 
 
 def drop_low_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """The rows, unchanged, that :func:`judge_quality` keeps with the corpus as its own reference."""
+    """The rows, unchanged, that :func:`judge_quality` keeps with the corpus as reference."""
     rows = docs.select("lang", "text", F.struct("*").alias("original"))
     judged = judge_quality(rows, language_references(docs), limits)
     return judged.where("kept").select("original.*")
@@ -193,7 +183,7 @@ def _shares(counts: Column) -> Column:
 
 
 def _class_counts(text: Column) -> Column:
-    """The characters in each class. Those of a to z and blanks, the bulk, need no Unicode lookup."""
+    """The characters in each class. Blanks and a to z, the bulk, need no Unicode lookup."""
 
     def count(rest: Column) -> Column:
         unspaced = F.length(F.replace(text, F.lit(" "), F.lit("")))

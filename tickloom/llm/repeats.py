@@ -86,7 +86,8 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 200, max_variants: int = 1_0
                 length.alias("length"),
             )
         )
-    return docs.select("doc_id", _text_id().alias("text_id")).join(groups, "text_id").drop("text_id")
+    holders = docs.select("doc_id", _text_id().alias("text_id"))
+    return holders.join(groups, "text_id").drop("text_id")
 
 
 def _digest(content: Column | str) -> Column:
@@ -189,7 +190,8 @@ def _scan_buckets(fragments: DataFrame, min_bytes: int) -> DataFrame:
     def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in _whole_buckets(batches):
             is_copied = batch["is_copied"].to_numpy(zero_copy_only=False)
-            found = suffix_array.maximal_repeats(*text_bytes(batch["content"]), is_copied, min_bytes)
+            data, offsets = text_bytes(batch["content"])
+            found = suffix_array.maximal_repeats(data, offsets, is_copied, min_bytes)
             yield pa.record_batch({"fragment": batch["fragment"].take(found.pop("row"))} | found)
 
     return (

@@ -57,7 +57,8 @@ def train_randomness_model(samples: DataFrame, smoothing: float = 0.5) -> Random
         return RandomnessModel((0.0,) * _STATES**2)
 
     def log_probabilities(is_random: bool, state: int) -> list[float]:
-        row = [counts.get((is_random, state * _STATES + to), 0) + smoothing for to in range(_STATES)]
+        onward = range(state * _STATES, (state + 1) * _STATES)
+        row = [counts.get((is_random, step), 0) + smoothing for step in onward]
         return [math.log2(count / sum(row)) for count in row]
 
     return RandomnessModel(
@@ -183,7 +184,7 @@ def _without_echoes(ordered: Column) -> Column:
 
     def is_new(span: Column, index: Column) -> Column:
         earlier = F.array(*(F.get(ordered, index - back) for back in range(1, len(KINDS))))
-        same = F.exists(earlier, lambda e: (e["start"] == span["start"]) & (e["end"] == span["end"]))
+        same = F.exists(earlier, lambda other: other.dropFields("rank") == span.dropFields("rank"))
         return (span["rank"] != KINDS.index("random")) | ~same.eqNullSafe(True)
 
     def named(span: Column) -> Column:
@@ -197,7 +198,7 @@ def _transitions(token: Column) -> Column:
     """Number each character's transition from the state before it."""
 
     def steps(states: Column) -> Column:
-        return F.transform(states, lambda to, at: F.zeroifnull(F.get(states, at - 1)) * _STATES + to)
+        return F.transform(states, lambda to, i: F.zeroifnull(F.get(states, i - 1)) * _STATES + to)
 
     characters = F.regexp_extract_all(token, F.lit("[^=]"), 0)
     return let(F.transform(characters, lambda one: F.instr(F.lit(ALPHABET), one)), steps)

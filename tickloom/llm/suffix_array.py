@@ -109,8 +109,8 @@ def left_diverse_intervals(
 ) -> Iterator[tuple[int, int, int]]:
     """Walk the tree of common-prefix intervals bottom up, and yield those that are maximal repeats.
 
-    ``shared`` has the common prefix of each sorted suffix with the next. An interval (length, first,
-    end) can't be extended to the right; it can't to the left either if its ``preceding`` bytes vary.
+    ``shared`` has the common prefix of each sorted suffix with the next. An interval (length,
+    first, end) can't be extended to the right, nor to the left if its ``preceding`` bytes vary.
     """
     stack = []
     for index, (before, depth) in enumerate(zip(preceding, [*shared, 0])):

@@ -60,7 +60,7 @@ def train_suffix_tree(
     """Learn from the whole ``text`` of every row, with contexts of up to ``max_depth`` words.
 
     Tokens are the words, with A to Z in lower case, and an end mark; a null text is only that mark.
-    A sequence is frequent if it occurs ``min_count`` times and at ``min_probability`` of all tokens.
+    A sequence is frequent if it occurs ``min_count`` times and at ``min_probability`` of tokens.
     All counts are exact, repeated rows count again, and no rows give a model that knows no word.
     """
     texts = docs.select(or_empty("text").alias("text"))

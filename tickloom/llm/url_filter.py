@@ -35,7 +35,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees and the statistics they read. With one class or none, only the ``block_rate`` is used."""
+    """Trees and the statistics they read. Without trees, the ``block_rate`` decides."""
 
     trees: GBTClassificationModel | None
     suffixes: DataFrame
@@ -76,7 +76,9 @@ def train_url_model(
     tasks = -(-min(count, sample_urls) // _TRAINING_ROWS_PER_TASK)
     ordered = sample.coalesce(1) if tasks == 1 else sample.repartition(tasks, "features")
     ordered = ordered.coalesce(tasks).sortWithinPartitions("features", "blocked")
-    learner = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed)
+    learner = GBTClassifier(
+        labelCol="blocked", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed
+    )
     fitted = learner.fit(ordered.withColumn("features", array_to_vector("features")))
     return UrlModel(fitted, suffixes, block_rate)
 

@@ -12,7 +12,9 @@ from tickloom.scratch import materialize
 
 PAGE_ID_HEADER = "WARC-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def _register(spark: SparkSession) -> None:
@@ -49,8 +51,8 @@ def write_pages(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
     stored as a response, and the others as revisits of it. ``date`` is the time of the crawl.
 
-    A null ``html`` is an empty payload. A null ``url`` or ``page_id`` leaves its header out, and such
-    an id counts as the smallest. Rows that repeat a response's id and payload are responses too.
+    A null ``html`` is an empty payload. A null ``url`` or ``page_id`` leaves its header out, and
+    such an id counts as the smallest. Rows with a response's id and payload are responses too.
     Long pages are stored whole, other columns are ignored, and no rows give an empty folder.
     """
     payload = or_empty("html").cast("binary")
@@ -87,8 +89,8 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """One row per response or revisit, a revisit with the payload of the response it refers to.
 
     The columns are ``page_id``, ``payload_bytes``, ``payload_digest`` (computed from what was
-    read), ``record_type``, ``refers_to`` (the response's page id), ``url`` and ``payload``. A revisit
-    whose response is not in ``path`` has nulls for all it would take from there.
+    read), ``record_type``, ``refers_to`` (the response's page id), ``url`` and ``payload``. A
+    revisit whose response is not in ``path`` has nulls for all it would take from there.
     """
     page_id = F.try_element_at("headers", F.lit(PAGE_ID_HEADER.lower())).try_cast("bigint")
     own = page_id.alias("page_id"), "record_type", F.col("target_uri").alias("url")

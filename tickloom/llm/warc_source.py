@@ -172,7 +172,8 @@ class WarcWriter(source.DataSourceArrowWriter):
 
     def _encode(self, row: dict) -> bytes:
         standard = ((name, row.get(column)) for column, name in HEADER_COLUMNS.items())
-        headers = [pair for pair in chain(standard, row.get("headers") or ()) if pair[1] is not None]
+        given = chain(standard, row.get("headers") or ())
+        headers = [(name, value) for name, value in given if value is not None]
         return warc_format.encode_record(headers, row["block"] or b"", self.compress)
 
 

@@ -91,5 +91,5 @@ def test_a_failure_while_rows_are_computed_keeps_the_earlier_output(spark, tmp_p
     write(ticks, str(tmp_path / "out"))
     before = files_under(tmp_path)
     with pytest.raises(Exception, match="on purpose"):
-        write(ticks.selectExpr("*", "string(raise_error('on purpose')) AS X"), str(tmp_path / "out"))
+        write(ticks.selectExpr("*", "string(raise_error('on purpose')) AS X"), f"{tmp_path}/out")
     assert files_under(tmp_path) == before

@@ -26,8 +26,8 @@ def test_the_hourly_job_writes_and_replaces_its_output(spark, mounted, output, s
 
 
 def test_a_stream_resumes_and_drops_a_copy(spark, mounted):
-    job = STREAMING_JOBS["bars"]
+    job, folder = STREAMING_JOBS["bars"], "viewfs://ticks/data/job"
     for number in (1, 2):
         write_file(mounted / "inbox" / "ticks" / f"{number}.parquet", [tick(0, 0), tick(number, 0)])
-        job.start_on(spark, "viewfs://ticks/data/inbox", "viewfs://ticks/data/job").awaitTermination()
-    assert rows_of(job.read(spark, "viewfs://ticks/data/job").select("TradeCount")) == [(3,)]
+        job.start_on(spark, "viewfs://ticks/data/inbox", folder).awaitTermination()
+    assert rows_of(job.read(spark, folder).select("TradeCount")) == [(3,)]

@@ -74,5 +74,6 @@ def test_touched_periods_reach_the_parquet_reader_as_ranges(spark, small_dir, ca
 
 def test_very_many_periods_are_covered_by_few_ranges(spark):
     periods = [number * number for number in range(300)]
-    passed = {row.id for row in spark.range(90_000).where(around_periods("id", periods, 1)).collect()}
+    near = spark.range(90_000).where(around_periods("id", periods, 1))
+    passed = {row.id for row in near.collect()}
     assert passed >= set(periods) and periods[-1] - 1 not in passed

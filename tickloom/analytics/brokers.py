@@ -106,9 +106,8 @@ def value_at_risk(ticks: DataFrame, reports: DataFrame, one_in: int = 100) -> Da
         .agg(F.sum("Shares").alias("Shares"))
     )
     last_prices = hours.groupBy("Symbol").agg(F.max_by("Price", "Bar").alias("Price"))
-    exposures = materialize(
-        holdings.join(last_prices, "Symbol").selectExpr("Broker", "Symbol", "Shares * Price AS Value")
-    )
+    priced = holdings.join(last_prices, "Symbol")
+    exposures = materialize(priced.selectExpr("Broker", "Symbol", "Shares * Price AS Value"))
     # The calendar bounds a broker's losses. Hours in which none of its symbols moved lose nothing.
     losses = (
         exposures.join(hours.where(F.col("Move") != 0), "Symbol")
@@ -123,5 +122,7 @@ def value_at_risk(ticks: DataFrame, reports: DataFrame, one_in: int = 100) -> Da
     shortfall = F.aggregate(worst, F.lit(0.0), lambda mean, loss: mean + loss / tail)
     gross = exposures.groupBy("Broker").agg(F.sum(F.abs("Value")).alias("GrossExposure"))
     return gross.join(losses, "Broker", "left").select(
-        *gross.columns, F.array_min(worst).alias("ValueAtRisk"), shortfall.alias("ExpectedShortfall")
+        *gross.columns,
+        F.array_min(worst).alias("ValueAtRisk"),
+        shortfall.alias("ExpectedShortfall"),
     )

@@ -21,7 +21,7 @@ def sector_correlations(ticks: DataFrame, instruments: DataFrame, min_hours: int
 def sector_peers(
     ticks: DataFrame, instruments: DataFrame, peers: int = 3, min_hours: int = 10
 ) -> DataFrame:
-    """The ``peers`` in each listed stock's sector whose hourly returns follow its own most closely."""
+    """The ``peers`` in each stock's sector whose hourly returns follow its own most closely."""
     returns = log_returns(closing_prices(ticks, HOUR)).join(_sectors(instruments), "Symbol")
     closest = closest_peers(returns, ["Sector"], peers, min_hours)
     return closest.join(_sectors(instruments), "Symbol").select(

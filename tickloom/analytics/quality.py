@@ -17,8 +17,8 @@ EARLIEST_PLAUSIBLE_TIME = 946_684_800 * SECOND
 def with_verdict(ticks: DataFrame) -> DataFrame:
     """Add each tick's ``Verdict``: its first defect, or ``ok``."""
     require_columns(ticks, "SaleDateTime", *MEASURES, "ReceivedAt")
-    sold = local_micros(ticks)
-    is_plausible = sold.between(EARLIEST_PLAUSIBLE_TIME // MICROSECOND, clock_to_micros("ReceivedAt"))
+    sold, received = local_micros(ticks), clock_to_micros("ReceivedAt")
+    is_plausible = sold.between(EARLIEST_PLAUSIBLE_TIME // MICROSECOND, received)
     verdict = F.when(sold.isNull(), "no_time").when(~is_plausible, "bad_time")
     for measure, defect in zip(MEASURES, ("bad_price", "bad_quantity", "bad_value"), strict=True):
         verdict = verdict.when(F.col(measure).isNull() | ~is_positive(measure), defect)

@@ -238,7 +238,7 @@ def _add_batch_jobs(add: Callable[[str, Command], argparse.ArgumentParser]) -> N
     add_job("append", _append)
     compact = add("compact", _compact)
     compact.add_argument("path", help="the archive's path or URI")
-    compact.add_argument("--rows", type=int, default=compaction.FILE_ROWS, help="most rows per file")
+    compact.add_argument("--rows", type=int, default=compaction.FILE_ROWS, help="limit per file")
     add_job("unify", _unify)
     add_job("validate", _validate)
     add_job("merge", _merge).add_argument(

@@ -35,7 +35,7 @@ def require_outside(spark: SparkSession, inputs: Iterable[str], output: str) ->
         for location in (pattern, *matches):
             source = location.toString().rstrip("/") + "/"
             if source.startswith(target) or target.startswith(source):
-                raise ValueError(f"the output {output} would replace the input {path}, or part of it")
+                raise ValueError(f"the output {output} would replace the input {path} or a part")
 
 
 def require_readable_name(spark: SparkSession, output: str) -> None:

@@ -65,7 +65,7 @@ def merge_corrections(corrections: DataFrame, table_path: str) -> bool:
 
 
 def _within_ids_of(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """Narrow ``rows`` to the range of ``TickId`` in ``others``, which lets Parquet skip the rest."""
+    """Narrow ``rows`` to the range of ``TickId`` in ``others``, so Parquet can skip the rest."""
     lowest, highest = others.agg(F.min("TickId"), F.max("TickId")).first()
     return rows.where(F.col("TickId").between(lowest or 0, highest or 0))
 

@@ -43,12 +43,10 @@ def extract_factors(ticks: DataFrame, factors: int = 5, tolerance: float = 0.005
         returns = store(price_bars(valid_trades(ticks), HOUR).select("Symbol", "Bar", move))
         hours = np.sort(returns.select("Bar").distinct().toArrow()["Bar"].to_numpy())
         idle = F.when(F.count("*") < len(hours), 0.0)
+        varies = F.least(F.min("Return"), idle) < F.greatest(F.max("Return"), idle)
         series = store(
             returns.groupBy("Symbol")
-            .agg(
-                F.collect_list(F.struct("Bar", "Return")).alias("Points"),
-                (F.least(F.min("Return"), idle) < F.greatest(F.max("Return"), idle)).alias("Varies"),
-            )
+            .agg(F.collect_list(F.struct("Bar", "Return")).alias("Points"), varies.alias("Varies"))
             .where("Varies")
         )
         factors = min(factors, series.count())
@@ -79,7 +77,8 @@ def _leading_directions(
         block = np.linalg.qr(np.hstack([basis, fresh]))[0][:, basis.shape[1] :]
         fresh = times(block)
         basis, images = np.hstack([basis, block]), np.hstack([images, fresh])
-        values, mixtures = (part[..., ::-1][..., :count] for part in np.linalg.eigh(basis.T @ images))
+        ascending = np.linalg.eigh(basis.T @ images)
+        values, mixtures = (part[..., ::-1][..., :count] for part in ascending)
         vectors, moved = basis @ mixtures, images @ mixtures
         errors = np.linalg.norm(moved - vectors * values, axis=0)
         if basis.shape[1] == size or np.all(errors <= tolerance * values + _NO_VARIANCE):

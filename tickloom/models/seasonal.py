@@ -9,6 +9,7 @@ step is one Spark job over the symbols, and only calendar-sized sums leave the e
 import json
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ def fit_seasonal_volume(ticks: DataFrame, tolerance: float = 0.0005) -> DataFram
             )
         )
 
-    effects = fit_calendar(totals, lambda at: _summed_equations(symbols, len(totals), at), tolerance)
+    effects = fit_calendar(totals, partial(_summed_equations, symbols, len(totals)), tolerance)
     hours, dates = map(_literal, np.split(np.exp(effects), [_HOURS]))
     exposure = F.aggregate(
         "Cells", F.lit(0.0), lambda sum_, cell: sum_ + dates[cell["Day"]] * hours[cell["HourOfDay"]]
@@ -112,7 +113,7 @@ def normal_equations(
 
 
 def _solve(system: np.ndarray, scale: np.ndarray, damping: float) -> np.ndarray:
-    """Solve with every term measured against its ``scale``. Damping fixes the factors' free level."""
+    """Solve with every term measured against its ``scale``. Damping fixes the free level."""
     unit = 1 / np.sqrt(scale)
     balanced = system[:, :-1] * unit * unit[:, None] + damping * np.eye(len(unit))
     return unit * np.linalg.solve(balanced, unit * system[:, -1])

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tickloom.scratch import materialize
+from tickloom.scratch import Store, materialize, workspace
 
 
-def follow_chains(links: DataFrame) -> DataFrame:
+def follow_chains(links: DataFrame, store: Store = materialize) -> DataFrame:
     """Point every ``Node`` of ``links`` at the end of its chain of ``Target`` values.
 
     A node has one target at most, and chains must not loop. Every pass replaces a target with
@@ -15,7 +15,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     while True:
         onward = links.select(F.col("Node").alias("Target"), F.col("Target").alias("Onward"))
         progress = Observation()
-        links = materialize(
+        links = store(
             links.join(onward, "Target", "left")
             .observe(progress, F.count("Onward").alias("Moved"))
             .select("Node", F.coalesce("Onward", "Target").alias("Target"))
@@ -32,21 +32,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     minima and joins are used, so no task has to hold the neighbours of a hub.
     """
     labels = nodes.select("Node", F.col("Node").alias("Component"))
-    while True:
-        edges = materialize(
-            edges.where(F.col("NodeA") != F.col("NodeB"))
-            .select(
-                F.least("NodeA", "NodeB").alias("NodeA"),
-                F.greatest("NodeA", "NodeB").alias("NodeB"),
+    with workspace(nodes.sparkSession) as store:
+        while True:
+            edges = store(
+                edges.where(F.col("NodeA") != F.col("NodeB"))
+                .select(
+                    F.least("NodeA", "NodeB").alias("NodeA"),
+                    F.greatest("NodeA", "NodeB").alias("NodeB"),
+                )
+                .distinct()
             )
-            .distinct()
-        )
-        if edges.isEmpty():
-            return labels
-        hooks = edges.groupBy(F.col("NodeB").alias("Node")).agg(F.min("NodeA").alias("Target"))
-        roots = follow_chains(hooks)
-        labels = _relabel(labels, "Component", roots)
-        edges = _relabel(_relabel(edges, "NodeA", roots), "NodeB", roots)
+            if edges.isEmpty():
+                return materialize(labels)
+            hooks = edges.groupBy(F.col("NodeB").alias("Node")).agg(F.min("NodeA").alias("Target"))
+            # Spark splits a hub's share of a join only if neither side is still an aggregate.
+            roots = follow_chains(store(hooks), store)
+            labels = _relabel(labels, "Component", roots)
+            edges = _relabel(_relabel(edges, "NodeA", roots), "NodeB", roots)
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ def ready_to_replace(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
     if not filesystem.exists(spark, folder):
         yield rows
         return
-    with filesystem.temporary_folder(spark, filesystem.parent(spark, folder), "_staging") as staging:
+    beside = filesystem.parent(spark, folder)
+    with filesystem.temporary_folder(spark, beside, "_staging") as staging:
         rows.write.parquet(f"{staging}/rows")
         yield spark.read.schema(rows.schema).parquet(filesystem.literal(f"{staging}/rows"))

@@ -56,7 +56,7 @@ class Logged(NamedTuple):
 class IdLog:
     """Rows filed by blocks of consecutive values of a bigint id.
 
-    Ids follow arrival, so a batch falls into a few recent blocks, and a stray old id costs one more.
+    Ids follow arrival, so a batch falls into a few recent blocks, and an old id costs one more.
     A block is about as large as the log's first batch, unless ``BLOCK_IDS_SETTING`` is set by then.
     """
 
@@ -74,8 +74,8 @@ class IdLog:
         blocks = touched.get["Blocks"]
         folders = (f"{self.path}/Block={number}" for number in blocks)
         stored, number = _read(self.spark, self.path, rows.schema, folders), F.col("Batch")
-        arrived, earlier = (stored.where(c).drop("Batch") for c in (number == batch, number < batch))
-        return Logged(arrived, earlier, blocks)
+        arrived, earlier = stored.where(number == batch), stored.where(number < batch)
+        return Logged(arrived.drop("Batch"), earlier.drop("Batch"), blocks)
 
     def _block_bits(self, rows: DataFrame) -> int:
         """How many low bits of the id vary within a block. This is settled once, and recorded."""
@@ -99,4 +99,4 @@ def _read(spark: SparkSession, path: str, schema: StructType, folders: Iterable[
     schema, folders = StructType(list(schema)).add("Batch", "long"), sorted(folders)
     if not folders:
         return empty_table(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)[schema.names]

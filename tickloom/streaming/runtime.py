@@ -62,8 +62,8 @@ def _require_own_checkpoint(spark: SparkSession, folder: str) -> None:
     if not filesystem.exists(spark, f"{folder}/{_PROGRESS}"):
         return
     progress = json.loads(filesystem.read_text(spark, f"{folder}/{_PROGRESS}"))
-    needed = (f"{folder}/checkpoint/{name}" for name in ("metadata", f"offsets/{progress['batch']}"))
-    is_whole = all(filesystem.exists(spark, path) for path in needed)
+    needed = "metadata", f"offsets/{progress['batch']}"
+    is_whole = all(filesystem.exists(spark, f"{folder}/checkpoint/{name}") for name in needed)
     if not is_whole or _query_id(spark, folder) != progress["query"]:
         raise RuntimeError(
             f"the checkpoint that wrote {folder} is missing or out of date; "

@@ -45,8 +45,9 @@ def test_pasted_items_are_found_and_their_shuffled_words_are_not(spark, shard_wo
         f"{prose(100, 50_000)} {TESTS[2]}\n{TESTS[3]}": [2, 3],
         TESTS[30].replace(words(TESTS[30])[20], "changed"): [30],
         " ".join(words(TESTS[40])[100:450]): [40],
+        " ".join(words(TESTS[40])[:40]): [40],
     }
-    clean = [None, "", "?!", prose(101, 900), " ".join(sorted(words(TESTS[9]))), TESTS[40][:300]]
+    clean = [None, "", "?!", prose(101, 900), " ".join(sorted(words(TESTS[9]))), TESTS[9][:40]]
     items = table(spark, [*enumerate(TESTS), (50, None), (51, "..."), (1, TESTS[1])], ITEMS)
     docs = numbered(spark, [*leaking, *clean])
     flagged = flag_leaks(docs, items, LeakSearch(shard_words=shard_words)).collect()

@@ -1,96 +1,101 @@
-"""Threshold retrieval by block-max WAND (Ding and Suel, SIGIR 2011).
+"""Threshold retrieval by block-max WAND, with blocks that are ranges of entries.
 
-All queries of a batch move their cursors in step, so that each move is one array operation.
+Summing the block maxima of a query's terms shows which blocks could hold a match at all, and WAND
+then pivots through those alone (Ding and Suel, SIGIR 2011; Dimopoulos, Nepomnyachiy and Suel, WSDM
+2013). All queries of a batch move their cursors in step, so that a move is one array operation.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 
-from tickloom.llm.arrays import expand, run_starts
+from tickloom.llm.arrays import offsets_of, run_starts
 
 # Bounds are sums of floats; this much slack keeps rounding from losing a match.
 _SLACK = 1e-6
+_BOUNDS_AT_ONCE = 1 << 17
+
+Match = tuple[int, int, float]
 
 
 class InvertedIndex:
-    """Each term's postings in order of entry, with the highest weight of each list and block."""
+    """Each term's postings by entry, as one short list per block with its highest weight."""
+
+    def __init__(self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray, block: int = 4):
+        order = np.lexsort((entries, terms))
+        terms, entries, weights = terms[order], entries[order], weights[order]
+        lists = np.flatnonzero(run_starts(terms, entries // block))
+        self._block, self._block_max = entries[lists] // block, np.maximum.reduceat(weights, lists)
+        self._first_list = np.flatnonzero(run_starts(terms[lists]))
+        self._list_count = np.diff(self._first_list, append=len(lists))
+        self._terms = pd.Index(terms[lists][self._first_list])
 
-    def __init__(self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray, block: int = 8):
-        vocabulary, lists = np.unique(terms, return_inverse=True)
-        self._terms = pd.Index(vocabulary)
         # Every list ends with a weightless posting beyond all entries, where its cursor stops.
         self._beyond = int(entries.max(initial=0)) + 1
-        lists = np.append(lists, np.arange(len(vocabulary)))
-        entries = np.append(entries, np.full(len(vocabulary), self._beyond))
-        order = np.lexsort((entries, lists))
-        lists, self._entry = lists[order], entries[order]
-        self._weight = np.append(weights, np.zeros(len(vocabulary)))[order]
-        self._list_key = lists * (self._beyond + 1)
-        self._key = self._list_key + self._entry
-
-        self._first = np.flatnonzero(run_starts(lists))
-        self._list_max = np.maximum.reduceat(self._weight, self._first)[lists]
-        opens_block = run_starts(lists, expand(np.bincount(lists))[1] // block)
-        blocks, block_starts = np.cumsum(opens_block) - 1, np.flatnonzero(opens_block)
-        self._block_max = np.maximum.reduceat(self._weight, block_starts)[blocks]
-        self._block_end = np.maximum.reduceat(self._entry, block_starts)[blocks] + 1
-
-        self._by_entry = np.argsort(self._entry, kind="stable")
-        self._rank = np.argsort(self._by_entry)
+        self._blocks = -(-self._beyond // block)
+        lengths = np.diff(lists, append=len(entries))
+        self._entry = np.insert(entries, lists + lengths, self._beyond)
+        self._weight = np.insert(weights, lists + lengths, 0)
+        self._bound = np.repeat(self._block_max, lengths + 1)
+        self._first_posting = lists + np.arange(len(lists))
 
     def term_ids(self, terms: np.ndarray) -> np.ndarray:
-        """The number of each term's list, or -1 if no entry has the term."""
+        """The number of each term, or -1 if no entry has it."""
         return self._terms.get_indexer(terms)
 
-    def retrieve(
-        self, queries: np.ndarray, term_ids: np.ndarray, threshold: float
-    ) -> list[tuple[int, int, float]]:
+    def retrieve(self, queries: np.ndarray, term_ids: np.ndarray, threshold: float) -> list[Match]:
         """Every (query, entry, score) whose weights for the query's terms add up to ``threshold``.
 
         A query is a set: it is all the ``term_ids`` beside its number in ``queries``.
         """
+        pairs = np.sort(queries << 32 | term_ids)
+        pairs = pairs[run_starts(pairs)]
+        queries, term_ids = pairs >> 32, pairs & 0xFFFFFFFF
+        opens = run_starts(queries)
+        work = np.cumsum(self._list_count[term_ids] + opens * self._blocks)
+        cuts = np.flatnonzero(opens)[run_starts(work[opens] // _BOUNDS_AT_ONCE)]
         matches = []
-        needed = threshold - _SLACK
-        cursors = self._first[term_ids]
+        for part in map(slice, cuts, [*cuts[1:], None]):
+            asking, places = queries[part][opens[part]], np.cumsum(opens[part]) - 1
+            cells, cursors = self._live_cursors(places, term_ids[part], threshold)
+            for found, entries, scores in self._pivot(cells, cursors, threshold):
+                matches += zip(asking[found // self._blocks].tolist(), entries, scores)
+        return matches
+
+    def _live_cursors(self, places: np.ndarray, term_ids: np.ndarray, threshold: float) -> tuple:
+        """A cursor on each list of each cell, a query and a block, whose maxima are high enough."""
+        counts = self._list_count[term_ids]
+        lists = np.repeat(self._first_list[term_ids] - offsets_of(counts)[:-1], counts)
+        lists += np.arange(len(lists))
+        cells = np.repeat(places * self._blocks, counts) + self._block[lists]
+        is_live = np.bincount(cells, self._block_max[lists]) >= threshold - _SLACK
+        live = np.flatnonzero(is_live[cells])
+        return cells[live], self._first_posting[lists[live]]
+
+    def _pivot(self, cells: np.ndarray, cursors: np.ndarray, threshold: float) -> Iterator[tuple]:
+        """Run WAND in every cell, and yield the matching cells, entries and scores of each step."""
         while len(cursors):
-            keys = np.sort(queries << 32 | self._rank[cursors])
-            keys = keys[run_starts(keys)]
-            queries, cursors = keys >> 32, self._by_entry[keys & 0xFFFFFFFF]
+            order = np.argsort(cells * self._beyond + self._entry[cursors])
+            cells, cursors = cells[order], cursors[order]
 
             # The pivot is the first entry by which the lists' maxima could reach the threshold.
-            starts = np.flatnonzero(run_starts(queries))
+            starts = np.flatnonzero(run_starts(cells))
             sizes = np.diff(starts, append=len(cursors))
-            reach = np.cumsum(self._list_max[cursors])
-            at = np.searchsorted(reach, np.append(0, reach)[starts] + needed)
+            reach = np.cumsum(self._bound[cursors])
+            at = np.searchsorted(reach, np.append(0, reach)[starts] + threshold - _SLACK)
             alive = at < starts + sizes
-            pivots = self._entry[cursors[at[alive]]]
-            asking, going = queries[starts[alive]], np.repeat(alive, sizes)
-            queries, cursors, sizes = queries[going], cursors[going], sizes[alive]
-            owners = np.repeat(np.arange(len(sizes)), sizes)
-
-            # The blocks around the pivot give a tighter bound, and only then is the pivot scored.
-            behind = np.flatnonzero(self._entry[cursors] <= pivots[owners])
-            owners = owners[behind]
-            groups = np.flatnonzero(run_starts(owners))
-            moved = self._seek(cursors[behind], pivots[owners])
-            promising = np.add.reduceat(self._block_max[moved], groups) >= needed
-            scored = promising[owners] & (self._entry[moved] == pivots[owners])
-            scores = np.bincount(owners[scored], self._weight[moved[scored]], len(pivots))
+            found, pivots = cells[starts[alive]], self._entry[cursors[at[alive]]]
+            owners = np.repeat(np.arange(len(pivots)), sizes[alive])
+            cursors = cursors[np.repeat(alive, sizes)]
+
+            # No earlier entry can match, so cursors skip to the pivot, and only that is scored.
+            while (behind := self._entry[cursors] < pivots[owners]).any():
+                cursors += behind
+            on_pivot = self._entry[cursors] == pivots[owners]
+            scores = np.bincount(owners, self._weight[cursors] * on_pivot)
             hit = scores >= threshold
-            matches += zip(asking[hit].tolist(), pivots[hit].tolist(), scores[hit].tolist())
-
-            # Otherwise nothing matches before a block ends or another list joins in.
-            waiting = self._entry[cursors]
-            waiting[behind] = self._block_end[moved]
-            skips = np.minimum.reduceat(waiting, np.cumsum(sizes) - sizes)
-            targets = np.minimum(np.where(promising, pivots + 1, skips), self._beyond)[owners]
-            short = self._entry[moved] < targets
-            moved[short] = self._seek(moved[short], targets[short])
-            cursors[behind] = moved
+            yield found[hit], pivots[hit].tolist(), scores[hit].tolist()
+            cursors += on_pivot
             going = self._entry[cursors] < self._beyond
-            queries, cursors = queries[going], cursors[going]
-        return matches
-
-    def _seek(self, cursors: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        """The first posting of each cursor's list that is not before its one of the ``entries``."""
-        return np.searchsorted(self._key, self._list_key[cursors] + entries)
+            cells, cursors = found[owners[going]], cursors[going]

@@ -8,9 +8,9 @@ The index travels to the corpus in shards of a checked size, so the search shuff
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +38,15 @@ class LeakSearch:
     it earns ``min_score`` of the BM25 score that the segment's own text would.
 
     An overlap is the share of words that lie in runs of ``run_words`` which the document has too.
-    An item has leaked if its overlap as a whole is ``min_overlap``, or that of the question alone
-    is ``min_question_overlap`` and the question has ``min_question_words``.
+    A retrieved item has leaked if its overlap as a whole is ``min_overlap``, if a question of
+    ``min_question_words`` has ``min_question_overlap``, or if ``min_verbatim_words`` run alike.
     """
 
-    min_score: float = 0.5
+    min_score: float = 0.35
     min_overlap: float = 0.5
     min_question_overlap: float = 0.8
     min_question_words: int = 8
+    min_verbatim_words: int = 13
     run_words: int = 4
     segment_words: int = 64
     shard_words: int = 1_000_000
@@ -200,9 +201,12 @@ def _search(
             for passage, entry, score in index.retrieve(passages, term_ids, search.min_score):
                 pair = int(rows[passage]), item_of_entry[entry]
                 best[pair] = max(score, best.get(pair, 0))
+            runs_of = {
+                row: cache(partial(_sorted_runs, terms[offsets[row] : offsets[row + 1]]))
+                for row, _ in best
+            }
             verdicts = [
-                {"item": item, "score": score}
-                | _verify(terms[offsets[row] : offsets[row + 1]], *items[item], search)
+                {"item": item, "score": score} | _verify(runs_of[row], *items[item], search)
                 for (row, item), score in best.items()
             ]
             if verdicts:
@@ -237,24 +241,39 @@ def _passages(term_ids: np.ndarray, offsets: np.ndarray, search: LeakSearch) ->
     )
 
 
-def _verify(text: np.ndarray, question: np.ndarray, answer: np.ndarray, search: LeakSearch) -> dict:
-    """How much of an item's two parts stands in ``text``, and whether that is a leak."""
+def _runs(terms: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` terms from every position."""
+    count = max(len(terms) - width + 1, 0)
+    return reduce(extend_hashes, (terms[at : at + count].view(np.uint64) for at in range(width)))
+
+
+def _sorted_runs(terms: np.ndarray, width: int) -> np.ndarray:
+    return np.sort(_runs(terms, width))
+
+
+def _verify(
+    text_runs: Callable[[int], np.ndarray],
+    question: np.ndarray,
+    answer: np.ndarray,
+    search: LeakSearch,
+) -> dict:
+    """How much of an item's two parts stands in a text, and whether that is a leak."""
     item = np.concatenate([question, answer])
-    width = min(search.run_words, len(item))
 
-    def runs(terms: np.ndarray) -> np.ndarray:
-        count = max(len(terms) - width + 1, 0)
-        shifted = (terms[at : at + count].view(np.uint64) for at in range(width))
-        return reduce(extend_hashes, shifted)
+    def shared(width: int) -> np.ndarray:
+        known, runs = text_runs(width), _runs(item, width)
+        return known.searchsorted(runs, "left") < known.searchsorted(runs, "right")
 
-    covered = np.convolve(np.isin(runs(item), runs(text)), np.ones(width)) > 0
-    parts = np.split(covered, [len(question)])
-    asked, answered = (part.sum() / max(len(part), 1) for part in parts)
-    gives_question = len(question) >= search.min_question_words and (
-        asked >= search.min_question_overlap
+    width = min(search.run_words, len(item))
+    covered = np.convolve(shared(width), np.ones(width)) > 0
+    words, asked = covered.sum(), covered[: len(question)].sum()
+    leaked = (
+        words >= search.min_overlap * len(item)
+        or search.min_question_words <= len(question) <= asked / search.min_question_overlap
+        or (words >= search.min_verbatim_words and shared(search.min_verbatim_words).any())
     )
     return {
-        "question_overlap": asked,
-        "answer_overlap": answered,
-        "leaked": bool(gives_question or covered.mean() >= search.min_overlap),
+        "question_overlap": asked / max(len(question), 1),
+        "answer_overlap": (words - asked) / max(len(answer), 1),
+        "leaked": bool(leaked),
     }

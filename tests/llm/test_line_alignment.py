@@ -68,6 +68,12 @@ def test_a_very_long_document_is_aligned_to_its_end(spark):
     assert lines_left(spark, [lines, ["new", *lines[7:-7], "end"]])[1] == ["new", "end"]
 
 
+def test_a_long_collection_is_aligned_with_thousands_of_its_parts(spark):
+    parts = [f"{A} {number}" for number in range(10_000)]
+    documents = [*([part] for part in parts[::2]), parts, *([part] for part in parts[1::2])]
+    assert lines_left(spark, documents) == [*documents[:5_000], parts[1::2], *[[""]] * 5_000]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [(None, A), (5, A), (5, A), (6, A), (6, A), (6, B), (1, None), (2, ""), (3, "")]
     cut = remove_common_blocks(with_clashes(table(spark, rows), "removed", "n_lines")).collect()

@@ -5,12 +5,13 @@ them by patience diff, and the blocks of lines they have in common are deleted f
 short line that two documents happen to share is not a block, and stays.
 
 Every line proposes at most two partners, so pairs grow with the corpus and not with the square of
-a group of copies. Only hashes are aligned; text is shuffled once, to delete the lines.
+a group of copies. A pair carries only the places of the lines it shares, so a very long document is
+not copied to each of its partners. Text is shuffled once, to delete the lines.
 """
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 
 import pyarrow as pa
@@ -28,29 +29,17 @@ def common_blocks(docs: DataFrame, min_block_chars: int = 50, rare_holders: int
     """The aligned blocks: ``n_lines`` from ``first_line`` of ``doc`` on are also in ``earlier``.
 
     Lines end at a line feed, are numbered from 0 and are compared, by 64-bit hash, without the
-    white space around them. A block is a run of lines that are consecutive in both documents and
-    hold ``min_block_chars`` characters together.
+    white space around them. A block is a run of lines that, blank ones aside, are consecutive in
+    both documents and hold ``min_block_chars`` characters together.
 
     A line is rare if at most ``rare_holders`` documents hold it. A document is aligned with the
     first and the latest earlier holder of each of its rare lines. A commoner line proves no overlap
     alone, so its first holder becomes a partner once such lines could fill a block.
     """
     with workspace(docs.sparkSession) as store:
-        lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-        outline = F.struct(
-            F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-            F.transform("lines", lambda line: F.length(line)).alias("lengths"),
-        )
-        outlines = store(
-            keyed_texts(docs)
-            .withColumn("lines", lines)
-            .select("doc", F.inline(F.array(outline)))
-            .distinct()
-        )
-        earlier = outlines.select("doc", "hashes").toDF("earlier", "earlier_hashes")
-        pairs = _overlapping_pairs(outlines, min_block_chars, rare_holders, store)
-        aligned = pairs.join(outlines, "doc").join(earlier, "earlier")
-        return materialize(_align(aligned, min_block_chars))
+        held = store(_held_lines(docs))
+        pairs = _overlapping_pairs(held, min_block_chars, rare_holders, store)
+        return materialize(_align(_shared_lines(pairs, held), min_block_chars))
 
 
 def remove_common_blocks(
@@ -58,7 +47,7 @@ def remove_common_blocks(
 ) -> DataFrame:
     """Delete the :func:`common_blocks` from each ``text``; add ``n_lines``, ``n_removed_lines``.
 
-    A line's first holder always keeps it, and a later exact copy of a document loses every line.
+    A line's first holder always keeps it, and a later exact copy of a document loses every word.
     Null and empty texts count as one line and stay as they are. Long texts are aligned whole.
     Repeated rows are one document and are cut alike, a row without an id counts as the latest, and
     an empty table gives an empty result.
@@ -68,7 +57,7 @@ def remove_common_blocks(
     removals = (
         blocks.select("doc", F.explode(block_lines).alias("line"))
         .groupBy("doc")
-        .agg(F.collect_set("line").alias("removed"))
+        .agg(F.collect_set(F.col("line").cast("int")).alias("removed"))
     )
 
     def remaining(lines: Column) -> Column:
@@ -84,22 +73,39 @@ def remove_common_blocks(
     )
 
 
+def _held_lines(docs: DataFrame) -> DataFrame:
+    """Each distinct ``line`` of each ``doc``, whose key here also has its count of ``lines``.
+
+    A line's ``places`` have its ``rank`` among the lines that are not blank, and its ``number``.
+    """
+
+    def describe(line: Column, number: Column) -> Column:
+        content = F.btrim(line, F.lit(_PADDING))
+        fields = F.xxhash64(content).alias("line"), F.length(content).alias("length")
+        return F.struct(*fields, number.alias("number"))
+
+    outline = F.filter(F.transform(F.split("text", "\n"), describe), lambda one: one["length"] > 0)
+    return (
+        keyed_texts(docs)
+        .select("doc", F.explode(F.array(outline)).alias("outline"))
+        .withColumn("doc", F.col("doc").withField("lines", F.size("outline")))
+        .select("doc", F.posexplode("outline").alias("rank", "one"))
+        .groupBy("doc", "one.line", "one.length")
+        .agg(F.collect_set(F.struct("rank", "one.number")).alias("places"))
+    )
+
+
 def _overlapping_pairs(
-    outlines: DataFrame, min_block_chars: int, rare_holders: int, store: Store
+    held: DataFrame, min_block_chars: int, rare_holders: int, store: Store
 ) -> DataFrame:
     """The distinct pairs of a ``doc`` and an ``earlier`` document to align it with."""
-    held = (
-        outlines.select("doc", F.inline(F.arrays_zip("hashes", "lengths")).alias("line", "length"))
-        .where(F.col("length") > 0)
-        .groupBy("doc", "line")
-        .agg(F.sum("length").alias("chars"))
-    )
     shared = store(
         held.groupBy("line")
         .agg(F.count("*").alias("holders"), F.min("doc").alias("earlier"))
         .where(F.col("holders") > 1)
     )
-    leads = store(held.join(shared, "line"))
+    chars = (F.col("length") * F.size("places")).alias("chars")
+    leads = store(held.select("doc", "line", chars).join(shared, "line"))
     is_rare = F.col("holders") <= rare_holders
     first_holders = (
         leads.groupBy("doc", "earlier")
@@ -115,25 +121,55 @@ def _overlapping_pairs(
     )
 
 
+def _shared_lines(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    """Each pair's ``shared`` lines, found by looking up the shorter document's in the longer."""
+    later_is_shorter = F.col("doc.lines") <= F.col("earlier.lines")
+
+    def either(if_later_is_shorter: str, otherwise: str) -> Column:
+        return F.when(later_is_shorter, F.col(if_later_is_shorter)).otherwise(F.col(otherwise))
+
+    shorter = held.selectExpr("doc AS shorter", "line", "length", "places AS in_shorter")
+    longer = held.selectExpr("doc AS longer", "line", "places AS in_longer")
+    old, new = either("in_longer", "in_shorter"), either("in_shorter", "in_longer")
+    return (
+        pairs.withColumns({"shorter": either("doc", "earlier"), "longer": either("earlier", "doc")})
+        .join(shorter, "shorter")
+        .join(longer, ["longer", "line"])
+        .groupBy("doc", "earlier")
+        .agg(F.collect_list(F.struct(old.alias("old"), new.alias("new"), "length")).alias("shared"))
+    )
+
+
 def _align(pairs: DataFrame, min_block_chars: int) -> DataFrame:
+    def blocks(doc: dict, earlier: dict, shared: list[dict]) -> Iterator[dict]:
+        old, _ = _outline((line["old"] for line in shared), earlier.pop("lines"), "old only")
+        new, numbers = _outline((line["new"] for line in shared), doc.pop("lines"), "new only")
+        for first, count in _runs(patience_matches(old, new)):
+            items, lines = new[first : first + count], numbers[first : first + count]
+            if sum(shared[item]["length"] for item in items) >= min_block_chars:
+                extent = {"first_line": lines[0], "n_lines": lines[-1] - lines[0] + 1}
+                yield {"doc": doc, "earlier": earlier} | extent
+
     def align(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            outlines = zip(batch["earlier_hashes"], batch["hashes"], batch["lengths"])
-            for row, outline in enumerate(outlines):
-                old, new, lengths = (column.values.to_numpy().tolist() for column in outline)
-                for first, count in _runs(patience_matches(old, new)):
-                    if sum(lengths[first : first + count]) >= min_block_chars:
-                        found.append((row, first, count))
-            if found:
-                rows, firsts, counts = (pa.array(column, pa.int32()) for column in zip(*found))
-                blocks = batch.select(["doc", "earlier"]).take(rows)
-                yield blocks.append_column("first_line", firsts).append_column("n_lines", counts)
-
-    schema = f"doc {DOC_KEY_TYPE}, earlier {DOC_KEY_TYPE}, first_line int, n_lines int"
+            rows = (batch.slice(row, 1).to_pylist()[0] for row in range(len(batch)))
+            if found := [block for pair in rows for block in blocks(**pair)]:
+                yield pa.RecordBatch.from_pylist(found)
+
+    schema = f"doc {DOC_KEY_TYPE}, earlier {DOC_KEY_TYPE}, first_line bigint, n_lines bigint"
     return pairs.mapInArrow(align, schema)
 
 
+def _outline(places: Iterable[list[dict]], lines: int, gap: str) -> tuple[Sequence, Sequence]:
+    """A document as the indexes of its shared lines, and their line numbers.
+
+    One ``gap`` stands for each stretch of other lines, none of which could be matched anyway.
+    """
+    items = {at["rank"]: (item, at["number"]) for item, own in enumerate(places) for at in own}
+    ranks = {0, *items, *(rank + 1 for rank in items)} - {lines}
+    return tuple(zip(*(items.get(rank, (gap, None)) for rank in sorted(ranks))))
+
+
 def patience_matches(old: Sequence, new: Sequence) -> list[tuple[int, int]]:
     """The positions that patience diff matches in two sequences, rising in both.
 

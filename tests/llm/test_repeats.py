@@ -97,16 +97,16 @@ def test_every_window_lies_in_one_run_and_equal_windows_share_an_anchor(texts, w
     assert places == [(row, at) for row, text in enumerate(texts) for at in range(len(text) - 5)]
 
 
-def test_groups_have_all_occurrences_and_span_many_fragments(spark):
-    other = prose(40, 300)
-    texts = [f"1{PASSAGE}2", f"3{PASSAGE}4{other}5{PASSAGE}6", other, prose(41, 99), prose(41, 99)]
+def test_groups_are_maximal_and_have_all_occurrences_also_where_they_nest(spark):
+    other, copied = f"{prose(40, 99)}é{PASSAGE}-{prose(41, 99)}", f"{prose(42, 99)}+{PASSAGE}"
+    texts = [f"1{PASSAGE}2", f"3{PASSAGE}4{other}5{PASSAGE}6", other, copied, copied]
     encoded = [text.encode() for text in texts]
     groups = defaultdict(set)
     for row in repeat_groups(numbered(spark, texts)).collect():
         groups[row.group_id].add((row.doc_id, row.start, row.length))
     expected = (
-        {(*place, len(piece)) for place in occurrences(encoded, piece.encode())}
-        for piece in (PASSAGE, other, texts[3])
+        {(*place, len(piece)) for place in occurrences(encoded, piece)}
+        for piece in map(str.encode, (PASSAGE, other, copied))
     )
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
 

@@ -63,31 +63,71 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_variants: int = 1_
 
 
 def repeat_groups(docs: DataFrame, min_bytes: int = 200, max_variants: int = 1_000) -> DataFrame:
-    """Every occurrence (``doc_id``, ``start``, ``length``) of every repeat, by ``group_id``.
+    """Maximal repeats by ``group_id``, with ``doc_id``, ``start`` and ``length`` per occurrence.
 
-    Repeats that run on from one fragment into the next with the same occurrences are joined. So a
-    group is a maximal repeat, except that it ends inside a stretch that is shared more widely and
-    has a group of its own. The groups cover just what :func:`remove_repeats` removes.
+    The buckets' repeats are joined where they run on with the same occurrences, and widened until
+    those differ on both sides. The groups cover just what :func:`remove_repeats` removes. Inside a
+    periodic stretch, whose repeats number its length squared, only some occurrences are listed.
     """
+    texts = docs.select("doc_id", _text_id().alias("text_id"), "text")
     with workspace(docs.sparkSession) as store:
         fragments = _fragments(docs, min_bytes, max_variants, store)
         pieces = store(_in_texts(store(_scan_buckets(fragments, min_bytes)), fragments))
+        # Pieces of one repeat agree in their layout: in where their occurrences lie to each other.
         origin = F.min(F.struct("text_id", "start"))["start"].alias("origin")
         placed = pieces.join(store(pieces.groupBy("repeat").agg(origin)), "repeat")
         placed = placed.withColumn("shift", F.col("start") - F.col("origin"))
         layout = F.bit_xor(F.xxhash64("text_id", "shift")).alias("layout")
         placed = placed.join(store(placed.groupBy("repeat").agg(layout)), "repeat")
-        length = F.col("end") - F.col("start")
-        groups = materialize(
-            _merge_overlaps(placed, "text_id", "layout", "shift").select(
-                "text_id",
-                F.xxhash64("layout", F.col("start") - F.col("shift")).alias("group_id"),
-                "start",
-                length.alias("length"),
-            )
+        joined = store(_merge_overlaps(placed, "text_id", "layout", "shift").drop("run"))
+        contents = store(texts.drop("doc_id").join(joined, "text_id", "left_semi").distinct())
+        groups = materialize(_widened(joined, contents, min_bytes, store).distinct())
+    length = (F.col("end") - F.col("start")).alias("length")
+    return texts.join(groups, "text_id").select("doc_id", _group_id(), "start", length)
+
+
+def _group_id() -> Column:
+    return F.xxhash64("layout", F.col("start") - F.col("shift")).alias("group_id")
+
+
+def _widened(occurrences: DataFrame, contents: DataFrame, reach: int, store: Store) -> DataFrame:
+    """Extend each group as far as all its occurrences agree, looking further in every round.
+
+    They all agree as far as the lowest and the highest of their surroundings do, so that no group
+    is gathered. Surroundings are spelt in hexadecimal, which can be reversed safely.
+    """
+
+    def surround(content: Column) -> Column:
+        def with_sides(place: Column) -> Column:
+            room = F.least(place["start"], F.lit(reach))
+            left = F.reverse(F.hex(F.substring(content, place["start"] - room + 1, room)))
+            right = F.hex(F.substring(content, place["end"] + 1, reach))
+            return place.withField("left", left).withField("right", right)
+
+        return F.transform("places", with_sides)
+
+    def agreed(side: str) -> Column:
+        low, high = (F.regexp_extract_all(end(side), F.lit("."), 0) for end in (F.min, F.max))
+        same = F.array_append(F.zip_with(low, high, lambda a, b: a.eqNullSafe(b)), False)
+        return F.shiftright(F.array_position(same, False) - 1, 1).cast("int").alias(side)
+
+    columns, finished = occurrences.columns, occurrences.limit(0)
+    while not occurrences.isEmpty():
+        gains = store(
+            occurrences.groupBy("text_id")
+            .agg(F.collect_list(F.struct(_group_id(), "start", "end")).alias("places"))
+            .join(contents, "text_id")
+            .select(F.inline(let(F.col("text").cast("binary"), surround)))
+            .groupBy("group_id")
+            .agg(agreed("left"), agreed("right"))
         )
-    holders = docs.select("doc_id", _text_id().alias("text_id"))
-    return holders.join(groups, "text_id").drop("text_id")
+        moved = {"start": F.col("start") - F.col("left"), "end": F.col("end") + F.col("right")}
+        grouped = occurrences.select("*", _group_id())
+        wider = store(grouped.join(gains, "group_id").withColumns(moved))
+        goes_on = F.greatest("left", "right") == reach
+        finished = finished.union(wider.where(~goes_on)[columns])
+        occurrences, reach = wider.where(goes_on)[columns], 8 * reach
+    return finished
 
 
 def _digest(content: Column | str) -> Column:

@@ -69,7 +69,8 @@ class IdLog:
         """Add the rows of a batch."""
         block = F.pmod(F.shiftright(self.id_column, self._block_bits(rows)), F.lit(_BLOCKS))
         rows, touched = rows.withColumn("Block", block), Observation()
-        watched = rows.observe(touched, F.collect_set("Block").alias("Blocks"))
+        gathered = rows.hint("rebalance", "Block")
+        watched = gathered.observe(touched, F.collect_set("Block").alias("Blocks"))
         _append(watched, self.path, "Block", batch)
         blocks = touched.get["Blocks"]
         folders = (f"{self.path}/Block={number}" for number in blocks)

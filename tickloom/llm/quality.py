@@ -66,11 +66,10 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
         .select("lang", F.struct("rank", "word", "count").alias("common"))
     )
     # Whole thousandths keep the exact median's state to 1,001 counters.
-    shares = let(_class_counts(F.col("text")), _shares)
+    text = F.col("text")
+    shares = let(let(_without_bulk(text), lambda rest: _class_counts(text, rest)), _shares)
     thousandths = F.transform(shares, lambda share: F.round(1000 * share).cast("int"))
-    classes = texts.where(F.col("text") != "").select(
-        "lang", F.explode(F.array(thousandths)).alias("sizes")
-    )
+    classes = texts.where(text != "").select("lang", F.explode(F.array(thousandths)).alias("sizes"))
     medians = (F.median(F.col("sizes")[index]) for index in range(len(CHARACTER_CLASSES) + 1))
     pooled = (
         counts.select("lang", "count")
@@ -114,14 +113,18 @@ def judge_quality(
     references = references.select("lang", F.struct("*").alias("reference"))
     rows = pack(docs).join(references, F.col("row.lang").eqNullSafe(F.col("lang")), "left")
     text = or_empty("row.text")
-    measures = let(words_of(text), lambda words: _measures(text, words))
+    by_word = let(words_of(text), _word_measures)
+    by_character = let(_without_bulk(text), lambda rest: _character_measures(text, rest))
     # Generated columns are computed once, however many filters and results refer to them.
-    rows = rows.select("row", "reference", F.inline(F.array(measures)))
+    rows = rows.select("*", F.inline(F.array(by_word))).select("*", F.inline(F.array(by_character)))
+    characters = total(F.col("class_counts"))
+    spaces = F.col("class_counts")[CHARACTER_CLASSES.index(SPACE)]
+    rows = rows.withColumn("word_chars", characters - spaces)
 
     words = F.col("n_words")
     supported = F.col("reference.reference_words") >= limits.min_reference_words
     class_distance = F.when(
-        supported & (total(F.col("class_counts")) >= max(limits.min_histogram_chars, 1)),
+        supported & (characters >= max(limits.min_histogram_chars, 1)),
         _distance_beyond_chance(F.col("class_counts"), F.col("reference.class_counts")),
     )
     word_distance = F.when(
@@ -152,20 +155,29 @@ def drop_low_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -
     return judged.where("kept").select("original.*")
 
 
-def _measures(text: Column, words: Column) -> Column:
+def _word_measures(words: Column) -> Column:
     n_words = F.size(words).cast("bigint")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NON_SPACE))
-    common = F.transform(
-        "reference.common_words", lambda word: n_words - F.size(F.array_remove(words, word))
-    )
+    common = F.col("reference.common_words")
+
+    def tally(short: Column) -> Column:
+        counts = F.transform(common, lambda w: F.size(short) - F.size(F.array_remove(short, w)))
+        return let(counts, lambda counts: _with_remainder(counts, n_words))
+
+    longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
+    short = let(longest, lambda limit: F.filter(words, lambda w: F.octet_length(w) <= limit))
     return F.struct(
         n_words.alias("n_words"),
-        F.length(F.concat_ws("", words)).cast("bigint").alias("word_chars"),
-        F.regexp_count(text, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
-        let(lines, _count_duplicates).cast("bigint").alias("n_dup_lines"),
         _repeated_words(words).alias("n_repeat_words"),
-        _class_counts(text).alias("class_counts"),
-        let(common, lambda counts: _with_remainder(counts, n_words)).alias("word_counts"),
+        let(short, tally).alias("word_counts"),
+    )
+
+
+def _character_measures(text: Column, rest: Column) -> Column:
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NON_SPACE))
+    return F.struct(
+        F.regexp_count(rest, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
+        let(lines, _count_duplicates).cast("bigint").alias("n_dup_lines"),
+        _class_counts(text, rest).alias("class_counts"),
     )
 
 
@@ -182,15 +194,16 @@ def _shares(counts: Column) -> Column:
     return let(size, lambda size: F.transform(counts, lambda count: F.try_divide(count, size)))
 
 
-def _class_counts(text: Column) -> Column:
-    """The characters in each class. Blanks and a to z, the bulk, need no Unicode lookup."""
+def _without_bulk(text: Column) -> Column:
+    """What is left without blanks and a to z: usually little, so further patterns are cheap."""
+    return F.regexp_replace(text, "[a-z ]+", "")
 
-    def count(rest: Column) -> Column:
-        unspaced = F.length(F.replace(text, F.lit(" "), F.lit("")))
-        bulk = let(unspaced, lambda size: F.array(size - F.length(rest), F.length(text) - size))
-        return F.zip_with(_strip_classes(rest), bulk, lambda few, many: few + F.zeroifnull(many))
 
-    return let(F.regexp_replace(text, "[a-z ]+", ""), count)
+def _class_counts(text: Column, rest: Column) -> Column:
+    """The characters in each class, given the ``rest`` of ``text`` without its bulk."""
+    unspaced = F.length(F.replace(text, F.lit(" "), F.lit("")))
+    bulk = let(unspaced, lambda size: F.array(size - F.length(rest), F.length(text) - size))
+    return F.zip_with(_strip_classes(rest), bulk, lambda few, many: few + F.zeroifnull(many))
 
 
 def _strip_classes(text: Column, classes: tuple[str, ...] = CHARACTER_CLASSES) -> Column:
@@ -204,16 +217,17 @@ def _strip_classes(text: Column, classes: tuple[str, ...] = CHARACTER_CLASSES) -
     )
 
 
-def _window_hashes(words: Column) -> Column:
-    """A 64-bit hash of every window, from those of its halves, their halves and so on."""
+def _window_hashes(words: Column, width: int = REPEAT_WINDOW) -> Column:
+    """Hash each window by overlaying its words' hashes, each one bit further; null past the end."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = width // 2
 
-    def doubled(hashes: Column, width: Column) -> Column:
-        count = F.greatest(F.size(hashes) - width, F.lit(0))
-        halves = F.slice(hashes, 1, count), F.slice(hashes, width + 1, count)
-        return F.zip_with(*halves, lambda left, right: F.xxhash64(left, right))
+    def doubled(hashes: Column) -> Column:
+        halves = hashes, F.slice(hashes, half + 1, F.size(hashes))
+        return F.zip_with(*halves, lambda left, right: F.shiftleft(left, half).bitwiseXOR(right))
 
-    widths = F.lit([2**power for power in range(REPEAT_WINDOW.bit_length() - 1)])
-    return F.aggregate(widths, F.transform(words, lambda word: F.xxhash64(word)), doubled)
+    return let(_window_hashes(words, half), doubled)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -237,7 +251,8 @@ def _repeated_words(words: Column) -> Column:
         repeated = let(let(F.sort_array(entries), repeated_starts), covered)
         return F.when(_count_duplicates(windows) > 0, repeated).otherwise(0)
 
-    return let(_window_hashes(words), count)
+    whole = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
+    return let(F.slice(_window_hashes(words), 1, whole), count)
 
 
 def _distance_beyond_chance(counts: Column, reference: Column) -> Column:

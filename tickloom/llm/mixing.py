@@ -269,9 +269,10 @@ def _seat_blocks(pieces: DataFrame, quotas: DataFrame) -> DataFrame:
     seats = quotas.withColumn("place", _each_below(F.col("quota"))).select(
         "source_index", (F.col("first_seat") + F.col("place")).alias("seat"), "shard"
     )
+    # Spark would size the seats by the few shards they stem from, and broadcast them.
     return (
         pieces.withColumn("seat", drawn.cast("bigint"))
-        .join(seats, ["source_index", "seat"])
+        .join(seats.hint("merge"), ["source_index", "seat"])
         .select(
             *("shard", "source", "block", "doc", "doc_id", "size"),
             *("copy", "epoch", "first_word", "n_words"),

@@ -4,9 +4,11 @@ import hashlib
 import random
 import re
 import string
+from unittest import TestCase
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id, numbered, prose, table, with_clashes
@@ -74,6 +76,13 @@ def test_held_out_keys_and_identifiers_are_told_apart(spark, model):
     assert samples.agg(F.avg(right.cast("int"))).first()[0] > 0.98
 
 
+def test_names_from_real_code_rarely_look_random_to_a_model_of_other_text(spark, medium_dir):
+    model = train_randomness_model(samples_from_corpus(read_table(spark, medium_dir, "documents")))
+    names = [(name,) for owner in (F, DataFrame, TestCase) for name in dir(owner) if len(name) > 15]
+    flagged = table(spark, names, SAMPLES).where(model.score(F.col("token")) >= 10)
+    assert flagged.count() < 0.05 * len(names)
+
+
 @pytest.mark.parametrize("rows", [[], [("abc", True), (None, False), ("abc", None)]])
 def test_without_both_labels_only_the_patterns_apply(spark, rows):
     blind = train_randomness_model(table(spark, rows, SAMPLES))

@@ -42,32 +42,35 @@ class RandomnessModel:
         return total(F.transform(_transitions(token), lambda step: F.get(table, step)), "double")
 
 
-def train_randomness_model(samples: DataFrame, smoothing: float = 0.5) -> RandomnessModel:
+def train_randomness_model(samples: DataFrame, backoff: float = 0.3) -> RandomnessModel:
     """Fit both models to the ``token`` strings of ``samples``, labelled by ``is_random``.
 
-    Only the transition counts, 2 x 67 x 67 at most, are collected. Rows with a null are ignored.
-    Unless both labels occur there is nothing to compare, and every token scores 0.
+    The share ``backoff`` of every prediction ignores the state, so that one unusual pair of letters
+    does not condemn a name. Only the transition counts, 2 x 67 x 67 at most, are collected. Rows
+    with a null are ignored. Unless both labels occur, every token scores 0.
     """
     steps = samples.select(
         F.col("is_random").cast("boolean"), F.explode(_transitions(F.col("token"))).alias("step")
     )
-    tallies = steps.dropna().groupBy("is_random", "step").count().collect()
-    counts = {(is_random, step): count for is_random, step, count in tallies}
-    if len({is_random for is_random, _ in counts}) < 2:
+    counts = {True: Counter(), False: Counter()}
+    for is_random, step, count in steps.dropna().groupBy("is_random", "step").count().collect():
+        counts[is_random][step] = count
+    if not all(counts.values()):
         return RandomnessModel((0.0,) * _STATES**2)
+    random, ordinary = (_probabilities(own, backoff) for own in counts.values())
+    return RandomnessModel(tuple(math.log2(p / q) for p, q in zip(random, ordinary)))
 
-    def log_probabilities(is_random: bool, state: int) -> list[float]:
-        onward = range(state * _STATES, (state + 1) * _STATES)
-        row = [counts.get((is_random, step), 0) + smoothing for step in onward]
-        return [math.log2(count / sum(row)) for count in row]
 
-    return RandomnessModel(
-        tuple(
-            random - ordinary
-            for state in range(_STATES)
-            for random, ordinary in zip(*(log_probabilities(kind, state) for kind in (True, False)))
-        )
-    )
+def _probabilities(counts: Counter, backoff: float) -> list[float]:
+    """Each transition's probability, with half a count added to every one."""
+
+    def shares(numbers: list[float]) -> list[float]:
+        return [number / sum(numbers) for number in numbers]
+
+    states = range(_STATES)
+    rows = [[counts[state * _STATES + to] + 0.5 for to in states] for state in states]
+    overall = shares(list(map(sum, zip(*rows))))
+    return [(1 - backoff) * p + backoff * q for row in rows for p, q in zip(shares(row), overall)]
 
 
 def samples_from_corpus(docs: DataFrame, sample_docs: int = 4_000) -> DataFrame:

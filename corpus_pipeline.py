@@ -5,9 +5,12 @@ and ``benchmark``. All but the last return the columns they were given. Null, em
 texts, repeated rows, extra columns and empty tables are treated as each stage's operator states.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.filesystem import exists
 from tickloom.llm import decontamination, line_alignment, mixing, near_duplicates, quality
 from tickloom.llm.columns import NON_SPACE
 from tickloom.llm.queries import cycled_weights
@@ -67,3 +70,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline under ``spark-submit``, into a folder that does not exist yet."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output_path", help="a new folder for the mix, as Parquet")
+    options = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
+    with builder.getOrCreate() as spark:
+        if exists(spark, options.output_path):
+            parser.error(f"{options.output_path} exists already")
+        run(spark, options.data_dir).write.parquet(options.output_path)
+
+
+if __name__ == "__main__":
+    main()

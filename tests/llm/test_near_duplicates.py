@@ -61,8 +61,10 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
 
 
 def test_the_prefix_filter_finds_every_link_that_the_central_members_miss(spark):
-    spokes = near_duplicates._spokes
-    with patch.object(near_duplicates, "_spokes", lambda *given: spokes(*given).limit(0)):
+    def each_with_itself(members, _):
+        return members.selectExpr("bucket", "doc AS first", "doc AS second")
+
+    with patch.object(near_duplicates, "_spokes", each_with_itself):
         assert groups_of(spark, TEXTS) == all_pairs_groups(dict(enumerate(TEXTS)))
 
 

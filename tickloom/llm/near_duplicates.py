@@ -5,7 +5,7 @@ in a band of registers share a bucket, and a bucket is never expanded into all i
 
 1. Each member is compared with the bucket's most central member. That connects ordinary groups of
    copies, however large, at one comparison per member.
-2. Where a bucket still spans several components, an exact prefix filter finds every remaining link
+2. Where its other members still lie in several components, an exact prefix filter finds every link
    between those components. Documents that only share boilerplate yield no pair there.
 
 Every pair is estimated jointly from its sketches before its sets are fetched and compared.
@@ -67,13 +67,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         def confirmed(pairs: DataFrame) -> DataFrame:
             return _verified(_plausible(pairs, sets, similarity), shingles, similarity)
 
-        components = _connect(shingles.select("doc"), confirmed(_spokes(members, store)), store)
-        unsettled = store(_unsettled(members, components, store))
+        spokes = _spokes(members, store)
+        links = confirmed(spokes.select("first", "second").distinct())
+        components = _connect(shingles.select("doc"), links)
+        unsettled = store(_unsettled(spokes, components, store))
         if not unsettled.isEmpty():
-            crossing = _crossing_pairs(shingles.join(unsettled, "doc"), similarity, store)
+            crossing = _crossing_pairs(shingles, unsettled, similarity, store)
             further = store(confirmed(crossing))
             if not further.isEmpty():
-                components = _connect(components.select("doc"), further.union(components), store)
+                components = _connect(components.select("doc"), further.union(components))
 
         leaders = store(
             sets.join(components, "doc", "left").select(
@@ -135,11 +137,11 @@ def _bucket_members(sets: DataFrame, similarity: Similarity, store: Store) -> Da
 
 
 def _spokes(members: DataFrame, store: Store) -> DataFrame:
-    """Pair every member with the most central member of its bucket."""
+    """Pair every other member of a ``bucket``, as ``first``, with its most central one."""
     hub = F.max(F.struct("centrality", "doc"))["doc"].alias("second")
     pairs = members.join(store(members.groupBy("bucket").agg(hub)), "bucket")
-    pairs = pairs.select(F.col("doc").alias("first"), "second")
-    return pairs.where(F.col("first") != F.col("second")).distinct()
+    pairs = pairs.select("bucket", F.col("doc").alias("first"), "second")
+    return store(pairs.where(F.col("first") != F.col("second")))
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -197,27 +199,29 @@ def _verified(pairs: DataFrame, shingles: DataFrame, similarity: Similarity) ->
     return compared.where(_is_enough(F.col("n"), sizes, similarity)).select("first", "second")
 
 
-def _connect(docs: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+def _connect(docs: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(docs.toDF("Node"), links.toDF("NodeA", "NodeB"))
-    return store(components.toDF("doc", "component"))
+    return components.toDF("doc", "component")
 
 
-def _unsettled(members: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-    """The documents, with their components, that share a bucket with another component."""
-    placed = members.join(components, "doc")
+def _unsettled(spokes: DataFrame, components: DataFrame, store: Store) -> DataFrame:
+    """The documents that share a bucket with one of another component, and have not met it yet."""
+    members = spokes.select("bucket", F.col("first").alias("doc"))
     is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
-    mixed = store(placed.groupBy("bucket").agg(is_mixed).where("is_mixed"))
+    mixed = store(members.join(components, "doc").groupBy("bucket").agg(is_mixed).where("is_mixed"))
     return components.join(members.join(mixed, "bucket", "left_semi"), "doc", "left_semi")
 
 
-def _crossing_pairs(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _crossing_pairs(
+    shingles: DataFrame, components: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
     """Every pair from different components that could be linked, by positional prefix filtering.
 
     Order all shingles from rare to common. Two sets share no more than what is ``left`` of either
     from their first shared shingle on, so only a set's rarest shingles can start a link.
     """
-    tokens = sets.select(
-        "doc", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    tokens = shingles.join(components, "doc", "left_semi").select(
+        "doc", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
     shared = store(tokens.groupBy("shingle").count().where(F.col("count") > 1))
     from_the_end = Window.partitionBy("doc").orderBy(F.desc("count"), F.desc("shingle"))
@@ -226,6 +230,7 @@ def _crossing_pairs(sets: DataFrame, similarity: Similarity, store: Store) -> Da
         tokens.join(shared, "shingle")
         .withColumn("left", F.row_number().over(from_the_end))
         .where(_is_enough(left, size + left, similarity))
+        .join(components, "doc")
     )
     contested = store(
         prefixes.groupBy("shingle", "component")

@@ -65,9 +65,7 @@ def quarantine_ticks(
     Each output is one scan without a shuffle, which is cheaper than caching the input. Returns
     both tables.
     """
-    spark = ticks.sparkSession
-    require_outside(spark, [accepted_folder], quarantine_folder)
-    require_outside(spark, [quarantine_folder], accepted_folder)
+    require_outside(ticks.sparkSession, [accepted_folder], quarantine_folder)
     judged = with_verdict(ticks)
     is_sound = F.col("Verdict") == "ok"
     accepted = write_parquet(judged.where(is_sound).drop("Verdict"), accepted_folder)

@@ -38,9 +38,17 @@ class RandomnessModel:
     log_ratios: tuple[float, ...]
 
     def score(self, token: Column) -> Column:
-        """The log-likelihood ratio of ``token`` in bits; positive if it looks random."""
+        """The log-likelihood ratio of ``token`` in bits; positive if it looks random.
+
+        Both chains restart every 4,096 characters, so an encoded file is never split up at once.
+        """
         table = F.split(F.lit(" ".join(map(repr, self.log_ratios))), " ").cast("array<double>")
-        return total(F.transform(_transitions(token), lambda step: F.get(table, step)), "double")
+
+        def bits(part: Column) -> Column:
+            return total(F.transform(_transitions(part), lambda step: F.get(table, step)), "double")
+
+        parts = F.regexp_extract_all(token, F.lit("(?s).{1,4096}+"), 0)
+        return total(F.transform(parts, bits), "double")
 
 
 def train_randomness_model(samples: DataFrame, backoff: float = 0.3) -> RandomnessModel:

@@ -25,6 +25,7 @@ def test_matches_pair_equal_items_in_order(old, new):
     matches = patience_matches(old, new)
     assert all(old[a] == new[b] for a, b in matches)
     assert all(a < c and b < d for (a, b), (c, d) in zip(matches, matches[1:]))
+    assert bool(matches) == bool(set(old) & set(new))
     assert len(patience_matches(old, old)) == len(old)
 
 
@@ -40,6 +41,10 @@ def test_repeated_items_are_matched_around_unique_ones():
     assert patience_matches("x-a-b-y", "z-a-b-") == [(at, at) for at in range(1, 6)]
 
 
+def test_a_block_is_matched_even_if_one_side_has_it_twice():
+    assert patience_matches("xabyabz", "-ab-") == [(1, 1), (2, 2)]
+
+
 def test_blocks_go_from_the_later_document_and_stray_short_lines_stay(spark):
     documents = [
         [A, "", B, "Yes.", C, *SHORT],

@@ -47,7 +47,7 @@ def remove_common_blocks(
 ) -> DataFrame:
     """Delete the :func:`common_blocks` from each ``text``; add ``n_lines``, ``n_removed_lines``.
 
-    A line's first holder always keeps it, and a later exact copy of a document loses every word.
+    A line's first holder always keeps it, so no line vanishes from the corpus altogether.
     Null and empty texts count as one line and stay as they are. Long texts are aligned whole.
     Repeated rows are one document and are cut alike, a row without an id counts as the latest, and
     an empty table gives an empty result.
@@ -174,7 +174,8 @@ def patience_matches(old: Sequence, new: Sequence) -> list[tuple[int, int]]:
     """The positions that patience diff matches in two sequences, rising in both.
 
     Equal ends are matched directly. In between, the longest ordered chain of items that occur once
-    on each side is matched, and the gaps it leaves are aligned in the same way.
+    on each side is matched, and the gaps it leaves are aligned in the same way. Where no such item
+    is left, an item's nth occurrence on one side stands for its nth on the other.
     """
     matches = []
     gaps = [(0, len(old), 0, len(new))]
@@ -188,10 +189,11 @@ def patience_matches(old: Sequence, new: Sequence) -> list[tuple[int, int]]:
             matches.append((old_end, new_end))
         if old_start == old_end or new_start == new_end:
             continue
-        in_old = _unique_positions(old, old_start, old_end)
-        in_new = _unique_positions(new, new_start, new_end)
-        common = [(in_old[item], at) for item, at in in_new.items() if item in in_old]
-        chain = _longest_chain(common)
+        in_old = _occurrences(old, old_start, old_end)
+        in_new = _occurrences(new, new_start, new_end)
+        common = [key for key in in_new if key in in_old]
+        unique = [key for key in common if (key[0], 2) not in in_old and (key[0], 2) not in in_new]
+        chain = _longest_chain([(in_old[key], in_new[key]) for key in unique or common])
         for old_at, new_at in chain:
             gaps.append((old_start, old_at, new_start, new_at))
             old_start, new_start = old_at + 1, new_at + 1
@@ -201,9 +203,13 @@ def patience_matches(old: Sequence, new: Sequence) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
-def _unique_positions(items: Sequence, start: int, end: int) -> dict:
-    counts = Counter(items[start:end])
-    return {items[at]: at for at in range(start, end) if counts[items[at]] == 1}
+def _occurrences(items: Sequence, start: int, end: int) -> dict[tuple, int]:
+    """Map (item, n) to the position of the item's nth occurrence, in order of position."""
+    counts, positions = Counter(), {}
+    for at, item in enumerate(items[start:end], start):
+        counts[item] += 1
+        positions[item, counts[item]] = at
+    return positions
 
 
 def _longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import NON_SPACE, SPACE, let, or_empty, pack, total, unpack, words_of
-from tickloom.scratch import materialize
+from tickloom.scratch import materialize, staged
 
 # Lower-case or caseless letters, white space, capitals, digits and the punctuation of prose.
 # Whatever is left forms a last class.
@@ -54,20 +54,21 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
     is a language of its own, and one without words has no row.
     """
     texts = docs.select("lang", or_empty("text").alias("text"))
-    counts = materialize(
-        texts.select("lang", F.explode(words_of("text")).alias("word"))
-        .groupBy("lang", "word")
-        .count()
-    )
+    words = texts.select("lang", F.explode(words_of("text")).alias("word"))
+    with staged(docs.sparkSession, words.groupBy("lang", "word").count()) as counts:
+        return materialize(_references(texts, counts, common_words))
+
+
+def _references(texts: DataFrame, counts: DataFrame, common_words: int) -> DataFrame:
     ranking = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     common = (
         counts.withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= common_words)
         .select("lang", F.struct("rank", "word", "count").alias("common"))
     )
-    # Whole thousandths keep the exact median's state to 1,001 counters.
     text = F.col("text")
     shares = let(let(_without_bulk(text), lambda rest: _class_counts(text, rest)), _shares)
+    # Whole thousandths keep the exact median's state to 1,001 counters.
     thousandths = F.transform(shares, lambda share: F.round(1000 * share).cast("int"))
     classes = texts.where(text != "").select("lang", F.explode(F.array(thousandths)).alias("sizes"))
     medians = (F.median(F.col("sizes")[index]) for index in range(len(CHARACTER_CLASSES) + 1))
@@ -82,14 +83,12 @@ def language_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
             F.sort_array(F.collect_list("common")).alias("common"),
         )
     )
-    return materialize(
-        pooled.where(F.col("reference_words") > 0).select(
-            "lang",
-            "reference_words",
-            "class_counts",
-            F.col("common.word").alias("common_words"),
-            _with_remainder(F.col("common.count"), F.col("reference_words")).alias("word_counts"),
-        )
+    return pooled.where(F.col("reference_words") > 0).select(
+        "lang",
+        "reference_words",
+        "class_counts",
+        F.col("common.word").alias("common_words"),
+        _with_remainder(F.col("common.count"), F.col("reference_words")).alias("word_counts"),
     )
 
 

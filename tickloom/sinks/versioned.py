@@ -96,23 +96,24 @@ class VersionedTable:
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         change: Change | None = None,
+        days: Days = None,
     ) -> None:
         """Add partial results: ``combine`` reduces them and the stored rows of the same dates.
 
-        ``rows`` are computed once. Other dates are not rewritten, so no rows make no change.
+        Unless the caller knows their ``days``, the rows are staged to find those out. Other dates
+        are not rewritten, so no rows make no change.
         """
         if change and self.has_applied(change):
             return
         if not self.version:
             self.replace(combine(rows), change=change)
-        elif not self._date_column:
-            self.replace(combine(self.read().unionByName(rows)), change=change)
-        else:
+        elif days is None and self._date_column:
             dates = Observation()
             watched = rows.observe(dates, days_of(F.col(self._date_column).cast("date")))
             with staged(self.spark, watched) as new:
-                if days := dates.get["Days"]:
-                    self.replace(combine(self.read(days).unionByName(new)), days, change)
+                self.merge(new, combine, change, dates.get["Days"])
+        elif days is None or days:
+            self.replace(combine(self.read(days).unionByName(rows)), days, change)
 
     def obsolete_folders(self) -> list[str]:
         """Data folders that this version does not use. Ask while no writer is running."""

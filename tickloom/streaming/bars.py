@@ -1,6 +1,6 @@
 """Live price bars, and a board of each stock's latest price."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,15 +36,18 @@ def start_bars(
     seen = SeenTicks(ticks.sparkSession, folder)
     delay = clock_to_micros("ReceivedAt") - floor_div("SaleDateTime", MICROSECOND)
     is_late = delay > late_after // MICROSECOND
+    days_on_time = F.collect_set(F.when(~is_late, F.col("TradeDate").cast("string"))).alias("Days")
 
     def dated(bars: DataFrame) -> DataFrame:
         return bars.withColumn("TradeDate", date_of("Bar", BAR_WIDTH))
 
     def store(batch: DataFrame, change: Change) -> None:
-        with staged(ticks.sparkSession, seen.admit(batch, change.sequence)) as trades:
+        dates = Observation()
+        new = seen.admit(batch, change.sequence).observe(dates, days_on_time)
+        with staged(ticks.sparkSession, new) as trades:
             write_parquet(trades.where(is_late), f"{folder}/late/Batch={change.sequence}")
             bars = dated(price_bars(trades.where(~is_late), BAR_WIDTH))
-            table.merge(bars, lambda parts: dated(merge_bars(parts)), change)
+            table.merge(bars, lambda parts: dated(merge_bars(parts)), change, dates.get["Days"])
 
     return start_batches(valid_trades(ticks, trade_date(), "ReceivedAt"), store, folder, every)
 

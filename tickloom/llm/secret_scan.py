@@ -93,6 +93,7 @@ def samples_from_corpus(docs: DataFrame, sample_docs: int = 4_000) -> DataFrame:
     excerpts = (
         hashed_sample(docs, sample_docs, "doc_id", "text")
         .select(F.substring(text, start, F.lit(_EXCERPT_CHARS)).alias("excerpt"))
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism, "excerpt")
         .distinct()
     )
     phrases = F.regexp_extract_all("excerpt", F.lit(r"(?U)\b[a-z]+ [a-z]+ [a-z]+\b"), 0)

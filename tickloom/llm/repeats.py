@@ -40,8 +40,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_variants: int = 1_
     """
     with workspace(docs.sparkSession) as store:
         fragments = _fragments(docs, min_bytes, max_variants, store)
-        found = _scan_buckets(fragments, min_bytes)
-        covers = store(found.groupBy("fragment", "offset").agg(F.max("length").alias("length")))
+        covers = store(_merge_overlaps(_scan_buckets(fragments, min_bytes), "fragment"))
         runs = _merge_overlaps(_in_texts(covers, fragments), "text_id")
         spans = materialize(
             runs.groupBy("text_id").agg(
@@ -79,7 +78,7 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 200, max_variants: int = 1_0
         placed = placed.withColumn("shift", F.col("start") - F.col("origin"))
         layout = F.bit_xor(F.xxhash64("text_id", "shift")).alias("layout")
         placed = placed.join(store(placed.groupBy("repeat").agg(layout)), "repeat")
-        joined = store(_merge_overlaps(placed, "text_id", "layout", "shift").drop("run"))
+        joined = store(_merge_overlaps(placed, "text_id", "layout", "shift"))
         contents = store(texts.drop("doc_id").join(joined, "text_id", "left_semi").distinct())
         groups = materialize(_widened(joined, contents, min_bytes, store).distinct())
     length = (F.col("end") - F.col("start")).alias("length")
@@ -225,7 +224,7 @@ def _cut(stretches: DataFrame) -> DataFrame:
 
 
 def _scan_buckets(fragments: DataFrame, min_bytes: int) -> DataFrame:
-    """Each occurrence (``fragment``, ``offset``, ``length``) of each bucket's maximal repeats."""
+    """Each occurrence (``fragment``, ``start``, ``end``) of each bucket's maximal repeats."""
 
     def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in _whole_buckets(batches):
@@ -241,6 +240,7 @@ def _scan_buckets(fragments: DataFrame, min_bytes: int) -> DataFrame:
         .sortWithinPartitions("anchor")
         .withColumn("fragment", _digest("content"))
         .mapInArrow(scan, "fragment binary, offset int, length int, repeat bigint")
+        .selectExpr("fragment", "repeat", "offset AS start", "offset + length AS end")
     )
 
 
@@ -256,14 +256,13 @@ def _whole_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _in_texts(found: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Turn offsets in distinct fragments into a ``start`` and ``end`` in every text with them."""
-    start = F.col("start") + F.col("offset")
-    places = fragments.select("fragment", "text_id", "start").join(found, "fragment")
-    return places.withColumns({"start": start, "end": start + F.col("length")})
+    """Turn each ``start`` and ``end`` in a distinct fragment into those in every text with it."""
+    places = fragments.selectExpr("fragment", "text_id", "start AS base").join(found, "fragment")
+    return places.withColumns({end: F.col("base") + F.col(end) for end in ("start", "end")})
 
 
 def _merge_overlaps(spans: DataFrame, *keys: str) -> DataFrame:
-    """Join the spans that overlap or touch and agree in ``keys``, which fix a single text."""
+    """Join the spans that overlap or touch and agree in ``keys``, which fix a text or fragment."""
     so_far = Window.partitionBy(*keys).orderBy("start", "end")
     reach = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -271,6 +270,7 @@ def _merge_overlaps(spans: DataFrame, *keys: str) -> DataFrame:
         .withColumn("run", F.count_if("opens").over(so_far))
         .groupBy(*keys, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
     )
 
 

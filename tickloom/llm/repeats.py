@@ -40,7 +40,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_variants: int = 1_
     """
     with workspace(docs.sparkSession) as store:
         fragments = _fragments(docs, min_bytes, max_variants, store)
-        covers = store(_merge_overlaps(_scan_buckets(fragments, min_bytes), "fragment"))
+        found = _scan_buckets(fragments, min_bytes)
+        longest = found.groupBy("fragment", "start").agg(F.max("end").alias("end"))
+        covers = store(_merge_overlaps(longest, "fragment"))
         runs = _merge_overlaps(_in_texts(covers, fragments), "text_id")
         spans = materialize(
             runs.groupBy("text_id").agg(

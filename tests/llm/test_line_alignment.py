@@ -1,6 +1,8 @@
 """Blocks that an earlier document has are deleted, and nothing else is."""
 
+import random
 from collections import Counter
+from itertools import combinations_with_replacement
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -62,6 +64,34 @@ def test_a_rare_line_also_leads_to_its_latest_holder(spark):
     assert lines_left(spark, documents)[-2:] == [SHORT, [A]]
 
 
+def test_a_footer_of_lines_first_seen_apart_goes_from_any_number_of_copies(spark):
+    bodies = [prose(100 + number, 20) for number in range(40)]
+    documents = [*([line] for line in SHORT), *([body, *SHORT] for body in bodies)]
+    assert lines_left(spark, documents) == [*documents[:7], *([body] for body in bodies[1:])]
+
+
+def test_repeated_and_swapped_blocks_go(spark):
+    documents = [[A, B, *SHORT], [B, C, A], [A, D, A, E, A], [*SHORT, F, A, B, *SHORT]]
+    assert lines_left(spark, documents) == [documents[0], [C], [D, E], [F]]
+
+
+def test_the_result_equals_comparing_every_stretch_with_all_earlier_documents(spark):
+    draw = random.Random(0)
+    parts = [[A], [B], [C], [""], [""], SHORT, SHORT[:3], *([line] for line in SHORT)]
+    documents = [sum(draw.choices(parts, k=draw.randint(1, 12)), []) for _ in range(200)]
+    seen, expected = set(), []
+    for lines in documents:
+        filled = [at for at, line in enumerate(lines) if line]
+        stretches = {
+            range(first, last + 1): tuple(filter(None, lines[first : last + 1]))
+            for first, last in combinations_with_replacement(filled, 2)
+        }
+        gone = {at for extent, stretch in stretches.items() if stretch in seen for at in extent}
+        expected.append([line for at, line in enumerate(lines) if at not in gone] or [""])
+        seen |= {stretch for stretch in stretches.values() if len("".join(stretch)) >= 50}
+    assert lines_left(spark, documents) == expected
+
+
 def test_a_passage_in_very_many_documents_costs_one_pair_each(spark):
     docs = numbered(spark, (f"{prose(100 + number, 9)}\n{A}\nMenu" for number in range(300)))
     blocks = common_blocks(docs).select("doc.id", "earlier.id", "first_line", "n_lines")

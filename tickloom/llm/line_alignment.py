@@ -1,12 +1,13 @@
 """Line deduplication by pairwise alignment.
 
-Shared line hashes show which earlier documents a document overlaps. It is aligned with each of
-them by patience diff, and the blocks of lines they have in common are deleted from it. A stray
-short line that two documents happen to share is not a block, and stays.
-
-Every line proposes at most two partners, so pairs grow with the corpus and not with the square of
-a group of copies. A pair carries only the places of the lines it shares, so a very long document is
-not copied to each of its partners. Text is shuffled once, to delete the lines.
+Hashes of the shortest runs of lines that fill a block show which earlier documents a document
+overlaps. It is aligned with each of them by patience diff, then again from every shared run that
+is still unmatched, and the blocks of lines they have in common are deleted from it. A stray short
+line that two documents happen to share is not a block, and stays.
+
+A line gives three runs at most and a run one partner, so pairs grow with the corpus and not with
+the square of a group of copies. A pair carries only the places of what it shares, so a very long
+document is not copied to each of its partners. Text is shuffled once, to delete the lines.
 """
 
 from bisect import bisect_left
@@ -14,37 +15,36 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import Batches
+from tickloom.llm.arrays import Batches, expand, extend_hashes, offsets_of, run_starts
 from tickloom.llm.columns import DOC_KEY_TYPE, doc_key, indices, keyed_texts, let, pack, unpack
 from tickloom.scratch import Store, materialize, workspace
 
 _PADDING = " \t\v\f\r"
 
 
-def common_blocks(docs: DataFrame, min_block_chars: int = 50, rare_holders: int = 16) -> DataFrame:
+def common_blocks(docs: DataFrame, min_block_chars: int = 50) -> DataFrame:
     """The aligned blocks: ``n_lines`` from ``first_line`` of ``doc`` on are also in ``earlier``.
 
     Lines end at a line feed, are numbered from 0 and are compared, by 64-bit hash, without the
     white space around them. A block is a run of lines that, blank ones aside, are consecutive in
     both documents and hold ``min_block_chars`` characters together.
 
-    A line is rare if at most ``rare_holders`` documents hold it. A document is aligned with the
-    first and the latest earlier holder of each of its rare lines. A commoner line proves no overlap
-    alone, so its first holder becomes a partner once such lines could fill a block.
+    The blocks, which may overlap, cover all that a document has in common with any earlier one,
+    however many documents hold it, how often and in whatever order.
     """
     with workspace(docs.sparkSession) as store:
-        held = store(_held_lines(docs))
-        pairs = _overlapping_pairs(held, min_block_chars, rare_holders, store)
-        return materialize(_align(_shared_lines(pairs, held), min_block_chars))
+        outlines = store(_outlines(docs))
+        pairs = store(_overlapping_pairs(store(_shortest_runs(outlines, min_block_chars)), store))
+        shared = _shared_lines(pairs.drop("runs"), store(_held_lines(outlines)))
+        return materialize(_align(shared.join(pairs, ["doc", "earlier"]), min_block_chars))
 
 
-def remove_common_blocks(
-    docs: DataFrame, min_block_chars: int = 50, rare_holders: int = 16
-) -> DataFrame:
+def remove_common_blocks(docs: DataFrame, min_block_chars: int = 50) -> DataFrame:
     """Delete the :func:`common_blocks` from each ``text``; add ``n_lines``, ``n_removed_lines``.
 
     A line's first holder always keeps it, so no line vanishes from the corpus altogether.
@@ -52,7 +52,7 @@ def remove_common_blocks(
     Repeated rows are one document and are cut alike, a row without an id counts as the latest, and
     an empty table gives an empty result.
     """
-    blocks = common_blocks(docs, min_block_chars, rare_holders)
+    blocks = common_blocks(docs, min_block_chars)
     block_lines = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
     removals = (
         blocks.select("doc", F.explode(block_lines).alias("line"))
@@ -73,11 +73,8 @@ def remove_common_blocks(
     )
 
 
-def _held_lines(docs: DataFrame) -> DataFrame:
-    """Each distinct ``line`` of each ``doc``, whose key here also has its count of ``lines``.
-
-    A line's ``places`` have its ``rank`` among the lines that are not blank, and its ``number``.
-    """
+def _outlines(docs: DataFrame) -> DataFrame:
+    """The lines that are not blank in each ``doc``, whose key here also has their count."""
 
     def describe(line: Column, number: Column) -> Column:
         content = F.btrim(line, F.lit(_PADDING))
@@ -89,35 +86,78 @@ def _held_lines(docs: DataFrame) -> DataFrame:
         keyed_texts(docs)
         .select("doc", F.explode(F.array(outline)).alias("outline"))
         .withColumn("doc", F.col("doc").withField("lines", F.size("outline")))
-        .select("doc", F.posexplode("outline").alias("rank", "one"))
+    )
+
+
+def _held_lines(outlines: DataFrame) -> DataFrame:
+    """Each distinct ``line`` of each ``doc``.
+
+    A line's ``places`` have its ``rank`` among the lines that are not blank, and its ``number``.
+    """
+    return (
+        outlines.select("doc", F.posexplode("outline").alias("rank", "one"))
         .groupBy("doc", "one.line", "one.length")
         .agg(F.collect_set(F.struct("rank", "one.number")).alias("places"))
     )
 
 
-def _overlapping_pairs(
-    held: DataFrame, min_block_chars: int, rare_holders: int, store: Store
-) -> DataFrame:
-    """The distinct pairs of a ``doc`` and an ``earlier`` document to align it with."""
-    shared = store(
-        held.groupBy("line")
-        .agg(F.count("*").alias("holders"), F.min("doc").alias("earlier"))
-        .where(F.col("holders") > 1)
-    )
-    chars = (F.col("length") * F.size("places")).alias("chars")
-    leads = store(held.select("doc", "line", chars).join(shared, "line"))
-    is_rare = F.col("holders") <= rare_holders
-    first_holders = (
-        leads.groupBy("doc", "earlier")
-        .agg((F.bool_or(is_rare) | (F.sum("chars") >= min_block_chars)).alias("overlaps"))
-        .where("overlaps")
+def _shortest_runs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    """Hash each ``run`` that just fills a block: ``size`` lines from line ``number`` of ``doc``.
+
+    These are the shortest run from each line and the shortest up to it, which between them cover
+    any block from within, and two neighbours that fill one, for the blank lines between them.
+    """
+
+    def hash_runs(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = batch["outline"].value_lengths().to_numpy()
+            fields = batch["outline"].flatten().flatten()
+            lines, lengths, numbers = (field.to_numpy() for field in fields)
+            rows = expand(counts)[0]
+            firsts, sizes = _run_extents(rows, lengths, max(min_block_chars, 1))
+            hashes, going = np.zeros(len(firsts), np.uint64), np.arange(len(firsts))
+            for step in range(sizes.max(initial=0)):
+                going = going[sizes[going] > step]
+                following = lines[firsts[going] + step].view(np.uint64)
+                hashes[going] = extend_hashes(hashes[going], following)
+            yield pa.record_batch(
+                {
+                    "doc": batch["doc"].take(rows[firsts]),
+                    "run": hashes.view(np.int64),
+                    "number": numbers[firsts],
+                    "size": sizes.astype(np.int32),
+                }
+            )
+
+    key = outlines.schema["doc"].dataType.simpleString()
+    return outlines.mapInArrow(hash_runs, f"doc {key}, run bigint, number int, size int")
+
+
+def _run_extents(rows: np.ndarray, lengths: np.ndarray, least: int) -> tuple:
+    """The first line and the size of each shortest run, given every line's row and length."""
+    chars, at = offsets_of(lengths), np.arange(len(rows))
+    twos = np.flatnonzero(chars[2:] - chars[:-2] >= least)
+    firsts = np.concatenate([at, chars.searchsorted(chars[1:] - least, "right") - 1, twos])
+    lasts = np.concatenate([chars.searchsorted(chars[:-1] + least) - 1, at, twos + 1])
+    owners = np.append(rows, -1)
+    inside = np.flatnonzero(owners[firsts] == owners[lasts])
+    inside = inside[np.lexsort((lasts[inside], firsts[inside]))]
+    distinct = inside[run_starts(firsts[inside], lasts[inside])]
+    return firsts[distinct], lasts[distinct] - firsts[distinct] + 1
+
+
+def _overlapping_pairs(runs: DataFrame, store: Store) -> DataFrame:
+    """Each ``doc`` with every ``earlier`` one that is the first to hold some of its ``runs``."""
+    first_holders = store(
+        runs.groupBy("run")
+        .agg(F.count("*").alias("copies"), F.min(F.struct("doc", "number")).alias("first"))
+        .where(F.col("copies") > 1)
+        .selectExpr("run", "first.doc AS earlier", "first.number AS old_number")
     )
-    previous = F.lag("doc").over(Window.partitionBy("line").orderBy("doc"))
     return (
-        first_holders.select("doc", "earlier")
-        .union(leads.where(is_rare).select("doc", previous))
-        .where(F.col("earlier") != F.col("doc"))
-        .distinct()
+        store(runs.join(first_holders, "run").where(F.col("earlier") != F.col("doc")).drop("run"))
+        .groupBy("doc", "earlier")
+        .agg(F.collect_set(F.struct("number", "size", "old_number")).alias("runs"))
     )
 
 
@@ -141,14 +181,19 @@ def _shared_lines(pairs: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def _align(pairs: DataFrame, min_block_chars: int) -> DataFrame:
-    def blocks(doc: dict, earlier: dict, shared: list[dict]) -> Iterator[dict]:
-        old, _ = _outline((line["old"] for line in shared), earlier.pop("lines"), "old only")
+    def blocks(doc: dict, earlier: dict, shared: list[dict], runs: list[dict]) -> Iterator[dict]:
+        old, in_old = _outline((line["old"] for line in shared), earlier.pop("lines"), "old only")
         new, numbers = _outline((line["new"] for line in shared), doc.pop("lines"), "new only")
-        for first, count in _runs(patience_matches(old, new)):
-            items, lines = new[first : first + count], numbers[first : first + count]
-            if sum(shared[item]["length"] for item in items) >= min_block_chars:
-                extent = {"first_line": lines[0], "n_lines": lines[-1] - lines[0] + 1}
-                yield {"doc": doc, "earlier": earlier} | extent
+        aligned = [
+            (first, first + count)
+            for first, count in _runs(patience_matches(old, new))
+            if sum(shared[item]["length"] for item in new[first : first + count]) >= min_block_chars
+        ]
+        old_at, new_at = ({line: at for at, line in enumerate(side)} for side in (in_old, numbers))
+        anchors = [(new_at[run["number"]], run["size"], old_at[run["old_number"]]) for run in runs]
+        for first, end in [*aligned, *_realign(old, new, aligned, anchors)]:
+            line, last = numbers[first], numbers[end - 1]
+            yield {"doc": doc, "earlier": earlier, "first_line": line, "n_lines": last - line + 1}
 
     def align(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,6 +205,25 @@ def _align(pairs: DataFrame, min_block_chars: int) -> DataFrame:
     return pairs.mapInArrow(align, schema)
 
 
+def _realign(
+    old: Sequence, new: Sequence, aligned: list[tuple], anchors: list[tuple]
+) -> Iterator[tuple[int, int]]:
+    """The start and end in ``new`` of the blocks that one diff leaves, such as moved ones.
+
+    An anchor is a shared run's start in ``new``, its size and its start in ``old``. Each that lies
+    in no block yet opens one, which goes on for as long as the two sides agree.
+    """
+    ahead, reach = aligned[::-1], 0
+    for first, size, old_first in sorted(anchors):
+        while ahead and ahead[-1][0] <= first:
+            reach = max(reach, ahead.pop()[1])
+        if first + size > reach:
+            reach, shift = first + size, old_first - first
+            while reach < min(len(new), len(old) - shift) and new[reach] == old[reach + shift]:
+                reach += 1
+            yield first, reach
+
+
 def _outline(places: Iterable[list[dict]], lines: int, gap: str) -> tuple[Sequence, Sequence]:
     """A document as the indexes of its shared lines, and their line numbers.
 

@@ -93,6 +93,25 @@ def test_scores_equal_those_of_a_tree_from_plain_counts(spark, min_probability):
         assert row[3:5] == pytest.approx((plain.score(text, 0), plain.score(text, 3)))
 
 
+@pytest.mark.parametrize("options", [{}, {"head_share": 2.0}])
+def test_a_large_corpus_keeps_its_rare_states_whatever_is_sent_to_the_tasks(spark, options):
+    training = [*TRAINING, *["blue owl hunts mice"] * 3, *["tick tock " * 5_000] * 100]
+    plain = PlainTree(training, 0)
+    model = train_suffix_tree(numbered(spark, training), **options)
+    assert ("owl",) in plain.states
+    assert Counter(row.depth for row in model.states.collect()) == Counter(map(len, plain.states))
+    assert model.transitions.count() == sum(len(plain.following[state]) for state in plain.states)
+    assert model.states.where("NOT frequent").count() > 0
+
+    texts = [None, "blue owl hunts mice", "blue owl sits", "tick tock", story(3), story(501, 400)]
+    scored = score_documents(table(spark, [*enumerate(texts), (1, texts[1])]), model).collect()
+    assert len(scored) == len(texts) + 1
+    for row in scored:
+        text = texts[row.doc_id]
+        assert row.n_known == sum(plain.counts[token,] > 0 for token in marked(text)[1:])
+        assert row[3:5] == pytest.approx((plain.score(text, 0), plain.score(text, 3)))
+
+
 def test_every_state_predicts_a_probability_distribution():
     plain = PlainTree(TRAINING, 5e-6)
     known = {gram[0] for gram in plain.counts if len(gram) == 1} - {"<start>"}

@@ -4,15 +4,16 @@ The root predicts from the whole vocabulary. A context of earlier words becomes
 follows it diverges enough from what follows its shorter suffix, and each word is predicted from the
 longest state that matches (Ron, Singer and Tishby, "The power of amnesia", 1996).
 
-As in that paper, only sequences that make up ``min_probability`` of the corpus are considered. No
-more than 1 / ``min_probability`` of each length can exist, so the tree can be sent to every task.
-The vocabulary has no such bound and stays a table. Only rare words are joined with it, so no
-frequent word is ever a shuffle key. Words are compared by 64-bit hash.
+The vocabulary and the tree grow with the corpus and stay tables. Only their frequent head, which
+has a fixed bound, is sent to every task, and the rest is joined. Bloom filters of bounded size
+spare the shuffles sequences that cannot match; a full filter costs time but changes no result.
+Words are compared by 64-bit hash.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,25 +21,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import Batches, extend_hashes, slices, word_hashes
+from tickloom.llm.arrays import Batches, extend_hashes, run_starts, slices, word_hashes
 from tickloom.llm.columns import or_empty
-from tickloom.scratch import materialize, workspace
+from tickloom.scratch import Store, materialize, workspace
 
 # The symbols before and after the words of a text. Only the second is predicted.
 START, END = 1, 2
 _NO_GRAM = 0
 _DISCOUNT = 0.75
+_SUMS = ("n_known", "base_score", "score")
 _COUNTING_BYTES = 6 << 20
+_BUCKET_TOKENS = 1 << 17
+# A Bloom filter has 16 MB at most. A gram's high bits choose a cell, its low ones three bits.
+_FILTER_CELLS = 1 << 21
+_BIT_SHIFTS, _CELL_SHIFT = (0, 6, 12), 18
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
     """A trained tree. Sequences of words are named by their hash, ``gram``.
 
-    - ``vocabulary``: the ``count`` of every word, and whether it is ``frequent``.
+    - ``vocabulary``: the ``count`` of every word.
     - ``states``: contexts by ``depth``, with the log10 ``backoff`` weight of their parent's
       prediction for words that have no transition.
-    - ``transitions``: a context of that ``depth`` and a next word, with its ``log_probability``.
+    - ``transitions``: a context of that ``depth`` and a next word, with its ``log_probability``
+      and the ``gain`` of that over backing off.
+
+    In all three, the ``frequent`` rows are those that are sent to every task.
     """
 
     vocabulary: DataFrame
@@ -55,35 +64,50 @@ class SuffixTreeModel:
 
 
 def train_suffix_tree(
-    docs: DataFrame, max_depth: int = 3, min_probability: float = 5e-6, min_count: int = 3
+    docs: DataFrame,
+    max_depth: int = 3,
+    min_probability: float = 0.0,
+    min_count: int = 3,
+    head_share: float = 5e-6,
 ) -> SuffixTreeModel:
     """Learn from the whole ``text`` of every row, with contexts of up to ``max_depth`` words.
 
     Tokens are the words, with A to Z in lower case, and an end mark; a null text is only that mark.
-    A sequence is frequent if it occurs ``min_count`` times and at ``min_probability`` of tokens.
+    Every sequence that occurs ``min_count`` times goes to the divergence test, in a corpus of any
+    size, unless a ``min_probability`` among the tokens is asked for as well.
     All counts are exact, repeated rows count again, and no rows give a model that knows no word.
+
+    Sequences that make up ``head_share`` of the tokens are frequent, so about 1 / ``head_share``
+    of each length at most. That decides where they are looked up, and never a score.
     """
     texts = docs.select(or_empty("text").alias("text"))
     with workspace(docs.sparkSession) as store:
-        counts = store(_count_words_and_likely_grams(texts, max_depth, min_probability / 2))
-        words = counts.where((F.col("depth") == 0) & (F.col("gram") != START))
+        counts = store(_count_symbols(texts))
+        words = counts.where(F.col("gram") != START)
         n_tokens, n_distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        frequent = (F.col("count") >= max(min_count, head_share * n_tokens)).alias("frequent")
+        vocabulary = materialize(words.select("gram", "count", frequent))
+
         least = max(min_count, min_probability * n_tokens)
-        frequent = F.col("count") >= least
-        vocabulary = materialize(words.select("gram", "count", frequent.alias("frequent")))
-
-        unreported = min_probability / 2 * n_tokens
-        candidates = counts.where((F.col("depth") > 0) & (F.col("count") >= least - unreported))
-        single = counts.where(F.col("depth") == 0).withColumn("words", F.array("gram"))
-        grams = store(
-            _count_exactly(texts, candidates, max_depth).unionByName(single).where(frequent)
+        at_root = {
+            "suffix_gram": F.lit(_NO_GRAM).cast("bigint"),
+            "observed": F.col("count") / n_tokens,
+            "smoothed": (F.col("count") + 0.5) / (n_tokens + 0.5 * (n_distinct + 1)),
+        }
+        levels = [counts.where(F.col("count") >= least).withColumns(at_root)]
+        for depth in range(1, max(max_depth, 1) + 1):
+            grams = _count_grams(texts, levels[-1], depth, least, n_tokens, store)
+            levels.append(store(_edges(grams, levels[-1]).withColumn("depth", F.lit(depth))))
+        edges = reduce(DataFrame.unionByName, levels[1:]).where(F.col("depth") <= max_depth)
+        states = materialize(
+            _states(edges, n_tokens, max_depth, store).select("depth", "gram", "backoff", frequent)
         )
-        edges = store(_edges(grams, n_tokens, n_distinct))
-        states = materialize(_states(edges, n_tokens))
-        retained = states.select(F.col("gram").alias("context_gram"))
+        retained = states.select(F.col("gram").alias("context_gram"), "backoff")
+        own = F.log10("smoothed")
+        gain = own - F.log10("parent_smoothed") - F.col("backoff")
         transitions = materialize(
-            edges.join(retained, "context_gram", "left_semi").select(
-                "depth", "gram", F.log10("smoothed").alias("log_probability")
+            edges.join(retained, "context_gram").select(
+                "depth", "gram", own.alias("log_probability"), gain.alias("gain"), frequent
             )
         )
     return SuffixTreeModel(vocabulary, states, transitions, n_tokens, n_distinct, max_depth)
@@ -98,82 +122,93 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     Repeated rows and rows without an id are scored like any other.
     """
     root_mass, max_depth = model.root_mass, model.max_depth
-    tables = docs.sparkSession.sparkContext.broadcast(
-        (
-            _collect(model.vocabulary.where("frequent"), "count"),
-            _collect(model.states, "backoff"),
-            _collect(model.transitions, "log_probability"),
-        )
-    )
-
-    def walk_tree(batches: Batches) -> Iterator[pa.RecordBatch]:
-        """Score every token, leaving out the root's factor for rare words."""
-        counts, backoffs, transitions = tables.value
-        root = np.append(np.log10((counts.to_numpy() + 0.5) / root_mass), 0.0)
+    weights = materialize(_weights(model))
+    head = weights.where("frequent").drop("frequent").toArrow().to_pandas().set_index("gram")
+    tables = docs.sparkSession.sparkContext.broadcast((head, _bloom_filter(weights)))
+
+    def look_up(texts: pa.Array) -> tuple:
+        """Each text's token count, and the row, hash and place in the head of possible matches."""
+        head, cells = tables.value
+        symbols, starts = _symbols(texts)
+        sizes = np.diff(starts, append=len(symbols))
+        grams = np.stack(_grams(symbols, starts, max_depth))
+        wanted = (grams != _NO_GRAM) & _may_hold(cells, grams)
+        rows = np.broadcast_to(np.repeat(np.arange(len(texts)), sizes), grams.shape)[wanted]
+        grams = grams[wanted]
+        return sizes - 1, rows, grams, head.index.get_indexer(grams)
+
+    def sum_frequent(batches: Batches) -> Iterator[pa.RecordBatch]:
+        columns = {name: np.append(tables.value[0][name], 0.0) for name in _SUMS}
         for batch in slices(batches, "text"):
-            symbols, starts = _symbols(batch["text"])
-            word = counts.index.get_indexer(symbols)
-            base = root[word]
-            scores = base.copy()
-            grams = _grams(symbols, starts, max_depth)
-            at = np.flatnonzero(symbols != START)
-            for depth in range(1, max_depth + 1):
-                state = backoffs.index.get_indexer(grams[depth - 1][at - 1])
-                at, state = at[state >= 0], state[state >= 0]
-                scores[at] += backoffs.to_numpy()[state]
-                step = transitions.index.get_indexer(grams[depth][at])
-                scores[at[step >= 0]] = transitions.to_numpy()[step[step >= 0]]
+            n_tokens, rows, _, places = look_up(batch["text"])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "text_hash": batch["text_hash"],
-                    "n_tokens": np.diff(starts, append=len(symbols)) - 1,
-                    "n_frequent": np.add.reduceat(word >= 0, starts, dtype=np.int64),
-                    "base_score": np.add.reduceat(base, starts),
-                    "score": np.add.reduceat(scores, starts),
+                    "n_tokens": n_tokens,
+                    "n_rare": np.bincount(rows[places < 0], minlength=len(batch)),
+                }
+                | {
+                    name: np.bincount(rows, column[places], len(batch)).astype(float)
+                    for name, column in columns.items()
                 }
             )
 
-    def list_rare_words(batches: Batches) -> Iterator[pa.RecordBatch]:
-        frequent = tables.value[0].index
+    def list_rare(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            symbols, starts = _symbols(batch["text"])
-            rare = np.flatnonzero((frequent.get_indexer(symbols) < 0) & (symbols != START))
-            owners = batch.drop_columns("text").take(np.searchsorted(starts, rare) - 1)
-            yield owners.append_column("gram", pa.array(symbols[rare]))
+            _, rows, grams, places = look_up(batch["text"])
+            owners = batch.drop_columns("text").take(rows[places < 0])
+            yield owners.append_column("gram", pa.array(grams[places < 0]))
 
     text = or_empty("text")
     texts = docs.select(
         F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_hash"), text.alias("text")
     )
     key = "doc_id bigint, text_hash bigint"
-    walked = texts.mapInArrow(
-        walk_tree, f"{key}, n_tokens bigint, n_frequent bigint, base_score double, score double"
-    )
+    figures = ", ".join(f"{name} double" for name in _SUMS)
+    walked = texts.mapInArrow(sum_frequent, f"{key}, n_tokens bigint, n_rare bigint, {figures}")
     # Means rather than sums, because repeated rows share a key.
     rare = (
-        texts.mapInArrow(list_rare_words, f"{key}, gram bigint")
-        .join(model.vocabulary.where(~F.col("frequent")), "gram", "left")
+        texts.mapInArrow(list_rare, f"{key}, gram bigint")
+        .join(weights.where(~F.col("frequent")), "gram", "left")
         .groupBy(F.col("doc_id").alias("rare_id"), F.col("text_hash").alias("rare_hash"))
-        .agg(
-            F.avg(F.log10((F.zeroifnull("count") + 0.5) / root_mass)).alias("mean_score"),
-            (F.count("count") / F.count("*")).alias("known_share"),
-        )
+        .agg(*(F.avg(F.zeroifnull(name)).alias(f"mean_{name}") for name in _SUMS))
     )
+
+    def total(name: str) -> Column:
+        return F.col(name) + F.zeroifnull(F.col("n_rare") * F.col(f"mean_{name}"))
+
     same = F.col("doc_id").eqNullSafe(F.col("rare_id")) & (F.col("text_hash") == F.col("rare_hash"))
-    n_rare = F.col("n_tokens") - F.col("n_frequent")
-    rare_score = F.zeroifnull(n_rare * F.col("mean_score"))
-    rare_known = F.zeroifnull(F.round(n_rare * F.col("known_share"))).cast("bigint")
+    all_unknown = F.col("n_tokens") * math.log10(0.5 / root_mass)
     scores = walked.join(rare, same, "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_frequent") + rare_known).alias("n_known"),
-        (F.col("base_score") + rare_score).alias("base_score"),
-        (F.col("score") + rare_score).alias("score"),
+        F.round(total("n_known")).cast("bigint").alias("n_known"),
+        (all_unknown + total("base_score")).alias("base_score"),
+        (all_unknown + total("score")).alias("score"),
     )
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
+def _weights(model: SuffixTreeModel) -> DataFrame:
+    """What each occurrence of a ``gram`` adds to the figures of a text of unknown words.
+
+    The suffixes of a state are states and those of a transition are transitions, so the weights of
+    all that match at a token add up to the prediction of the longest state.
+    """
+    over_unknown = F.log10(2 * F.col("count") + 1)
+    parts = (
+        model.vocabulary.select("gram", "frequent", F.lit(1.0), over_unknown, over_unknown),
+        model.states.select("gram", "frequent", F.lit(0.0), F.lit(0.0), "backoff"),
+        model.transitions.select("gram", "frequent", F.lit(0.0), F.lit(0.0), "gain"),
+    )
+    return (
+        reduce(DataFrame.union, (part.toDF("gram", "frequent", *_SUMS) for part in parts))
+        .groupBy("gram")
+        .agg(F.bool_or("frequent").alias("frequent"), *(F.sum(name).alias(name) for name in _SUMS))
+    )
+
+
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' symbols in a row, each text between its marks, and where each text starts."""
     words, offsets = word_hashes(texts)
@@ -195,95 +230,90 @@ def _grams(symbols: np.ndarray, starts: np.ndarray, max_depth: int) -> list[np.n
     return grams
 
 
-def _count_words_and_likely_grams(texts: DataFrame, max_depth: int, share: float) -> DataFrame:
-    """Count all words, and longer sequences wherever they make up ``share`` of a batch.
-
-    A sequence's ``count`` thus falls short by less than ``share`` of all tokens, and the great
-    mass of rare sequences is never shuffled.
-    """
+def _count_symbols(texts: DataFrame) -> DataFrame:
+    """The ``count`` of every word and of both marks."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _COUNTING_BYTES):
-            symbols, starts = _symbols(batch["text"])
-            least = share * (len(symbols) - len(starts))
-            for depth, grams in enumerate(_grams(symbols, starts, max_depth)):
-                distinct, counts = np.unique(grams, return_counts=True)
-                reported = (distinct != _NO_GRAM) & (counts >= (least if depth else 0))
-                yield pa.record_batch(
-                    {
-                        "depth": np.full(reported.sum(), depth, np.int32),
-                        "gram": distinct[reported],
-                        "count": counts[reported],
-                    }
-                )
+            distinct, counts = np.unique(_symbols(batch["text"])[0], return_counts=True)
+            yield pa.record_batch({"gram": distinct, "count": counts})
+
+    counted = texts.mapInArrow(count, "gram bigint, count bigint")
+    return counted.groupBy("gram").agg(F.sum("count").alias("count"))
 
-    return (
-        texts.mapInArrow(count, "depth int, gram bigint, count bigint")
-        .groupBy("depth", "gram")
-        .agg(F.sum("count").alias("count"))
-    )
 
+def _count_grams(
+    texts: DataFrame, shorter: DataFrame, depth: int, least: float, n_tokens: int, store: Store
+) -> DataFrame:
+    """All sequences of ``depth`` symbols and a next one that occur ``least`` times.
 
-def _count_exactly(texts: DataFrame, candidates: DataFrame, max_depth: int) -> DataFrame:
-    """Count the ``candidates``, 2 / ``min_probability`` per depth at most, and spell them out."""
-    wanted = texts.sparkSession.sparkContext.broadcast(_collect(candidates, "depth").index)
+    Their context and their suffix occur as often, so both are among the ``shorter`` ones. Partial
+    counts travel packed by bucket of their hash, and there are more buckets in a larger corpus.
+    """
+    cells = texts.sparkSession.sparkContext.broadcast(_bloom_filter(shorter))
+    n_buckets = n_tokens // _BUCKET_TOKENS + 1
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _COUNTING_BYTES):
             symbols, starts = _symbols(batch["text"])
-            for depth, grams in enumerate(_grams(symbols, starts, max_depth)[1:], 1):
-                found = wanted.value.get_indexer(grams)
-                at = np.flatnonzero(found >= 0)
-                counts = np.bincount(found[at])
-                example = np.zeros(len(counts), np.int64)
-                example[found[at]] = at
-                example = example[counts > 0]
-                words = symbols[example[:, None] + np.arange(-depth, 1)].ravel()
-                yield pa.record_batch(
-                    {
-                        "depth": np.full(len(example), depth, np.int32),
-                        "gram": grams[example],
-                        "words": pa.ListArray.from_arrays(
-                            np.arange(0, len(words) + 1, depth + 1), words
-                        ),
-                        "count": counts[counts > 0],
-                    }
-                )
-
-    return (
-        texts.mapInArrow(count, "depth int, gram bigint, words array<bigint>, count bigint")
-        .groupBy("depth", "gram", "words")
-        .agg(F.sum("count").alias("count"))
-    )
-
+            parts = _grams(symbols, starts, depth - 1)[-1]
+            known = (parts != _NO_GRAM) & _may_hold(cells.value, parts)
+            at = np.flatnonzero(known[:-1] & known[1:] & (symbols[1:] != START)) + 1
+            grams, tallies = _tally(parts[at - 1], symbols[at], parts[at], np.ones_like(at))
+            buckets = grams % n_buckets
+            order = np.argsort(buckets)
+            firsts = np.flatnonzero(run_starts(buckets[order]))
+            packs = [pack.tobytes() for pack in np.split(tallies[order], firsts)[1:]]
+            yield pa.record_batch(
+                {"bucket": buckets[order[firsts]], "tallies": pa.array(packs, pa.binary())}
+            )
 
-def _edges(grams: DataFrame, n_tokens: int, n_distinct: int) -> DataFrame:
-    """Give each frequent next word its probability after its context and after the parent context.
+    def add_up(bucket: pa.Table) -> pa.Table:
+        packed = np.frombuffer(b"".join(bucket["tallies"].to_pylist()), np.int64)
+        grams, tallies = _tally(*packed.reshape(-1, 4).T)
+        kept = tallies[:, -1] >= least
+        contexts, _, suffixes, counts = tallies[kept].T
+        return pa.table(
+            {"gram": grams[kept], "context_gram": contexts, "suffix_gram": suffixes}
+            | {"count": counts}
+        )
 
-    Every part of a frequent sequence is frequent too, so all the counts are at hand.
-    """
-    depth = F.col("depth")
-    parts = {
-        "context": F.slice("words", 1, depth),
-        "suffix": F.slice("words", 2, depth),
-        "parent": F.slice("words", 2, depth - 1),
-    }
-    edges = grams.where(depth > 0).withColumns(parts)
-    for part in parts:
-        counts = grams.select("words", "gram", "count").toDF(part, f"{part}_gram", f"{part}_count")
-        edges = edges.join(counts, part, "left")
-    suffix, context = F.col("suffix_count"), F.col("context_count")
-    at_root = (suffix + 0.5) / (n_tokens + 0.5 * (n_distinct + 1))
-    return edges.select(
-        *("depth", "gram", "context", "context_gram", "context_count"),
-        (F.col("count") / context).alias("observed"),
-        (suffix / F.coalesce("parent_count", F.lit(n_tokens))).alias("parent_observed"),
-        ((F.col("count") - _DISCOUNT) / context).alias("smoothed"),
-        F.coalesce((suffix - _DISCOUNT) / F.col("parent_count"), at_root).alias("parent_smoothed"),
+    buckets = texts.mapInArrow(count, "bucket bigint, tallies binary").groupBy("bucket")
+    schema = "gram bigint, context_gram bigint, suffix_gram bigint, count bigint"
+    try:
+        return store(buckets.applyInArrow(add_up, schema))
+    finally:
+        cells.unpersist()
+
+
+def _tally(
+    contexts: np.ndarray, words: np.ndarray, suffixes: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct sequences' hashes, and a row of the arguments for each, with counts added."""
+    grams = extend_hashes(contexts.view(np.uint64), words.view(np.uint64)).view(np.int64)
+    order = np.argsort(grams)
+    firsts = np.flatnonzero(run_starts(grams[order]))
+    at, totals = order[firsts], np.add.reduceat(counts[order], firsts)
+    return grams[at], np.column_stack([contexts[at], words[at], suffixes[at], totals])
+
+
+def _edges(grams: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Give each next word its probability after its context and after the parent context."""
+    contexts = shorter.selectExpr(
+        "gram AS context_gram", "count AS context_count", "suffix_gram AS parent_gram"
+    )
+    suffixes = shorter.selectExpr(
+        "gram AS suffix_gram", "observed AS parent_observed", "smoothed AS parent_smoothed"
+    )
+    count, context = F.col("count"), F.col("context_count")
+    return (
+        grams.join(suffixes, "suffix_gram")
+        .join(contexts, "context_gram")
+        .withColumns({"observed": count / context, "smoothed": (count - _DISCOUNT) / context})
     )
 
 
-def _states(edges: DataFrame, n_tokens: int) -> DataFrame:
+def _states(edges: DataFrame, n_tokens: int, max_depth: int, store: Store) -> DataFrame:
     """Retain the contexts that pass the divergence test, and their suffixes.
 
     A context passes if its count times its Kullback-Leibler divergence from its parent outweighs
@@ -296,18 +326,32 @@ def _states(edges: DataFrame, n_tokens: int) -> DataFrame:
     own, parent = F.col("observed"), F.col("parent_observed")
     per_token = F.sum(divergence(own, parent)) + divergence(1 - F.sum(own), 1 - F.sum(parent))
     price = F.count("*") * math.log(n_tokens + 1) / 2
-    contexts = edges.groupBy("depth", "context", "context_gram", "context_count").agg(
-        (F.col("context_count") * per_token > price).alias("passes"),
-        F.log10((1 - F.sum("smoothed")) / (1 - F.sum("parent_smoothed"))).alias("backoff"),
-    )
-    suffixes = F.transform("context", lambda _, at: F.slice("context", at + 1, F.col("depth")))
-    needed = contexts.where("passes").select(F.explode(suffixes).alias("context"))
-    return contexts.join(needed, "context", "left_semi").select(
-        "depth", F.col("context_gram").alias("gram"), "backoff"
+    contexts = store(
+        edges.groupBy("depth", "context_gram", "parent_gram", "context_count")
+        .agg(
+            (F.col("context_count") * per_token > price).alias("passes"),
+            F.log10((1 - F.sum("smoothed")) / (1 - F.sum("parent_smoothed"))).alias("backoff"),
+        )
+        .withColumnsRenamed({"context_gram": "gram", "context_count": "count"})
     )
-
-
-def _collect(table: DataFrame, column: str) -> pd.Series:
-    """One of the tables that ``min_probability`` bounds, as a lookup by ``gram``."""
-    rows = table.select("gram", column).toArrow()
-    return pd.Series(rows[column].to_numpy(), rows["gram"].to_numpy())
+    retained = contexts.where("passes")
+    for _ in range(max_depth - 1):
+        needed = retained.select(F.explode(F.array("gram", "parent_gram")).alias("gram"))
+        retained = contexts.join(needed.distinct(), "gram", "left_semi")
+    return retained
+
+
+def _bloom_filter(table: DataFrame) -> np.ndarray:
+    """The cells of a filter that every ``gram`` of ``table`` passes."""
+    cells = np.zeros(min(1 << (table.count() // 4).bit_length(), _FILTER_CELLS), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(gram, {by}) & 63))" for by in _BIT_SHIFTS)
+    cell = F.shiftright("gram", _CELL_SHIFT).bitwiseAND(len(cells) - 1).alias("cell")
+    filled = table.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return cells
+
+
+def _may_hold(cells: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Mark all ``grams`` that went into a :func:`_bloom_filter`, and by chance some others."""
+    bits = reduce(np.bitwise_or, (1 << (grams >> by & 63) for by in _BIT_SHIFTS))
+    return cells[grams >> _CELL_SHIFT & len(cells) - 1] & bits == bits

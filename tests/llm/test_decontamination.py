@@ -55,6 +55,22 @@ def test_pasted_items_are_found_and_their_shuffled_words_are_not(spark, shard_wo
     assert all(row.contaminated == bool(row.item_ids) for row in flagged)
 
 
+def test_every_excerpt_of_thirteen_words_is_a_leak_and_none_of_twelve(spark):
+    item = words(TESTS[40])
+    long, short = (
+        [" ".join(item[at : at + size]) for at in range(len(item) - size + 1)] for size in (13, 12)
+    )
+    leaking = [f"{'filler ' * (at % 200)}{excerpt} filler" for at, excerpt in enumerate(long)]
+    clean = [*short, " ".join(item[:7]), " ".join(item[7:14])]
+    items = table(spark, [*enumerate(TESTS), (41, TESTS[40])], ITEMS)
+    flagged = by_id(flag_leaks(numbered(spark, [*leaking, *clean]), items))
+    expected = [[40, 41]] * len(leaking) + [[]] * len(clean)
+    assert [flagged[at].item_ids for at in range(len(expected))] == expected
+
+    by_score = flag_leaks(numbered(spark, leaking), items, LeakSearch(min_score=0.01)).collect()
+    assert all(flagged[row.doc_id].score == pytest.approx(row.score) for row in by_score)
+
+
 def test_question_and_answer_are_verified_separately(spark):
     question, answer = prose(1, 30), prose(2, 8)
     items = table(spark, [(7, question, answer), (8, None, None), (9, prose(3, 9), "x")], QUESTIONS)

@@ -1,8 +1,9 @@
 """Benchmark decontamination: find the training documents that hold test items.
 
 The items go into a BM25 inverted index. Every passage of every document is a query against it, and
-block-max WAND retrieves all items that score above a threshold. Each such pair is then verified by
-how much of the item's question and of its answer the document repeats word for word.
+block-max WAND retrieves all items that score above a threshold. A short excerpt can score less, so
+items are also retrieved by the hashes of their verbatim runs. Each pair is then verified by how
+much of the item's question and of its answer the document repeats word for word.
 
 The index travels to the corpus in shards of a checked size, so the search shuffles no document.
 """
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 from functools import cache, partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -35,7 +37,8 @@ class LeakSearch:
 
     Items are indexed in segments of at most ``segment_words``. Passages are twice as long and
     overlap by half, so a copied segment lies whole in one of them. A passage retrieves a segment if
-    it earns ``min_score`` of the BM25 score that the segment's own text would.
+    it earns ``min_score`` of the BM25 score that the segment's own text would. An item that shares
+    ``min_verbatim_words`` in a row with a document is retrieved whatever its score.
 
     An overlap is the share of words that lie in runs of ``run_words`` which the document has too.
     A retrieved item has leaked if its overlap as a whole is ``min_overlap``, if a question of
@@ -179,7 +182,7 @@ def _search(
     docs: DataFrame, words: DataFrame, postings: DataFrame, search: LeakSearch
 ) -> DataFrame:
     """Query one shard of the index with every passage, and verify what is retrieved."""
-    table = postings.toArrow().to_pandas()
+    table = postings.toArrow().to_pandas().sort_values(["item", "segment", "term"])
     # Segments with similar weights sit side by side, which keeps the block maxima tight.
     entries = table.groupby(["own_score", "item", "segment"]).ngroup().to_numpy()
     parts = words.toArrow().to_pandas()
@@ -188,12 +191,14 @@ def _search(
             (table["term"].to_numpy(), entries, table["weight"].to_numpy()),
             table["item"].groupby(entries).first().tolist(),
             dict(zip(parts["item"], zip(parts["question"], parts["answer"]))),
+            table.groupby("item").indices,
         )
     )
 
     def check(batches: Batches) -> Iterator[pa.RecordBatch]:
-        columns, item_of_entry, items = shard.value
+        columns, item_of_entry, items, postings_of = shard.value
         index = InvertedIndex(*columns)
+        verbatim = _RunIndex(items, search.min_verbatim_words)
         for batch in slices(batches, "text"):
             terms, offsets = _terms(batch["text"])
             rows, passages, term_ids = _passages(index.term_ids(terms), offsets, search)
@@ -201,6 +206,9 @@ def _search(
             for passage, entry, score in index.retrieve(passages, term_ids, search.min_score):
                 pair = int(rows[passage]), item_of_entry[entry]
                 best[pair] = max(score, best.get(pair, 0))
+            for row, item in verbatim.pairs(terms, offsets) - best.keys():
+                own = (column[postings_of[item]] for column in columns)
+                best[row, item] = _best_score(terms[offsets[row] : offsets[row + 1]], *own, search)
             runs_of = {
                 row: cache(partial(_sorted_runs, terms[offsets[row] : offsets[row + 1]]))
                 for row, _ in best
@@ -225,6 +233,44 @@ def _search(
         shard.unpersist()
 
 
+class _RunIndex:
+    """The items by the hash of each run of ``width`` words, also across segments and parts."""
+
+    def __init__(self, items: dict[int, tuple], width: int):
+        own = [np.unique(_runs(np.concatenate(parts), width)) for parts in items.values()]
+        runs = np.concatenate([np.empty(0, np.uint64), *own])
+        holders = np.repeat(np.fromiter(items, np.int64), np.fromiter(map(len, own), np.int64))
+        distinct, self._counts = np.unique(runs, return_counts=True)
+        self._runs, self._firsts = pd.Index(distinct), offsets_of(self._counts)
+        self._holders, self._width = holders[np.argsort(runs)], width
+
+    def pairs(self, terms: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
+        """Every text, by its place in ``offsets``, with every item that it shares a run with."""
+        found = self._runs.get_indexer(_runs(terms, self._width))
+        at = np.flatnonzero(found >= 0)
+        rows = offsets.searchsorted(at, "right") - 1
+        inside = at + self._width <= offsets[rows + 1]
+        hits = np.unique((rows << 32 | found[at])[inside])
+        rows, runs = hits >> 32, hits & 0xFFFFFFFF
+        hit, place = expand(self._counts[runs])
+        holders = self._holders[self._firsts[runs[hit]] + place]
+        return set(zip(rows[hit].tolist(), holders.tolist()))
+
+
+def _best_score(
+    text: np.ndarray,
+    terms: np.ndarray,
+    entries: np.ndarray,
+    weights: np.ndarray,
+    search: LeakSearch,
+) -> float:
+    """The highest score of any passage of ``text`` against the postings of one item."""
+    half, segments = search.segment_words, np.unique(entries, return_inverse=True)[1]
+    passages = (text[at : at + 2 * half] for at in range(0, max(len(text) - half, 1), half))
+    scores = (np.bincount(segments, weights * np.isin(terms, passage)) for passage in passages)
+    return float(max(map(np.max, scores)))
+
+
 def _passages(term_ids: np.ndarray, offsets: np.ndarray, search: LeakSearch) -> tuple:
     """Each passage's text, and the passages and ``term_ids`` of all the indexed words in them."""
     halves = -(-np.diff(offsets) // search.segment_words)

@@ -38,7 +38,7 @@ def pattern_spans(text: str | None) -> list[tuple]:
         "hex": ("[0-9a-f]+", 0, 16),
     }
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in kinds.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -58,10 +58,18 @@ def test_pattern_spans_count_code_points_and_follow_the_leftmost_match(spark, mo
         assert found == pattern_spans(row.text)
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    text = 'é😀 Token = "0123456789abcdef" password=elevenchars'
+    numbered(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:3:28,hex:12:28"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert secret_spans(spark, str(tmp_path)).first()[1:6] == (1, 0, 1, digest, listed)
+
+
 def test_the_models_add_keys_that_no_pattern_knows_and_repeat_no_span(spark, model):
     rows = [(None, f"a bemina_dersto_kolu_ravenal {UNLABELLED_KEY} token={UNLABELLED_KEY}")] * 2
     scanned = scan_secrets(with_clashes(table(spark, rows), "secrets"), model).collect()
-    expected = [("random", 29, 57), ("assign", 64, 92)]
+    expected = [("random", 29, 57), ("assign", 58, 92)]
     assert [(list(map(tuple, row.secrets)), row.row) for row in scanned] == [(expected, "mine")] * 2
 
 

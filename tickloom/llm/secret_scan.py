@@ -142,9 +142,9 @@ def _digests(phrase: Column) -> Column:
 def scan_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 10.0) -> DataFrame:
     """Add ``secrets`` to every row: its spans as (kind, start, end), by start and then kind.
 
-    Positions count code points from 0, and the end is excluded. An ``assign`` span is the assigned
-    value alone. A ``random`` span is a token of 16 or more characters that scores at least
-    ``min_bits``, unless a pattern found just that span. Spans of different kinds may overlap.
+    Positions count code points from 0, and the end is excluded. An ``assign`` span runs from the
+    name through its value. A ``random`` span is a token of 16 or more characters that scores at
+    least ``min_bits``, unless a pattern found just that value. Different kinds may overlap.
 
     Null and empty texts have no spans, long texts are scanned whole, and every row is scanned on
     its own, so repeated rows agree and an empty table gives an empty result.
@@ -163,20 +163,23 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 10.0
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int = 0, accept=F.isnotnull) -> Column:
-    """Locate the accepted values of ``group``, which must end where the match does.
+    """Locate the matches with an accepted value of ``group``, which must end where they do.
 
     The text is an alternation of gaps and matches, so positions are running sums of their lengths.
     """
 
-    def span(value: Column, end: Column) -> Column:
-        fields = (end - F.length(value)).alias("start"), F.lit(KINDS.index(kind)).alias("rank")
-        return F.when(accept(value), F.struct(*fields, end.alias("end")))
+    def span(match: Column, end: Column) -> Column:
+        def if_accepted(value: Column) -> Column:
+            fields = (end - F.length(match)).alias("start"), F.lit(KINDS.index(kind)).alias("rank")
+            value_start = (end - F.length(value)).alias("value_start")
+            return F.when(accept(value), F.struct(*fields, value_start, end.alias("end")))
+
+        return let(F.regexp_extract(match, pattern, group), if_accepted)
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        values = F.transform(matches, lambda match: F.regexp_extract(match, pattern, group))
-        located = F.array_compact(F.zip_with(values, let(steps, _running_sums), span))
+        located = F.array_compact(F.zip_with(matches, let(steps, _running_sums), span))
         return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
@@ -193,11 +196,12 @@ def _running_sums(numbers: Column) -> Column:
 
 
 def _without_echoes(ordered: Column) -> Column:
-    """Name the kinds, and drop a random span that only repeats one of the spans just before it."""
+    """Name the kinds, and drop a random span that only repeats the value of one just before it."""
 
     def is_new(span: Column, index: Column) -> Column:
         earlier = F.array(*(F.get(ordered, index - back) for back in range(1, len(KINDS))))
-        same = F.exists(earlier, lambda other: other.dropFields("rank") == span.dropFields("rank"))
+        value = span.dropFields("start", "rank")
+        same = F.exists(earlier, lambda other: other.dropFields("start", "rank") == value)
         return (span["rank"] != KINDS.index("random")) | ~same.eqNullSafe(True)
 
     def named(span: Column) -> Column:

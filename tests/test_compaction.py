@@ -1,6 +1,7 @@
 """Compaction leaves few, ordered files and every row, wherever it is stopped."""
 
 import math
+from collections import Counter
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -50,6 +51,15 @@ def test_dates_get_few_sorted_files_and_are_then_left_alone(spark, archive):
     assert files_under(archive) == before
 
 
+def test_no_task_sorts_more_than_the_rows_of_one_file(spark, archive):
+    compact_archive(spark, str(archive), FILE_ROWS)
+    rows_by_task = Counter()
+    for file in archive.glob("TradeDate=*/part-*"):
+        rows_by_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert rows_by_task.total() == len(TICKS)
+    assert max(rows_by_task.values()) <= FILE_ROWS
+
+
 def test_a_date_that_a_stop_left_damaged_is_restored_before_the_next_load(spark, archive):
     with stopped_at(compaction, "_overwrite_from"), pytest.raises(RuntimeError):
         compact_archive(spark, str(archive), FILE_ROWS)

@@ -6,18 +6,23 @@ between, the next load or compaction repeats the overwrite before it does anythi
 has one writer at a time.
 """
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import filesystem
 from tickloom.operators.cleaning import trade_date, with_nanosecond_times
+from tickloom.operators.slices import with_cuts_passed
 from tickloom.sinks.parquet import NO_DAY
 
 FILE_ROWS = 1_000_000
 
 _ORDER = ("TradeDate", "Symbol", "SaleDateTime")
-# A task ends one file short of full, so it is given several files' worth of a large date.
-_FILES_PER_TASK = 4
+# A large date is cut at sampled rows, so its files are planned with room for the sample's error.
+_PLANNED_FILL = 0.75
+_SAMPLED_PER_FILE = 1_000
 
 
 def append_load(ticks: DataFrame, archive: str) -> None:
@@ -78,21 +83,51 @@ def _untidy_days(rows: DataFrame, file_rows: int) -> list[str]:
 def _overwrite_from(spark: SparkSession, journal: str, archive: str) -> None:
     file_rows = int(filesystem.read_text(spark, f"{journal}/begun"))
     rows = spark.read.parquet(f"{journal}/rows")
-    sizes = dict(rows.groupBy(_day()).count().collect())
-    large = {day: size for day, size in sizes.items() if size > file_rows}
-    parts = [_on_days(rows, list(sizes.keys() - large.keys())).repartition("TradeDate")]
-    if large:
-        tasks = max(sum(large.values()) // (_FILES_PER_TASK * file_rows), 1)
-        # A row's place in the journal splits up a pile of rows with one symbol and time.
-        placed = _on_days(rows.select("*", F.col("_metadata.row_index").alias("_place")), [*large])
-        parts.append(placed.repartitionByRange(tasks, *_ORDER, "_place").drop("_place"))
-    for part in parts:
-        writer = part.sortWithinPartitions(*_ORDER).write.partitionBy("TradeDate")
-        writer.options(maxRecordsPerFile=file_rows, partitionOverwriteMode="dynamic")
-        writer.parquet(archive, mode="overwrite")
+    writer = _one_file_per_task(rows, file_rows).sortWithinPartitions(*_ORDER).write
+    writer.options(maxRecordsPerFile=file_rows, partitionOverwriteMode="dynamic")
+    writer.parquet(archive, mode="overwrite", partitionBy="TradeDate")
     filesystem.create_text(spark, f"{journal}/ended", "")
 
 
+def _one_file_per_task(rows: DataFrame, file_rows: int) -> DataFrame:
+    """Give each partition one date, or one range of a date that has over ``file_rows`` rows."""
+    planned_rows = math.ceil(_PLANNED_FILL * file_rows)
+    days, n_files = [], 0
+    for day, size in sorted(rows.groupBy(_day()).count().collect()):
+        files = 1 if size <= file_rows else math.ceil(size / planned_rows)
+        days.append({"_day": day, "_files": files, "_first_file": n_files})
+        n_files += files
+    plan = rows.sparkSession.createDataFrame(pa.Table.from_pylist(days))
+
+    # A row's place in the journal splits up a pile of rows with one symbol and time, and makes
+    # every retry draw the same sample.
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("Place")
+    placed = rows.withColumns({"_day": _day(), "_position": F.struct(*_ORDER[1:], place)})
+    is_sampled = F.col("_position.Place") % max(planned_rows // _SAMPLED_PER_FILE, 1) == 0
+    sample = placed.where(is_sampled).select("_day", "_position")
+    cuts = _even_cuts(sample.join(F.broadcast(plan.where("_files > 1")), "_day"))
+
+    # The broadcast has one cut per file.
+    planned = placed.join(F.broadcast(plan.join(cuts, "_day", "left")), "_day")
+    numbered = with_cuts_passed(planned, max(day["_files"] for day in days) - 1)
+    file = (F.col("_first_file") + F.col("_passed")).cast("int")
+    working = [name for name in numbered.columns if name not in rows.columns]
+    filed = numbered.withColumn("_file", file).drop(*working)
+    return filed.repartitionById(n_files, "_file").drop("_file")
+
+
+def _even_cuts(sample: DataFrame) -> DataFrame:
+    """For each ``_day``, the last ``_position`` of each of its ``_files`` equal parts."""
+    day, files = Window.partitionBy("_day"), F.col("_files")
+    number = F.row_number().over(day.orderBy("_position"))
+    return (
+        sample.withColumn("_is_last", number * files % F.count("*").over(day) < files)
+        .where("_is_last")
+        .groupBy("_day")
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+    )
+
+
 def _finish_interrupted(spark: SparkSession, archive: str) -> None:
     for name in filesystem.list_names(spark, f"{archive}/_journal"):
         journal = f"{archive}/_journal/{name}"

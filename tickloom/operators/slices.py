@@ -66,7 +66,7 @@ class Oversized:
         # Exploding one value hides its origin. The optimizer would otherwise trace joins and
         # filters back through the search, and triple the expression with each step.
         number = F.explode(F.array(2 * passed + is_on_cut.cast("int")))
-        return _with_cuts_passed(placed, self._most_sampled(keys)).select(
+        return with_cuts_passed(placed, self._most_sampled(keys)).select(
             *rows.columns,
             number.alias("_slice"),
             F.col("_cuts").isNotNull().alias("_oversized"),
@@ -112,7 +112,7 @@ def find_oversized(rows: DataFrame, keys: Sequence[str]) -> Oversized | None:
     return Oversized(rows, groups, limit, pc.sum(found["_size"]).as_py())
 
 
-def _with_cuts_passed(placed: DataFrame, most_cuts: int) -> DataFrame:
+def with_cuts_passed(placed: DataFrame, most_cuts: int) -> DataFrame:
     """Add ``_passed``, the number of ``_cuts`` before ``_position``, by binary search."""
     passed = F.col("_passed")
     placed = placed.withColumn("_passed", F.lit(0))

@@ -87,6 +87,19 @@ def test_no_task_gets_much_more_than_its_share(spark, crowd):
     assert max(task[2] for task in tasks) == (80 if crowd == "copies of one row" else ROWS // 3)
 
 
+@pytest.mark.parametrize("key", ["id DIV 20", "if(id % 3 = 0, -1, id DIV 20)"])
+def test_a_larger_table_is_sorted_by_more_tasks_and_not_by_larger_ones(spark, key):
+    for size in (ROWS // 4, ROWS):
+        rows = spark.range(size).selectExpr(f"{key} AS Key", "id AS Position")
+        with settings(spark, {WHOLE_GROUP_ROWS_SETTING: "200", "spark.tickloom.taskRows": "3000"}):
+            groups = OrderedGroups.of(rows, ["Key"], ["Position"])
+        for ordered in (groups, groups.reordered([-F.col("Position")])):
+            counted = ordered.running({"Passed": total(F.lit(1))}).rows
+            tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("Passed")).collect()
+            assert sum(task[1] for task in tasks) == size
+            assert max(task[1] for task in tasks) < 6_000
+
+
 def test_the_many_thousand_slices_of_a_large_cluster_can_be_planned_and_add_up(spark):
     rows = spark.range(ROWS).selectExpr("id % 2 AS Key", "id DIV 2 AS Position")
     with (

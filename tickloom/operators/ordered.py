@@ -4,6 +4,7 @@ A plain window hands each group to one task. :class:`OrderedGroups` first looks
 would overload a task, and cuts only those into slices. Windows then run per slice, and each slice
 is told the combined figure of the slices before it. Results do not depend on where the cuts fall,
 and without an oversized group the plan is an ordinary window behind a single shuffle.
+The number of tasks grows with the rows, so that what each of them sorts does not.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_div
-from tickloom.operators.slices import Oversized, find_oversized, whole_group_rows
+from tickloom.operators.slices import Oversized, measure_groups, tasks_for, whole_group_rows
 from tickloom.scratch import materialize
 
 # The number of tasks over which a pile of tied rows is spread.
@@ -64,6 +65,7 @@ class OrderedGroups:
     order: Sequence[Column | str]
     row_id: Sequence[str]
     _oversized: Oversized | None
+    _tasks: int | None
     _rows: DataFrame
 
     @classmethod
@@ -75,12 +77,13 @@ class OrderedGroups:
         ``keys`` and ``order`` must not be null. If different rows can tie in ``order``, name the
         ``row_id`` columns that tell them apart.
         """
-        oversized = find_oversized(rows, keys)
+        size, oversized = measure_groups(rows, keys)
+        tasks = tasks_for(rows.sparkSession, size)
         identity = [*order, *row_id]
         if oversized and oversized.has_piles([*keys, *identity]):
             # Copies cannot be split up, and only an aggregate shrinks them before a shuffle.
-            return cls(keys, order, row_id, oversized, rows.distinct())._sliced()
-        groups = cls(keys, order, row_id, oversized, rows)._sliced()
+            return cls(keys, order, row_id, oversized, tasks, rows.distinct())._sliced()._spread()
+        groups = cls(keys, order, row_id, oversized, tasks, rows)._sliced()._spread()
         return replace(groups, _rows=_first_copies(groups._rows, groups._partition, identity))
 
     @property
@@ -103,8 +106,17 @@ class OrderedGroups:
         A sliced window reads its input twice, so the rows so far are stored before they are sliced
         anew. Otherwise every change of order would double the scans of the source.
         """
-        rows = materialize(self.rows) if self.is_sliced else self._rows
-        return replace(self, order=order, _rows=rows)._sliced()
+        if not self.is_sliced:
+            return replace(self, order=order)
+        return replace(self, order=order, _rows=materialize(self.rows))._sliced()._spread()
+
+    def _spread(self) -> Self:
+        """Shuffle a large table into as many tasks as it needs; the windows reuse that shuffle."""
+        if not self._tasks:
+            return self
+        # The optimizer drops a constant salt from the windows, which would then shuffle again.
+        columns = [name for name in self._partition if name != "_salt" or self.row_id]
+        return replace(self, _rows=self._rows.repartition(self._tasks, *columns))
 
     def _sliced(self) -> Self:
         if not self._oversized:

@@ -5,6 +5,7 @@ difference whether a group's rows crowd into one day, one minute or one nanoseco
 collected and broadcast here has a fixed bound, whatever the number of rows.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 WHOLE_GROUP_ROWS_SETTING = "spark.tickloom.wholeGroupRows"
 DEFAULT_WHOLE_GROUP_ROWS = 200_000
+TASK_ROWS_SETTING = "spark.tickloom.taskRows"
+DEFAULT_TASK_ROWS = 500_000
 
 # What a group that is only just oversized contributes, on average, to each of the two samples.
 _SAMPLED_FOR_SIZE = 100
@@ -37,6 +40,13 @@ def whole_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(WHOLE_GROUP_ROWS_SETTING, str(DEFAULT_WHOLE_GROUP_ROWS)))
 
 
+def tasks_for(spark: SparkSession, size: float) -> int | None:
+    """How many tasks should sort ``size`` rows, or none if Spark would use as many anyway."""
+    tasks = math.ceil(size / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return tasks if tasks > min(partitions, spark.sparkContext.defaultParallelism) else None
+
+
 @dataclass(frozen=True)
 class Oversized:
     """The ``groups`` of ``source``, ``rows`` rows in all, that have over ``limit`` rows each."""
@@ -88,6 +98,11 @@ class Oversized:
 
 def find_oversized(rows: DataFrame, keys: Sequence[str]) -> Oversized | None:
     """Sample ``rows`` for groups over half of one core's even share, or over the ceiling."""
+    return measure_groups(rows, keys)[1]
+
+
+def measure_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[float, Oversized | None]:
+    """The estimated number of ``rows``, 0 if few, and their oversized groups, from one sample."""
     spark = rows.sparkSession
     smallest = whole_group_rows(spark)
     shares = 2 * max(spark.sparkContext.defaultParallelism, _MIN_CORES)
@@ -107,9 +122,9 @@ def find_oversized(rows: DataFrame, keys: Sequence[str]) -> Oversized | None:
     limit = max(smallest, min(size / shares, _CEILING * smallest), size / _MAX_GROUPS)
     found = largest.drop_null().filter(pc.field("_size") > limit)
     if not found.num_rows:
-        return None
+        return size, None
     groups = spark.createDataFrame(found.drop_columns("_size"))
-    return Oversized(rows, groups, limit, pc.sum(found["_size"]).as_py())
+    return size, Oversized(rows, groups, limit, pc.sum(found["_size"]).as_py())
 
 
 def with_cuts_passed(placed: DataFrame, most_cuts: int) -> DataFrame:

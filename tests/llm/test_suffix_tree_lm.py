@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpora import lowered_words, numbered, prose, table, with_clashes
+from tests.usage import shuffled_bytes
+from tickloom.llm import suffix_tree_lm
 from tickloom.llm.queries import language_model_scores
 from tickloom.llm.suffix_tree_lm import score_documents, train_suffix_tree
 
@@ -112,6 +114,25 @@ def test_a_large_corpus_keeps_its_rare_states_whatever_is_sent_to_the_tasks(spar
         assert row[3:5] == pytest.approx((plain.score(text, 0), plain.score(text, 3)))
 
 
+def test_scoring_in_shares_keeps_the_scores_and_each_shuffle_small(spark, monkeypatch):
+    texts = [prose(seed, 300) for seed in range(400)]
+    docs = table(spark, [*enumerate(texts), (0, texts[0]), (None, None)])
+    model = train_suffix_tree(docs, max_depth=1, head_share=2.0)
+    monkeypatch.setattr(suffix_tree_lm, "_SHARE_BYTES", 1 << 16, raising=False)
+    monkeypatch.setattr(suffix_tree_lm, "_BUCKET_WEIGHTS", 1 << 12, raising=False)
+    with shuffled_bytes(spark) as stages:
+        scored = score_documents(docs, model).collect()
+
+    assert max(stages) < sum(map(len, texts))
+    plain = PlainTree([*texts, texts[0], None], 0)
+    plain.states = set(filter(plain.diverges, (one for one in plain.following if len(one) == 1)))
+    assert Counter(row.doc_id for row in scored) == Counter([*range(len(texts)), 0, None])
+    for row in scored:
+        text = None if row.doc_id is None else texts[row.doc_id]
+        assert row.n_known == row.n_tokens == len(marked(text)) - 1
+        assert row[3:5] == pytest.approx((plain.score(text, 0), plain.score(text, 1)))
+
+
 def test_every_state_predicts_a_probability_distribution():
     plain = PlainTree(TRAINING, 5e-6)
     known = {gram[0] for gram in plain.counts if len(gram) == 1} - {"<start>"}

@@ -7,6 +7,7 @@ longest state that matches (Ron, Singer and Tishby, "The power of amnesia", 1996
 The vocabulary and the tree grow with the corpus and stay tables. Only their frequent head, which
 has a fixed bound, is sent to every task, and the rest is joined. Bloom filters of bounded size
 spare the shuffles sequences that cannot match; a full filter costs time but changes no result.
+Hashes travel in packs, and texts are scored a share at a time, to keep the scratch space small.
 Words are compared by 64-bit hash.
 """
 
@@ -18,10 +19,19 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import Batches, extend_hashes, run_starts, slices, word_hashes
+from tickloom.llm.arrays import (
+    Batches,
+    extend_hashes,
+    offsets_of,
+    run_starts,
+    slices,
+    text_bytes,
+    word_hashes,
+)
 from tickloom.llm.columns import or_empty
 from tickloom.scratch import Store, materialize, workspace
 
@@ -29,9 +39,15 @@ from tickloom.scratch import Store, materialize, workspace
 START, END = 1, 2
 _NO_GRAM = 0
 _DISCOUNT = 0.75
-_SUMS = ("n_known", "base_score", "score")
+_SCORES = ("base_score", "score")
+_FIGURES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _COUNTING_BYTES = 6 << 20
 _BUCKET_TOKENS = 1 << 17
+# A bucket of the scoring join has about this many weights, and the grams of this much text.
+_BUCKET_WEIGHTS, _BUCKET_BYTES = 1 << 18, 2 << 20
+# Spark reads thousands of stored packs at once, so each has to be small.
+_PACK_VALUES = 512
+_SHARE_BYTES, _SHARES = 24 << 20, 4
 # A Bloom filter has 16 MB at most. A gram's high bits choose a cell, its low ones three bits.
 _FILTER_CELLS = 1 << 21
 _BIT_SHIFTS, _CELL_SHIFT = (0, 6, 12), 18
@@ -96,8 +112,9 @@ def train_suffix_tree(
         }
         levels = [counts.where(F.col("count") >= least).withColumns(at_root)]
         for depth in range(1, max(max_depth, 1) + 1):
-            grams = _count_grams(texts, levels[-1], depth, least, n_tokens, store)
-            levels.append(store(_edges(grams, levels[-1]).withColumn("depth", F.lit(depth))))
+            with workspace(docs.sparkSession) as store_briefly:
+                grams = _count_grams(texts, levels[-1], depth, least, n_tokens, store_briefly)
+                levels.append(store(_edges(grams, levels[-1]).withColumn("depth", F.lit(depth))))
         edges = reduce(DataFrame.unionByName, levels[1:]).where(F.col("depth") <= max_depth)
         states = materialize(
             _states(edges, n_tokens, max_depth, store).select("depth", "gram", "backoff", frequent)
@@ -121,73 +138,133 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     of which ``perplexity`` is the inverse geometric mean. Null and empty texts score the end mark.
     Repeated rows and rows without an id are scored like any other.
     """
-    root_mass, max_depth = model.root_mass, model.max_depth
-    weights = materialize(_weights(model))
-    head = weights.where("frequent").drop("frequent").toArrow().to_pandas().set_index("gram")
-    tables = docs.sparkSession.sparkContext.broadcast((head, _bloom_filter(weights)))
+    spark = docs.sparkSession
+    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+    n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    sums = []
+    with workspace(spark) as store:
+        with workspace(spark) as store_briefly:
+            weights = store_briefly(_weights(model))
+            cells = _bloom_filter(weights)
+            n_shares = _count_shares(n_bytes, cells)
+            n_buckets = weights.count() // _BUCKET_WEIGHTS + 1
+            n_buckets = max(n_buckets, n_bytes // n_shares // _BUCKET_BYTES)
+            head = weights.where("frequent").drop("frequent").toArrow().to_pandas()
+            tables = spark.sparkContext.broadcast((head.set_index("gram"), cells))
+            rare = store(_packed_weights(weights.where(~F.col("frequent")), n_buckets))
+        share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shares))
+        try:
+            for number in range(n_shares):
+                walked = _walk(texts.where(share == number), tables, model.max_depth, n_buckets)
+                with workspace(spark) as store_briefly:
+                    sums.append(materialize(_add_rare(store_briefly(walked), rare)))
+        finally:
+            tables.unpersist()
+
+    all_unknown = F.col("n_tokens") * math.log10(0.5 / model.root_mass)
+    scores = reduce(DataFrame.union, sums).withColumns(
+        {name: all_unknown + F.col(name) for name in _SCORES}
+    )
+    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
-    def look_up(texts: pa.Array) -> tuple:
-        """Each text's token count, and the row, hash and place in the head of possible matches."""
-        head, cells = tables.value
-        symbols, starts = _symbols(texts)
-        sizes = np.diff(starts, append=len(symbols))
-        grams = np.stack(_grams(symbols, starts, max_depth))
-        wanted = (grams != _NO_GRAM) & _may_hold(cells, grams)
-        rows = np.broadcast_to(np.repeat(np.arange(len(texts)), sizes), grams.shape)[wanted]
-        grams = grams[wanted]
-        return sizes - 1, rows, grams, head.index.get_indexer(grams)
-
-    def sum_frequent(batches: Batches) -> Iterator[pa.RecordBatch]:
-        columns = {name: np.append(tables.value[0][name], 0.0) for name in _SUMS}
-        for batch in slices(batches, "text"):
-            n_tokens, rows, _, places = look_up(batch["text"])
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "text_hash": batch["text_hash"],
-                    "n_tokens": n_tokens,
-                    "n_rare": np.bincount(rows[places < 0], minlength=len(batch)),
-                }
-                | {
-                    name: np.bincount(rows, column[places], len(batch)).astype(float)
-                    for name, column in columns.items()
-                }
-            )
 
-    def list_rare(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            _, rows, grams, places = look_up(batch["text"])
-            owners = batch.drop_columns("text").take(rows[places < 0])
-            yield owners.append_column("gram", pa.array(grams[places < 0]))
+def _count_shares(n_bytes: int, cells: np.ndarray) -> int:
+    """In how many shares to score the texts; each frees its scratch space before the next.
+
+    Each also reads the texts and shuffles the weights again, so there are few. A full filter lets
+    about twice as many grams through, and takes twice as many shares.
+    """
+    passed_by_chance = np.unpackbits(cells[:4096].view(np.uint8)).mean() ** len(_BIT_SHIFTS)
+    return min(n_bytes // _SHARE_BYTES + 1, round(_SHARES * (1 + passed_by_chance)))
 
-    text = or_empty("text")
-    texts = docs.select(
-        F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_hash"), text.alias("text")
-    )
-    key = "doc_id bigint, text_hash bigint"
-    figures = ", ".join(f"{name} double" for name in _SUMS)
-    walked = texts.mapInArrow(sum_frequent, f"{key}, n_tokens bigint, n_rare bigint, {figures}")
-    # Means rather than sums, because repeated rows share a key.
-    rare = (
-        texts.mapInArrow(list_rare, f"{key}, gram bigint")
-        .join(weights.where(~F.col("frequent")), "gram", "left")
-        .groupBy(F.col("doc_id").alias("rare_id"), F.col("text_hash").alias("rare_hash"))
-        .agg(*(F.avg(F.zeroifnull(name)).alias(f"mean_{name}") for name in _SUMS))
-    )
 
-    def total(name: str) -> Column:
-        return F.col(name) + F.zeroifnull(F.col("n_rare") * F.col(f"mean_{name}"))
-
-    same = F.col("doc_id").eqNullSafe(F.col("rare_id")) & (F.col("text_hash") == F.col("rare_hash"))
-    all_unknown = F.col("n_tokens") * math.log10(0.5 / root_mass)
-    scores = walked.join(rare, same, "left").select(
-        "doc_id",
-        "n_tokens",
-        F.round(total("n_known")).cast("bigint").alias("n_known"),
-        (all_unknown + total("base_score")).alias("base_score"),
-        (all_unknown + total("score")).alias("score"),
+def _walk(texts: DataFrame, tables: Broadcast, max_depth: int, n_buckets: int) -> DataFrame:
+    """Sum the frequent weights of every text, and list the other grams that may have one.
+
+    Each ``batch`` of texts gives two kinds of rows. Those with a ``bucket`` hold its distinct rare
+    ``grams``. The others are its texts, whose ``slots`` are places among these grams. Batches may
+    differ from run to run, so the result has to be stored before it is read twice.
+    """
+
+    def walk(batches: Batches) -> Iterator[pa.RecordBatch]:
+        head, cells = tables.value
+        for batch in slices(batches, "text", _COUNTING_BYTES):
+            found = [_look_up(part, head, cells, max_depth) for part in slices([batch], "text")]
+            figures, counts, grams = zip(*found)
+            distinct, slots = np.unique(np.concatenate(grams), return_inverse=True)
+            slots = _packs(slots.astype(np.uint32), offsets_of(np.concatenate(counts)))
+            kinds = [
+                pa.concat_tables(figures).append_column("slots", slots),
+                _by_bucket(distinct, n_buckets, grams=distinct),
+            ]
+            rows = pa.concat_tables(kinds, promote_options="default")
+            rows = rows.append_column("batch", pa.repeat(batch["place"][0], len(rows)))
+            yield from rows.combine_chunks().to_batches()
+
+    schema = f"{_FIGURES}, slots binary, bucket bigint, first bigint, grams binary, batch bigint"
+    return texts.withColumn("place", F.monotonically_increasing_id()).mapInArrow(walk, schema)
+
+
+def _look_up(
+    texts: pa.RecordBatch, head: pd.DataFrame, cells: np.ndarray, max_depth: int
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """Each text's figures from the head and its number of other possible matches, and those."""
+    symbols, starts = _symbols(texts["text"])
+    sizes = np.diff(starts, append=len(symbols))
+    grams = np.column_stack(_grams(symbols, starts, max_depth))
+    # A gram has a weight only if its suffix has one.
+    wanted, at = np.zeros(grams.shape, bool), np.arange(len(symbols))
+    for depth in range(max_depth + 1):
+        tried = grams[at, depth]
+        at = at[(tried != _NO_GRAM) & _may_hold(cells, tried)]
+        wanted[at, depth] = True
+    rows = np.repeat(np.arange(len(texts)), sizes)[np.flatnonzero(wanted) // (max_depth + 1)]
+    grams = grams[wanted]
+    places = head.index.get_indexer(grams)
+    rare = places < 0
+    weights = {name: head[name].to_numpy()[places[~rare]] for name in _SCORES}
+    sums = _sums(rows[~rare], weights, len(texts))
+    figures = pa.table({"doc_id": texts["doc_id"], "n_tokens": sizes - 1} | sums)
+    return figures, np.bincount(rows[rare], minlength=len(texts)), grams[rare]
+
+
+def _add_rare(walked: DataFrame, rare: DataFrame) -> DataFrame:
+    """Join the grams of :func:`_walk` to the ``rare`` weights, and add those to their texts."""
+
+    def weigh(asked: pa.Table, known: pa.Table) -> pa.Table:
+        grams, offsets = _unpacked(asked["grams"], np.int64)
+        known = known.sort_by("first")
+        keys = _unpacked(known["grams"], np.int64)[0]
+        places = np.searchsorted(keys, grams)
+        places[np.append(keys, _NO_GRAM)[places] != grams] = len(keys)
+        answers = asked.select(["batch", "first"])
+        for name in _SCORES:
+            weights = np.append(_unpacked(known[name], np.float64)[0], 0.0)
+            answers = answers.append_column(name, _packs(weights[places], offsets))
+        return answers
+
+    def add(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        slots, offsets = _unpacked(texts["slots"], np.uint32)
+        answers = answers.sort_by("first")
+        weights = {name: _unpacked(answers[name], np.float64)[0][slots] for name in _SCORES}
+        sums = _sums(np.repeat(np.arange(len(texts)), np.diff(offsets)), weights, len(texts))
+        totals = {name: texts[name].to_numpy() + more for name, more in sums.items()}
+        return pa.table({"doc_id": texts["doc_id"], "n_tokens": texts["n_tokens"]} | totals)
+
+    is_text = F.col("bucket").isNull()
+    asked = walked.where(~is_text).select("bucket", "batch", "first", "grams").groupBy("bucket")
+    answers = asked.cogroup(rare.groupBy("bucket")).applyInArrow(
+        weigh, "batch bigint, first bigint, base_score binary, score binary"
     )
-    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+    texts = walked.where(is_text).drop("bucket", "first", "grams").groupBy("batch")
+    return texts.cogroup(answers.groupBy("batch")).applyInArrow(add, _FIGURES)
+
+
+def _sums(rows: np.ndarray, weights: dict[str, np.ndarray], n_rows: int) -> dict[str, np.ndarray]:
+    """Add up the ``weights`` of each row. Known words, and nothing else, have a base weight."""
+    n_known = np.bincount(rows[weights["base_score"] > 0], minlength=n_rows)
+    scores = {name: np.bincount(rows, weights[name], n_rows).astype(float) for name in _SCORES}
+    return {"n_known": n_known} | scores
 
 
 def _weights(model: SuffixTreeModel) -> DataFrame:
@@ -198,17 +275,57 @@ def _weights(model: SuffixTreeModel) -> DataFrame:
     """
     over_unknown = F.log10(2 * F.col("count") + 1)
     parts = (
-        model.vocabulary.select("gram", "frequent", F.lit(1.0), over_unknown, over_unknown),
-        model.states.select("gram", "frequent", F.lit(0.0), F.lit(0.0), "backoff"),
-        model.transitions.select("gram", "frequent", F.lit(0.0), F.lit(0.0), "gain"),
+        model.vocabulary.select("gram", "frequent", over_unknown, over_unknown),
+        model.states.select("gram", "frequent", F.lit(0.0), "backoff"),
+        model.transitions.select("gram", "frequent", F.lit(0.0), "gain"),
     )
+    sums = (F.sum(name).alias(name) for name in _SCORES)
     return (
-        reduce(DataFrame.union, (part.toDF("gram", "frequent", *_SUMS) for part in parts))
+        reduce(DataFrame.union, (part.toDF("gram", "frequent", *_SCORES) for part in parts))
         .groupBy("gram")
-        .agg(F.bool_or("frequent").alias("frequent"), *(F.sum(name).alias(name) for name in _SUMS))
+        .agg(F.bool_or("frequent").alias("frequent"), *sums)
     )
 
 
+def _packed_weights(weights: DataFrame, n_buckets: int) -> DataFrame:
+    """The ``weights`` in the packs of :func:`_by_bucket`."""
+
+    def pack(bucket: pa.Table) -> pa.Table:
+        order = np.argsort(bucket["gram"].to_numpy())
+        grams = bucket["gram"].to_numpy()[order]
+        scores = {name: bucket[name].to_numpy()[order] for name in _SCORES}
+        return _by_bucket(grams, n_buckets, grams=grams, **scores)
+
+    placed = weights.withColumn("bucket", F.shiftright(F.shiftright("gram", 32) * n_buckets, 32))
+    schema = "bucket bigint, first bigint, grams binary, base_score binary, score binary"
+    return placed.groupBy("bucket").applyInArrow(pack, schema)
+
+
+def _by_bucket(ordered: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.Table:
+    """Cut ``columns``, which have a value for each of the ``ordered`` grams, into packs.
+
+    A pack lies within one ``bucket``, which is a range of hashes, and names its ``first`` gram.
+    """
+    buckets = (ordered >> 32) * n_buckets >> 32
+    begins = run_starts(buckets)
+    begins[::_PACK_VALUES] = True
+    offsets = np.append(np.flatnonzero(begins), len(ordered))
+    packs = {name: _packs(values, offsets) for name, values in columns.items()}
+    return pa.table({"bucket": buckets[begins], "first": ordered[begins]} | packs)
+
+
+def _packs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One binary value with the ``values`` between each two ``offsets``."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def _unpacked(packs: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that :func:`_packs` was given."""
+    data, offsets = text_bytes(packs.combine_chunks())
+    return data.view(kind), offsets // np.dtype(kind).itemsize
+
+
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' symbols in a row, each text between its marks, and where each text starts."""
     words, offsets = word_hashes(texts)
@@ -222,20 +339,25 @@ def _grams(symbols: np.ndarray, starts: np.ndarray, max_depth: int) -> list[np.n
     grams = [symbols]
     for depth in range(1, max_depth + 1):
         longer = np.full(len(symbols), _NO_GRAM)
-        contexts, following = grams[-1][:-1].view(np.uint64), symbols[1:].view(np.uint64)
-        longer[1:] = extend_hashes(contexts, following).view(np.int64)
+        longer[1:] = _gram_of(grams[-1][:-1], grams[-1][1:])
         too_early = (starts[:, None] + np.arange(depth)).ravel()
         longer[too_early[too_early < len(longer)]] = _NO_GRAM
         grams.append(longer)
     return grams
 
 
+def _gram_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Hash sequences by what they are without their last symbol and without their first."""
+    return extend_hashes(contexts.view(np.uint64), suffixes.view(np.uint64)).view(np.int64)
+
+
 def _count_symbols(texts: DataFrame) -> DataFrame:
     """The ``count`` of every word and of both marks."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _COUNTING_BYTES):
-            distinct, counts = np.unique(_symbols(batch["text"])[0], return_counts=True)
+            symbols = [_symbols(part["text"])[0] for part in slices([batch], "text")]
+            distinct, counts = np.unique(np.concatenate(symbols), return_counts=True)
             yield pa.record_batch({"gram": distinct, "count": counts})
 
     counted = texts.mapInArrow(count, "gram bigint, count bigint")
@@ -253,32 +375,27 @@ def _count_grams(
     cells = texts.sparkSession.sparkContext.broadcast(_bloom_filter(shorter))
     n_buckets = n_tokens // _BUCKET_TOKENS + 1
 
+    def candidates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        symbols, starts = _symbols(texts)
+        parts = _grams(symbols, starts, depth - 1)[-1]
+        known = (parts != _NO_GRAM) & _may_hold(cells.value, parts)
+        at = np.flatnonzero(known[:-1] & known[1:] & (symbols[1:] != START)) + 1
+        return parts[at - 1], parts[at]
+
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _COUNTING_BYTES):
-            symbols, starts = _symbols(batch["text"])
-            parts = _grams(symbols, starts, depth - 1)[-1]
-            known = (parts != _NO_GRAM) & _may_hold(cells.value, parts)
-            at = np.flatnonzero(known[:-1] & known[1:] & (symbols[1:] != START)) + 1
-            grams, tallies = _tally(parts[at - 1], symbols[at], parts[at], np.ones_like(at))
-            buckets = grams % n_buckets
-            order = np.argsort(buckets)
-            firsts = np.flatnonzero(run_starts(buckets[order]))
-            packs = [pack.tobytes() for pack in np.split(tallies[order], firsts)[1:]]
-            yield pa.record_batch(
-                {"bucket": buckets[order[firsts]], "tallies": pa.array(packs, pa.binary())}
-            )
+            found = (candidates(part["text"]) for part in slices([batch], "text"))
+            contexts, suffixes = map(np.concatenate, zip(*found))
+            grams, tallies = _tally(contexts, suffixes, np.ones(len(contexts), np.uint32))
+            yield from _by_bucket(grams, n_buckets, **tallies).drop_columns("first").to_batches()
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        packed = np.frombuffer(b"".join(bucket["tallies"].to_pylist()), np.int64)
-        grams, tallies = _tally(*packed.reshape(-1, 4).T)
-        kept = tallies[:, -1] >= least
-        contexts, _, suffixes, counts = tallies[kept].T
-        return pa.table(
-            {"gram": grams[kept], "context_gram": contexts, "suffix_gram": suffixes}
-            | {"count": counts}
-        )
+        halves = (_unpacked(bucket[name], np.int64)[0] for name in ("context_gram", "suffix_gram"))
+        grams, tallies = _tally(*halves, _unpacked(bucket["count"], np.uint32)[0].astype(np.int64))
+        return pa.table({"gram": grams} | tallies).filter(tallies["count"] >= least)
 
-    buckets = texts.mapInArrow(count, "bucket bigint, tallies binary").groupBy("bucket")
+    packs = "bucket bigint, context_gram binary, suffix_gram binary, count binary"
+    buckets = texts.mapInArrow(count, packs).groupBy("bucket")
     schema = "gram bigint, context_gram bigint, suffix_gram bigint, count bigint"
     try:
         return store(buckets.applyInArrow(add_up, schema))
@@ -287,14 +404,14 @@ def _count_grams(
 
 
 def _tally(
-    contexts: np.ndarray, words: np.ndarray, suffixes: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct sequences' hashes, and a row of the arguments for each, with counts added."""
-    grams = extend_hashes(contexts.view(np.uint64), words.view(np.uint64)).view(np.int64)
+    contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The distinct sequences' hashes in order, and the arguments for each, with counts added."""
+    grams = _gram_of(contexts, suffixes)
     order = np.argsort(grams)
     firsts = np.flatnonzero(run_starts(grams[order]))
-    at, totals = order[firsts], np.add.reduceat(counts[order], firsts)
-    return grams[at], np.column_stack([contexts[at], words[at], suffixes[at], totals])
+    at, totals = order[firsts], np.add.reduceat(counts[order], firsts, dtype=counts.dtype)
+    return grams[at], {"context_gram": contexts[at], "suffix_gram": suffixes[at], "count": totals}
 
 
 def _edges(grams: DataFrame, shorter: DataFrame) -> DataFrame:
